@@ -51,10 +51,10 @@ CUBE_EDUCATION = {
     "99713": "Superior completo",
 }
 
-# Economic sectors by industry division, the first two digits of an industry code.
+# Economic sectors by industry division, the integer in the first two characters of a code.
 # The first range that holds a division wins, so unassigned divisions join a later sector.
 SECTOR_DIVISIONS = {
-    "Agropecuária": (0, 3),
+    "Agropecuária": (-9, 3),
     "Ind. extrativa": (4, 9),
     "Ind. transformação": (10, 33),
     "Eletricidade e gás": (35, 35),

@@ -15,7 +15,7 @@ def cube_file_audit(files: DataFrame) -> DataFrame:
     """
     pages = with_role_keys(parse_pages(files)).selectExpr(
         "file_id",
-        "CASE WHEN header IS NULL THEN 'unreadable' WHEN size(cells) = 0 THEN 'no_cells'"
+        "CASE WHEN cells IS NULL THEN 'unreadable' WHEN size(cells) = 0 THEN 'no_cells'"
         " ELSE 'ok' END AS status",
         "uf_cod_key AS uf_key",
         "periodo_key",
@@ -27,5 +27,6 @@ def cube_file_audit(files: DataFrame) -> DataFrame:
         "n_numbers": F.filter("texts", lambda text: parse_number(text).isNotNull()),
         "n_missing": F.filter("texts", lambda text: text.isin(*MISSING_MARKERS)),
     }
-    counts = pages.withColumns({name: F.size(texts).cast("bigint") for name, texts in kinds.items()})
-    return counts.drop("texts").withColumn("n_junk", F.expr("n_cells - n_numbers - n_missing"))
+    counts = {name: F.size(texts).cast("bigint") for name, texts in kinds.items()}
+    junk = F.expr("n_cells - n_numbers - n_missing")
+    return pages.withColumns(counts).withColumn("n_junk", junk).drop("texts")

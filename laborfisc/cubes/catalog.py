@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
-from laborfisc.sources.cubes import parse_whole_json
+from laborfisc.operators.filters import computed_once
+from laborfisc.sources.cubes import STRICT_JSON
 
 
 def describe_cubes(metadata: DataFrame) -> DataFrame:
@@ -13,10 +14,10 @@ def describe_cubes(metadata: DataFrame) -> DataFrame:
     A cube is `readable` if its metadata is one JSON object. Absent lists count as empty. `nivel`
     is the level to collect at: states if the cube has them, else the country.
     """
-    parsed = metadata.select(
-        "tabela_id", parse_whole_json("body", "map<string,string>").alias("members")
-    )
-    members = F.col("members")
+    # `from_json` ignores what follows a value, so the body is parsed as the first of two items.
+    items = F.from_json(F.expr("'[' || body || ',null]'"), "array<map<string,string>>", STRICT_JSON)
+    parsed = computed_once(metadata.select("tabela_id", items.alias("items")))
+    members = F.expr("if(size(items) = 2, get(items, 0), NULL)")
     periodicity = F.from_json(members["periodicidade"], "frequencia string")
     territory = F.from_json(members["nivelTerritorial"], "Administrativo array<string>")
     classifications = F.from_json(members["classificacoes"], "array<string>")

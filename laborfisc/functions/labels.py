@@ -26,15 +26,16 @@ def decode(code: ColumnOrName, labels: Mapping[object, str]) -> Column:
 
 
 def decode_range(number: ColumnOrName, ranges: Mapping[str, tuple[int, int]]) -> Column:
-    """The label of the first inclusive range that holds a small, non-negative integer.
+    """The label of the first inclusive range that holds a small integer.
 
     The ranges are laid out as an array, so a row costs one lookup and `number` is computed once.
     """
+    first, last = min(map(min, ranges.values())), max(map(max, ranges.values()))
     labels = [
         next((label for label, (low, high) in ranges.items() if low <= value <= high), None)
-        for value in range(max(high for _, high in ranges.values()) + 1)
+        for value in range(first, last + 1)
     ]
-    return F.get(text_array(labels), number)
+    return F.get(text_array(labels), F.try_subtract(number, F.lit(first)))
 
 
 def age_band(age: ColumnOrName) -> Column:
@@ -56,8 +57,7 @@ def education_order(level: ColumnOrName) -> Column:
 def sector(industry: ColumnOrName) -> Column:
     """The economic sector of an industry code as it stands; junk is 'Desconhecido'."""
     industry = as_column(industry)
-    division = parse_integer(F.substring(industry, 1, 2))
-    known = decode_range(F.when(division < 0, 0).otherwise(division), codes.SECTOR_DIVISIONS)
+    known = decode_range(parse_integer(F.substring(industry, 1, 2)), codes.SECTOR_DIVISIONS)
     return F.when(industry != "", F.coalesce(known, F.lit(codes.UNKNOWN)))
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from laborfisc.functions import ColumnOrName, as_column
 
-_INTEGER = r"^\s*[+-]?\d+\s*\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
-_QUOTED_FIELD = r'"(?:[^"]|"")*+"'
+_COMMA_AND_FIELD = r',(?:"((?:[^"]|"")*+)"(?=,|\z)|([^,]*))'
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -26,7 +25,8 @@ def is_digits(text: ColumnOrName, length: int) -> Column:
 def parse_integer(text: ColumnOrName) -> Column:
     """The integer in the text; a sign and outer spaces are allowed."""
     text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    # A failed cast costs an exception, so words, which sort after all digits, are not tried.
+    return F.when(text < "A", text.try_cast("int"))
 
 
 def parse_number(text: ColumnOrName, decimal_comma: bool = True) -> Column:
@@ -49,18 +49,11 @@ def fold_accents(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """Split a CSV line at the commas outside double quotes. Fields keep their quotes."""
+    """The fields of one CSV line, split at the commas outside double quotes and unquoted."""
     line = as_column(line)
-    field_and_comma = F.lit(f"({_QUOTED_FIELD}|[^,]*),")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma, 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def unquote(field: ColumnOrName) -> Column:
-    """The content of a CSV field, without the double quotes around it."""
-    field = as_column(field)
-    content = F.regexp_replace(field, r'^"|"\z|"(")', "$1")
-    return F.when(field.like('"%"'), content).otherwise(field)
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "\n$1$2")
+    unquoted = F.regexp_replace(one_per_line, '^\n|"(")', "$1")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def _ascii_form(character: str) -> str:

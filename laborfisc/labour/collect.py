@@ -1,6 +1,7 @@
 """The bronze layer: the part of each source that a study needs, landed once and never cleaned."""
 
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ class Scope:
 
     The registers name states by `states`, the cubes by `state_codes`. The education cube exists
     only by region and year. With `rows_per_year` the registers are cut short for a trial run.
+    `refresh_years` are landed anew even if they are there, such as a year that is still growing.
     """
 
     states: Sequence[str] = ("PR", "SC", "RS")
@@ -37,21 +39,23 @@ class Scope:
     region_codes: Sequence[str] = ("4",)
     education_years: Sequence[int] = range(2020, 2025)
     rows_per_year: int | None = None
+    refresh_years: Sequence[int] = ()
 
 
-class Collection:
+class Collection(ABC):
     """One source's way into bronze: where it lands, in which parts, and which rows it keeps."""
 
     landing: Landing
     parts: Sequence[Part]
+    refresh: Sequence[Part] = ()
 
+    @abstractmethod
     def extract(self, source_dir: str) -> Extract:
         """Open the source and give the function that selects the rows of some parts."""
-        raise NotImplementedError
 
     def collect(self, source_dir: str) -> dict[Part, Status]:
         """Land the parts that are still absent and tell what became of each."""
-        return self.landing.land(self.parts, self.extract(source_dir))
+        return self.landing.land(self.parts, self.extract(source_dir), self.refresh)
 
     def read(self) -> DataFrame:
         """What has landed of the parts in scope."""
@@ -65,15 +69,14 @@ class Register(Collection):
     narrower scope never passes for the whole year.
     """
 
-    _SCHEMAS = {"movements": schemas.MOVEMENT_EXTRACT, "links": schemas.LINK_EXTRACT}
-
     def __init__(self, lake: Lake, source: str, scope: Scope = Scope()):
         self.source = source
         self.scope = scope
         self.parts = scope.years
+        self.refresh = scope.refresh_years
         layer = "bronze" if scope.rows_per_year is None else f"trial-{scope.rows_per_year}"
         path = f"{lake.root}/{layer}/{source}/{_label(scope.states)}"
-        self.landing = Landing(lake.spark, path, EXTRACT_CSV, self._SCHEMAS[source], by="ano")
+        self.landing = Landing(lake.spark, path, EXTRACT_CSV, schemas.EXTRACTS[source], by="ano")
 
     def extract(self, source_dir: str) -> Extract:
         rows = read_source(self.landing.spark, source_dir, self.source)
@@ -118,7 +121,7 @@ class CensusCubes(Collection):
 
 
 def slice_survey(pages: DataFrame, scope: Scope) -> DataFrame:
-    """Cut survey pages to men and women in the scope's states and quarters, or regions and years."""
+    """Cut survey pages to men and women in the territories and periods of the scope."""
     regional = F.col("tabela_id") == codes.EDUCATION_CUBE
 
     def by_cube(if_regional: Iterable, otherwise: Iterable) -> Column:

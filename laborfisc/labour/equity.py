@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborfisc.codes import FEMALE
 from laborfisc.functions.arithmetic import percent, ratio
-from laborfisc.labour.measures import WAGE, gap_pct, headcounts, mean_wages, of_women, paid
-from laborfisc.operators.distribution import repeat_rows, with_ranks
+from laborfisc.labour.measures import WAGE, gap_pct, headcounts, mean_wages, paid
+from laborfisc.operators.distribution import quantile_classes, with_ranks
+from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import top_per_group
 
 _PERCENTILE_ACCURACY = 1000
 
 
 def occupation_gap_ranking(links: DataFrame, count: int = 20, min_per_sex: int = 5) -> DataFrame:
-    """Each year's occupations with the widest gap nationwide, among those with enough of each sex."""
+    """Each year's occupations with the widest gap, among those with enough of each sex."""
     occupations = (
         paid(links)
-        .dropna(subset=["cbo_2002"])
+        .where(filled("cbo_2002"))
         .groupBy("ano", "cbo_2002")
         .agg(*headcounts(), *mean_wages())
         .where(F.least("n_masculino", "n_feminino") >= min_per_sex)
@@ -31,7 +33,7 @@ def occupational_segregation(links: DataFrame) -> DataFrame:
     It is the fraction of women who would have to change occupation to be spread as men are.
     """
     keys = ["sigla_uf", "ano"]
-    complete = links.dropna(subset=[*keys, "cbo_2002", "sexo"])
+    complete = links.where(filled(*keys, "cbo_2002", "sexo"))
     occupations = complete.groupBy(*keys, "cbo_2002").agg(*headcounts())
     totals = occupations.groupBy(*keys).agg(
         F.sum("n_masculino").alias("men"), F.sum("n_feminino").alias("women")
@@ -53,35 +55,25 @@ def occupational_segregation(links: DataFrame) -> DataFrame:
 def wage_position_in_occupation(links: DataFrame) -> DataFrame:
     """Every paid link with the exact place of its wage in its occupation and year."""
     record = ["ano", "sigla_uf", "cbo_2002", "sexo", WAGE]
-    coded = paid(links).dropna(subset=["cbo_2002"])
-    histogram = coded.groupBy(*record).agg(F.count("*").alias("n"))
-    placed = with_ranks(histogram, ["ano", "cbo_2002"], WAGE, median=True).select(
+    coded = paid(links).where(filled("ano", "cbo_2002")).select(*record)
+    return with_ranks(coded, ["ano", "cbo_2002"], WAGE).select(
         *record,
         F.col("n_group").alias("n_peers"),
         "n_below",
         ratio(WAGE, "median").alias("ratio_to_median"),
-        "n",
     )
-    return repeat_rows(placed)
 
 
 def female_share_by_wage_decile(links: DataFrame) -> DataFrame:
     """Women's share of each exact tenth of a year's wages. Equal wages share a decile."""
-    histogram = (
-        paid(links)
-        .groupBy("ano", WAGE)
-        .agg(F.count("*").alias("n"), F.count(of_women("sexo")).alias("women"))
-    )
-    return (
-        with_ranks(histogram, ["ano"], WAGE)
-        .withColumn("decile", F.expr("int(1 + (10 * n_below) DIV n_group)"))
-        .groupBy("ano", "decile")
-        .agg(
-            F.sum("n").alias("n_vinculos"),
-            F.min(WAGE).alias("min_wage"),
-            F.max(WAGE).alias("max_wage"),
-            percent(F.sum("women"), F.sum("n")).alias("female_share_pct"),
-        )
+    deciles = quantile_classes(paid(links), ["ano"], WAGE, 10, {"women": F.col("sexo") == FEMALE})
+    return deciles.withColumn("female_share_pct", percent("women", "n")).selectExpr(
+        "ano",
+        "quantile_class AS decile",
+        "n AS n_vinculos",
+        "lowest AS min_wage",
+        "highest AS max_wage",
+        "female_share_pct",
     )
 
 
@@ -90,7 +82,7 @@ def wage_percentiles(links: DataFrame) -> DataFrame:
     keys = ["sigla_uf", "ano", "sexo"]
     quantiles = F.percentile_approx(WAGE, [0.1, 0.5, 0.9], _PERCENTILE_ACCURACY)
     return (
-        links.dropna(subset=[*keys, WAGE])
+        links.where(filled(*keys, WAGE))
         .groupBy(*keys)
         .agg(F.count("*").alias("n"), quantiles.alias("q"))
         .selectExpr(*keys, "n", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from laborfisc.functions.arithmetic import exact_mean, percent, percent_above, ratio, sum_or_zero
 from laborfisc.functions.labels import occupation_group, sector
 from laborfisc.labour.measures import WAGE, hires_and_separations, hiring_wage, of_men, of_women
+from laborfisc.operators.filters import filled
 
 
 def labour_consolidated(links: DataFrame, movements: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def labour_consolidated(links: DataFrame, movements: DataFrame) -> DataFrame:
     banded = links.withColumnRenamed("faixa_etaria_calculada", "faixa_etaria")
     stock, flow = (
         rows.withColumn("cbo_grupamento", occupation_group("cbo_2002"))
-        .dropna(subset=["sigla_uf", "sexo", "faixa_etaria"])
+        .where(filled("sigla_uf", "sexo", "faixa_etaria"))
         .groupBy(*keys)
         for rows in (banded, movements)
     )
@@ -45,8 +46,8 @@ def labour_consolidated(links: DataFrame, movements: DataFrame) -> DataFrame:
 
 
 def stock_and_flow(links: DataFrame, movements: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and year, the links `estoque` and the net hires `saldo`; null where a side has none."""
-    stock, flow = (rows.dropna(subset=keys).groupBy(*keys, "ano") for rows in (links, movements))
+    """Per key and year, links (`estoque`) and net hires (`saldo`); null where a side has none."""
+    stock, flow = (rows.where(filled(*keys)).groupBy(*keys, "ano") for rows in (links, movements))
     return stock.agg(F.count("*").alias("estoque")).join(
         flow.agg(F.sum("saldo_movimentacao").alias("saldo")), [*keys, "ano"], "full"
     )
@@ -83,7 +84,7 @@ def sector_turnover(links: DataFrame, movements: DataFrame) -> DataFrame:
     """The mean of a year's hires and separations against the jobs held when it began."""
     keys = ["ano", "setor", "sexo"]
     stock, flow = (
-        rows.dropna(subset=["cnae_2_subclasse", "sexo"])
+        rows.where(filled("cnae_2_subclasse", "sexo"))
         .withColumn("setor", sector("cnae_2_subclasse"))
         .groupBy(*keys)
         for rows in (_as_of_next_year(links), movements)
@@ -100,7 +101,7 @@ def sector_turnover(links: DataFrame, movements: DataFrame) -> DataFrame:
 def hiring_wage_against_stock(links: DataFrame, movements: DataFrame) -> DataFrame:
     """Hiring wages relative to what the same occupation earned in the same town a year before.
 
-    Hires that share a benchmark are summed first: the sum of their ratios is the ratio of their sum.
+    Hires that share a benchmark are summed first, as their ratios add up to that of their sum.
     """
     job = ["ano", "id_municipio", "cbo_2002"]
     benchmarks = (
@@ -111,7 +112,7 @@ def hiring_wage_against_stock(links: DataFrame, movements: DataFrame) -> DataFra
     )
     hires = (
         movements.where(hiring_wage() > 0)
-        .dropna(subset=["sigla_uf", "sexo"])
+        .where(filled("sigla_uf", "sexo"))
         .groupBy(*job, "sigla_uf", "sexo")
         .agg(F.count("*").alias("n"), F.sum("salario_mensal").alias("wages"))
     )

@@ -17,6 +17,7 @@ from laborfisc.functions.labels import decode, education_level, education_order,
 from laborfisc.functions.text import parse_number
 from laborfisc.labour import measures
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE, of_women, wage_gap
+from laborfisc.operators.filters import filled
 from laborfisc.operators.stacking import row_counts
 from laborfisc.sources.formats import REPORT_CSV
 from laborfisc.sources.lake import Lake
@@ -78,7 +79,7 @@ def female_share_by_education(cells: DataFrame) -> DataFrame:
 def education_gaps(links: DataFrame) -> DataFrame:
     """The wage gap per state, year and education level. Unknown codes form one unlabelled level."""
     level = F.coalesce(education_level(EDUCATION_CODE), F.lit(codes.UNKNOWN))
-    schooled = links.dropna(subset=[EDUCATION_CODE]).withColumn("escolaridade", level)
+    schooled = links.where(filled(EDUCATION_CODE)).withColumn("escolaridade", level)
     return wage_gap(schooled, ["sigla_uf", "ano", "escolaridade"]).select(
         "sigla_uf",
         "ano",
@@ -123,7 +124,7 @@ def wage_gap_by_age(links: DataFrame) -> DataFrame:
 def flow_totals(movements: DataFrame) -> DataFrame:
     """The counts and sums behind `job_flow_balance`. Totals of separate batches add up exactly."""
     return (
-        movements.dropna(subset=FLOW_KEYS)
+        movements.where(filled(*FLOW_KEYS))
         .groupBy(*FLOW_KEYS)
         .agg(
             F.count("*").alias("n_movements"),
@@ -151,13 +152,16 @@ def store(lake: Lake, name: str, table: DataFrame) -> DataFrame:
     return lake.gold(name).replace(table.sortWithinPartitions(*_ROW_ORDER[name]))
 
 
-def warn_if_one_sided(gaps: DataFrame) -> list[str]:
-    """Log and return the sexes that have no wage anywhere in a gap table."""
+def absent_sexes(gaps: DataFrame) -> list[str]:
+    """The sexes that have no wage anywhere in a gap table."""
     counts = gaps.agg(F.count("salario_masculino"), F.count("salario_feminino")).first()
-    absent = [sex for sex, count in zip((codes.MALE, codes.FEMALE), counts) if not count]
-    if absent:
+    return [sex for sex, count in zip((codes.MALE, codes.FEMALE), counts) if not count]
+
+
+def warn_if_one_sided(gaps: DataFrame) -> None:
+    """Log it if no gap can be computed at all, which usually means that sex was coded otherwise."""
+    if absent := absent_sexes(gaps):
         log.warning("No earnings for %s in the whole input; every gap is null", " or ".join(absent))
-    return absent
 
 
 def export(lake: Lake) -> DataFrame:
@@ -184,7 +188,7 @@ def export(lake: Lake) -> DataFrame:
 
 
 def _side_by_side(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    complete = links.dropna(subset=[*keys, "sexo", WAGE])
+    complete = links.where(filled(*keys, "sexo", WAGE))
     return complete.groupBy(*keys).agg(*measures.headcounts(), *measures.mean_wages())
 
 

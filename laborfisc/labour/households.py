@@ -1,11 +1,13 @@
-"""Indicators that tell the variables of the household survey apart. They read raw cube cells."""
+"""Indicators from raw cells of the household survey and the census, variable by variable."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
 from laborfisc.functions.arithmetic import percent
+from laborfisc.labour.measures import of_men, of_women
 from laborfisc.labour.silver import normalize_survey
+from laborfisc.operators.filters import filled
 
 SERIES_KEYS = ("uf_cod", "periodo", "sexo")
 
@@ -38,7 +40,27 @@ def latest_values(cells: DataFrame, variable: str = codes.USUAL_EARNINGS) -> Dat
     return _values_of(cells, variable).groupBy(*SERIES_KEYS).agg(latest)
 
 
+def census_by_sex(cells: DataFrame, year: int = codes.CENSUS_YEAR) -> DataFrame:
+    """Men's and women's latest value per cube, territory, variable and `categoria`.
+
+    `women_per_100_men` reads as a head count for a variable of people and as relative pay for one
+    of earnings.
+    """
+    keys = ["tabela_id", "nivel", "territorio", "variavel", "categoria"]
+    typed = normalize_survey(cells, *keys[1:], "file_id", "pos")
+    download = F.struct("file_id", "pos")
+    return (
+        typed.where((F.col("periodo") == year) & filled("sexo", "valor"))
+        .groupBy(*keys)
+        .agg(
+            F.max_by("valor", of_men(download)).alias("valor_masculino"),
+            F.max_by("valor", of_women(download)).alias("valor_feminino"),
+        )
+        .withColumn("women_per_100_men", percent("valor_feminino", "valor_masculino"))
+    )
+
+
 def _values_of(cells: DataFrame, *variables: str) -> DataFrame:
     chosen = cells.where(F.col("variavel").isin(*variables))
     typed = normalize_survey(chosen, "variavel", "file_id", "pos")
-    return typed.dropna(subset=[*SERIES_KEYS, "valor"])
+    return typed.where(filled(*SERIES_KEYS, "valor"))

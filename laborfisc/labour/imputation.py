@@ -14,6 +14,7 @@ from laborfisc import codes
 from laborfisc.functions.labels import age_band, decode, education_level, sector
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE
 from laborfisc.labour.models import BASE_YEAR, BASELINES
+from laborfisc.operators.filters import filled
 from laborfisc.operators.joins import size_checked
 from laborfisc.operators.regression import INTERCEPT, least_squares
 
@@ -43,7 +44,7 @@ class WageModel:
             return None
         effect = F.sum(F.ln(WAGE) - F.col("log_wage")) / (F.count("*") + _PRIOR_LINKS)
         for key in _EFFECT_KEYS:
-            groups = model._with_log_wage(training.dropna(subset=[key])).groupBy(key)
+            groups = model._with_log_wage(training.where(filled(key))).groupBy(key)
             model.effects[key] = size_checked(groups.agg(effect.alias("effect")))
         return model
 
@@ -56,12 +57,16 @@ class WageModel:
     def _with_log_wage(self, links: DataFrame) -> DataFrame:
         parts = [value.cast("double") * self.coefficients[term] for term, value in _terms().items()]
         for name, label in _categories().items():
-            parts.append(F.zeroifnull(decode(F.concat(F.lit(f"{name}="), label), self.coefficients)))
-        scored = links.withColumn("log_wage", sum(parts, F.lit(self.coefficients[INTERCEPT])))
+            premiums = {BASELINES[name]: 0.0} | {
+                term.removeprefix(f"{name}="): coefficient
+                for term, coefficient in self.coefficients.items()
+                if term.startswith(f"{name}=")
+            }
+            parts.append(F.zeroifnull(decode(label, premiums)))
         for key, effects in self.effects.items():
-            adjusted = F.col("log_wage") + F.zeroifnull("effect")
-            scored = scored.join(effects, key, "left").withColumn("log_wage", adjusted).drop("effect")
-        return scored
+            links = links.join(effects.withColumnRenamed("effect", f"{key}_effect"), key, "left")
+            parts.append(F.zeroifnull(f"{key}_effect"))
+        return links.withColumn("log_wage", sum(parts, F.lit(self.coefficients[INTERCEPT])))
 
 
 def impute_missing_wages(links: DataFrame) -> DataFrame:

@@ -3,11 +3,21 @@
 Spark prunes the columns that an analysis does not use, so these cost no more than a direct read.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from laborfisc.errors import MissingInputError
 from laborfisc.labour.silver import active, normalize_links, normalize_movements
 from laborfisc.sources.cubes import page_cells, survey_pages
-from laborfisc.sources.tables import read_source
+from laborfisc.sources.extracts import parse_extracts, read_extracts
+from laborfisc.sources.files import Files
+from laborfisc.sources.schemas import EXTRACTS
+from laborfisc.sources.tables import read_source, require_rows
+
+# Names of the landed CSV extracts of each register.
+EXTRACT_NAMES = {"movements": r"caged_[0-9].*\.csv", "links": r"rais_.*\.csv"}
 
 
 def active_links(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,3 +35,19 @@ def survey_cells(
 ) -> DataFrame:
     """The raw cells of one household-survey cube, over all its downloads."""
     return page_cells(survey_pages(read_source(spark, source_dir, "cube_files", required), cube))
+
+
+def extract_lines(
+    spark: SparkSession, source_dir: str, register: str, csv_dir: str | None = None
+) -> DataFrame:
+    """The parsed lines of a register's CSV extracts, from `csv_dir` or else from `bronze_files`."""
+    pattern = EXTRACT_NAMES[register]
+    wanted = f"CSV file with a name like {pattern}"
+    if csv_dir is None:
+        files = read_source(spark, source_dir, "bronze_files")
+        matching = files.where(F.col("file_name").rlike(rf"^{pattern}\z"))
+        return parse_extracts(require_rows(matching, wanted), EXTRACTS[register])
+    names = list(filter(re.compile(pattern).fullmatch, Files(spark, csv_dir).names_in(csv_dir)))
+    if not names:
+        raise MissingInputError(f"There is no {wanted} in {csv_dir}")
+    return read_extracts(spark, [f"{csv_dir}/{name}" for name in names], EXTRACTS[register])

@@ -7,11 +7,13 @@ folder under `spark.checkpoint.dir`.
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborfisc import codes
+from laborfisc.errors import IntegrityError
 from laborfisc.labour import (
     equity,
     flows,
@@ -31,19 +33,16 @@ from laborfisc.labour.collect import (
     SurveyCubes,
     load_report,
 )
-from laborfisc.labour.inputs import active_links, movements, survey_cells
-from laborfisc.operators.stacking import stack
+from laborfisc.labour.inputs import active_links, extract_lines, movements, survey_cells
+from laborfisc.operators.stacking import stack, stack_labelled
+from laborfisc.session import concurrently
 from laborfisc.sources import cubes
-from laborfisc.sources.extracts import parse_extracts
+from laborfisc.sources.extracts import rejected
 from laborfisc.sources.lake import Lake
 from laborfisc.sources.landing import require_complete
-from laborfisc.sources.schemas import LINK_EXTRACT, MOVEMENT_EXTRACT
+from laborfisc.sources.schemas import EXTRACTS, LINK_EXTRACT, MOVEMENT_EXTRACT
 from laborfisc.sources.tables import read_source, require_rows
 
-# Names of the landed CSV extracts of each register.
-MOVEMENT_FILES = r"(?s)^caged_[0-9].*\.csv\z"
-LINK_FILES = r"(?s)^rais_.*\.csv\z"
-
 
 # Bronze
 
@@ -67,8 +66,9 @@ def collect_registers(
 ) -> DataFrame:
     """Start or resume collecting both registers, and report each year's status and rows."""
     lake = Lake(spark, lake_dir)
-    registers = [Register(lake, source, scope) for source in ("movements", "links")]
-    return stack(load_report(register, register.collect(source_dir)) for register in registers)
+    registers = [Register(lake, source, scope) for source in EXTRACTS]
+    loads = concurrently(spark, [partial(register.collect, source_dir) for register in registers])
+    return stack(map(load_report, registers, loads))
 
 
 def collect_trial_run(
@@ -107,7 +107,9 @@ def collect_census_cubes(
 # Silver
 
 
-def silver_movements(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_movements(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store all hires and separations with decoded sex and an age band."""
     rows = read_source(spark, source_dir, "movements").select(*MOVEMENT_EXTRACT.names)
     table = Lake(spark, lake_dir).silver("movements")
@@ -128,30 +130,58 @@ def silver_survey(spark: SparkSession, source_dir: str, lake_dir: str | None = N
 
 
 def silver_movements_from_csv(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Build silver movements from landed CSV files of any layout, quarantining bad lines."""
-    parsed = parse_extracts(_landed_files(spark, source_dir, MOVEMENT_FILES), MOVEMENT_EXTRACT)
+    """Build silver movements from landed CSV files of any layout, quarantining bad lines.
+
+    The files are the rows of the source table `bronze_files`, or those that lie in `csv_dir`.
+    """
+    parsed = extract_lines(spark, source_dir, "movements", csv_dir)
     lake = Lake(spark, lake_dir)
     return silver.store_extracts(lake, "movements", parsed, silver.normalize_movements)
 
 
 def silver_links_from_csv(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
-    """Build silver links from landed CSV files of any layout, quarantining bad lines."""
-    parsed = parse_extracts(_landed_files(spark, source_dir, LINK_FILES), LINK_EXTRACT)
+    """Build silver links from landed CSV files of any layout, quarantining bad lines.
+
+    The files are the rows of the source table `bronze_files`, or those that lie in `csv_dir`.
+    """
+    parsed = extract_lines(spark, source_dir, "links", csv_dir)
     return silver.store_extracts(Lake(spark, lake_dir), "links", parsed, silver.normalize_links)
 
 
+def rejected_csv_lines(
+    spark: SparkSession, source_dir: str, csv_dir: str | None = None
+) -> DataFrame:
+    """The lines of both registers' landed CSV files that silver would leave out, and why."""
+    rejects = {
+        register: rejected(extract_lines(spark, source_dir, register, csv_dir))
+        for register in EXTRACTS
+    }
+    return stack_labelled("source", rejects)
+
+
 # Gold
 
 
 def wage_gap_by_state(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    variable: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Store men's and women's mean survey earnings and their gap, by state and quarter."""
-    stored = gold.store(Lake(spark, lake_dir), "wage_gap_by_state", _state_gaps(spark, source_dir))
+    """Store men's and women's mean survey earnings and their gap, by state and quarter.
+
+    All variables of the cube are averaged unless one is chosen, such as '8101' for usual earnings.
+    A sex that is absent from the whole input is logged; if `strict`, it fails the job instead.
+    """
+    gaps = _state_gaps(spark, source_dir, variable)
+    if strict and (absent := gold.absent_sexes(gaps)):
+        raise IntegrityError(f"There are no earnings for {' or '.join(absent)}")
+    stored = gold.store(Lake(spark, lake_dir), "wage_gap_by_state", gaps)
     gold.warn_if_one_sided(stored)
     return stored
 
@@ -186,7 +216,9 @@ def occupation_distribution(
     return gold.store(Lake(spark, lake_dir), "occupation_distribution", table)
 
 
-def job_flow_balance(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def job_flow_balance(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Store monthly hires, separations, net jobs and hiring wages by state, sex and age band."""
     table = gold.job_flow_balance(movements(spark, source_dir))
     return gold.store(Lake(spark, lake_dir), "job_flow_balance", table)
@@ -203,7 +235,7 @@ def labour_consolidated(
 def merge_late_declarations(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, batch: str = "late"
 ) -> DataFrame:
-    """Store the job flow of on-time declarations, then merge the late ones into their own months."""
+    """Store the job flow of on-time declarations, then merge the late ones into their months."""
     rows = movements(spark, source_dir)
     is_late = F.col("indicador_fora_prazo").eqNullSafe(1)
     table = Lake(spark, lake_dir).table("gold/job_flow_totals")
@@ -265,6 +297,13 @@ def informality_rate(
     return households.informality_rate(cells, employed, informal)
 
 
+def census_by_sex(spark: SparkSession, source_dir: str, year: int = codes.CENSUS_YEAR) -> DataFrame:
+    """The census figures on occupations, industries and earnings, with women beside men."""
+    files = read_source(spark, source_dir, "cube_files")
+    pages = cubes.parse_pages(cubes.named_files(files, cubes.CENSUS, codes.CENSUS_CUBES))
+    return households.census_by_sex(cubes.page_cells(pages), year)
+
+
 # Stock and flow
 
 
@@ -335,7 +374,9 @@ def wage_equation(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.wage_equation(active_links(spark, source_dir))
 
 
-def wage_gap_decomposition(spark: SparkSession, source_dir: str, min_per_sex: int = 30) -> DataFrame:
+def wage_gap_decomposition(
+    spark: SparkSession, source_dir: str, min_per_sex: int = 30
+) -> DataFrame:
     """Each state's gap split into what age and education explain and what they do not."""
     return models.wage_gap_decomposition(active_links(spark, source_dir), min_per_sex)
 
@@ -357,11 +398,8 @@ def _collected(collection: Collection, source_dir: str) -> DataFrame:
     return collection.read()
 
 
-def _landed_files(spark: SparkSession, source_dir: str, pattern: str) -> DataFrame:
-    files = read_source(spark, source_dir, "bronze_files").where(F.col("file_name").rlike(pattern))
-    return require_rows(files, f"landed file with a name like {pattern}")
-
-
-def _state_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def _state_gaps(spark: SparkSession, source_dir: str, variable: str | None = None) -> DataFrame:
     cells = survey_cells(spark, source_dir, codes.EARNINGS_CUBE)
+    if variable:
+        cells = cells.where(F.col("variavel") == variable)
     return gold.wage_gap_by_state(silver.normalize_survey(cells))

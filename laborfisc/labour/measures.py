@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from laborfisc.codes import FEMALE, HIRE, MALE, SEPARATION
 from laborfisc.functions import ColumnOrName, as_column
-from laborfisc.functions.arithmetic import exact_mean, percent_above, round_half_even
+from laborfisc.functions.arithmetic import percent_above, round_half_even
+from laborfisc.operators.filters import filled
 
 WAGE = "valor_remuneracao_media"
 EDUCATION_CODE = "grau_instrucao_apos_2005"
@@ -30,18 +31,19 @@ def of_women(value: ColumnOrName) -> Column:
 
 def headcounts() -> list[Column]:
     """Aggregates: `n_masculino` and `n_feminino`."""
-    return [
-        F.count(of_men("sexo")).alias("n_masculino"),
-        F.count(of_women("sexo")).alias("n_feminino"),
-    ]
+    return [F.expr(f"count_if(sexo = '{sex}') AS n_{sex.lower()}") for sex in (MALE, FEMALE)]
 
 
 def mean_wages(wage: str = WAGE) -> list[Column]:
-    """Aggregates: `salario_feminino` and `salario_masculino`, null without that sex."""
-    return [
-        exact_mean(of_women(wage)).alias("salario_feminino"),
-        exact_mean(of_men(wage)).alias("salario_masculino"),
-    ]
+    """Aggregates: `salario_feminino` and `salario_masculino`, null without that sex.
+
+    Sums of money are slow to update; with FILTER, a row touches only the sum of its own sex.
+    """
+    means = []
+    for sex in (FEMALE, MALE):
+        values = f"({wage}) FILTER (WHERE sexo = '{sex}')"
+        means.append(F.expr(f"double(sum{values}) / count{values} AS salario_{sex.lower()}"))
+    return means
 
 
 def gap_pct() -> Column:
@@ -50,8 +52,8 @@ def gap_pct() -> Column:
 
 
 def wage_gap(rows: DataFrame, keys: Sequence[str], wage: str = WAGE) -> DataFrame:
-    """Both sexes' mean wages and the gap per group. Rows that lack a key, sex or wage are left out."""
-    complete = rows.dropna(subset=[*keys, "sexo", wage])
+    """Both sexes' mean wages and the gap per group, over the rows with keys, sex and wage."""
+    complete = rows.where(filled(*keys, "sexo", wage))
     return complete.groupBy(*keys).agg(*mean_wages(wage)).withColumn("gap_pct", gap_pct())
 
 

@@ -10,6 +10,7 @@ from laborfisc.functions.arithmetic import percent_above, ratio, sum_or_zero
 from laborfisc.functions.labels import education_level, sector
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE, headcounts, of_men, of_women, paid
 from laborfisc.operators.clustering import with_clusters
+from laborfisc.operators.filters import filled
 from laborfisc.operators.fixed_effects import factor_effects
 from laborfisc.operators.raking import rake
 from laborfisc.operators.regression import least_squares
@@ -40,7 +41,7 @@ def reweighted_wage_gap(links: DataFrame, sweeps: int = 20) -> DataFrame:
             "salario_reweighted"
         ),
     )
-    return years.dropna(subset=["salario_masculino", "salario_feminino"]).withColumns(
+    return years.where(filled("salario_masculino", "salario_feminino")).withColumns(
         {
             "gap_pct": percent_above("salario_masculino", "salario_feminino"),
             "adjusted_gap_pct": percent_above("salario_masculino", "salario_reweighted"),
@@ -67,7 +68,7 @@ def wage_gap_decomposition(links: DataFrame, min_per_sex: int = 30) -> DataFrame
     men get; `unexplained` is the rest.
     """
     workers = paid(links).where(_has_education_level())
-    workers = workers.dropna(subset=["sigla_uf", "faixa_etaria_calculada"])
+    workers = workers.where(filled("sigla_uf", "faixa_etaria_calculada"))
     # Counting age from mid-career changes no prediction and keeps the terms far from collinear.
     age = F.col("idade") - 40
     terms = {"age": age, "age_squared": age * age, "education": F.col(EDUCATION_CODE)}
@@ -99,7 +100,7 @@ def fixed_effects_wage_gap(links: DataFrame) -> DataFrame:
     controls = ["cnae_2_subclasse", "sigla_uf", "ano"]
     cells = materialize(
         paid(links)
-        .dropna(subset=["cbo_2002", *controls])
+        .where(filled("cbo_2002", *controls))
         .groupBy("sexo", "cbo_2002", *controls)
         .agg(F.count("*").alias("n"), F.sum(F.ln(WAGE)).alias("total"))
     )
@@ -127,7 +128,7 @@ def occupation_clusters(links: DataFrame, count: int = 6, min_links: int = 10) -
     occupations = (
         paid(links)
         .where(_has_education_level())
-        .dropna(subset=["cbo_2002"])
+        .where(filled("cbo_2002"))
         .groupBy("cbo_2002")
         .agg(F.count("*").alias("n"), *[value.alias(name) for name, value in features.items()])
         .where(F.col("n") >= min_links)
@@ -146,7 +147,7 @@ def _profiled(links: DataFrame) -> DataFrame:
     return (
         paid(links)
         .where(_has_education_level())
-        .dropna(subset=["faixa_etaria_calculada", "cnae_2_subclasse"])
+        .where(filled("faixa_etaria_calculada", "cnae_2_subclasse"))
         .withColumns(
             {"education": education_level(EDUCATION_CODE), "sector": sector("cnae_2_subclasse")}
         )

@@ -10,6 +10,7 @@ from laborfisc.codes import FEMALE
 from laborfisc.functions.arithmetic import rounded_mean
 from laborfisc.functions.labels import state_name
 from laborfisc.functions.periods import quarter_label
+from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import ranked, top
 from laborfisc.operators.regression import fit_line
 
@@ -40,7 +41,7 @@ def annual_job_balance(flows: DataFrame) -> DataFrame:
 def education_summary(education_gaps: DataFrame) -> DataFrame:
     """Both sexes' wages and the gap per education level, averaged over states and years."""
     return (
-        education_gaps.dropna(subset=["escolaridade"])
+        education_gaps.where(filled("escolaridade"))
         .groupBy("ordem", "escolaridade")
         .agg(*_rounded_means("salario_masculino", "salario_feminino", "gap_pct"))
     )
@@ -64,7 +65,7 @@ def sector_female_summary(sector_gaps: DataFrame) -> DataFrame:
 def sector_gap_ranking(sector_summary: DataFrame) -> DataFrame:
     """The sectors that have a gap, from the widest down."""
     sectors = sector_summary.select("setor", "gap_pct", "share_pct", "salario_medio")
-    return ranked(sectors.dropna(subset=["gap_pct"]), F.desc("gap_pct"), "setor")
+    return ranked(sectors.where(filled("gap_pct")), F.desc("gap_pct"), "setor")
 
 
 def share_gap_regression(sector_summary: DataFrame) -> DataFrame:

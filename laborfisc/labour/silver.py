@@ -1,6 +1,7 @@
 """The silver layer: the same records with one set of labels and types, whatever their source."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from laborfisc import codes
 from laborfisc.functions.labels import age_band, decode
 from laborfisc.functions.text import empty_to_null, parse_integer, parse_number
+from laborfisc.session import concurrently
 from laborfisc.sources import extracts
 from laborfisc.sources.lake import Lake
 
@@ -63,12 +65,12 @@ def store_extracts(
     lake: Lake, name: str, parsed: DataFrame, normalize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Write the good lines of parsed CSV extracts to silver and the bad ones to a quarantine."""
-    parsed.persist()
-    try:
-        lake.table(f"quarantine/{name}").replace(extracts.rejected(parsed))
-        return lake.silver(name).replace(normalize(extracts.accepted(parsed)), ["ano"])
-    finally:
-        parsed.unpersist()
+    good = normalize(extracts.accepted(parsed))
+    writes = [
+        partial(lake.silver(name).replace, good, ["ano"]),
+        partial(lake.table(f"quarantine/{name}").replace, extracts.rejected(parsed)),
+    ]
+    return concurrently(lake.spark, writes)[0]
 
 
 def _codes_without_blanks() -> dict[str, Column]:

@@ -1,78 +1,130 @@
-"""Exact ranks and medians within groups of any size.
+"""Exact ranks, medians and quantile classes within groups of any size.
 
-A window over a group sorts the whole group in one task. These operators work on a histogram
-instead, with a count `n` per distinct value, and cut each group into narrow value ranges. Ranges
-are ranked side by side; only their totals, a few hundred per group, meet in one window.
+A window over a group sorts the whole group in one task. Here each group is cut into narrow ranges
+of value on a logarithmic scale. Only the ranges' counts, a few thousand per group at most, meet in
+one window; values are compared within their own range alone. Group and value must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import ratio
+from laborfisc.operators.joins import size_checked
+
+MAX_SORTED_RECORDS = 1_000_000
 
-_RANGES_PER_DOUBLING = 8
 _COPIES_PER_PIECE = 10_000
 
 
 def with_ranks(
-    histogram: DataFrame, group: Sequence[str], value: str, median: bool = False
+    records: DataFrame, group: Sequence[str], value: str, max_sorted: int = MAX_SORTED_RECORDS
 ) -> DataFrame:
-    """Add `n_group`, the size of the group, and `n_below`, its records with a lower value.
+    """Add the group's size `n_group`, its `median`, and `n_below`, its records with a lower value.
 
-    Group and value must not be null. Several rows may share a value. With `median`, the group's
-    exact `median` is added too: for an even count, the mean of the two middle values.
+    A range of up to `max_sorted` records is sorted as it is. A fuller one, such as that of the
+    minimum wage, is collapsed to its distinct records, ranked, and expanded again over all tasks.
     """
-    scale = F.signum(value) * F.log2(F.abs(value) + 1) * _RANGES_PER_DOUBLING
-    counts = histogram.withColumn("_range", F.floor(scale))
-    range_keys = [*group, "_range"]
+    keys = [*group, "_range"]
+    in_ranges = _with_range(records, value, per_doubling=8)
+    ranges = size_checked(_range_counts(in_ranges, group))
+    placed = in_ranges.join(ranges, keys)
+
+    # Spark's sort is quick on its first key only, so that key is one that tells all ranges apart.
+    rank_in_range = F.rank().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(value))
+    is_full = F.col("_n_range") > max_sorted
+    sorted_records = placed.where(~is_full).withColumn(
+        "n_below", F.expr("_n_through - _n_range - 1") + rank_in_range
+    )
+    counted = placed.where(is_full).groupBy(*placed.columns).agg(F.count("*").alias("n"))
+    expanded = _repeat_rows(counted.withColumn("n_below", _n_below(group, value)))
+
+    medians = size_checked(_medians(placed, group, value))
+    ranked = sorted_records.unionByName(expanded).join(medians, list(group))
+    return ranked.select(*records.columns, "n_group", "n_below", "median")
+
+
+def quantile_classes(
+    records: DataFrame, group: Sequence[str], value: str, classes: int, counts: Mapping[str, Column]
+) -> DataFrame:
+    """Cut each group into equally large classes by value; equal values share a class.
+
+    Gives per group and `quantile_class`, from 1: its records `n`, its `lowest` and `highest` value,
+    and for each entry of `counts` the records that meet its condition. Only the few ranges that a
+    class boundary runs through are broken down by value.
+    """
+    keys = [*group, "_range"]
+    in_ranges = _with_range(records, value, per_doubling=64)
+    placed = in_ranges.join(size_checked(_range_counts(in_ranges, group)), keys)
+
+    def class_of(n_below: str) -> Column:
+        return F.expr(f"int(1 + {classes:d} * ({n_below}) DIV n_group)")
+
+    is_split = class_of("_n_through - _n_range") != class_of("_n_through - 1")
+    pieces = placed.groupBy(*keys, "n_group", "_n_through", F.when(is_split, F.col(value))).agg(
+        F.count("*").alias("n"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+    )
+    return (
+        pieces.withColumn("n_below", _n_below(group, "lowest"))
+        .groupBy(*group, class_of("n_below").alias("quantile_class"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
+            *[F.sum(name).alias(name) for name in counts],
+        )
+    )
+
+
+def _with_range(records: DataFrame, value: str, per_doubling: int) -> DataFrame:
+    scale = f"asinh(double(`{value}`)) * {per_doubling} / ln(2)"
+    return records.withColumn("_range", F.expr(f"zeroifnull(floor({scale}))"))
+
 
+def _range_counts(in_ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per range: its records, those of its group, and those of the group up to the range's end."""
     whole_group = Window.partitionBy(*group)
-    ranges = counts.groupBy(*range_keys).agg(F.sum("n").alias("_n_range"))
-    ranges = ranges.withColumns(
+    ranges = in_ranges.groupBy(*group, "_range").agg(F.count("*").alias("_n_range"))
+    return ranges.withColumns(
         {
             "n_group": F.sum("_n_range").over(whole_group),
-            "_n_before": F.sum("_n_range").over(whole_group.orderBy("_range")) - F.col("_n_range"),
+            "_n_through": F.sum("_n_range").over(whole_group.orderBy("_range")),
         }
     )
-    if median:
-        ranges = ranges.join(_medians(counts, ranges, group, value), list(group))
-    ranks = _rank_in_ranges(counts, ranges, range_keys, value)
-    return ranks.drop("_range", "_n_range", "_n_before", "_n_through")
 
 
-def repeat_rows(histogram: DataFrame) -> DataFrame:
-    """Turn each row back into its `n` records.
-
-    A count is split into pieces that are dealt over all tasks, so a value that millions of records
-    share is not written out by one task. The number of tasks is explicit because adaptive
-    execution would merge the pieces again, going by their few bytes.
-    """
-    tasks = int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.expr(f"sequence(0L, n - 1, {_COPIES_PER_PIECE}L)")
-    pieces = histogram.withColumn("_start", F.explode(starts))
-    copies = F.expr(f"array_repeat(true, int(least(n - _start, {_COPIES_PER_PIECE})))")
-    dealt = pieces.repartition(tasks, *pieces.columns)
-    return dealt.withColumn("_copy", F.explode(copies)).drop("n", "_start", "_copy")
+def _n_below(group: Sequence[str], value: str) -> Column:
+    """For rows that stand for `n` records each: the group's records with a lower value."""
+    from_the_top = Window.partitionBy(*group, "_range").orderBy(F.desc(value))
+    return F.col("_n_through") - F.sum("n").over(from_the_top)
 
 
-def _rank_in_ranges(
-    counts: DataFrame, ranges: DataFrame, range_keys: list[str], value: str
-) -> DataFrame:
-    in_range = Window.partitionBy(*range_keys).orderBy(value)
-    through = F.col("_n_before") + F.sum("n").over(in_range)
-    tied = F.sum("n").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
-    return counts.join(ranges, range_keys).withColumns(
-        {"_n_through": through, "n_below": through - tied}
+def _medians(placed: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """The mean of the two middle values, from the one or two ranges that touch a group's middle."""
+    middle = placed.where("n_group BETWEEN 2 * (_n_through - _n_range) AND 2 * _n_through")
+    values = middle.groupBy(*group, "_range", "n_group", "_n_through", value)
+    lower = F.expr(f"max(`{value}`) FILTER (WHERE 2 * n_below < n_group)")
+    upper = F.expr(f"max(`{value}`) FILTER (WHERE 2 * n_below <= n_group)")
+    return (
+        values.agg(F.count("*").alias("n"))
+        .withColumn("n_below", _n_below(group, value))
+        .groupBy(*group)
+        .agg(ratio(lower + upper, F.lit(2)).alias("median"))
     )
 
 
-def _medians(counts: DataFrame, ranges: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Rank only the one or two ranges that touch the middle of each group."""
-    middle_ranges = ranges.where("n_group BETWEEN 2 * _n_before AND 2 * (_n_before + _n_range)")
-    ranks = _rank_in_ranges(counts, middle_ranges, [*group, "_range"], value)
-    middle_values = ranks.where("n_group BETWEEN 2 * n_below AND 2 * _n_through")
-    return middle_values.groupBy(*group).agg(
-        ratio(F.min(value) + F.max(value), F.lit(2)).alias("median")
-    )
+def _repeat_rows(counted: DataFrame) -> DataFrame:
+    """Turn each row back into its `n` records, in pieces that are dealt over all tasks.
+
+    The number of tasks is explicit: going by their few bytes, adaptive execution would merge them.
+    """
+    spark = counted.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
+    pieces = counted.selectExpr("*", f"explode(sequence(0L, n - 1, {_COPIES_PER_PIECE})) AS _start")
+    copies = F.expr(f"array_repeat(true, int(least(n - _start, {_COPIES_PER_PIECE})))")
+    dealt = pieces.repartition(tasks, *pieces.columns)
+    return dealt.withColumn("_copy", F.explode(copies)).drop("n", "_start", "_copy")

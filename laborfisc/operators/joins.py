@@ -1,27 +1,35 @@
 """Attaching a keyed table to records whose keys may be very unevenly spread."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.sources.files import Files
-from laborfisc.sources.scratch import materialize, scratch_dir
+from laborfisc.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 
 
-def size_checked(table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Store the smaller side of a join, and mark it for broadcast only if it measures small.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table that is read from files for broadcast, but only if those files measure small."""
+    paths = [unquote(uri) for uri in stored.inputFiles()]
+    if not paths:
+        return stored
+    sizes = map(Files(stored.sparkSession, paths[0]).size, paths)
+    return F.broadcast(stored) if all(size <= max_bytes for size in accumulate(sizes)) else stored
+
+
+def size_checked(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store the computed side of a join, to measure it and broadcast it if it is small.
 
     Broadcast, it spares the other side a shuffle, so hot keys do not matter. A larger table is
     joined by shuffle. Being read from storage then lets adaptive execution split the partitions of
     hot keys, which it does not do for a join that an aggregation feeds directly.
     """
-    spark = table.sparkSession
-    path = scratch_dir(spark, "lookup")
-    stored = materialize(table, path)
-    return F.broadcast(stored) if Files(spark, path).size(path) <= max_broadcast_bytes else stored
+    return broadcast_if_small(materialize(table), max_bytes)
 
 
 def join_null_safe(

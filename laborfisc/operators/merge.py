@@ -22,5 +22,5 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 def add_totals(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the counts and sums of `changes` to the stored ones, key by key."""
-    totals = [F.sum(name).cast(kind).alias(name) for name, kind in stored.dtypes if name not in keys]
+    totals = [F.sum(name).cast(kind).alias(name) for name, kind in stored.drop(*keys).dtypes]
     return stored.unionByName(changes).groupBy(*keys).agg(*totals)

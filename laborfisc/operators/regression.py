@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
+from laborfisc.operators.filters import filled
 from laborfisc.sources.schemas import BIGINT, TEXT, struct
 
 INTERCEPT = "intercept"
@@ -24,7 +25,7 @@ def fit_line(points: DataFrame, x: str, y: str) -> DataFrame:
     has_slope = F.min(x) < F.max(x)
     is_level = F.min(y) == F.max(y)
     r2 = F.try_divide(F.regr_sxy(y, x) ** 2, F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return points.dropna(subset=[x, y]).agg(
+    return points.where(filled(x, y)).agg(
         F.count("*").alias("n"),
         F.when(has_slope, F.regr_slope(y, x)).alias("slope"),
         F.when(has_slope, F.regr_intercept(y, x)).alias("intercept"),
@@ -46,7 +47,8 @@ def least_squares(
     a model is solved from one row of moments per combination of labels. No input may be null.
 
     Returns one row per model and term with its `coefficient`, the `term_mean`, the model's `n`,
-    and whether the optimum `is_unique`. If it is not, the coefficients are one of the optima.
+    and whether the optimum `is_unique`. It is not if a term follows from those before it, such as
+    the year in data of one year; that term gets the coefficient 0.
     """
     baselines = dict(baselines or {})
     numeric_terms = [INTERCEPT, *terms]
@@ -81,9 +83,14 @@ def least_squares(
         with_target = weighted[:, :, width].sum(axis=0)
 
         scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
-        solution, _, rank, _ = np.linalg.lstsq(
-            gram / np.outer(scale, scale), with_target / scale, rcond=_RANK_TOLERANCE
-        )
+        scaled = gram / np.outer(scale, scale)
+        kept: list[int] = []
+        for place in range(len(gram)):
+            trial = [*kept, place]
+            if np.linalg.eigvalsh(scaled[np.ix_(trial, trial)])[0] > _RANK_TOLERANCE:
+                kept = trial
+        solution = np.zeros(len(gram))
+        solution[kept] = np.linalg.solve(scaled[np.ix_(kept, kept)], (with_target / scale)[kept])
         return pd.DataFrame(
             {
                 **{key: cells[key].iloc[0] for key in by},
@@ -91,7 +98,7 @@ def least_squares(
                 "coefficient": solution / scale,
                 "term_mean": gram[0] / gram[0, 0],
                 "n": round(gram[0, 0]),
-                "is_unique": rank == len(gram),
+                "is_unique": len(kept) == len(gram),
             }
         )
 

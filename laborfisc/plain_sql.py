@@ -1,8 +1,8 @@
 """What the jobs compute, stated a second time as plain SQL for DuckDB.
 
-The statements lie in the `sql` folder of each package and read the source tables by name. They share
-no code with the Spark jobs, so the test suite uses them as an independent check. `${name}` stands
-for another statement, as a subquery.
+The statements lie in the `sql` folder of each package and read the source tables by name. They
+share no code with the Spark jobs, so the test suite uses them as an independent check. `${name}`
+stands for another statement, as a subquery.
 """
 
 from pathlib import Path

@@ -43,7 +43,9 @@ def standard_reports(population: DataFrame, year: int) -> dict[str, Report]:
     }
 
 
-def store_reports(lake: Lake, tables: star.Star, reports: dict[str, Report]) -> dict[str, DataFrame]:
+def store_reports(
+    lake: Lake, tables: star.Star, reports: dict[str, Report]
+) -> dict[str, DataFrame]:
     """Replace the stored reports. The fact is read once; all reports share its monthly totals."""
     totals = materialize(star.monthly_totals(tables))
 

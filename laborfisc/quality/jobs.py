@@ -1,4 +1,4 @@
-"""Entry points for checking the sources. Each takes a session and the folder of the source tables."""
+"""Entry points for checking the sources."""
 
 from collections.abc import Sequence
 

@@ -11,6 +11,7 @@ from laborfisc.functions.labels import decode
 from laborfisc.functions.text import is_digits, parse_number
 from laborfisc.labour.flows import stock_and_flow
 from laborfisc.labour.measures import WAGE
+from laborfisc.operators.filters import filled
 
 
 def reconcile(
@@ -35,7 +36,7 @@ def wages_with_survey(
 ) -> DataFrame:
     """Mean wages of the links against the usual earnings that the household survey publishes."""
     keys = ["sigla_uf", "ano", "sexo"]
-    computed = links.dropna(subset=[*keys, WAGE]).groupBy(*keys)
+    computed = links.where(filled(*keys, WAGE)).groupBy(*keys)
     year = F.when(is_digits("periodo", 6), F.substring("periodo", 1, 4).try_cast("int"))
     by_code = (
         earnings_cells.where(F.col("variavel") == codes.USUAL_EARNINGS)

@@ -31,6 +31,14 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     return {name: job for name, job in public.items() if inspect.isfunction(job) and is_job(job)}
 
 
-_MODULES = (labour_run, labour_jobs, revenue_run, revenue_jobs, cube_jobs, quality_jobs, streaming_jobs)
+_MODULES = (
+    labour_run,
+    labour_jobs,
+    revenue_run,
+    revenue_jobs,
+    cube_jobs,
+    quality_jobs,
+    streaming_jobs,
+)
 
 JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}

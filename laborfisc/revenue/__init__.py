@@ -1,6 +1,6 @@
 """Federal tax revenue: a star schema, OLAP views, indicators and seasonality.
 
-The reports read a long table with `ano`, `mes`, `sigla_uf`, `bk_tributo`, `descricao` and `valor`.
-Any grain will do, from single facts (`star.denormalize`) to monthly totals per state
-(`staging.monthly_totals`, `star.monthly_totals`). `jobs` holds the entry points.
+The reports read a long table with `bk_tributo`, `descricao`, `valor` and the keys that they group
+by. Any grain will do, from single facts (`star.denormalize`) to totals (`staging.tax_totals`,
+`star.monthly_totals`). `jobs` holds the entry points.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import MONEY_TOTAL, growth_pct, money_total, percent, ratio
+from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import ranked, running_share, share_of_total, top
 
 
@@ -18,11 +19,12 @@ def amount_of(description: str) -> Column:
     return F.when(F.col("descricao").contains(description), F.col("valor"))
 
 
-def total_and_growth(revenue: DataFrame, base_year: int = 2022, target_year: int = 2023) -> DataFrame:
+def total_and_growth(
+    revenue: DataFrame, base_year: int = 2022, target_year: int = 2023
+) -> DataFrame:
     """One row: all revenue, and its growth from one year to another."""
-    base, target = (
-        money_total(F.when(F.col("ano") == year, F.col("valor"))) for year in (base_year, target_year)
-    )
+    base = money_total(F.when(F.col("ano") == base_year, F.col("valor")))
+    target = money_total(F.when(F.col("ano") == target_year, F.col("valor")))
     total = money_total("valor")
     return revenue.agg(
         total.alias("total"),
@@ -34,7 +36,7 @@ def total_and_growth(revenue: DataFrame, base_year: int = 2022, target_year: int
 
 
 def state_share(revenue: DataFrame, count: int = 5) -> DataFrame:
-    """The states with most revenue and their share of all revenue, that without a state included."""
+    """The leading states and their share of all revenue, including that without a state."""
     shares = totals_by(revenue, "sigla_uf").withColumn("share_pct", share_of_total("total"))
     return top(_of_states(shares), count, F.desc("total"), "sigla_uf")
 
@@ -95,7 +97,7 @@ def state_growth(
 def import_share_by_region(revenue: DataFrame) -> DataFrame:
     """Import tax as a percentage of each region's revenue, from the highest down."""
     regions = (
-        revenue.dropna(subset=["regiao"])
+        revenue.where(filled("regiao"))
         .groupBy("regiao")
         .agg(
             money_total(amount_of("IMPORTACAO")).alias("total_import"),

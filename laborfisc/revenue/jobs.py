@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laborfisc.codes import TAXES
 from laborfisc.labour.inputs import active_links
 from laborfisc.revenue import indicators, locations, olap, seasonality, staging, star
-from laborfisc.revenue.staging import YEARS, extraction_notes, read_returns
+from laborfisc.revenue.staging import STATE_MONTH, YEARS, extraction_notes, read_returns
 from laborfisc.sources.lake import Lake
 from laborfisc.sources.tables import read_source
 
@@ -69,7 +69,7 @@ def publish_revenue_warehouse(
     loaded_at: datetime = DEFAULT_LOAD_TIME,
     origin: str = "revenue_wide",
 ) -> DataFrame:
-    """Publish the star, its fact sanitized, as catalog tables for BI tools, and return the facts."""
+    """Publish the star, its fact sanitized, as catalog tables for BI tools; return the facts."""
     modelled = model_revenue(spark, source_dir, years)
     published = star.publish(modelled, Lake(spark, lake_dir), namespace, loaded_at, origin)
     return star.facts_with_state(published, "dt_carga", "origem_extracao")
@@ -99,10 +99,20 @@ def warehouse_sql(
 
     By default it asks for the revenue of 2023 by region, quarter and tax.
     """
-    tables = star.load(Lake(spark, lake_dir)) if lake_dir else model_revenue(spark, source_dir)
+    tables = _star(spark, source_dir, lake_dir)
     return star.run_sql(tables, query, {"ano": 2023} if parameters is None else parameters)
 
 
+def warehouse_integrity(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Check that every fact finds exactly one row in each dimension.
+
+    Reads the star stored in `lake_dir`, or else one modelled from the source.
+    """
+    return star.integrity_report(_star(spark, source_dir, lake_dir))
+
+
 def location_history_merge(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -120,7 +130,7 @@ def revenue_by_location_version(
     """Yearly revenue under the name and region that each state had at the time."""
     first = locations.first_versions(staging.states(_directory(spark, source_dir)))
     history = locations.merge_snapshots(first, read_source(spark, source_dir, "state_snapshots"))
-    return locations.revenue_by_version(_revenue(spark, source_dir, years), history)
+    return locations.revenue_by_version(_all_taxes(spark, source_dir, years, *STATE_MONTH), history)
 
 
 # OLAP
@@ -130,7 +140,8 @@ def olap_slice(
     spark: SparkSession, source_dir: str, state: str = "SP", year: int = 2023
 ) -> DataFrame:
     """Monthly revenue of one state in one year."""
-    return olap.slice_state_year(_revenue(spark, source_dir, [year]), state, year)
+    revenue = _all_taxes(spark, source_dir, [year], *STATE_MONTH)
+    return olap.slice_state_year(revenue, state, year)
 
 
 def olap_dice(
@@ -141,31 +152,33 @@ def olap_dice(
     taxes: Sequence[str] = ("irpf", "ipi_fumo"),
 ) -> DataFrame:
     """Revenue of some states and some taxes."""
-    return olap.dice(_revenue(spark, source_dir, years, taxes), states, taxes)
+    revenue = staging.tax_totals(read_returns(spark, source_dir, years), ["sigla_uf"], taxes)
+    return olap.dice(revenue, states, taxes)
 
 
 def olap_rollup(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """National revenue by year."""
-    return olap.roll_up(_revenue(spark, source_dir, years))
+    return olap.roll_up(_all_taxes(spark, source_dir, years, "ano"))
 
 
 def olap_drilldown(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
     """National revenue by month of one year."""
-    return olap.drill_down(_revenue(spark, source_dir, [year]), year)
+    return olap.drill_down(_all_taxes(spark, source_dir, [year], "ano", "mes"), year)
 
 
 def state_year_pivot(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """A cross table of revenue with one row per state and one column per year."""
-    return olap.state_year_pivot(_revenue(spark, source_dir, years), years)
+    return olap.state_year_pivot(_all_taxes(spark, source_dir, years, "sigla_uf", "ano"), years)
 
 
 def region_subtotals(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Revenue by state with subtotals by region, by year and overall."""
-    return olap.region_subtotals(_regional_revenue(spark, source_dir, years))
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
+    return olap.region_subtotals(staging.with_states(revenue, _directory(spark, source_dir)))
 
 
 # Indicators
@@ -179,42 +192,43 @@ def kpi_total_and_growth(
     target_year: int = 2023,
 ) -> DataFrame:
     """Total revenue, and its growth from one year to another."""
-    return indicators.total_and_growth(_revenue(spark, source_dir, years), base_year, target_year)
+    revenue = _all_taxes(spark, source_dir, years, "ano")
+    return indicators.total_and_growth(revenue, base_year, target_year)
 
 
 def kpi_state_share(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
 ) -> DataFrame:
     """The states with the most revenue and their shares of the national total."""
-    return indicators.state_share(_revenue(spark, source_dir, years), count)
+    return indicators.state_share(_all_taxes(spark, source_dir, years, "sigla_uf"), count)
 
 
 def kpi_tax_mix(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """The taxes ranked by revenue, with their shares of the total."""
-    return indicators.tax_mix(_revenue(spark, source_dir, years))
+    return indicators.tax_mix(_each_tax(spark, source_dir, years, "ano"))
 
 
 def kpi_per_capita(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
 ) -> DataFrame:
     """The state-years with the highest revenue per inhabitant."""
-    population = read_source(spark, source_dir, "population")
-    return indicators.top_per_capita(_revenue(spark, source_dir, years), population, count)
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
+    return indicators.top_per_capita(revenue, read_source(spark, source_dir, "population"), count)
 
 
 def per_capita_latest(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """All states ranked by revenue per inhabitant in the latest year."""
-    population = read_source(spark, source_dir, "population")
-    return indicators.per_capita_latest(_revenue(spark, source_dir, years), population)
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
+    return indicators.per_capita_latest(revenue, read_source(spark, source_dir, "population"))
 
 
 def monthly_by_state(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The monthly course of revenue in each state."""
-    return indicators.monthly_by_state(_revenue(spark, source_dir, years))
+    return indicators.monthly_by_state(_all_taxes(spark, source_dir, years, *STATE_MONTH))
 
 
 def state_growth(
@@ -227,7 +241,7 @@ def state_growth(
     count: int = 5,
 ) -> DataFrame:
     """The states whose revenue grew most from one year to another."""
-    revenue = _revenue(spark, source_dir, years)
+    revenue = _all_taxes(spark, source_dir, years, *STATE_MONTH)
     return indicators.state_growth(revenue, base_year, target_year, last_month, count)
 
 
@@ -235,7 +249,9 @@ def import_share_by_region(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Import tax as a percentage of each region's revenue."""
-    return indicators.import_share_by_region(_regional_revenue(spark, source_dir, years))
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", apart=["imposto_importacao"])
+    regional = staging.with_states(revenue, _directory(spark, source_dir))
+    return indicators.import_share_by_region(regional)
 
 
 def pareto_states(
@@ -246,20 +262,21 @@ def pareto_states(
     include_crossing: bool = False,
 ) -> DataFrame:
     """The leading states that together bring in about half of all revenue."""
-    return indicators.pareto_states(_revenue(spark, source_dir, years), limit_pct, include_crossing)
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf")
+    return indicators.pareto_states(revenue, limit_pct, include_crossing)
 
 
 def dominant_tax(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """Each state's largest tax and how far the state depends on it."""
-    return indicators.dominant_tax(_revenue(spark, source_dir, years))
+    return indicators.dominant_tax(_each_tax(spark, source_dir, years, "sigla_uf"))
 
 
 def revenue_against_payroll(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Each state's yearly revenue beside its formal jobs and payroll."""
-    links = active_links(spark, source_dir)
-    return indicators.revenue_against_payroll(_revenue(spark, source_dir, years), links)
+    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano", apart=["irpf"])
+    return indicators.revenue_against_payroll(revenue, active_links(spark, source_dir))
 
 
 # Seasonality
@@ -269,7 +286,7 @@ def month_concentration(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The total of every month, and of every calendar month over all years."""
-    return seasonality.month_concentration(_revenue(spark, source_dir, years))
+    return seasonality.month_concentration(_all_taxes(spark, source_dir, years, "ano", "mes"))
 
 
 def excise_seasonality(
@@ -279,53 +296,68 @@ def excise_seasonality(
     goods: Sequence[str] = seasonality.EXCISE_GOODS,
 ) -> DataFrame:
     """Monthly national revenue of the vehicle, beverage and tobacco taxes."""
-    return seasonality.excise_seasonality(_revenue(spark, source_dir, years), goods)
+    return seasonality.excise_seasonality(_each_tax(spark, source_dir, years, "ano", "mes"), goods)
 
 
 def beverage_monthly_weight(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The beverage tax's weight in each month's revenue, with the season."""
-    return seasonality.beverage_monthly_weight(_revenue(spark, source_dir, years))
+    revenue = _all_taxes(spark, source_dir, years, "ano", "mes", apart=["ipi_bebidas"])
+    return seasonality.beverage_monthly_weight(revenue)
 
 
 def beverage_season_contrast(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The beverage tax's mean weight in summer against that in winter."""
-    return seasonality.beverage_season_contrast(_revenue(spark, source_dir, years))
+    revenue = _all_taxes(spark, source_dir, years, "ano", "mes", apart=["ipi_bebidas"])
+    return seasonality.beverage_season_contrast(revenue)
 
 
 def tax_volatility(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
 ) -> DataFrame:
     """The taxes whose monthly amounts per state vary most, relative to their mean."""
-    return seasonality.tax_volatility(_revenue(spark, source_dir, years), count)
+    return seasonality.tax_volatility(_each_tax(spark, source_dir, years, *STATE_MONTH), count)
 
 
 def tax_seasonal_index(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """How each calendar month of each tax compares with the trend around it."""
-    return seasonality.tax_seasonal_index(_revenue(spark, source_dir, years))
+    return seasonality.tax_seasonal_index(_each_tax(spark, source_dir, years, "ano", "mes"))
 
 
 def revenue_forecast(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """A forecast of the last year's months per state and tax, from the years before it."""
-    return seasonality.forecast(_revenue(spark, source_dir, years), max(years))
+    return seasonality.forecast(_each_tax(spark, source_dir, years, *STATE_MONTH), max(years))
+
+
+def forecast_backtest(
+    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, year: int = 2023
+) -> DataFrame:
+    """Each tax's forecast error in a known year, against that of repeating the year before."""
+    return seasonality.backtest(_each_tax(spark, source_dir, years, *STATE_MONTH), year)
+
+
+def _star(spark: SparkSession, source_dir: str, lake_dir: str | None) -> star.Star:
+    return star.load(Lake(spark, lake_dir)) if lake_dir else model_revenue(spark, source_dir)
 
 
 def _directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "state_directory")
 
 
-def _revenue(
-    spark: SparkSession, source_dir: str, years: Sequence[int], taxes: Sequence[str] = TAXES
-) -> DataFrame:
-    return staging.monthly_totals(read_returns(spark, source_dir, years), taxes)
+def _each_tax(spark: SparkSession, source_dir: str, years: Sequence[int], *by: str) -> DataFrame:
+    return staging.tax_totals(read_returns(spark, source_dir, years), by)
 
 
-def _regional_revenue(spark: SparkSession, source_dir: str, years: Sequence[int]) -> DataFrame:
-    return staging.with_states(_revenue(spark, source_dir, years), _directory(spark, source_dir))
+def _all_taxes(
+    spark: SparkSession, source_dir: str, years: Sequence[int], *by: str, apart: Sequence[str] = ()
+) -> DataFrame:
+    """Totals for a report that tells only the taxes in `apart` from the rest."""
+    rest = [tax for tax in TAXES if tax not in apart]
+    return staging.tax_totals(read_returns(spark, source_dir, years), by, apart, pooled=rest)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import MONEY_TOTAL, money_total
 from laborfisc.functions.periods import month_name
+from laborfisc.operators.filters import filled
 
 
 def slice_state_year(revenue: DataFrame, state: str = "SP", year: int = 2023) -> DataFrame:
@@ -44,7 +45,7 @@ def state_year_pivot(revenue: DataFrame, years: Sequence[int]) -> DataFrame:
         F.expr(f"CAST(sum(zeroifnull(valor)) FILTER (WHERE ano = {year:d}) AS {MONEY_TOTAL})")
         for year in years
     ]
-    table = revenue.dropna(subset=["sigla_uf"]).groupBy("sigla_uf").agg(*cells)
+    table = revenue.where(filled("sigla_uf")).groupBy("sigla_uf").agg(*cells)
     return table.toDF("sigla_uf", *[f"y{year}" for year in years])
 
 

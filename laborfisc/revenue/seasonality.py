@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import MONEY_TOTAL, exact_mean, money_total, percent, ratio
 from laborfisc.functions.periods import month_label, month_start, season
+from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import top
 from laborfisc.revenue.indicators import amount_of, totals_by
+from laborfisc.revenue.staging import STATE_MONTH
 
 EXCISE_GOODS = ("AUTOMOVEIS", "BEBIDAS", "FUMO")
 
@@ -51,7 +53,7 @@ def beverage_monthly_weight(revenue: DataFrame) -> DataFrame:
 
 
 def beverage_season_contrast(revenue: DataFrame) -> DataFrame:
-    """One row: the beverage tax's mean weight in summer and in winter, every month counting alike."""
+    """One row: the beverage tax's mean weight in summer and in winter; months count alike."""
     summer, winter = (
         F.avg(F.when(F.col("estacao") == name, F.col("peso_pct"))) for name in ("Verão", "Inverno")
     )
@@ -67,7 +69,7 @@ def tax_volatility(revenue: DataFrame, count: int = 5) -> DataFrame:
 
     A state-month without amounts is no observation, not a zero.
     """
-    months = revenue.groupBy("descricao", "ano", "mes", "sigla_uf").agg(F.sum("valor").alias("valor"))
+    months = revenue.groupBy("descricao", *STATE_MONTH).agg(F.sum("valor").alias("valor"))
     taxes = months.groupBy("descricao").agg(
         F.count("valor").alias("n"), ratio(F.stddev_samp("valor"), exact_mean("valor")).alias("cv")
     )
@@ -86,7 +88,7 @@ def tax_seasonal_index(revenue: DataFrame) -> DataFrame:
     return (
         totals_by(revenue, "descricao", "ano", "mes")
         .withColumn("to_trend", to_trend)
-        .dropna(subset=["to_trend"])
+        .where(filled("to_trend"))
         .groupBy("descricao", "mes")
         .agg(F.count("*").alias("n_years"), F.avg("to_trend").alias("seasonal_index"))
     )
@@ -99,12 +101,33 @@ def forecast(revenue: DataFrame, year: int = 2024, min_points: int = 24) -> Data
     per calendar month. Its least-squares slope is the pooled slope within calendar months, so all
     series are fitted by one aggregation. A series needs `min_points` months and all twelve kinds.
     """
+    return _fitted_months(revenue, year, min_points).drop("year_before")
+
+
+def backtest(revenue: DataFrame, year: int, min_points: int = 24) -> DataFrame:
+    """Per tax, the absolute errors of the forecast for a known year in percent of its revenue.
+
+    `naive_error_pct` is the same for simply repeating each month of the year before.
+    """
+    months = _fitted_months(revenue, year, min_points).where(filled("actual", "year_before"))
+
+    def error_pct(estimate: str) -> Column:
+        return percent(F.sum(F.abs(F.col(estimate) - F.col("actual"))), F.sum(F.abs("actual")))
+
+    return months.groupBy("bk_tributo").agg(
+        F.count("*").alias("n_months"),
+        error_pct("forecast").alias("forecast_error_pct"),
+        error_pct("year_before").alias("naive_error_pct"),
+    )
+
+
+def _fitted_months(revenue: DataFrame, year: int, min_points: int) -> DataFrame:
     series = ["sigla_uf", "bk_tributo"]
     total = F.col("total")
     time = _month_number() - year * 12
     logged = F.when((F.col("ano") < year) & (total > 0), F.ln(total))
     months = (
-        totals_by(revenue.dropna(subset=["sigla_uf"]), *series, "ano", "mes")
+        totals_by(revenue.where(filled("sigla_uf")), *series, "ano", "mes")
         .groupBy(*series, "mes")
         .agg(
             F.count(logged).alias("points"),
@@ -113,16 +136,18 @@ def forecast(revenue: DataFrame, year: int = 2024, min_points: int = 24) -> Data
             F.regr_sxx(logged, time).alias("sxx"),
             F.regr_sxy(logged, time).alias("sxy"),
             F.max(F.when(F.col("ano") == year, total)).alias("actual"),
+            F.max(F.when(F.col("ano") == year - 1, total)).alias("year_before"),
         )
         .where("points > 0")
     )
     whole = Window.partitionBy(*series)
     usable = (F.count("*").over(whole) == 12) & (F.sum("points").over(whole) >= min_points)
     slope = ratio(F.sum("sxy").over(whole), F.sum("sxx").over(whole))
+    fitted = "exp(mean_log + slope * (mes - mean_time)) AS forecast"
     return (
         months.withColumns({"usable": usable, "slope": slope})
         .where("usable")
-        .selectExpr(*series, "mes", "exp(mean_log + slope * (mes - mean_time)) AS forecast", "actual")
+        .selectExpr(*series, "mes", fitted, "actual", "year_before")
     )
 
 

@@ -1,19 +1 @@
-WITH months AS (
-    SELECT sigla_uf, bk_tributo, ano, mes, sum(added)::DECIMAL(28, 2) AS total
-    FROM ${tax_amounts}
-    WHERE sigla_uf IS NOT NULL
-    GROUP BY ALL
-), points AS (
-    SELECT *, (ano - 2016) * 12 + mes AS t, ln(total) AS y FROM months WHERE ano < 2024 AND total > 0
-), means AS (
-    SELECT sigla_uf, bk_tributo, mes, avg(t) AS mean_t, avg(y) AS mean_y FROM points GROUP BY ALL
-), slopes AS (
-    SELECT sigla_uf, bk_tributo, sum((t - mean_t) * (y - mean_y)) / sum((t - mean_t) ** 2) AS slope
-    FROM points JOIN means USING (sigla_uf, bk_tributo, mes)
-    GROUP BY ALL
-    HAVING count(*) >= 24 AND count(DISTINCT mes) = 12
-)
-SELECT sigla_uf, bk_tributo, mes, exp(mean_y + slope * (96 + mes - mean_t)) AS forecast, total AS actual
-FROM means
-JOIN slopes USING (sigla_uf, bk_tributo)
-LEFT JOIN (FROM months WHERE ano = 2024) USING (sigla_uf, bk_tributo, mes)
+SELECT sigla_uf, bk_tributo, mes, forecast, actual FROM ${yearly_forecasts} WHERE year = 2024

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborfisc.codes import TAXES
+from laborfisc.functions.arithmetic import MONEY_TOTAL
 from laborfisc.functions.labels import tax_description
 from laborfisc.operators.joins import size_checked
 from laborfisc.sources.tables import read_source, source_path
 
 YEARS = range(2016, 2025)
 STATE_MONTH = ("ano", "mes", "sigla_uf")
+POOLED_TAXES = "outros_tributos"
 
 
 def read_returns(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
@@ -50,18 +52,28 @@ def stage(returns: DataFrame, directory: DataFrame) -> DataFrame:
     return named.select(*STATE_MONTH, "nome_uf", "regiao", *TAXES)
 
 
-def monthly_totals(returns: DataFrame, taxes: Sequence[str] = TAXES) -> DataFrame:
-    """One row per month, state and tax: the sum `valor`, null without amounts, and `n_amounts`.
+def tax_totals(
+    returns: DataFrame,
+    by: Sequence[str] = STATE_MONTH,
+    taxes: Sequence[str] = TAXES,
+    pooled: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group and tax: the sum `valor`, null without amounts, and `n_amounts`.
 
-    Returns are summed while they are still wide. Only the totals are unpivoted, and only the tax
-    columns that are asked for are read.
+    Returns are summed while they are still wide, and only the totals are unpivoted. Taxes that a
+    report does not tell apart can be `pooled` into one row, which takes one sum instead of many.
     """
-    sums = [F.expr(f"struct(sum({tax}) AS valor, count({tax}) AS n) AS {tax}") for tax in taxes]
-    totals = returns.groupBy(*STATE_MONTH).agg(*sums)
-    return totals.unpivot(list(STATE_MONTH), list(taxes), "bk_tributo", "total").select(
-        *STATE_MONTH,
-        "bk_tributo",
-        tax_description("bk_tributo").alias("descricao"),
-        "total.valor",
-        F.col("total.n").alias("n_amounts"),
+    amounts = {tax: tax for tax in taxes}
+    if pooled:
+        added = " + ".join(f"zeroifnull({tax})" for tax in pooled)
+        amounts[POOLED_TAXES] = f"if(coalesce({', '.join(pooled)}) IS NULL, NULL, {added})"
+    sums = [
+        F.expr(f"struct('{name}', CAST(sum({amount}) AS {MONEY_TOTAL}), count({amount}))")
+        for name, amount in amounts.items()
+    ]
+    return (
+        returns.groupBy(*by)
+        .agg(F.array(*sums).alias("sums"))
+        .selectExpr(*by, "inline_outer(sums) AS (bk_tributo, valor, n_amounts)")
+        .withColumn("descricao", tax_description("bk_tributo"))
     )

@@ -11,13 +11,19 @@ from laborfisc.codes import TAXES
 from laborfisc.errors import IntegrityError
 from laborfisc.functions.labels import tax_description, text_array
 from laborfisc.functions.periods import date_key
-from laborfisc.operators.joins import join_null_safe, size_checked
+from laborfisc.operators.joins import broadcast_if_small, join_null_safe
+from laborfisc.operators.stacking import stack_labelled
 from laborfisc.revenue.locations import first_versions
 from laborfisc.revenue.staging import YEARS, with_states
 from laborfisc.sources.catalog import publish_bundle
 from laborfisc.sources.lake import Lake
+from laborfisc.sources.scratch import materialize
 
-FACT_KEYS = ("sk_tempo", "sk_localidade", "sk_tributo")
+DIMENSION_KEYS = {
+    "dim_tempo": "sk_tempo",
+    "dim_localidade": "sk_localidade",
+    "dim_tributo": "sk_tributo",
+}
 
 # The fact is stored in one folder per year. Filtering on this column skips the other years.
 YEAR_PARTITION = "particao_ano"
@@ -72,7 +78,7 @@ def fact_table(returns: DataFrame, locations: DataFrame) -> DataFrame:
 
     The location is looked up before the taxes are unpivoted, once per return.
     """
-    keys = locations.select("sigla_uf", "sk_localidade")
+    keys = broadcast_if_small(locations).select("sigla_uf", "sk_localidade")
     keyed = join_null_safe(returns, keys, ["sigla_uf"]).withColumns(
         {"sk_tempo": date_key("ano", "mes", F.lit(1)), YEAR_PARTITION: F.col("ano")}
     )
@@ -89,7 +95,7 @@ def build(returns: DataFrame, directory: DataFrame, years: Sequence[int] = YEARS
     """Model the returns of `years`. The calendar runs one year past them."""
     spark = returns.sparkSession
     calendar = time_dimension(spark, date(min(years), 1, 1), date(max(years) + 1, 12, 31))
-    locations = size_checked(location_dimension(returns, directory, years))
+    locations = materialize(location_dimension(returns, directory, years))
     return Star(calendar, locations, tax_dimension(spark), fact_table(returns, locations))
 
 
@@ -128,7 +134,7 @@ def denormalize(star: Star) -> DataFrame:
     # The calendar is bounded by the years asked for, the taxes by their list.
     return (
         star.fato_arrecadacao.join(F.broadcast(star.dim_tempo), "sk_tempo")
-        .join(star.dim_localidade, "sk_localidade")
+        .join(broadcast_if_small(star.dim_localidade), "sk_localidade")
         .join(F.broadcast(star.dim_tributo), "sk_tributo")
         .select(
             *("data", "ano", "mes", "dia", "trimestre", "nome_mes"),
@@ -139,20 +145,43 @@ def denormalize(star: Star) -> DataFrame:
 
 def monthly_totals(star: Star) -> DataFrame:
     """As `denormalize`, with the facts summed per month, state and tax before they are joined."""
-    totals = star.fato_arrecadacao.groupBy(*FACT_KEYS).agg(F.sum("valor").alias("valor"))
-    return denormalize(star._replace(fato_arrecadacao=totals))
+    by_keys = star.fato_arrecadacao.groupBy(*DIMENSION_KEYS.values())
+    return denormalize(star._replace(fato_arrecadacao=by_keys.agg(F.sum("valor").alias("valor"))))
 
 
 def facts_with_state(star: Star, *also: str) -> DataFrame:
     """The facts with the state behind each location key, keeping the columns in `also`."""
-    states = size_checked(star.dim_localidade.select("sk_localidade", "sigla_uf"))
+    states = broadcast_if_small(star.dim_localidade).select("sk_localidade", "sigla_uf")
     return star.fato_arrecadacao.join(states, "sk_localidade").select(
         "sk_tempo", "sk_localidade", "sigla_uf", "sk_tributo", "valor", *also
     )
 
 
+def integrity_report(star: Star) -> DataFrame:
+    """Per dimension: its rows, its repeated and unused keys, and the facts that it cannot resolve.
+
+    Facts are counted by key in one scan, so that no fact is ever joined.
+    """
+    counts = materialize(star.fato_arrecadacao.groupBy(*DIMENSION_KEYS.values()).count())
+
+    def check(dimension: DataFrame, key: str) -> DataFrame:
+        facts = counts.groupBy(key).agg(F.sum("count").alias("facts"))
+        members = dimension.groupBy(key).agg(F.count("*").alias("members"))
+        return facts.join(members, key, "full").selectExpr(
+            "zeroifnull(sum(members)) AS n_rows",
+            "count_if(members > 1) AS n_repeated_keys",
+            "count_if(facts IS NULL) AS n_unused_keys",
+            "zeroifnull(sum(facts)) AS n_facts",
+            f"zeroifnull(sum(if({key} IS NULL, facts, 0))) AS n_null_keys",
+            f"zeroifnull(sum(if({key} IS NOT NULL AND members IS NULL, facts, 0))) AS n_orphans",
+        )
+
+    checks = {name: check(getattr(star, name), key) for name, key in DIMENSION_KEYS.items()}
+    return stack_labelled("dimension", checks)
+
+
 def run_sql(star: Star, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run SQL over the four tables by name. `:name` markers are bound, never pasted into the text."""
+    """Run SQL over the four tables by name. Parameters are bound to its `:name` markers."""
     for name, table in star._asdict().items():
         table.createOrReplaceTempView(name)
     return star.fato_arrecadacao.sparkSession.sql(query, args=dict(parameters or {}))

@@ -25,31 +25,32 @@ PAGES = struct(
     cells=ArrayType(struct(pos=INT, fields=MapType(TEXT, TEXT))),
 )
 
-# Patterns of folded header text, in order of precedence, with the role that each gives to the
-# code and to the name of a dimension.
-_ROLE_PATTERNS = (
-    ("unidade da federacao", "uf_cod", "uf_nome"),
-    ("grande regiao", "regiao_cod", "regiao_nome"),
-    ("trimestre|^ano ", "periodo", None),
-    ("sexo", "sexo_cod", None),
-    ("variavel", "variavel", None),
-    ("municipio", "municipio_cod", None),
-)
-ROLES = tuple(role for _, *roles in _ROLE_PATTERNS for role in roles if role)
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"(?:[^"\\]|\\.)*+"'
-
-
-def parse_whole_json(text: str, data_type: str) -> Column:
-    """Generator of one row: the value that a text column holds, or null unless that is all of it.
-
-    `from_json` ignores whatever follows the first value, so the text is parsed as the first of two
-    array items. Being a generator keeps Spark from repeating the parse in later filters.
-    """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    items = F.array(F.from_json(framed, f"array<{data_type}>", _STRICT_JSON))
-    return F.explode_outer(F.transform(items, lambda pair: F.when(F.size(pair) == 2, pair[0])))
+# Roles in order of precedence: the pattern of the folded header text, and whether the key is that
+# of a code or of a name.
+ROLES = {
+    "uf_cod": ("unidade da federacao", True),
+    "uf_nome": ("unidade da federacao", False),
+    "regiao_cod": ("grande regiao", True),
+    "regiao_nome": ("grande regiao", False),
+    "periodo": ("trimestre|^ano ", True),
+    "sexo_cod": ("sexo", True),
+    "variavel": ("variavel", True),
+    "municipio_cod": ("municipio", True),
+    "pais_cod": ("^(pais|brasil) ", True),
+}
+
+# The role that names a cell's territory, by territorial level.
+_TERRITORY_ROLES = {
+    codes.REGION_LEVEL: "regiao_cod",
+    codes.STATE_LEVEL: "uf_cod",
+    codes.TOWN_LEVEL: "municipio_cod",
+}
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# What a flat object holds: no brackets at all, or, slower to check, none outside its strings.
+_NO_BRACKETS = r"[^{}\[]*+"
+_BRACKETS_ONLY_IN_STRINGS = r'(?:[^{}\["]++|"(?:[^"\\]++|\\.)*+")*+'
 
 
 def has_prefix(prefix: str) -> Column:
@@ -68,19 +69,13 @@ def named_files(files: DataFrame, prefix: str, cubes: Sequence[str] | None = Non
 def parse_pages(files: DataFrame) -> DataFrame:
     """One row of `PAGES` per file; header and cells are null unless the body is readable.
 
-    A readable body is a JSON array of one or more flat objects.
+    A readable body is a JSON array of one or more flat objects. `from_json` alone would let nested
+    values, null items and trailing text pass, so the outline of the text is checked too.
     """
-    parsed = files.withColumn("records", parse_whole_json("body", "array<map<string,string>>"))
-    # The parser returns nested values as text, so the body decides when a value looks nested.
-    looks_nested = F.expr(
-        "exists(records, record -> exists(map_values(record), value -> ascii(value) IN"
-        " (ascii('['), ascii('{'))))"
-    )
-    nested = looks_nested & F.regexp_replace("body", _JSON_STRING, "").rlike(r":\s*[\[{]")
-    readable = F.expr("size(records) > 0 AND forall(records, record -> record IS NOT NULL)")
-    return parsed.select(
-        "file_id", "file_name", F.when(readable & ~nested, F.col("records")).alias("records")
-    ).selectExpr(
+    is_flat = _is_array_of_objects(_NO_BRACKETS) | _is_array_of_objects(_BRACKETS_ONLY_IN_STRINGS)
+    records = F.when(is_flat, F.from_json("body", "array<map<string,string>>", STRICT_JSON))
+    # A generator keeps Spark from copying the parse into later filters.
+    return files.withColumn("records", F.explode(F.array(records))).selectExpr(
         "file_id",
         "regexp_extract(file_name, '(?s)^[^_]*_(.*)[.]json$', 1) AS tabela_id",
         "get(records, 0) AS header",
@@ -98,16 +93,25 @@ def with_role_keys(pages: DataFrame) -> DataFrame:
     """Add `<role>_key` for every role: the smallest header key that has it, or null."""
     dimensions = F.expr("map_filter(header, (key, text) -> startswith(key, 'D'))")
     folded = F.transform_values(dimensions, lambda _, text: fold_accents(text))
+    cases = " ".join(
+        f"WHEN text RLIKE '{pattern}' AND endswith(key, 'C') = {is_code} THEN '{role}'"
+        for role, (pattern, is_code) in ROLES.items()
+    )
+    roles = F.expr(f"transform_values(roles, (key, text) -> CASE {cases} END)")
     keys = [
         f"array_min(map_keys(map_filter(roles, (key, role) -> role = '{role}'))) AS {role}_key"
         for role in ROLES
     ]
-    return pages.withColumn("roles", F.transform_values(folded, _role)).selectExpr("*", *keys)
+    return pages.withColumn("roles", folded).withColumn("roles", roles).selectExpr("*", *keys)
 
 
 def page_cells(pages: DataFrame) -> DataFrame:
-    """One row per cell: its place, its raw `fields`, and as text its level, value and roles."""
+    """One row per cell: its place, its raw `fields`, and as text its level, value and roles.
+
+    `categoria` joins the sorted codes of the dimensions that have no role, such as an occupation.
+    """
     cells = with_role_keys(pages).select("*", F.inline_outer("cells")).where("pos IS NOT NULL")
+    other_keys = "map_keys(map_filter(roles, (key, role) -> role IS NULL AND endswith(key, 'C')))"
     return cells.withColumn("territorio", _territory(F.col("fields"))).selectExpr(
         "file_id",
         "pos",
@@ -117,6 +121,7 @@ def page_cells(pages: DataFrame) -> DataFrame:
         "territorio",
         "fields['V'] AS v",
         *[f"fields[{role}_key] AS {role}" for role in ROLES],
+        f"array_join(sort_array(transform({other_keys}, key -> fields[key])), ',') AS categoria",
     )
 
 
@@ -145,14 +150,9 @@ def slice_pages(
     )
 
 
-def _role(key: Column, text: Column) -> Column:
-    is_code = key.endswith("C")
-    return F.coalesce(
-        *[
-            F.when(text.rlike(pattern), F.when(is_code, code_role).otherwise(name_role))
-            for pattern, code_role, name_role in _ROLE_PATTERNS
-        ]
-    )
+def _is_array_of_objects(members: str) -> Column:
+    item = rf"\s*\{{{members}\}}\s*"
+    return F.rlike("body", F.lit(rf"^\s*\[{item}(?:,{item})*+\]\s*\z"))
 
 
 def _role_value(fields: Column, role: str) -> Column:
@@ -160,9 +160,5 @@ def _role_value(fields: Column, role: str) -> Column:
 
 
 def _territory(fields: Column) -> Column:
-    level = fields["NC"]
-    return (
-        F.when(level == codes.REGION_LEVEL, _role_value(fields, "regiao_cod"))
-        .when(level == codes.STATE_LEVEL, _role_value(fields, "uf_cod"))
-        .when(level == codes.TOWN_LEVEL, _role_value(fields, "municipio_cod"))
-    )
+    keys = ", ".join(f"'{level}', {role}_key" for level, role in _TERRITORY_ROLES.items())
+    return F.try_element_at(fields, F.try_element_at(F.expr(f"map({keys})"), fields["NC"]))

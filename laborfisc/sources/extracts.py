@@ -4,26 +4,48 @@ Spark's CSV reader matches columns by position and would swap them silently. Her
 matched to its own file's header by name, and a line that does not fit is kept with the reason.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from laborfisc.functions.text import csv_fields, empty_to_null, unquote
+from laborfisc.functions.labels import text_array
+from laborfisc.functions.text import csv_fields
+from laborfisc.operators.filters import computed_once
+from laborfisc.operators.joins import size_checked
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_MARK_OR_RETURN = "^\N{BYTE ORDER MARK}|\r(?=\n|\\z)"
 
 
 def parse_extracts(files: DataFrame, schema: StructType) -> DataFrame:
     """Parse whole files (`file_name`, `body`) into one row per data line.
 
-    Rows hold `file_name`, the raw `line`, a `flaw` that is null on good lines, and the columns of
-    `schema`. Absent columns and empty fields are null; extra columns are ignored.
+    Rows hold `file_name`, the columns of `schema`, the raw `line` and a `flaw` that is null on good
+    lines. Absent columns and empty fields are null; extra columns and empty lines are ignored.
     """
-    text = F.regexp_replace("body", f"^{_BYTE_ORDER_MARK}", "")
-    split = files.select("file_name", F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
-    headed = split.withColumn("layout", _layout(F.get("lines", 0), schema))
-    lines = headed.selectExpr("file_name", "layout", "explode(slice(lines, 2, size(lines))) AS line")
-    return _parse_lines(lines, schema)
+    lines = F.array_remove(F.split(F.regexp_replace("body", _MARK_OR_RETURN, ""), "\n"), "")
+    headed = files.select("file_name", lines.alias("lines")).withColumn(
+        "layout", _layout(F.get("lines", 0), schema)
+    )
+    data_lines = headed.withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
+    return _parse_lines(data_lines, schema)
+
+
+def read_extracts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """As `parse_extracts`, for CSV files on storage. A large file is split over many tasks."""
+    first_blocks = spark.read.text(list(paths)).where("_metadata.file_block_start = 0")
+    headers = (
+        first_blocks.where("value != ''")
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS number")
+        .groupBy("file_path")
+        .agg(F.min_by("value", "number").alias("header"))
+        .select("file_path", _layout(F.col("header"), schema).alias("layout"))
+    )
+    # Without a separator or quotes to find, the CSV reader gives whole lines and skips each header.
+    lines = spark.read.csv(list(paths), "line string", sep="\0\0", quote="", header=True)
+    named = lines.select("_metadata.file_path", "_metadata.file_name", "line")
+    return _parse_lines(named.join(size_checked(headers), "file_path"), schema)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -38,33 +60,34 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def _layout(header: Column, schema: StructType) -> Column:
     """The number of fields in a header and the place in it of each wanted column, -1 if absent."""
-    names = F.transform(csv_fields(header), unquote)
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position(names, name) - 1)
+    names = csv_fields(header)
+    places = F.transform(text_array(schema.names), lambda name: F.array_position(names, name) - 1)
     return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
 
 
 def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    fields = lines.withColumn("fields", csv_fields("line")).selectExpr(
+    texts = lines.withColumn("fields", csv_fields("line")).selectExpr(
         "file_name",
         "line",
-        "size(fields) = layout.width AS whole",
-        *[f"get(fields, layout.places[{i}]) AS {name}" for i, name in enumerate(schema.names)],
+        "size(fields) = layout.width AS is_whole",
+        *[f"get(fields, layout.places[{i}]) AS {name}_text" for i, name in enumerate(schema.names)],
+    )
+    typed = texts.selectExpr("*", *[f"{_value(column)} AS {column.name}" for column in schema])
+    checks = " ".join(
+        f"WHEN {name} IS NULL AND {name}_text != '' THEN 'bad {name}'" for name in schema.names
     )
-    texts = fields.withColumns({name: empty_to_null(unquote(name)) for name in schema.names})
-    numbers = [column for column in schema if not isinstance(column.dataType, StringType)]
-    values = {column.name: _number(column) for column in numbers}
-    flaws = [
-        F.when(F.isnotnull(name) & value.isNull(), f"bad {name}") for name, value in values.items()
-    ]
-    flaw = F.coalesce(F.when(~F.col("whole"), "wrong field count"), *flaws)
-    return texts.withColumns({"flaw": flaw, **values}).drop("whole")
-
-
-def _number(column: StructField) -> Column:
-    """The field as its type, or null if that would change it. Zeros may pad the decimals."""
-    text = F.col(column.name)
-    if isinstance(column.dataType, DecimalType):
-        pattern = rf"^ *[+-]?(?=\.?\d)\d*(\.\d{{0,{column.dataType.scale}}}0*)? *\z"
-        return F.when(text.rlike(pattern), text.try_cast(column.dataType))
-    whole_part = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(r"^ *[+-]?\d+(\.0+)? *\z"), whole_part.try_cast(column.dataType))
+    flaw = f"CASE WHEN NOT is_whole THEN 'wrong field count' {checks} END AS flaw"
+    return computed_once(typed.selectExpr("file_name", *schema.names, "line", flaw))
+
+
+def _value(column: StructField) -> str:
+    """SQL for a field as its type, null if that would change it. Zeros may pad the decimals."""
+    text, kind = f"{column.name}_text", column.dataType
+    if isinstance(kind, StringType):
+        return f"nullif({text}, '')"
+    if isinstance(kind, DecimalType):
+        digits, number = rf"(?=\.?\d)\d*(\.\d{{0,{kind.scale}}}0*)?", text
+    else:
+        digits, number = r"\d+(\.0+)?", f"substring_index({text}, '.', 1)"
+    fits = rf"{text} RLIKE r'^ *[+-]?{digits} *\z'"
+    return f"if({fits}, try_cast({number} AS {kind.simpleString()}), NULL)"

@@ -27,8 +27,8 @@ class Files:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, path: str) -> int:
-        """The bytes stored under a path."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+        """The bytes of a file."""
+        return self._system.getFileStatus(self._path(path)).getLen()
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""

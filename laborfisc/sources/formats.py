@@ -38,6 +38,6 @@ _CSV_READ = _CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 PARQUET = Format("parquet")
 JSON_LINES = Format("json", read_options={"mode": "FAILFAST"})
 
-# Extracts read empty text as null. Reports tell the two apart: only an unquoted empty field is null.
+# Extracts read empty text as null. In reports, only an unquoted empty field is null.
 EXTRACT_CSV = Format("csv", _CSV_WRITE, _CSV_READ)
 REPORT_CSV = Format("csv", _CSV_WRITE, _CSV_READ | {"nullValue": "\0"})

@@ -75,7 +75,9 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """One stored table."""
 
-    def replace(self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> DataFrame:
+    def replace(
+        self, frame: DataFrame, partition_by: Sequence[str] = (), **notes: Any
+    ) -> DataFrame:
         """Make `frame` the table's content and return it as read back from storage."""
         with self.new_version(schema=frame.schema.jsonValue(), **notes) as folder:
             self.file_format.write(frame, folder, partition_by)
@@ -118,7 +120,7 @@ class Bundle(VersionedFolder):
 
 
 class Lake:
-    """The root folder of the layers. Without a `root`, a new one is taken in shared scratch space."""
+    """The root folder of the layers. Without a `root`, a new one in shared scratch space."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

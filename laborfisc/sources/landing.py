@@ -44,13 +44,15 @@ class Landing(VersionedFolder):
         self.schema = schema
         self.by = by
 
-    def land(self, wanted: Iterable[Part], extract: Extract) -> dict[Part, Status]:
-        """Land the wanted parts that are still absent; `extract` gives the rows of some parts.
+    def land(
+        self, wanted: Iterable[Part], extract: Extract, refresh: Iterable[Part] = ()
+    ) -> dict[Part, Status]:
+        """Land the wanted parts that are absent or to `refresh`; `extract` gives their rows.
 
-        All absent parts are written in one pass over the source. If that fails, they are tried
-        one by one, so that a bad part does not hold back the others.
+        All of them are written in one pass over the source. If that fails, they are tried one by
+        one, so that a bad part does not hold back the others.
         """
-        landed = self.part_folders()
+        landed = self.part_folders().keys() - map(str, refresh)
         statuses = dict.fromkeys(wanted, Status.SKIPPED)
         absent = [part for part in statuses if str(part) not in landed]
         if absent:
@@ -60,8 +62,9 @@ class Landing(VersionedFolder):
         return statuses
 
     def part_folders(self) -> dict[str, str]:
-        """The folder of every landed part."""
-        return {part: path for load in self.versions() for part, path in self._parts_in(load)}
+        """The folder of every landed part, in the newest load that has it."""
+        oldest_first = reversed(list(self.versions()))
+        return {part: path for load in oldest_first for part, path in self._parts_in(load)}
 
     def read(self, parts: Iterable[Part]) -> DataFrame:
         """The landed rows of some parts, read with the declared schema."""

@@ -49,6 +49,7 @@ MOVEMENT_EXTRACT = struct(
     saldo_movimentacao=INT,
     salario_mensal=MONEY,
 )
+EXTRACTS = {"movements": MOVEMENT_EXTRACT, "links": LINK_EXTRACT}
 
 _OTHER_LINK_COLUMNS = struct(
     id_municipio=TEXT,

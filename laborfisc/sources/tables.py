@@ -1,9 +1,14 @@
-"""The source tables: one Parquet file or folder `<name>.parquet` each, under one source folder."""
+"""The source tables: one Parquet file or folder `<name>.parquet` each, under one source folder.
 
-from pyspark.sql import DataFrame, SparkSession
+In place of `cube_files.parquet` there may be a folder `cube_files` of the downloaded JSON files.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from laborfisc.errors import MissingInputError
 from laborfisc.sources.files import Files
+from laborfisc.sources.formats import PARQUET
 from laborfisc.sources.schemas import SOURCES
 
 
@@ -16,13 +21,15 @@ def read_source(
     spark: SparkSession, source_dir: str, name: str, required: bool = True
 ) -> DataFrame:
     """Read a source with its declared schema. A missing optional source reads as empty."""
-    reader = spark.read.schema(SOURCES[name])
+    if _is_download_folder(spark, source_dir, name):
+        return _downloads(spark.read, f"{source_dir}/{name}")
     try:
-        return reader.parquet(_existing_path(spark, source_dir, name))
+        paths = [_existing_path(spark, source_dir, name)]
     except MissingInputError:
         if required:
             raise
-        return reader.parquet()
+        paths = []
+    return PARQUET.read(spark, paths, SOURCES[name])
 
 
 def read_source_as_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,14 +41,16 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source as a stream of the files added to it."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_download_folder(spark, source_dir, name):
+        return _downloads(reader, f"{source_dir}/{name}")
     path = _existing_path(spark, source_dir, name)
     if not Files(spark, path).is_folder(path):
         # File streams take a folder or a pattern, so a lone file is named by a pattern.
         path = f"{source_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SOURCES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.schema(SOURCES[name]).parquet(path)
 
 
 def require_rows(rows: DataFrame, description: str) -> DataFrame:
@@ -51,6 +60,21 @@ def require_rows(rows: DataFrame, description: str) -> DataFrame:
     return rows
 
 
+def _is_download_folder(spark: SparkSession, source_dir: str, name: str) -> bool:
+    return name == "cube_files" and Files(spark, source_dir).is_folder(f"{source_dir}/{name}")
+
+
+def _downloads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per JSON file at any depth. `file_id` grows with the time of the download."""
+    files = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.selectExpr(
+        "shiftleft(unix_seconds(_metadata.file_modification_time), 31)"
+        " + (hash(_metadata.file_path) & 2147483647) AS file_id",
+        "_metadata.file_name AS file_name",
+        "value AS body",
+    )
+
+
 def _existing_path(spark: SparkSession, source_dir: str, name: str) -> str:
     path = source_path(source_dir, name)
     if not Files(spark, path).exists(path):

@@ -40,7 +40,7 @@ def stream_job_flow_balance(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep monthly hires, separations, net jobs and hiring wages current, late movements included."""
+    """Keep monthly hires, separations, net jobs and hiring wages current, late rows included."""
     movements = stream_source(spark, source_dir, "movements", files_per_batch)
     flows = gold.job_flow_balance(silver.normalize_movements(movements))
     return upsert_stream(flows, Lake(spark, lake_dir), "job_flow_balance", gold.FLOW_KEYS, every)
@@ -72,6 +72,6 @@ def stream_revenue_totals(
     """Keep revenue by month, state and tax current, late and supplementary returns included."""
     returns = stream_source(spark, source_dir, "revenue_wide", files_per_batch)
     keys = [*staging.STATE_MONTH, "bk_tributo"]
-    totals = staging.monthly_totals(staging.in_years(returns, years))
+    totals = staging.tax_totals(staging.in_years(returns, years))
     totals = totals.selectExpr(*keys, "zeroifnull(valor) AS total", "n_amounts")
     return upsert_stream(totals, Lake(spark, lake_dir), "revenue_totals", keys, every)

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from laborfisc.operators.merge import upsert
 from laborfisc.sources.formats import PARQUET
@@ -28,7 +28,7 @@ def upsert_stream(
 ) -> DataFrame:
     """Keep the latest row of each group of a streaming aggregation in a table, and return it.
 
-    Each batch brings the full new values of the groups that it touched, so replaying it is harmless.
+    A batch brings the full new values of the groups that it touched, so replaying it is harmless.
     There is no watermark: no row is too late, and state grows with the groups, not with the rows.
     """
     table = lake.table(f"live/{name}")
@@ -45,8 +45,23 @@ def _run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     """Process what has arrived and return; or, with `every`, look for more until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{lake.root}/checkpoints/{name}"
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query = _start(lake.spark, writer.option("checkpointLocation", checkpoint).trigger(**trigger))
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with at most one state partition per core.
+
+    Adaptive execution does not merge state partitions, and each writes files in every batch. The
+    query copies the setting as it starts, so the session gets its own value back at once.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, configured)
