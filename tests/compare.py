@@ -1,17 +1,37 @@
-"""Comparing results regardless of row order."""
+"""Building small tables, and comparing results regardless of row order."""
 
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from laborfisc.sources.schemas import SOURCES
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def table(spark: SparkSession, columns: str, records: list[tuple]) -> DataFrame:
+    """A table of literal rows, sent through Arrow so that no Python worker has to start."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def plan(frame: DataFrame) -> str:
+    """The physical plan as text; after `collect`, as adaptive execution ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder, with the time that it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """All rows as tuples, in a fixed order."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -1,0 +1,97 @@
+"""The properties of the physical plans that keep the jobs fast on large, skewed sources."""
+
+import re
+
+import pytest
+
+from laborfisc.labour import gold, inputs
+from laborfisc.registry import JOBS
+from tests.compare import plan
+
+REPORTS = [
+    "annual_job_balance",
+    "hiring_wage_against_stock",
+    "kpi_state_share",
+    "occupation_gap_ranking",
+    "pareto_states",
+    "period_coverage",
+    "request_coverage",
+    "revenue_by_location_version",
+    "revenue_forecast",
+    "stock_flow_extension",
+    "wage_position_in_occupation",
+]
+
+
+@pytest.fixture(autouse=True)
+def whole_plans(configured):
+    with configured({"spark.sql.maxMetadataStringLength": 5000}):
+        yield
+
+
+def shuffles(text: str) -> int:
+    return len(re.findall(r"(?<!Broadcast)Exchange ", text))
+
+
+def columns_read(text: str) -> set[str]:
+    return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", text)[1]))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_reports_need_no_python_and_no_cross_join(spark, small_dir, name):
+    text = plan(JOBS[name](spark, small_dir))
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", text)
+
+
+@pytest.mark.parametrize(
+    "build, read",
+    [
+        (gold.wage_gap_by_sector, inputs.active_links),
+        (gold.occupation_distribution, inputs.active_links),
+        (gold.education_gaps, inputs.active_links),
+        (gold.job_flow_balance, inputs.movements),
+    ],
+)
+def test_a_gold_table_is_one_scan_and_one_shuffle_of_partial_sums(spark, small_dir, build, read):
+    text = plan(build(read(spark, small_dir)))
+    assert (text.count("FileScan"), shuffles(text)) == (1, 1)
+    assert "partial_" in text and "Window" not in text
+
+
+def test_filters_and_columns_reach_the_scan_of_links(spark, small_dir):
+    text = plan(JOBS["wage_gap_by_age"](spark, small_dir))
+    assert "EqualTo(vinculo_ativo_3112,1)" in text
+    assert len(columns_read(text)) == 6
+
+
+def test_a_dice_reads_only_its_states_and_taxes(spark, small_dir):
+    text = plan(JOBS["olap_dice"](spark, small_dir))
+    assert "In(sigla_uf, [RJ,SP])" in text
+    assert columns_read(text) == {"ano", "sigla_uf", "irpf", "ipi_fumo"}
+    assert shuffles(text) == 1
+
+
+def test_a_year_of_the_stored_fact_reads_one_partition(spark, small_dir, lake):
+    JOBS["build_revenue_warehouse"](spark, small_dir, lake.root)
+    text = plan(JOBS["warehouse_sql"](spark, small_dir, lake.root))
+    assert re.search(r"PartitionFilters: \[[^\]]*particao_ano#\d+ = 2023", text)
+
+
+def test_only_the_wanted_cube_is_parsed_and_only_once(spark, small_dir):
+    text = plan(JOBS["informality_rate"](spark, small_dir))
+    assert "EqualTo(file_name,pnad_4093.json)" in text
+    assert (text.count("from_json"), shuffles(text)) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["cube_file_audit", "rejected_csv_lines", "revenue_denormalized", "validate_cube_requests"],
+)
+def test_record_level_jobs_shuffle_no_record(spark, configured, small_dir, name):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert shuffles(plan(JOBS[name](spark, small_dir))) == 0
+
+
+def test_rankings_are_cut_before_they_are_gathered(spark, small_dir):
+    assert "TakeOrderedAndProject" in plan(JOBS["largest_wage_gaps"](spark, small_dir))
+    assert "WindowGroupLimit" in plan(JOBS["occupation_gap_ranking"](spark, small_dir))
