@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
-from laborfisc.operators.filters import computed_once
+from laborfisc.operators.parsing import computed_once
 from laborfisc.sources.cubes import STRICT_JSON
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.codes import FEMALE
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import percent, ratio
 from laborfisc.labour.measures import WAGE, gap_pct, headcounts, mean_wages, paid
 from laborfisc.operators.distribution import quantile_classes, with_ranks
-from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import top_per_group
 
 _PERCENTILE_ACCURACY = 1000

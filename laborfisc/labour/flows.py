@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import exact_mean, percent, percent_above, ratio, sum_or_zero
 from laborfisc.functions.labels import occupation_group, sector
 from laborfisc.labour.measures import WAGE, hires_and_separations, hiring_wage, of_men, of_women
-from laborfisc.operators.filters import filled
 
 
 def labour_consolidated(links: DataFrame, movements: DataFrame) -> DataFrame:

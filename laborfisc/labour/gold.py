@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from laborfisc import codes
 from laborfisc.errors import MissingInputError
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import percent, ratio, round_half_even, sum_or_zero
 from laborfisc.functions.labels import decode, education_level, education_order, sector
 from laborfisc.functions.text import parse_number
 from laborfisc.labour import measures
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE, of_women, wage_gap
-from laborfisc.operators.filters import filled
 from laborfisc.operators.stacking import row_counts
 from laborfisc.sources.formats import REPORT_CSV
 from laborfisc.sources.lake import Lake

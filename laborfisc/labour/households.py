@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import percent
 from laborfisc.labour.measures import of_men, of_women
 from laborfisc.labour.silver import normalize_survey
-from laborfisc.operators.filters import filled
 
 SERIES_KEYS = ("uf_cod", "periodo", "sexo")
 

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
+from laborfisc.functions import filled
 from laborfisc.functions.labels import age_band, decode, education_level, sector
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE
 from laborfisc.labour.models import BASE_YEAR, BASELINES
-from laborfisc.operators.filters import filled
 from laborfisc.operators.joins import size_checked
 from laborfisc.operators.regression import INTERCEPT, least_squares
 

@@ -238,7 +238,7 @@ def merge_late_declarations(
     """Store the job flow of on-time declarations, then merge the late ones into their months."""
     rows = movements(spark, source_dir)
     is_late = F.col("indicador_fora_prazo").eqNullSafe(1)
-    table = Lake(spark, lake_dir).table("gold/job_flow_totals")
+    table = Lake(spark, lake_dir).table("live/job_flow_totals")
     late.store_on_time(table, rows.where(~is_late))
     return late.restatement(late.merge_late(table, rows.where(is_late), batch))
 

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.codes import FEMALE, HIRE, MALE, SEPARATION
-from laborfisc.functions import ColumnOrName, as_column
+from laborfisc.functions import ColumnOrName, as_column, filled
 from laborfisc.functions.arithmetic import percent_above, round_half_even
-from laborfisc.operators.filters import filled
 
 WAGE = "valor_remuneracao_media"
 EDUCATION_CODE = "grau_instrucao_apos_2005"

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc import codes
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import percent_above, ratio, sum_or_zero
 from laborfisc.functions.labels import education_level, sector
 from laborfisc.labour.measures import EDUCATION_CODE, WAGE, headcounts, of_men, of_women, paid
 from laborfisc.operators.clustering import with_clusters
-from laborfisc.operators.filters import filled
 from laborfisc.operators.fixed_effects import factor_effects
 from laborfisc.operators.raking import rake
 from laborfisc.operators.regression import least_squares

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborfisc.codes import FEMALE
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import rounded_mean
 from laborfisc.functions.labels import state_name
 from laborfisc.functions.periods import quarter_label
-from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import ranked, top
 from laborfisc.operators.regression import fit_line
 

@@ -12,6 +12,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +60,9 @@ def _levels(factors: Sequence[str]) -> Column:
 
 
 def _solve_directly(cells: DataFrame, absorbed: str, levels: dict[str, list[str]]) -> np.ndarray:
-    size = sum(map(len, levels.values()))
-    entries = _absorbed_equations(cells, absorbed, levels).toArrow()
-    upper = np.zeros((size, size + 2))
-    upper.flat[entries["place"].to_numpy()] = entries["value"].to_numpy()
-    matrix = upper[:, :size] + np.triu(upper[:, :size], 1).T
-    totals, counts = upper[:, size], upper[:, size + 1]
+    rows = _absorbed_equations(cells, absorbed, levels).toArrow().sort_by("place")
+    equations = np.stack(rows["equation"].to_numpy())
+    matrix, totals, counts = equations[:, :-2], equations[:, -2], equations[:, -1]
     # Shifting all effects of a factor changes nothing; a vanishing ridge settles on one solution.
     return np.linalg.solve(matrix + np.diag(counts * _TOLERANCE), totals)
 
@@ -71,8 +70,7 @@ def _solve_directly(cells: DataFrame, absorbed: str, levels: dict[str, list[str]
 def _absorbed_equations(cells: DataFrame, absorbed: str, levels: dict[str, list[str]]) -> DataFrame:
     """The normal equations after taking out the mean of every level of `absorbed`.
 
-    They come as the non-zero places of an upper triangle with two more columns: the right-hand
-    side and each level's number of records.
+    There is one row per level: its row of the matrix, its right-hand side and its records.
     """
     starts = np.cumsum([0, *map(len, levels.values())])
     size = int(starts[-1])
@@ -104,17 +102,18 @@ def _absorbed_equations(cells: DataFrame, absorbed: str, levels: dict[str, list[
             take_out_means(sums[:-1])
             open_level, open_sums = group_levels[-1], sums[-1:]
         take_out_means(open_sums)
-        filled = np.flatnonzero(np.triu(equations))
-        yield pd.DataFrame({"place": filled, "value": equations.flat[filled]})
+        seen = np.flatnonzero(equations[:, -1])
+        if seen.size:
+            yield pd.DataFrame({"place": seen, "equation": list(equations[seen])})
 
     as_text = [F.col(name).cast("string") for name in levels]
     return (
         cells.select(absorbed, *as_text, "n", "total")
         .repartition(absorbed)
         .sortWithinPartitions(absorbed)
-        .mapInPandas(accumulate, "place bigint, value double")
+        .mapInPandas(accumulate, "place bigint, equation array<double>")
         .groupBy("place")
-        .agg(F.sum("value").alias("value"))
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("equation")))).alias("equation"))
     )
 
 

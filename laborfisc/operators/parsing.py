@@ -1,14 +1,9 @@
-"""Filters, and control over where Spark applies them."""
+"""Keeping the optimizer from repeating expensive work."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def filled(*columns: str) -> Column:
-    """Whether all the columns have a value. Unlike `dropna`, this filter reaches the scan."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-
-
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a generator that later filters cannot pass.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructType
 
-from laborfisc.operators.filters import filled
+from laborfisc.functions import filled
 from laborfisc.sources.schemas import BIGINT, TEXT, struct
 
 INTERCEPT = "intercept"

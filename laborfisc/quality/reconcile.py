@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborfisc import codes
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import exact_mean, percent_above
 from laborfisc.functions.labels import decode
 from laborfisc.functions.text import is_digits, parse_number
 from laborfisc.labour.flows import stock_and_flow
 from laborfisc.labour.measures import WAGE
-from laborfisc.operators.filters import filled
 
 
 def reconcile(

@@ -12,12 +12,14 @@ from laborfisc.functions.labels import (
     age_band,
     restore_leading_zero,
     sector,
+    text_array,
 )
 from laborfisc.functions.text import is_digits
 from laborfisc.labour.measures import WAGE
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 512
 
 
 def flaw_counts(records: DataFrame, sex_codes: Iterable[int], wage: str) -> DataFrame:
@@ -44,16 +46,34 @@ def flaw_counts(records: DataFrame, sex_codes: Iterable[int], wage: str) -> Data
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and an estimate of its distinct values, all from one scan."""
-    profiles = []
-    for name in table.columns:
-        column = table[f"`{name}`"]
-        sketch = F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
-        profiles += [F.lit(name), F.array(F.count(column), F.hll_sketch_estimate(sketch))]
-    summary = table.agg(F.count("*").alias("n_rows"), F.create_map(*profiles).alias("profiles"))
-    return summary.selectExpr("n_rows", "explode(profiles) AS (column_name, counts)").selectExpr(
-        "column_name", "n_rows", "n_rows - counts[0] AS n_nulls", "counts[1] AS n_distinct"
+    """Per column: rows, nulls and an estimate of its distinct values, all from one scan.
+
+    The tasks' sketches are merged in two steps, so that no task receives all of them.
+    """
+    names = table.columns
+    # Hashing is a step of its own because it then runs as generated code, which sketching does not.
+    hashed = table.selectExpr(
+        f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group",
+        *[f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS c{i}" for i, name in enumerate(names)],
+    )
+    sketches = ", ".join(
+        f"struct(count(c{i}), hll_sketch_agg(c{i}, {_SKETCH_BITS}))" for i in range(len(names))
+    )
+    profiles = (
+        hashed.groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr("rows", "posexplode(sketches)")
+        .select("rows", F.get(text_array(names), "pos"), "col.*")
+        .toDF("rows", "column_name", "filled", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.sum("rows").alias("n_rows"),
+            F.expr("sum(rows - filled) AS n_nulls"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_distinct"),
+        )
     )
+    columns = table.sparkSession.tvf.explode(text_array(names)).toDF("column_name")
+    return columns.join(profiles, "column_name", "left").fillna(0)
 
 
 def industry_code_repairs(links: DataFrame) -> DataFrame:

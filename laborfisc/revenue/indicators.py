@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import MONEY_TOTAL, growth_pct, money_total, percent, ratio
-from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import ranked, running_share, share_of_total, top
 
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import MONEY_TOTAL, money_total
 from laborfisc.functions.periods import month_name
-from laborfisc.operators.filters import filled
 
 
 def slice_state_year(revenue: DataFrame, state: str = "SP", year: int = 2023) -> DataFrame:

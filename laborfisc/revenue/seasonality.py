@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import MONEY_TOTAL, exact_mean, money_total, percent, ratio
 from laborfisc.functions.periods import month_label, month_start, season
-from laborfisc.operators.filters import filled
 from laborfisc.operators.ranking import top
 from laborfisc.revenue.indicators import amount_of, totals_by
 from laborfisc.revenue.staging import STATE_MONTH

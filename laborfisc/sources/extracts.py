@@ -12,8 +12,8 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from laborfisc.functions.labels import text_array
 from laborfisc.functions.text import csv_fields
-from laborfisc.operators.filters import computed_once
 from laborfisc.operators.joins import size_checked
+from laborfisc.operators.parsing import computed_once
 
 _MARK_OR_RETURN = "^\N{BYTE ORDER MARK}|\r(?=\n|\\z)"
 
@@ -25,10 +25,11 @@ def parse_extracts(files: DataFrame, schema: StructType) -> DataFrame:
     lines. Absent columns and empty fields are null; extra columns and empty lines are ignored.
     """
     lines = F.array_remove(F.split(F.regexp_replace("body", _MARK_OR_RETURN, ""), "\n"), "")
-    headed = files.select("file_name", lines.alias("lines")).withColumn(
-        "layout", _layout(F.get("lines", 0), schema)
+    data_lines = (
+        files.select("file_name", lines.alias("lines"))
+        .withColumn("layout", _layout(F.get("lines", 0), schema))
+        .withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
     )
-    data_lines = headed.withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
     return _parse_lines(data_lines, schema)
 
 

@@ -55,6 +55,16 @@ class VersionedFolder:
             return folder
         raise MissingInputError(f"Nothing is stored at {self.path}; run the job that writes it")
 
+    def superseded(self) -> list[str]:
+        """The folders that a newer version has made useless, for a retention job to clear.
+
+        Unfinished folders after the newest complete one may still be written to and are not listed.
+        """
+        in_use = self._in_use()
+        folders = [f"{self.path}/{name}" for _, name in sorted(self._numbered_names())]
+        older = folders[: folders.index(self.current())]
+        return [folder for folder in older if folder not in in_use]
+
     def notes(self, folder: str | None = None) -> dict[str, Any]:
         """What the writer recorded in the manifest of a version, by default the current one."""
         return json.loads(self._files.read_text(f"{folder or self.current()}/{MANIFEST}"))
@@ -67,6 +77,9 @@ class VersionedFolder:
         yield folder
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(notes))
 
+    def _in_use(self) -> set[str]:
+        return {self.current()}
+
     def _numbered_names(self) -> list[tuple[int, str]]:
         matches = map(_VERSION_NAME.fullmatch, self._files.names_in(self.path))
         return [(int(match[1]), match[0]) for match in matches if match]

@@ -91,6 +91,9 @@ class Landing(VersionedFolder):
         written = dict(self._parts_in(folder))
         return {part: Status.LOADED if str(part) in written else Status.EMPTY for part in parts}
 
+    def _in_use(self) -> set[str]:
+        return {folder.rpartition("/")[0] for folder in self.part_folders().values()}
+
     def _parts_in(self, load: str) -> list[tuple[str, str]]:
         prefix = f"{_PART_COLUMN}="
         names = [name for name in self._files.names_in(load) if name.startswith(prefix)]

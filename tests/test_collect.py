@@ -54,6 +54,11 @@ def test_a_refreshed_year_replaces_the_landed_one(spark, sources, lake):
     landed = jobs.collect_movements(spark, source, lake.root, Scope(refresh_years=[2021]))
     assert_rows(landed.select("ano", "mes"), [(2020, 1), (2021, 1), (2021, 2)])
 
+    landing = Register(lake, "movements").landing
+    assert landing.superseded() == []
+    jobs.collect_movements(spark, source, lake.root, Scope(refresh_years=[2020]))
+    assert landing.superseded() == list(landing.versions())[-1:]
+
 
 def test_a_half_written_year_is_loaded_again(spark, sources, lake):
     source = sources(movements=[movement()] * 3)

@@ -24,8 +24,8 @@ def failing(spark):
 
 @pytest.mark.parametrize("file_format", [PARQUET, JSON_LINES, REPORT_CSV, EXTRACT_CSV])
 def test_values_survive_a_round_trip(spark, lake, file_format):
-    texts = TEXTS if file_format is EXTRACT_CSV else [*TEXTS, ""]
-    records = [(text, 1 / 3e9, Decimal("-0.10"), date(9999, 12, 31), text) for text in [*texts, None]]
+    texts = [*TEXTS, None] if file_format is EXTRACT_CSV else [*TEXTS, None, ""]
+    records = [(text, 1 / 3e9, Decimal("-0.10"), date(9999, 12, 31), text) for text in texts]
     records.append((None,) * 5)
     frame = table(spark, "a string, b double, c decimal(18,2), d date, e string", records)
     lake.table("t", file_format).replace(frame)
@@ -61,6 +61,16 @@ def test_a_failed_write_leaves_the_last_table(spark, lake):
     assert_rows(lake.table("t").read(), [(0,)])
 
 
+def test_only_versions_before_the_current_one_are_superseded(spark, lake):
+    stored = lake.table("t")
+    stored.replace(spark.range(1))
+    first = stored.current()
+    stored.replace(spark.range(2))
+    with stored.new_version() as unfinished:
+        PARQUET.write(spark.range(3), unfinished)
+        assert stored.superseded() == [first]
+
+
 def test_a_bundle_changes_only_as_a_whole(spark, lake):
     lake.bundle("b").replace({"x": spark.range(1), "y": spark.range(1)})
     with pytest.raises(PySparkException, match="stopped"):
