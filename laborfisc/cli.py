@@ -10,6 +10,8 @@ from datetime import datetime
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from laborfisc.errors import JobError
 from laborfisc.labour.collect import Scope
 from laborfisc.registry import JOBS, Job
@@ -29,13 +31,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = JOBS[options["job"]]
     try:
         result = job(start_session(options["master"]), **_arguments(job, options))
-    except JobError as error:
-        log.error("%s", error)
+        if options["output"]:
+            OUTPUT_FORMATS[options["format"]].write(result, options["output"])
+        else:
+            result.show(options["show"], truncate=False)
+    except (JobError, AnalysisException) as error:
+        log.error("%s", str(error).strip().splitlines()[0])
         return 1
-    if options["output"]:
-        OUTPUT_FORMATS[options["format"]].write(result, options["output"])
-    else:
-        result.show(options["show"], truncate=False)
     return 0
 
 

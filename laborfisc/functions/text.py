@@ -5,9 +5,11 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 from laborfisc.functions import ColumnOrName, as_column
 
+_WHOLE_NUMBER = r"^ *[+-]?\d+(\.0+)? *\z"
 _DECIMAL_NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
 _COMMA_AND_FIELD = r',(?:"((?:[^"]|"")*+)"(?=,|\z)|([^,]*))'
 
@@ -36,6 +38,21 @@ def parse_number(text: ColumnOrName, decimal_comma: bool = True) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
+    """The text as a string, integer or decimal; null if it is empty or that would change its value.
+
+    Zeros may pad the decimals, as in '7.0' for an integer.
+    """
+    text = as_column(text)
+    if isinstance(data_type, StringType):
+        return empty_to_null(text)
+    if isinstance(data_type, DecimalType):
+        fits = text.rlike(rf"^ *[+-]?(?=\.?\d)\d*(\.\d{{0,{data_type.scale}}}0*)? *\z")
+        return F.when(fits, text.try_cast(data_type))
+    whole_part = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_WHOLE_NUMBER), whole_part.try_cast(data_type))
+
+
 def fold_accents(text: ColumnOrName) -> Column:
     """Lower-case ASCII form of the text, so that 'Região' and 'REGIAO' compare equal.
 

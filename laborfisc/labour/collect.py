@@ -41,6 +41,12 @@ class Scope:
     rows_per_year: int | None = None
     refresh_years: Sequence[int] = ()
 
+    def layers_in(self, lake: Lake) -> Lake:
+        """Where this scope's records go: a trial has its own layers and replaces no real table."""
+        if self.rows_per_year is None:
+            return lake
+        return Lake(lake.spark, f"{lake.root}/trial-{self.rows_per_year}")
+
 
 class Collection(ABC):
     """One source's way into bronze: where it lands, in which parts, and which rows it keeps."""
@@ -74,8 +80,7 @@ class Register(Collection):
         self.scope = scope
         self.parts = scope.years
         self.refresh = scope.refresh_years
-        layer = "bronze" if scope.rows_per_year is None else f"trial-{scope.rows_per_year}"
-        path = f"{lake.root}/{layer}/{source}/{_label(scope.states)}"
+        path = f"{scope.layers_in(lake).root}/bronze/{source}/{_label(scope.states)}"
         self.landing = Landing(lake.spark, path, EXTRACT_CSV, schemas.EXTRACTS[source], by="ano")
 
     def extract(self, source_dir: str) -> Extract:

@@ -26,13 +26,13 @@ def rake(
         categories = [pd.factorize(table[margin], use_na_sentinel=False)[0] for margin in margins]
         targets = [np.bincount(category, table[target_count]) for category in categories]
         counts = table[count].to_numpy()
-        weight = np.ones(len(table))
+        weight = np.where(counts > 0, 1.0, 0.0)
         for _ in range(sweeps):
             for category, target in zip(categories, targets):
                 reached = np.bincount(category, weight * counts)
                 step = np.divide(target, reached, out=np.zeros_like(target), where=reached > 0)
                 weight *= step[category]
-        return table.assign(weight=np.where(counts > 0, weight, 0.0))
+        return table.assign(weight=weight)
 
     schema = StructType([*cells.schema, StructField("weight", DoubleType())])
     return cells.groupBy(*by).applyInPandas(weigh, schema)

@@ -20,7 +20,7 @@ def stack_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 def row_counts(label_names: Sequence[str], tables: Mapping[tuple, DataFrame]) -> DataFrame:
     """One row per table, empty ones too: its labels and `n_rows`. One stage counts them all."""
     spark = next(iter(tables.values())).sparkSession
-    labels = F.array(*[F.struct(*map(F.lit, labels)) for labels in tables])
+    labels = F.array(*[F.struct(*map(F.lit, key)) for key in tables])
     listed = spark.tvf.posexplode(labels).select("pos", "col.*")
     rows = [table.selectExpr(f"{pos} AS pos") for pos, table in enumerate(tables.values())]
     counted = listed.join(reduce(DataFrame.union, rows).groupBy("pos").count(), "pos", "left")

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from laborfisc import codes
+from laborfisc.errors import JobError
 from laborfisc.labour import gold, jobs, silver
 from laborfisc.labour.collect import CensusCubes, Register, Scope, SurveyCubes
 from laborfisc.operators.stacking import row_counts
@@ -25,7 +26,7 @@ class LabourRun:
     """
 
     def __init__(self, lake: Lake, source_dir: str, scope: Scope = Scope()):
-        self.lake = lake
+        self.lake = scope.layers_in(lake)
         self.source_dir = source_dir
         self.movements = Register(lake, "movements", scope)
         self.links = Register(lake, "links", scope)
@@ -104,7 +105,7 @@ def labour_full_run(
     Returns the size of every stored dataset. A rerun skips what bronze already holds.
     """
     if unknown := set(stages) - set(STAGES):
-        raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
+        raise JobError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
     run = LabourRun(Lake(spark, lake_dir), source_dir, scope)
     for stage in STAGES:
         if stage in stages:

@@ -69,7 +69,11 @@ def publish_revenue_warehouse(
     loaded_at: datetime = DEFAULT_LOAD_TIME,
     origin: str = "revenue_wide",
 ) -> DataFrame:
-    """Publish the star, its fact sanitized, as catalog tables for BI tools; return the facts."""
+    """Publish the star, its fact sanitized, as catalog tables for BI tools; return the facts.
+
+    `loaded_at` and `origin` fill the audit columns. They are not read from the clock, so that a
+    retry publishes the same rows; a scheduler should pass the time of its run.
+    """
     modelled = model_revenue(spark, source_dir, years)
     published = star.publish(modelled, Lake(spark, lake_dir), namespace, loaded_at, origin)
     return star.facts_with_state(published, "dt_carga", "origem_extracao")
@@ -296,7 +300,9 @@ def excise_seasonality(
     goods: Sequence[str] = seasonality.EXCISE_GOODS,
 ) -> DataFrame:
     """Monthly national revenue of the vehicle, beverage and tobacco taxes."""
-    return seasonality.excise_seasonality(_each_tax(spark, source_dir, years, "ano", "mes"), goods)
+    returns = read_returns(spark, source_dir, years)
+    revenue = staging.tax_totals(returns, ["ano", "mes"], seasonality.taxes_on(goods))
+    return seasonality.excise_seasonality(revenue, goods)
 
 
 def beverage_monthly_weight(

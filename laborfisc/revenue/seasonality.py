@@ -1,11 +1,11 @@
 """How revenue moves over the months: seasons, volatility and forecasts."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborfisc.codes import TAXES
 from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import MONEY_TOTAL, exact_mean, money_total, percent, ratio
 from laborfisc.functions.periods import month_label, month_start, season
@@ -29,9 +29,14 @@ def month_concentration(revenue: DataFrame) -> DataFrame:
     )
 
 
+def taxes_on(goods: Sequence[str]) -> list[str]:
+    """The taxes whose description names one of the goods; case matters."""
+    return [tax for tax in TAXES if any(good in tax.upper().replace("_", " ") for good in goods)]
+
+
 def excise_seasonality(revenue: DataFrame, goods: Sequence[str] = EXCISE_GOODS) -> DataFrame:
-    """Monthly national totals of the taxes whose description names one of the goods."""
-    chosen = revenue.where(F.col("descricao").rlike("|".join(map(re.escape, goods))))
+    """Monthly national totals of the taxes on some goods."""
+    chosen = revenue.where(F.col("bk_tributo").isin(taxes_on(goods)))
     return totals_by(chosen, "ano", "mes", "descricao").drop("total_billions")
 
 

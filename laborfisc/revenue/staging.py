@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborfisc.codes import TAXES
+from laborfisc.errors import JobError
 from laborfisc.functions.arithmetic import MONEY_TOTAL
 from laborfisc.functions.labels import tax_description
 from laborfisc.operators.joins import size_checked
@@ -63,6 +64,9 @@ def tax_totals(
     Returns are summed while they are still wide, and only the totals are unpivoted. Taxes that a
     report does not tell apart can be `pooled` into one row, which takes one sum instead of many.
     """
+    chosen = {*taxes, *pooled}
+    if not chosen or not chosen <= set(returns.columns):
+        raise JobError(f"Choose one or more of the taxes {', '.join(TAXES)}")
     amounts = {tax: tax for tax in taxes}
     if pooled:
         added = " + ".join(f"zeroifnull({tax})" for tax in pooled)

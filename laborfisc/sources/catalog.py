@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from laborfisc.errors import JobError
+from laborfisc.sources.files import Files
 from laborfisc.sources.lake import Bundle
 
 
@@ -28,10 +29,11 @@ def publish_bundle(
             raise JobError(f"{table} is not an external table; publish to another namespace")
 
     bundle.replace(frames, partition_by)
-    folder = bundle.current()
+    # The catalog would take a relative path from its own warehouse folder.
+    root, folder = map(Files(spark, bundle.path).absolute, (bundle.path, bundle.current()))
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :path",
-        {"namespace": namespace, "path": bundle.path},
+        {"namespace": namespace, "path": root},
     )
     for name, table in tables.items():
         if table in existing:

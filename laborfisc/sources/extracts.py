@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from laborfisc.functions.labels import text_array
-from laborfisc.functions.text import csv_fields
+from laborfisc.functions.text import csv_fields, parse_as
 from laborfisc.operators.joins import size_checked
 from laborfisc.operators.parsing import computed_once
 
@@ -73,22 +73,10 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         "size(fields) = layout.width AS is_whole",
         *[f"get(fields, layout.places[{i}]) AS {name}_text" for i, name in enumerate(schema.names)],
     )
-    typed = texts.selectExpr("*", *[f"{_value(column)} AS {column.name}" for column in schema])
-    checks = " ".join(
-        f"WHEN {name} IS NULL AND {name}_text != '' THEN 'bad {name}'" for name in schema.names
+    typed = texts.withColumns(
+        {column.name: parse_as(f"{column.name}_text", column.dataType) for column in schema}
     )
-    flaw = f"CASE WHEN NOT is_whole THEN 'wrong field count' {checks} END AS flaw"
-    return computed_once(typed.selectExpr("file_name", *schema.names, "line", flaw))
-
-
-def _value(column: StructField) -> str:
-    """SQL for a field as its type, null if that would change it. Zeros may pad the decimals."""
-    text, kind = f"{column.name}_text", column.dataType
-    if isinstance(kind, StringType):
-        return f"nullif({text}, '')"
-    if isinstance(kind, DecimalType):
-        digits, number = rf"(?=\.?\d)\d*(\.\d{{0,{kind.scale}}}0*)?", text
-    else:
-        digits, number = r"\d+(\.0+)?", f"substring_index({text}, '.', 1)"
-    fits = rf"{text} RLIKE r'^ *[+-]?{digits} *\z'"
-    return f"if({fits}, try_cast({number} AS {kind.simpleString()}), NULL)"
+    flaw = F.when(~F.col("is_whole"), "wrong field count")
+    for name in schema.names:
+        flaw = flaw.when(F.expr(f"{name} IS NULL AND {name}_text != ''"), f"bad {name}")
+    return computed_once(typed.select("file_name", *schema.names, "line", flaw.alias("flaw")))

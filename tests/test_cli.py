@@ -45,3 +45,8 @@ def test_sql_parameters_are_given_as_json(sources, capsys):
 def test_a_missing_input_is_a_message_and_an_exit_status(tmp_path, caplog):
     assert main(["silver_links", str(tmp_path)]) == 1
     assert "'links' was not found" in caplog.text
+
+
+def test_a_mistake_in_sql_is_a_message_and_an_exit_status(small_dir, caplog):
+    assert main(["warehouse_sql", small_dir, "--query", "SELECT nope FROM dim_tempo"]) == 1
+    assert "`nope`" in caplog.text

@@ -175,6 +175,13 @@ class TestFullRun:
         with pytest.raises(MissingInputError):
             labour_full_run(spark, small_dir, lake.root, stages=[stage])
 
+    def test_a_trial_run_replaces_no_real_table(self, spark, sources, lake):
+        source = sources(links=[link()] * 3, movements=[], cube_files=[], cube_metadata=[])
+        jobs.silver_links(spark, source, lake.root)
+        trial = labour_full_run(spark, source, lake.root, Scope(rows_per_year=1), STAGES[:2])
+        assert ("silver", "silver_links", 1) in rows(trial)
+        assert lake.silver("links").read().count() == 3
+
     def test_gold_holds_only_the_scope(self, spark, sources, lake):
         links = [link(1, sigla_uf="SP", ano=2019), link(2, sigla_uf="SP"), link(3, ano=2019)]
         source = sources(links=links, movements=[], cube_files=[EARNINGS], cube_metadata=[])

@@ -71,6 +71,11 @@ def test_a_dice_reads_only_its_states_and_taxes(spark, small_dir):
     assert shuffles(text) == 1
 
 
+def test_excise_seasonality_reads_only_the_excise_taxes(spark, small_dir):
+    text = plan(JOBS["excise_seasonality"](spark, small_dir))
+    assert columns_read(text) == {"ano", "mes", "ipi_fumo", "ipi_bebidas", "ipi_automoveis"}
+
+
 def test_a_year_of_the_stored_fact_reads_one_partition(spark, small_dir, lake):
     JOBS["build_revenue_warehouse"](spark, small_dir, lake.root)
     text = plan(JOBS["warehouse_sql"](spark, small_dir, lake.root))
