@@ -7,7 +7,7 @@ from laborfisc import codes
 from laborfisc.cubes.catalog import describe_cubes
 from laborfisc.functions.arithmetic import sum_or_zero
 from laborfisc.functions.periods import expand_periods, quarter_year
-from laborfisc.operators.joins import size_checked
+from laborfisc.operators.joins import broadcast_if_small, size_checked
 from laborfisc.sources import cubes
 
 _SLICE_KEYS = ["tabela_id", "nivel", "periodo", "everywhere", "territorio"]
@@ -40,7 +40,7 @@ def validate_requests(requests: DataFrame, metadata: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        requests.join(size_checked(offers), "tabela_id", "left")
+        requests.join(broadcast_if_small(offers), "tabela_id", "left")
         .withColumn("periods", expand_periods("periodos"))
         .select("request_id", status.alias("status"))
     )

@@ -78,7 +78,7 @@ def female_share_by_wage_decile(links: DataFrame) -> DataFrame:
 
 
 def wage_percentiles(links: DataFrame) -> DataFrame:
-    """Low, median and high wages per state, year and sex, each within 0.1% of its true rank."""
+    """Low, median and high wages per state, year and sex, each within 0.5% of its true rank."""
     keys = ["sigla_uf", "ano", "sexo"]
     quantiles = F.percentile_approx(WAGE, [0.1, 0.5, 0.9], _PERCENTILE_ACCURACY)
     return (

@@ -2,7 +2,8 @@
 
 Every job takes a session and the folder of the source tables, and returns its result. Jobs that
 store something take a `lake_dir` and return what they read back; without one, they work in a new
-folder under `spark.checkpoint.dir`.
+folder under `spark.checkpoint.dir`. Summaries read the gold tables stored in `lake_dir`, or else
+compute them over the whole source.
 """
 
 from collections.abc import Sequence
@@ -243,42 +244,57 @@ def merge_late_declarations(
     return late.restatement(late.merge_late(table, rows.where(is_late), batch))
 
 
-# Reports
+# Summaries of gold tables
 
 
-def largest_wage_gaps(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+def largest_wage_gaps(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, count: int = 10
+) -> DataFrame:
     """The state-quarters with the largest wage gap in the household survey."""
-    return reports.largest_wage_gaps(_state_gaps(spark, source_dir), count)
+    return reports.largest_wage_gaps(_gold(spark, source_dir, lake_dir, "wage_gap_by_state"), count)
 
 
-def wage_gap_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def wage_gap_trend(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each state's quarterly wage gap, labelled for a chart."""
-    return reports.wage_gap_trend(_state_gaps(spark, source_dir))
+    return reports.wage_gap_trend(_gold(spark, source_dir, lake_dir, "wage_gap_by_state"))
 
 
-def annual_job_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+def annual_job_balance(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Net jobs created per year, state and sex."""
-    return reports.annual_job_balance(gold.job_flow_balance(movements(spark, source_dir)))
+    return reports.annual_job_balance(_gold(spark, source_dir, lake_dir, "job_flow_balance"))
 
 
-def education_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def education_summary(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Wages and the wage gap per education level, averaged over states and years."""
-    return reports.education_summary(gold.education_gaps(active_links(spark, source_dir)))
+    return reports.education_summary(_gold(spark, source_dir, lake_dir, "wage_gap_by_education"))
 
 
-def sector_female_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def sector_female_summary(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Women's share, women's wage and the wage gap per sector, averaged over states and years."""
-    return reports.sector_female_summary(gold.wage_gap_by_sector(active_links(spark, source_dir)))
+    return reports.sector_female_summary(_gold(spark, source_dir, lake_dir, "wage_gap_by_sector"))
 
 
-def sector_gap_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def sector_gap_ranking(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The sectors in order of their wage gap."""
-    return reports.sector_gap_ranking(sector_female_summary(spark, source_dir))
+    return reports.sector_gap_ranking(sector_female_summary(spark, source_dir, lake_dir))
 
 
-def share_gap_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+def share_gap_regression(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """The line that relates a sector's wage gap to women's share of its jobs."""
-    return reports.share_gap_regression(sector_female_summary(spark, source_dir))
+    return reports.share_gap_regression(sector_female_summary(spark, source_dir, lake_dir))
+
+
+# Further indicators
 
 
 def wage_gap_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -398,6 +414,18 @@ def _collected(collection: Collection, source_dir: str) -> DataFrame:
     return collection.read()
 
 
+def _gold(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:
+    if lake_dir:
+        return Lake(spark, lake_dir).gold(name).read()
+    from_source = {
+        "wage_gap_by_state": lambda: _state_gaps(spark, source_dir),
+        "wage_gap_by_education": lambda: gold.education_gaps(active_links(spark, source_dir)),
+        "wage_gap_by_sector": lambda: gold.wage_gap_by_sector(active_links(spark, source_dir)),
+        "job_flow_balance": lambda: gold.job_flow_balance(movements(spark, source_dir)),
+    }
+    return from_source[name]()
+
+
 def _state_gaps(spark: SparkSession, source_dir: str, variable: str | None = None) -> DataFrame:
     cells = survey_cells(spark, source_dir, codes.EARNINGS_CUBE)
     if variable:

@@ -14,7 +14,10 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a table that is read from files for broadcast, but only if those files measure small."""
+    """Mark a table for broadcast, but only if the files that it is read from measure small.
+
+    The table may be a selection from those files, but nothing that multiplies their rows.
+    """
     paths = [unquote(uri) for uri in stored.inputFiles()]
     if not paths:
         return stored

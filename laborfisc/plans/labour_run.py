@@ -51,14 +51,14 @@ class LabourRun:
         concurrently(self.lake.spark, writes)
 
     def analyse(self) -> None:
-        """Rebuild gold from silver. Women's share by education needs the raw cells of bronze."""
+        """Rebuild gold from silver. Women's share by education comes from bronze, if there."""
         links, movements, survey = (
             self.lake.silver(name).read() for name in ("links", "movements", "survey")
         )
-        education_cells = page_cells(self.survey.landing.read([codes.EDUCATION_CUBE]))
+        education = self.survey.landing.read([codes.EDUCATION_CUBE], required=False)
         tables = {
             "wage_gap_by_state": gold.wage_gap_by_state(survey),
-            "wage_gap_by_education": gold.wage_gap_by_education(links, education_cells),
+            "wage_gap_by_education": gold.wage_gap_by_education(links, page_cells(education)),
             "wage_gap_by_sector": gold.wage_gap_by_sector(links),
             "occupation_distribution": gold.occupation_distribution(links),
             "job_flow_balance": gold.job_flow_balance(movements),

@@ -10,7 +10,7 @@ from laborfisc.codes import TAXES
 from laborfisc.errors import JobError
 from laborfisc.functions.arithmetic import MONEY_TOTAL
 from laborfisc.functions.labels import tax_description
-from laborfisc.operators.joins import size_checked
+from laborfisc.operators.joins import broadcast_if_small
 from laborfisc.sources.tables import read_source, source_path
 
 YEARS = range(2016, 2025)
@@ -49,7 +49,7 @@ def with_states(totals: DataFrame, directory: DataFrame) -> DataFrame:
 
 def stage(returns: DataFrame, directory: DataFrame) -> DataFrame:
     """Every return with its state's name and region and its nine taxes."""
-    named = returns.join(size_checked(states(directory)), "sigla_uf", "left")
+    named = returns.join(broadcast_if_small(states(directory)), "sigla_uf", "left")
     return named.select(*STATE_MONTH, "nome_uf", "regiao", *TAXES)
 
 

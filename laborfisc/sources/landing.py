@@ -66,12 +66,19 @@ class Landing(VersionedFolder):
         oldest_first = reversed(list(self.versions()))
         return {part: path for load in oldest_first for part, path in self._parts_in(load)}
 
-    def read(self, parts: Iterable[Part]) -> DataFrame:
-        """The landed rows of some parts, read with the declared schema."""
-        if not self.exists():
-            raise MissingInputError(f"Nothing was collected into {self.path}; collect it first")
-        wanted = set(map(str, parts))
-        folders = [path for part, path in self.part_folders().items() if part in wanted]
+    def read(self, parts: Iterable[Part], required: bool = True) -> DataFrame:
+        """The rows of some parts. If `required`, each must have landed or have been found empty."""
+        wanted, landed = set(map(str, parts)), self.part_folders()
+        unknown = wanted - landed.keys()
+        for load in self.versions():
+            if not unknown:
+                break
+            unknown -= set(map(str, self.notes(load)["asked_for"]))
+        if unknown:
+            if required:
+                raise MissingInputError(f"{self.path} lacks {sorted(unknown)}; collect them first")
+            log.warning("%s lacks %s; going on without", self.path, sorted(unknown))
+        folders = [path for part, path in landed.items() if part in wanted]
         return self.file_format.read(self.spark, folders, self.schema)
 
     def write_parts(self, rows: DataFrame, folder: str) -> None:

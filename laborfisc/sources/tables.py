@@ -41,7 +41,8 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a source as a stream of the files added to it."""
-    reader = spark.readStream
+    # By default Spark ignores a file that is dated a week before the newest one that it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_download_folder(spark, source_dir, name):

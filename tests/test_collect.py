@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from laborfisc.errors import IncompleteLoadError
+from laborfisc.errors import IncompleteLoadError, MissingInputError
 from laborfisc.labour import jobs
 from laborfisc.labour.collect import Register, Scope
 from laborfisc.plain_sql import sql_for
@@ -82,6 +82,8 @@ def test_a_failed_year_is_reported_and_the_others_land(spark, sources, lake):
     assert statuses == {2020: "loaded", 2021: "failed", 2022: "loaded"}
     with pytest.raises(IncompleteLoadError, match="2021"):
         require_complete("movements", statuses)
+    with pytest.raises(MissingInputError, match="2021"):
+        register.read()
 
     assert register.collect(source) == {2020: "skipped", 2021: "loaded", 2022: "skipped"}
     assert register.read().count() == 3

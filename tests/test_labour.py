@@ -151,6 +151,19 @@ class TestExport:
         for name, exported in zip(gold.THEMES, bundle.values(), strict=True):
             assert_matches_sql(exported, sql_for(name), awkward_dir)
 
+    def test_summaries_of_stored_gold_equal_those_of_the_source(self, spark, awkward_dir, lake):
+        export_gold_bundle(spark, awkward_dir, lake.root)
+        summaries = [
+            jobs.largest_wage_gaps,
+            jobs.wage_gap_trend,
+            jobs.annual_job_balance,
+            jobs.education_summary,
+            jobs.sector_gap_ranking,
+            jobs.share_gap_regression,
+        ]
+        for job in summaries:
+            assert_matches_sql(job(spark, "unused", lake.root), sql_for(job.__name__), awkward_dir)
+
     def test_a_missing_theme_is_skipped_and_reported(self, spark, sources, lake, caplog):
         jobs.wage_gap_by_sector(spark, sources(links=LINKS), lake.root)
         assert_rows(gold.export(lake), [(3, "Gap Setor", 5)])
@@ -175,6 +188,15 @@ class TestFullRun:
         with pytest.raises(MissingInputError):
             labour_full_run(spark, small_dir, lake.root, stages=[stage])
 
+    def test_gold_can_be_built_on_silver_from_landed_csv_files(self, spark, small_dir, lake):
+        links = jobs.silver_links_from_csv(spark, small_dir, lake.root)
+        jobs.silver_movements_from_csv(spark, small_dir, lake.root)
+        jobs.silver_survey(spark, small_dir, lake.root)
+        labour_full_run(spark, small_dir, lake.root, stages=["analyse", "export"])
+        complete = links.dropna(subset=["sigla_uf", "sexo", "cbo_2002", "valor_remuneracao_media"])
+        occupations = lake.gold("occupation_distribution").read()
+        assert occupations.agg(F.sum("n_vinculos")).first()[0] == complete.count()
+
     def test_a_trial_run_replaces_no_real_table(self, spark, sources, lake):
         source = sources(links=[link()] * 3, movements=[], cube_files=[], cube_metadata=[])
         jobs.silver_links(spark, source, lake.root)

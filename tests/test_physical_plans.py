@@ -5,8 +5,10 @@ import re
 import pytest
 
 from laborfisc.labour import gold, inputs
+from laborfisc.plain_sql import sql_for
 from laborfisc.registry import JOBS
-from tests.compare import plan
+from laborfisc.sources.tables import read_source, source_path
+from tests.compare import assert_matches_sql, plan
 
 REPORTS = [
     "annual_job_balance",
@@ -76,6 +78,15 @@ def test_excise_seasonality_reads_only_the_excise_taxes(spark, small_dir):
     assert columns_read(text) == {"ano", "mes", "ipi_fumo", "ipi_bebidas", "ipi_automoveis"}
 
 
+def test_a_source_that_is_partitioned_by_year_is_pruned(spark, small_dir, tmp_path):
+    returns = read_source(spark, small_dir, "revenue_wide")
+    returns.write.partitionBy("ano").parquet(source_path(str(tmp_path), "revenue_wide"))
+    text = plan(JOBS["olap_drilldown"](spark, str(tmp_path)))
+    assert re.search(r"PartitionFilters: \[[^\]]*ano#\d+ = 2023", text)
+    for name in ("olap_drilldown", "stream_revenue_totals"):
+        assert_matches_sql(JOBS[name](spark, str(tmp_path)), sql_for(name), small_dir)
+
+
 def test_a_year_of_the_stored_fact_reads_one_partition(spark, small_dir, lake):
     JOBS["build_revenue_warehouse"](spark, small_dir, lake.root)
     text = plan(JOBS["warehouse_sql"](spark, small_dir, lake.root))

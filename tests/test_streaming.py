@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch size or the restarts."""
 
+import os
 import random
 import threading
 import time
@@ -12,7 +13,7 @@ from laborfisc.plain_sql import sql_for
 from laborfisc.sources.lake import Table
 from laborfisc.sources.schemas import SOURCES
 from laborfisc.streaming import jobs
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, files_under
 from tests.samples import awkward_sources, earnings_file, link, movement
 
 STREAMS = [
@@ -62,6 +63,16 @@ def test_an_appended_batch_is_not_appended_again_when_its_commit_was_lost(spark,
     assert jobs.stream_silver_links(spark, source, lake.root).count() == 2
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_ignored(spark, sources, lake):
+    source = sources(links=[link(ano=2023)])
+    jobs.stream_silver_links(spark, source, lake.root)
+    earlier = files_under(source)
+    sources(links=[link(ano=2019)])
+    for path in files_under(source).keys() - earlier.keys():
+        os.utime(path, (1e9, 1e9))
+    assert jobs.stream_silver_links(spark, source, lake.root).count() == 2
+
+
 def test_a_revision_replaces_a_value_but_a_marker_or_an_older_file_does_not(spark, sources, lake):
     def gap_after(file_id: int, men: str, women: str):
         cells = [("41", "202001", "8101", "4", men), ("41", "202001", "8101", "5", women)]
