@@ -35,7 +35,7 @@ _CSV_WRITE = _CSV_DIALECT | {
 }
 _CSV_READ = _CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 
-PARQUET = Format("parquet")
+PARQUET = Format("parquet", {"compression": "zstd"})
 JSON_LINES = Format("json", read_options={"mode": "FAILFAST"})
 
 # Extracts read empty text as null. In reports, only an unquoted empty field is null.
