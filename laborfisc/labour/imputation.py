@@ -1,11 +1,12 @@
 """Estimating the wages that are missing or zero from what else is known about a link.
 
 Log wages are fitted in stages: a regression on sex, age, year, education and sector, then the mean
-remainder of each occupation, then that of each state. Every stage is one aggregation, and a null or
-unseen attribute simply adds nothing.
+remainder of each occupation, then that of each state. That takes two passes over the links, and a
+null or unseen attribute simply adds nothing.
 """
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from laborfisc.labour.measures import EDUCATION_CODE, WAGE
 from laborfisc.labour.models import BASE_YEAR, BASELINES
 from laborfisc.operators.joins import size_checked
 from laborfisc.operators.regression import INTERCEPT, least_squares
+from laborfisc.sources.scratch import materialize
 
 ATTRIBUTES = ("ano", "sigla_uf", "sexo", "idade", "cbo_2002", "cnae_2_subclasse", EDUCATION_CODE)
 
@@ -27,46 +29,37 @@ _PRIOR_LINKS = 3
 _WAGE_LIMITS = (0.01, 1e16)
 
 
-@dataclass
+@dataclass(frozen=True)
 class WageModel:
-    """Regression coefficients, and one table of effects per key."""
-
-    coefficients: dict[str, float]
-    effects: dict[str, DataFrame] = field(default_factory=dict)
-
-    @classmethod
-    def fit(cls, training: DataFrame) -> "WageModel | None":
-        """Learn from raw links with a wage above zero; None if there are none."""
-        labelled = training.withColumns(_categories())
-        fit = least_squares(labelled, F.ln(WAGE), _terms(), BASELINES)
-        model = cls(dict(fit.select("term", "coefficient").collect()))
-        if not model.coefficients:
-            return None
-        effect = F.sum(F.ln(WAGE) - F.col("log_wage")) / (F.count("*") + _PRIOR_LINKS)
-        for key in _EFFECT_KEYS:
-            groups = model._with_log_wage(training.where(filled(key))).groupBy(key)
-            model.effects[key] = size_checked(groups.agg(effect.alias("effect")))
-        return model
+    """Regression coefficients, and for each key a table of its `effect`."""
+
+    coefficients: Mapping[str, float]
+    effects: Mapping[str, DataFrame]
 
     def predict(self, links: DataFrame) -> DataFrame:
         """Add `predicted_wage` to raw links."""
+        scored = links.withColumn("log_wage", _regression_value(self.coefficients))
+        for key, effects in self.effects.items():
+            scored = _with_effect(scored, effects, key, "log_wage", "log_wage + effect")
         low, high = map(F.lit, _WAGE_LIMITS)
         wage = F.greatest(low, F.least(high, F.exp("log_wage")))
-        return self._with_log_wage(links).select(*links.columns, wage.alias("predicted_wage"))
-
-    def _with_log_wage(self, links: DataFrame) -> DataFrame:
-        parts = [value.cast("double") * self.coefficients[term] for term, value in _terms().items()]
-        for name, label in _categories().items():
-            premiums = {BASELINES[name]: 0.0} | {
-                term.removeprefix(f"{name}="): coefficient
-                for term, coefficient in self.coefficients.items()
-                if term.startswith(f"{name}=")
-            }
-            parts.append(F.zeroifnull(decode(label, premiums)))
-        for key, effects in self.effects.items():
-            links = links.join(effects.withColumnRenamed("effect", f"{key}_effect"), key, "left")
-            parts.append(F.zeroifnull(f"{key}_effect"))
-        return links.withColumn("log_wage", sum(parts, F.lit(self.coefficients[INTERCEPT])))
+        return scored.select(*links.columns, wage.alias("predicted_wage"))
+
+
+def fit_wage_model(training: DataFrame) -> WageModel | None:
+    """Learn from raw links with a wage above zero; None if there are none."""
+    fit = least_squares(training.withColumns(_categories()), F.ln(WAGE), _terms(), BASELINES)
+    coefficients = dict(fit.select("term", "coefficient").collect())
+    if not coefficients:
+        return None
+    remainder = F.sum(F.ln(WAGE) - _regression_value(coefficients)).alias("remainder")
+    cells = materialize(training.groupBy(*_EFFECT_KEYS).agg(remainder, F.count("*").alias("n")))
+    effect = (F.sum("remainder") / (F.sum("n") + _PRIOR_LINKS)).alias("effect")
+    effects = {}
+    for key in _EFFECT_KEYS:
+        effects[key] = size_checked(cells.where(filled(key)).groupBy(key).agg(effect))
+        cells = _with_effect(cells, effects[key], key, "remainder", "remainder - n * effect")
+    return WageModel(coefficients, effects)
 
 
 def impute_missing_wages(links: DataFrame) -> DataFrame:
@@ -79,12 +72,32 @@ def impute_missing_wages(links: DataFrame) -> DataFrame:
     is_latest = F.col("ano") == links.agg(F.max("ano")).first()[0]
     role = F.when(is_paid, "holdout").otherwise("imputed").alias("role")
     wanted = links.where(is_latest | ~is_paid).select(role, *ATTRIBUTES, WAGE)
-    model = WageModel.fit(links.where(is_paid & ~is_latest))
+    model = fit_wage_model(links.where(is_paid & ~is_latest))
     if model is None:
         return wanted.withColumn("predicted_wage", F.lit(None).cast("double"))
     return model.predict(wanted)
 
 
+def _with_effect(
+    rows: DataFrame, effects: DataFrame, key: str, name: str, update: str
+) -> DataFrame:
+    """Update a column by a formula in the `effect` of each row's key, 0 if it has none."""
+    joined = rows.join(effects, key, "left").fillna(0, "effect")
+    return joined.withColumn(name, F.expr(update)).drop("effect")
+
+
+def _regression_value(coefficients: Mapping[str, float]) -> Column:
+    parts = [value.cast("double") * coefficients[term] for term, value in _terms().items()]
+    for name, label in _categories().items():
+        premiums = {BASELINES[name]: 0.0} | {
+            term.removeprefix(f"{name}="): coefficient
+            for term, coefficient in coefficients.items()
+            if term.startswith(f"{name}=")
+        }
+        parts.append(F.zeroifnull(decode(label, premiums)))
+    return sum(parts, F.lit(coefficients[INTERCEPT]))
+
+
 def _terms() -> dict[str, Column]:
     sex = decode("sexo", codes.LINK_SEXES)
     decades = F.when(age_band("idade").isNotNull(), (F.col("idade") - 40) / 10).otherwise(0)

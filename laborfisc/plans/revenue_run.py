@@ -69,7 +69,7 @@ def revenue_full_run(
     """
     lake = Lake(spark, lake_dir)
     reports = standard_reports(read_source(spark, source_dir, "population"), report_year)
-    notes = extraction_notes(source_dir, years)
+    notes = extraction_notes(spark, source_dir, years)
     tables = star.store(model_revenue(spark, source_dir, years), lake, **notes)
     _, stored_reports = concurrently(
         spark,

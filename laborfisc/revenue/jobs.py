@@ -43,7 +43,7 @@ def stage_revenue(
     """Store the returns with state name and region, noting where and when they were extracted."""
     staged = staging.stage(read_returns(spark, source_dir, years), _directory(spark, source_dir))
     table = Lake(spark, lake_dir).table("staging/revenue")
-    return table.replace(staged, **extraction_notes(source_dir, years))
+    return table.replace(staged, **extraction_notes(spark, source_dir, years))
 
 
 def model_revenue(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> star.Star:
@@ -55,8 +55,8 @@ def build_revenue_warehouse(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Store the fact and its time, location and tax dimensions, and return the facts."""
-    modelled = model_revenue(spark, source_dir, years)
-    stored = star.store(modelled, Lake(spark, lake_dir), **extraction_notes(source_dir, years))
+    notes = extraction_notes(spark, source_dir, years)
+    stored = star.store(model_revenue(spark, source_dir, years), Lake(spark, lake_dir), **notes)
     return star.facts_with_state(stored)
 
 

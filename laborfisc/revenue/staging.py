@@ -11,7 +11,7 @@ from laborfisc.errors import JobError
 from laborfisc.functions.arithmetic import MONEY_TOTAL
 from laborfisc.functions.labels import tax_description
 from laborfisc.operators.joins import broadcast_if_small
-from laborfisc.sources.tables import read_source, source_path
+from laborfisc.sources.tables import locate, read_source
 
 YEARS = range(2016, 2025)
 STATE_MONTH = ("ano", "mes", "sigla_uf")
@@ -28,10 +28,13 @@ def in_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     return rows.where(F.col("ano").isin(*years))
 
 
-def extraction_notes(source_dir: str, years: Sequence[int]) -> dict[str, object]:
+def extraction_notes(
+    spark: SparkSession, source_dir: str, years: Sequence[int]
+) -> dict[str, object]:
     """Where and when revenue was extracted, for the manifest of what is built from it."""
+    path, _ = locate(spark, source_dir, "revenue_wide")
     return {
-        "origin": source_path(source_dir, "revenue_wide"),
+        "origin": path,
         "years": list(years),
         "extracted_at": datetime.now(UTC).isoformat(timespec="seconds"),
     }

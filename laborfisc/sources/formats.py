@@ -36,8 +36,14 @@ _CSV_WRITE = _CSV_DIALECT | {
 _CSV_READ = _CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST"}
 
 PARQUET = Format("parquet", {"compression": "zstd"})
+ORC = Format("orc")
 JSON_LINES = Format("json", read_options={"mode": "FAILFAST"})
 
 # Extracts read empty text as null. In reports, only an unquoted empty field is null.
 EXTRACT_CSV = Format("csv", _CSV_WRITE, _CSV_READ)
 REPORT_CSV = Format("csv", _CSV_WRITE, _CSV_READ | {"nullValue": "\0"})
+
+# CSV from elsewhere may be large, so it is split at line ends. All its files need the same header.
+FOREIGN_CSV = Format(
+    "csv", read_options={"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+)

@@ -10,6 +10,7 @@ and a table can be rebuilt from its own earlier content. Nothing is ever deleted
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -26,6 +27,8 @@ from laborfisc.sources.files import Files
 from laborfisc.sources.formats import PARQUET, REPORT_CSV, Format
 from laborfisc.sources.scratch import scratch_dir
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
@@ -76,6 +79,7 @@ class VersionedFolder:
         folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         yield folder
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(notes))
+        log.info("Stored %s", folder)
 
     def _in_use(self) -> set[str]:
         return {self.current()}

@@ -1,57 +1,60 @@
-"""The source tables: one Parquet file or folder `<name>.parquet` each, under one source folder.
+"""The source tables: one file or folder each, under one source folder.
 
-In place of `cube_files.parquet` there may be a folder `cube_files` of the downloaded JSON files.
+A table is named `<name>.parquet`, or else `.orc`, `.json` (one object per line) or `.csv`. In place
+of the table `cube_files` there may be a folder of that name with the downloaded JSON files.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from laborfisc.errors import MissingInputError
 from laborfisc.sources.files import Files
-from laborfisc.sources.formats import PARQUET
+from laborfisc.sources.formats import FOREIGN_CSV, JSON_LINES, ORC, PARQUET, Format
 from laborfisc.sources.schemas import SOURCES
 
+Reader = DataFrameReader | DataStreamReader
 
-def source_path(source_dir: str, name: str) -> str:
-    """Where a source table lies."""
-    return f"{source_dir}/{name}.parquet"
+_FORMATS = (PARQUET, ORC, JSON_LINES, FOREIGN_CSV)
+
+
+def locate(spark: SparkSession, source_dir: str, name: str) -> tuple[str, Format]:
+    """The path and the format of a source table."""
+    files = Files(spark, source_dir)
+    for file_format in _FORMATS:
+        path = f"{source_dir}/{name}.{file_format.name}"
+        if files.exists(path):
+            return path, file_format
+    raise MissingInputError(f"The source table '{name}' was not found in {source_dir}")
 
 
 def read_source(
     spark: SparkSession, source_dir: str, name: str, required: bool = True
 ) -> DataFrame:
     """Read a source with its declared schema. A missing optional source reads as empty."""
-    if _is_download_folder(spark, source_dir, name):
-        return _downloads(spark.read, f"{source_dir}/{name}")
     try:
-        paths = [_existing_path(spark, source_dir, name)]
+        return _load(spark, spark.read, source_dir, name)
     except MissingInputError:
         if required:
             raise
-        paths = []
-    return PARQUET.read(spark, paths, SOURCES[name])
+        return PARQUET.read(spark, [], SOURCES[name])
 
 
 def read_source_as_stored(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a source with the columns that its files really have, to inspect it."""
-    return spark.read.parquet(_existing_path(spark, source_dir, name))
+    path, file_format = locate(spark, source_dir, name)
+    return spark.read.load(path, file_format.name, **file_format.read_options)
 
 
 def stream_source(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a source as a stream of the files added to it."""
+    """Read a source with its declared schema, as a stream of the files added to it."""
     # By default Spark ignores a file that is dated a week before the newest one that it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if _is_download_folder(spark, source_dir, name):
-        return _downloads(reader, f"{source_dir}/{name}")
-    path = _existing_path(spark, source_dir, name)
-    if not Files(spark, path).is_folder(path):
-        # File streams take a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{source_dir}/{{{name}}}.parquet"
-    return reader.schema(SOURCES[name]).parquet(path)
+    return _load(spark, reader, source_dir, name)
 
 
 def require_rows(rows: DataFrame, description: str) -> DataFrame:
@@ -61,11 +64,27 @@ def require_rows(rows: DataFrame, description: str) -> DataFrame:
     return rows
 
 
-def _is_download_folder(spark: SparkSession, source_dir: str, name: str) -> bool:
-    return name == "cube_files" and Files(spark, source_dir).is_folder(f"{source_dir}/{name}")
+def _load(spark: SparkSession, reader: Reader, source_dir: str, name: str) -> DataFrame:
+    files = Files(spark, source_dir)
+    if name == "cube_files" and files.is_folder(f"{source_dir}/{name}"):
+        return _downloads(reader, f"{source_dir}/{name}")
+    path, file_format = locate(spark, source_dir, name)
+    if isinstance(reader, DataStreamReader) and not files.is_folder(path):
+        # File streams take a folder or a pattern, so a lone file is named by a pattern.
+        path = f"{source_dir}/{{{name}}}.{file_format.name}"
+
+    declared = SOURCES[name]
+    if file_format is not FOREIGN_CSV:
+        return reader.load(path, file_format.name, declared, **file_format.read_options)
+    # A schema would be laid over CSV by position, so columns are read as text and picked by name.
+    header = read_source_as_stored(spark, source_dir, name).schema
+    texts = reader.load(path, file_format.name, header, **file_format.read_options)
+    absent = {column: F.lit(None) for column in declared.names if column not in header.names}
+    typed = [F.col(column.name).cast(column.dataType) for column in declared]
+    return texts.withColumns(absent).select(*typed)
 
 
-def _downloads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _downloads(reader: Reader, folder: str) -> DataFrame:
     """One row per JSON file at any depth. `file_id` grows with the time of the download."""
     files = reader.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     return files.selectExpr(
@@ -74,10 +93,3 @@ def _downloads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
         "_metadata.file_name AS file_name",
         "value AS body",
     )
-
-
-def _existing_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    path = source_path(source_dir, name)
-    if not Files(spark, path).exists(path):
-        raise MissingInputError(f"The source table '{name}' was not found at {path}")
-    return path

@@ -7,7 +7,7 @@ import pytest
 from laborfisc.labour import gold, inputs
 from laborfisc.plain_sql import sql_for
 from laborfisc.registry import JOBS
-from laborfisc.sources.tables import read_source, source_path
+from laborfisc.sources.tables import read_source
 from tests.compare import assert_matches_sql, plan
 
 REPORTS = [
@@ -80,7 +80,7 @@ def test_excise_seasonality_reads_only_the_excise_taxes(spark, small_dir):
 
 def test_a_source_that_is_partitioned_by_year_is_pruned(spark, small_dir, tmp_path):
     returns = read_source(spark, small_dir, "revenue_wide")
-    returns.write.partitionBy("ano").parquet(source_path(str(tmp_path), "revenue_wide"))
+    returns.write.partitionBy("ano").parquet(str(tmp_path / "revenue_wide.parquet"))
     text = plan(JOBS["olap_drilldown"](spark, str(tmp_path)))
     assert re.search(r"PartitionFilters: \[[^\]]*ano#\d+ = 2023", text)
     for name in ("olap_drilldown", "stream_revenue_totals"):
