@@ -39,6 +39,17 @@ class Star(NamedTuple):
     dim_tributo: DataFrame
     fato_arrecadacao: DataFrame
 
+    def for_joins(self) -> "Star":
+        """The star with its dimensions marked for broadcast, so that joins never shuffle facts.
+
+        The calendar is bounded by its years and the taxes by their list; locations are measured.
+        """
+        return self._replace(
+            dim_tempo=F.broadcast(self.dim_tempo),
+            dim_localidade=broadcast_if_small(self.dim_localidade),
+            dim_tributo=F.broadcast(self.dim_tributo),
+        )
+
 
 def time_dimension(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
     """One row per day, keyed YYYYMMDD."""
@@ -131,16 +142,10 @@ def publish(star: Star, lake: Lake, namespace: str, loaded_at: datetime, origin:
 
 def denormalize(star: Star) -> DataFrame:
     """Every fact with the attributes of its three dimensions."""
-    # The calendar is bounded by the years asked for, the taxes by their list.
-    return (
-        star.fato_arrecadacao.join(F.broadcast(star.dim_tempo), "sk_tempo")
-        .join(broadcast_if_small(star.dim_localidade), "sk_localidade")
-        .join(F.broadcast(star.dim_tributo), "sk_tributo")
-        .select(
-            *("data", "ano", "mes", "dia", "trimestre", "nome_mes"),
-            *("sigla_uf", "nome_uf", "regiao", "bk_tributo", "descricao", "valor"),
-        )
-    )
+    days, locations, taxes, facts = star.for_joins()
+    flat = facts.join(days, "sk_tempo").join(locations, "sk_localidade").join(taxes, "sk_tributo")
+    when = ["data", "ano", "mes", "dia", "trimestre", "nome_mes"]
+    return flat.select(*when, "sigla_uf", "nome_uf", "regiao", "bk_tributo", "descricao", "valor")
 
 
 def monthly_totals(star: Star) -> DataFrame:
@@ -182,6 +187,6 @@ def integrity_report(star: Star) -> DataFrame:
 
 def run_sql(star: Star, query: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run SQL over the four tables by name. Parameters are bound to its `:name` markers."""
-    for name, table in star._asdict().items():
+    for name, table in star.for_joins()._asdict().items():
         table.createOrReplaceTempView(name)
     return star.fato_arrecadacao.sparkSession.sql(query, args=dict(parameters or {}))

@@ -108,6 +108,12 @@ def test_record_level_jobs_shuffle_no_record(spark, configured, small_dir, name)
         assert shuffles(plan(JOBS[name](spark, small_dir))) == 0
 
 
+def test_sql_over_the_star_shuffles_only_its_partial_sums(spark, configured, small_dir):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        text = plan(JOBS["warehouse_sql"](spark, small_dir))
+    assert shuffles(text) == 1 and "SortMergeJoin" not in text
+
+
 def test_rankings_are_cut_before_they_are_gathered(spark, small_dir):
     assert "TakeOrderedAndProject" in plan(JOBS["largest_wage_gaps"](spark, small_dir))
     assert "WindowGroupLimit" in plan(JOBS["occupation_gap_ranking"](spark, small_dir))
