@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.codes import MISSING_MARKERS
+from laborfisc.functions.arithmetic import percent_above
 from laborfisc.functions.text import parse_number
-from laborfisc.sources.cubes import parse_pages, with_role_keys
+from laborfisc.sources.cubes import cube_files_only, page_cells, parse_pages, with_role_keys
 
 
 def cube_file_audit(files: DataFrame) -> DataFrame:
@@ -30,3 +31,29 @@ def cube_file_audit(files: DataFrame) -> DataFrame:
     counts = {name: F.size(texts).cast("bigint") for name, texts in kinds.items()}
     junk = F.expr("n_cells - n_numbers - n_missing")
     return pages.withColumns(counts).withColumn("n_junk", junk).drop("texts")
+
+
+def cube_revisions(files: DataFrame) -> DataFrame:
+    """Per cube: how many of its numbers were downloaded again, and how many of those changed.
+
+    Tables that average all downloads differ from those that take the latest by these revisions.
+    `mean_revision_pct` is their mean size, from a cell's first download to its last.
+    """
+    cells = page_cells(parse_pages(cube_files_only(files))).withColumn("valor", parse_number("v"))
+    download = F.struct("file_id", "pos")
+    change = percent_above(F.max_by("valor", download), F.min_by("valor", download))
+    histories = (
+        cells.where("valor IS NOT NULL")
+        .groupBy("tabela_id", "nivel", "territorio", "periodo", "variavel", "sexo_cod", "categoria")
+        .agg(
+            F.count("*").alias("downloads"),
+            (F.min("valor") < F.max("valor")).alias("revised"),
+            F.abs(change).alias("change_pct"),
+        )
+    )
+    return histories.groupBy("tabela_id").agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(F.col("downloads") > 1).alias("n_repeated"),
+        F.count_if("revised").alias("n_revised"),
+        F.avg(F.when(F.col("revised"), F.col("change_pct"))).alias("mean_revision_pct"),
+    )

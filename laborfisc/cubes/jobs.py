@@ -16,6 +16,11 @@ def cube_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.cube_file_audit(read_source(spark, source_dir, "cube_files"))
 
 
+def cube_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each cube's numbers changed between downloads, and by how much."""
+    return audit.cube_revisions(read_source(spark, source_dir, "cube_files"))
+
+
 def request_period_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each request's period range or list, expanded to one row per period."""
     return requests.request_period_spine(read_source(spark, source_dir, "cube_requests"))

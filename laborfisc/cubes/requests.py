@@ -8,7 +8,7 @@ from laborfisc.cubes.catalog import describe_cubes
 from laborfisc.functions.arithmetic import sum_or_zero
 from laborfisc.functions.periods import expand_periods, quarter_year
 from laborfisc.operators.joins import broadcast_if_small, size_checked
-from laborfisc.sources import cubes
+from laborfisc.sources.cubes import cube_files_only, page_cells, parse_pages
 
 _SLICE_KEYS = ["tabela_id", "nivel", "periodo", "everywhere", "territorio"]
 
@@ -86,10 +86,9 @@ def _wanted_slices(requests: DataFrame) -> DataFrame:
 
 def _cell_counts(files: DataFrame) -> DataFrame:
     """Cells per cube, level and period: for each territory, and `everywhere` for all together."""
-    named = files.where(cubes.has_prefix(cubes.SURVEY) | cubes.has_prefix(cubes.CENSUS))
     by_sex = F.col("sexo_cod").isin(*codes.CUBE_SEXES)
     return (
-        cubes.page_cells(cubes.parse_pages(named))
+        page_cells(parse_pages(cube_files_only(files)))
         .selectExpr(
             "tabela_id",
             "nivel",

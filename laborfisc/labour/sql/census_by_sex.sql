@@ -1,19 +1,8 @@
-WITH other_keys AS (
-    SELECT file_id, list_filter(map_keys(records[1]), lambda key: key LIKE 'D%C' AND NOT regexp_matches(
-               lower(strip_accents(coalesce(records[1][key], ''))),
-               'unidade da federacao|grande regiao|trimestre|^ano |sexo|variavel|municipio|^(pais|brasil) ')) AS keys
-    FROM ${parsed_pages}
-), cells AS (
-    SELECT *, 'n' || nc AS nivel,
-           CASE nc WHEN '2' THEN regiao_cod WHEN '3' THEN uf_cod WHEN '6' THEN municipio_cod END AS territorio,
-           coalesce(array_to_string(list_sort(list_transform(keys, lambda key: cell[key])), ','), '') AS categoria
-    FROM ${cube_cells} JOIN other_keys USING (file_id)
-    WHERE file_name IN ('censo_10264.json', 'censo_10266.json', 'censo_10268.json')
-      AND periodo = '2022' AND sexo IS NOT NULL AND valor IS NOT NULL
-)
 SELECT tabela_id, nivel, territorio, variavel, categoria,
        last(valor ORDER BY file_id, pos) FILTER (sexo = 'Masculino') AS valor_masculino,
        last(valor ORDER BY file_id, pos) FILTER (sexo = 'Feminino') AS valor_feminino,
        valor_feminino / nullif(valor_masculino, 0) * 100 AS women_per_100_men
-FROM cells
+FROM ${addressed_cells}
+WHERE file_name IN ('censo_10264.json', 'censo_10266.json', 'censo_10268.json')
+  AND periodo = '2022' AND sexo IS NOT NULL AND valor IS NOT NULL
 GROUP BY tabela_id, nivel, territorio, variavel, categoria

@@ -53,16 +53,15 @@ _NO_BRACKETS = r"[^{}\[]*+"
 _BRACKETS_ONLY_IN_STRINGS = r'(?:[^{}\["]++|"(?:[^"\\]++|\\.)*+")*+'
 
 
-def has_prefix(prefix: str) -> Column:
-    """Whether a file is named `<prefix>_<cube>.json`."""
-    name = F.col("file_name")
-    return name.startswith(f"{prefix}_") & name.endswith(".json")
+def cube_files_only(files: DataFrame) -> DataFrame:
+    """The files that are named as a cube of the household survey or of the census."""
+    return files.where(_has_prefix(SURVEY) | _has_prefix(CENSUS))
 
 
 def named_files(files: DataFrame, prefix: str, cubes: Sequence[str] | None = None) -> DataFrame:
     """The files `<prefix>_<cube>.json` of some cubes, or of all."""
     if cubes is None:
-        return files.where(has_prefix(prefix))
+        return files.where(_has_prefix(prefix))
     return files.where(F.col("file_name").isin([f"{prefix}_{cube}.json" for cube in cubes]))
 
 
@@ -108,10 +107,11 @@ def with_role_keys(pages: DataFrame) -> DataFrame:
 def page_cells(pages: DataFrame) -> DataFrame:
     """One row per cell: its place, its raw `fields`, and as text its level, value and roles.
 
-    `categoria` joins the sorted codes of the dimensions that have no role, such as an occupation.
+    `categoria` joins the sorted codes of all other dimensions, such as an occupation.
     """
     cells = with_role_keys(pages).select("*", F.inline_outer("cells")).where("pos IS NOT NULL")
-    other_keys = "map_keys(map_filter(roles, (key, role) -> role IS NULL AND endswith(key, 'C')))"
+    role_keys = ", ".join(f"{role}_key" for role in ROLES)
+    other_keys = f"filter(array_except(map_keys(roles), array({role_keys})), key -> key LIKE '%C')"
     return cells.withColumn("territorio", _territory(F.col("fields"))).selectExpr(
         "file_id",
         "pos",
@@ -150,6 +150,11 @@ def slice_pages(
     )
 
 
+def _has_prefix(prefix: str) -> Column:
+    name = F.col("file_name")
+    return name.startswith(f"{prefix}_") & name.endswith(".json")
+
+
 def _is_array_of_objects(members: str) -> Column:
     item = rf"\s*\{{{members}\}}\s*"
     return F.rlike("body", F.lit(rf"^\s*\[{item}(?:,{item})*+\]\s*\z"))

@@ -8,6 +8,7 @@ import pytest
 
 from laborfisc.cubes.audit import cube_file_audit
 from laborfisc.cubes.catalog import cube_catalog
+from laborfisc.cubes.jobs import cube_revisions
 from laborfisc.errors import MissingInputError
 from laborfisc.labour import jobs
 from laborfisc.sources.cubes import page_cells, parse_pages
@@ -116,7 +117,7 @@ def test_roles_follow_precedence_and_then_the_smallest_key(spark):
     cells = page_cells(parse_pages(cube_files(spark, body)))
     assert_rows(
         cells.select("uf_cod", "periodo", "sexo_cod", "regiao_cod", "categoria"),
-        [("D3C", "D4C", "D5C", None, "D1C,D7C")],
+        [("D3C", "D4C", "D5C", None, "D1C,D6C,D7C")],
     )
 
 
@@ -146,6 +147,15 @@ def test_metadata_of_an_unexpected_shape_counts_as_absent(spark):
     )
 
 
+def test_revisions_are_told_from_plain_repeats(spark, sources):
+    def download(file_id: int, *values: str) -> dict:
+        cells = [(str(state), "202001", "8101", "4", value) for state, value in enumerate(values)]
+        return earnings_file(file_id, *cells)
+
+    source = sources(cube_files=[download(2, "90", "5,5", "..."), download(1, "100", "5.5", "7")])
+    assert_rows(cube_revisions(spark, source), [("5436", 3, 2, 1, 10)])
+
+
 def test_a_folder_of_downloads_serves_as_the_cube_source(spark, tmp_path):
     for folder, downloaded_at, wage in [("newer", 2000, "300"), ("older", 1000, "200")]:
         cells = [("41", "202001", "8101", "4", wage), ("41", "202001", "8101", "5", "100")]
