@@ -11,18 +11,23 @@ from laborfisc.sources.files import Files
 from laborfisc.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a table for broadcast, but only if the files that it is read from measure small.
+def broadcast_if_small(
+    stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Mark a table for broadcast, but only if its files measure small and its rows are few.
 
-    The table may be a selection from those files, but nothing that multiplies their rows.
+    Both are checked, since a row may take a few bytes on disk and a hundred in a hash table. The
+    table may be a selection from those files, but nothing that widens their rows.
     """
     paths = [unquote(uri) for uri in stored.inputFiles()]
     if not paths:
         return stored
-    sizes = map(Files(stored.sparkSession, paths[0]).size, paths)
-    return F.broadcast(stored) if all(size <= max_bytes for size in accumulate(sizes)) else stored
+    sizes = accumulate(map(Files(stored.sparkSession, paths[0]).size, paths))
+    small = all(size <= max_bytes for size in sizes) and stored.count() <= max_rows
+    return F.broadcast(stored) if small else stored
 
 
 def size_checked(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +10,16 @@ from laborfisc.errors import JobError
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path under `spark.checkpoint.dir`.
+    """A new path under `spark.checkpoint.dir`. The session's settings stay as they are.
 
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
+    Only a single-process session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise JobError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="laborfisc-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_of_this_process()
     return f"{shared.rstrip('/')}/laborfisc/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -29,3 +29,8 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     path = path or scratch_dir(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="laborfisc-")
