@@ -97,14 +97,14 @@ def wage_gap_decomposition(links: DataFrame, min_per_sex: int = 30) -> DataFrame
 
 def fixed_effects_wage_gap(links: DataFrame) -> DataFrame:
     """Men's log-wage premium within the same detailed occupation, industry, state and year."""
-    controls = ["cnae_2_subclasse", "sigla_uf", "ano"]
+    controls = ["cbo_2002", "cnae_2_subclasse", "sigla_uf", "ano"]
     cells = materialize(
         paid(links)
-        .where(filled("cbo_2002", *controls))
-        .groupBy("sexo", "cbo_2002", *controls)
+        .where(filled(*controls))
+        .groupBy("sexo", *controls)
         .agg(F.count("*").alias("n"), F.sum(F.ln(WAGE)).alias("total"))
     )
-    effects = factor_effects(cells, "sexo", absorbed="cbo_2002", controls=controls)
+    effects = factor_effects(cells, "sexo", controls)
     beta = adjusted_gap_pct = None
     if codes.MALE in effects and codes.FEMALE in effects:
         beta = effects[codes.MALE] - effects[codes.FEMALE]

@@ -7,16 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_ITERATIONS = 200
+from laborfisc.errors import JobError
+
+MAX_ITERATIONS = 500
+
 _MAX_STARTS = 10
 _NEGLIGIBLE_SPREAD = 1e-9
 
 
-def with_clusters(points: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+def with_clusters(
+    points: DataFrame, features: Sequence[str], count: int, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add a `cluster` from 1 to `count`. `points` is read several times, so store it first.
 
     Features are scaled to variance 1 and constant ones are ignored. A start that leaves a cluster
-    empty is followed by another, unless there are too few distinct points to fill them all.
+    empty is followed by another, unless there are too few distinct points to fill them all. Raises
+    if the centres do not settle, or if no start fills the clusters.
     """
     spreads = points.agg(*[F.stddev_pop(name) for name in features]).first()
     scaled = [
@@ -28,10 +34,13 @@ def with_clusters(points: DataFrame, features: Sequence[str], count: int) -> Dat
         return points.withColumn("cluster", F.lit(1))
 
     vectors = points.withColumn("_point", array_to_vector(F.array(*scaled)))
-    means = KMeans(k=count, maxIter=_MAX_ITERATIONS, featuresCol="_point", predictionCol="cluster")
+    means = KMeans(k=count, maxIter=max_iterations, featuresCol="_point", predictionCol="cluster")
     for seed in range(_MAX_STARTS):
         model = means.setSeed(seed).setInitSteps(2 + seed).fit(vectors)
+        if model.summary.numIter >= max_iterations:
+            raise JobError(f"The clusters did not settle in {max_iterations} iterations")
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         if filled == count or filled == points.select(*scaled).distinct().count():
-            break
-    return model.transform(vectors).withColumn("cluster", F.col("cluster") + 1).drop("_point")
+            clustered = model.transform(vectors).drop("_point")
+            return clustered.withColumn("cluster", F.col("cluster") + 1)
+    raise JobError(f"None of {_MAX_STARTS} starts filled {count} clusters")

@@ -11,38 +11,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import ratio
-from laborfisc.operators.joins import size_checked
+from laborfisc.operators.joins import join_counted, size_checked
+from laborfisc.sources.scratch import materialize
 
-MAX_SORTED_RECORDS = 1_000_000
 
-_COPIES_PER_PIECE = 10_000
-
-
-def with_ranks(
-    records: DataFrame, group: Sequence[str], value: str, max_sorted: int = MAX_SORTED_RECORDS
-) -> DataFrame:
+def with_ranks(records: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the group's size `n_group`, its `median`, and `n_below`, its records with a lower value.
 
-    A range of up to `max_sorted` records is sorted as it is. A fuller one, such as that of the
-    minimum wage, is collapsed to its distinct records, ranked, and expanded again over all tasks.
+    One scan counts the records by group and value, and everything is derived from those counts. A
+    second scan attaches the result in a single join, which no hot value can unbalance.
     """
     keys = [*group, "_range"]
-    in_ranges = _with_range(records, value, per_doubling=8)
-    ranges = size_checked(_range_counts(in_ranges, group))
-    placed = in_ranges.join(ranges, keys)
-
-    # Spark's sort is quick on its first key only, so that key is one that tells all ranges apart.
-    rank_in_range = F.rank().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(value))
-    is_full = F.col("_n_range") > max_sorted
-    sorted_records = placed.where(~is_full).withColumn(
-        "n_below", F.expr("_n_through - _n_range - 1") + rank_in_range
-    )
-    counted = placed.where(is_full).groupBy(*placed.columns).agg(F.count("*").alias("n"))
-    expanded = _repeat_rows(counted.withColumn("n_below", _n_below(group, value)))
+    counts = materialize(records.groupBy(*group, value).agg(F.count("*").alias("n")))
+    counts = _with_range(counts, value, per_doubling=8)
+    ranges = _range_counts(counts, group, F.sum("n"))
+    ranges = ranges.join(_medians(counts, ranges, group, value), list(group))
+    ranks = counts.join(ranges, keys).withColumn("n_below", _n_below(group, value))
 
-    medians = size_checked(_medians(placed, group, value))
-    ranked = sorted_records.unionByName(expanded).join(medians, list(group))
-    return ranked.select(*records.columns, "n_group", "n_below", "median")
+    added = ("n_group", "n_below", "median")
+    ranked = join_counted(records, ranks.select(*group, value, "n", *added), [*group, value])
+    return ranked.select(*records.columns, *added)
 
 
 def quantile_classes(
@@ -56,7 +44,7 @@ def quantile_classes(
     """
     keys = [*group, "_range"]
     in_ranges = _with_range(records, value, per_doubling=64)
-    placed = in_ranges.join(size_checked(_range_counts(in_ranges, group)), keys)
+    placed = in_ranges.join(size_checked(_range_counts(in_ranges, group, F.count("*"))), keys)
 
     def class_of(n_below: str) -> Column:
         return F.expr(f"int(1 + {classes:d} * ({n_below}) DIV n_group)")
@@ -85,10 +73,10 @@ def _with_range(records: DataFrame, value: str, per_doubling: int) -> DataFrame:
     return records.withColumn("_range", F.expr(f"zeroifnull(floor({scale}))"))
 
 
-def _range_counts(in_ranges: DataFrame, group: Sequence[str]) -> DataFrame:
+def _range_counts(in_ranges: DataFrame, group: Sequence[str], n_records: Column) -> DataFrame:
     """Per range: its records, those of its group, and those of the group up to the range's end."""
     whole_group = Window.partitionBy(*group)
-    ranges = in_ranges.groupBy(*group, "_range").agg(F.count("*").alias("_n_range"))
+    ranges = in_ranges.groupBy(*group, "_range").agg(n_records.alias("_n_range"))
     return ranges.withColumns(
         {
             "n_group": F.sum("_n_range").over(whole_group),
@@ -103,28 +91,14 @@ def _n_below(group: Sequence[str], value: str) -> Column:
     return F.col("_n_through") - F.sum("n").over(from_the_top)
 
 
-def _medians(placed: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _medians(counts: DataFrame, ranges: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The mean of the two middle values, from the one or two ranges that touch a group's middle."""
-    middle = placed.where("n_group BETWEEN 2 * (_n_through - _n_range) AND 2 * _n_through")
-    values = middle.groupBy(*group, "_range", "n_group", "_n_through", value)
+    middle = ranges.where("n_group BETWEEN 2 * (_n_through - _n_range) AND 2 * _n_through")
     lower = F.expr(f"max(`{value}`) FILTER (WHERE 2 * n_below < n_group)")
     upper = F.expr(f"max(`{value}`) FILTER (WHERE 2 * n_below <= n_group)")
     return (
-        values.agg(F.count("*").alias("n"))
+        counts.join(middle, [*group, "_range"])
         .withColumn("n_below", _n_below(group, value))
         .groupBy(*group)
         .agg(ratio(lower + upper, F.lit(2)).alias("median"))
     )
-
-
-def _repeat_rows(counted: DataFrame) -> DataFrame:
-    """Turn each row back into its `n` records, in pieces that are dealt over all tasks.
-
-    The number of tasks is explicit: going by their few bytes, adaptive execution would merge them.
-    """
-    spark = counted.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    pieces = counted.selectExpr("*", f"explode(sequence(0L, n - 1, {_COPIES_PER_PIECE})) AS _start")
-    copies = F.expr(f"array_repeat(true, int(least(n - _start, {_COPIES_PER_PIECE})))")
-    dealt = pieces.repartition(tasks, *pieces.columns)
-    return dealt.withColumn("_copy", F.explode(copies)).drop("n", "_start", "_copy")

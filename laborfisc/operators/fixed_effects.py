@@ -1,153 +1,84 @@
 """Least squares with one free effect for every level of several large factors.
 
 The input is a table of cells: one row per combination of levels, with the number of records `n`
-and the `total` of their target. Two exact methods solve it, chosen by counting the levels:
-
-* The largest factor is absorbed inside the tasks, however many levels it has. If the other
-  factors have few enough levels, their normal equations are summed in one pass and solved.
-* Otherwise conjugate gradients run on Spark, with every vector kept as a table.
+and the `total` of their target. Their sparse normal equations are summed once into a table, and
+conjugate gradients iterate on it, preconditioned by its diagonal. Every vector is a table with one
+row per level, so no task and no client ever holds the levels, however many there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from laborfisc.errors import JobError
-from laborfisc.operators.joins import size_checked
+from laborfisc.operators.joins import is_small
 from laborfisc.sources.scratch import materialize
 
-MAX_DIRECT_LEVELS = 4096
+MAX_ITERATIONS = 2000
 
-_MAX_ITERATIONS = 2000
 _TOLERANCE = 1e-11
 
 
 def factor_effects(
-    cells: DataFrame,
-    factor: str,
-    absorbed: str,
-    controls: Sequence[str] = (),
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
+    cells: DataFrame, factor: str, controls: Sequence[str], max_iterations: int = MAX_ITERATIONS
 ) -> dict[str, float]:
-    """The effect of each level of `factor`, a short code list, given all other factors.
+    """The effect of each level of `factor`, a short code list, given all `controls`.
 
-    Only differences between the effects have a meaning. `cells` is read more than once, so store
-    it first. Levels must not be null.
+    Only differences between the effects have a meaning. Where the data leave those open, the
+    effects are the smallest that fit, weighted by records. Levels must not be null.
     """
-    kept = [factor, *controls]
-    levels = cells.select(F.inline(_levels(kept))).distinct().limit(max_direct_levels + 1).collect()
-    if not levels:
-        return {}
-    if len(levels) > max_direct_levels:
-        effects = _conjugate_gradients(cells, [absorbed, *kept]).select("row.*", "effect")
-        return dict(effects.where(F.col("factor") == factor).select("level", "effect").collect())
-    names = {name: sorted(row.level for row in levels if row.factor == name) for name in kept}
-    return dict(zip(names[factor], _solve_directly(cells, absorbed, names).tolist()))
-
-
-def _levels(factors: Sequence[str]) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(name).alias("factor"), F.col(name).cast("string").alias("level"))
-            for name in factors
-        ]
-    )
-
-
-def _solve_directly(cells: DataFrame, absorbed: str, levels: dict[str, list[str]]) -> np.ndarray:
-    rows = _absorbed_equations(cells, absorbed, levels).toArrow().sort_by("place")
-    equations = np.stack(rows["equation"].to_numpy())
-    matrix, totals, counts = equations[:, :-2], equations[:, -2], equations[:, -1]
-    # Shifting all effects of a factor changes nothing; a vanishing ridge settles on one solution.
-    return np.linalg.solve(matrix + np.diag(counts * _TOLERANCE), totals)
-
-
-def _absorbed_equations(cells: DataFrame, absorbed: str, levels: dict[str, list[str]]) -> DataFrame:
-    """The normal equations after taking out the mean of every level of `absorbed`.
-
-    There is one row per level: its row of the matrix, its right-hand side and its records.
-    """
-    starts = np.cumsum([0, *map(len, levels.values())])
-    size = int(starts[-1])
-
-    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        equations = np.zeros((size, size + 2))
-
-        def take_out_means(sums: np.ndarray) -> None:
-            equations[:, :-1] -= (sums[:, :size] / sums[:, -1:]).T @ sums[:, :-1]
-
-        open_level, open_sums = None, np.zeros((0, size + 2))
-        for batch in batches:
-            group, group_levels = pd.factorize(batch[absorbed])
-            n, total = batch["n"].to_numpy(float), batch["total"].to_numpy(float)
-            places = [
-                start + pd.Index(names).get_indexer(batch[name])
-                for start, (name, names) in zip(starts, levels.items())
-            ]
-            sums = np.zeros((len(group_levels), size + 2))
-            for column, amount in [*((place, n) for place in places), (size, total), (size + 1, n)]:
-                np.add.at(sums, (group, column), amount)
-                for row in places:
-                    np.add.at(equations, (row, column), amount)
-            # The last level of a batch may go on in the next one.
-            if group_levels[0] == open_level:
-                sums[:1] += open_sums
-            else:
-                sums = np.vstack([open_sums, sums])
-            take_out_means(sums[:-1])
-            open_level, open_sums = group_levels[-1], sums[-1:]
-        take_out_means(open_sums)
-        seen = np.flatnonzero(equations[:, -1])
-        if seen.size:
-            yield pd.DataFrame({"place": seen, "equation": list(equations[seen])})
-
-    as_text = [F.col(name).cast("string") for name in levels]
-    return (
-        cells.select(absorbed, *as_text, "n", "total")
-        .repartition(absorbed)
-        .sortWithinPartitions(absorbed)
-        .mapInPandas(accumulate, "place bigint, equation array<double>")
-        .groupBy("place")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("equation")))).alias("equation"))
-    )
-
-
-def _conjugate_gradients(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Solve the sparse normal equations, preconditioned by their diagonal."""
-    levels = _levels(factors)
-    matrix = materialize(
+    levels = F.array(*[F.concat(F.lit(f"{name}="), name) for name in (factor, *controls)])
+    equations = materialize(
         cells.withColumn("row", F.explode(levels))
         .withColumn("column", F.explode(levels))
         .groupBy("row", "column")
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
-    state = matrix.where(F.col("row") == F.col("column")).selectExpr(
-        "row", "n", "0D AS effect", "total AS residual", "total / n AS direction"
-    )
+    solved = _conjugate_gradients(equations, max_iterations)
+    own = solved.where(F.col("row").startswith(f"{factor}=")).select("row", "effect")
+    return {level.removeprefix(f"{factor}="): effect for level, effect in own.collect()}
+
 
-    def total_of(expression: str) -> float:
-        return state.selectExpr(f"sum({expression})").first()[0]
+def _conjugate_gradients(equations: DataFrame, max_iterations: int) -> DataFrame:
+    """The form of Chronopoulos and Gear (1989), whose two inner products fall in the same pass.
 
-    error = first_error = total_of("residual * residual / n")
-    for _ in range(_MAX_ITERATIONS):
+    An iteration is therefore a single write, and the products are observed while it runs.
+    """
+    state = equations.where(F.col("row") == F.col("column")).selectExpr(
+        "row", "n", "0D AS effect", "total AS residual", "0D AS direction", "0D AS direction_pull"
+    )
+    hint = "broadcast" if is_small(state) else "merge"
+    first_error = error = step = None
+    for _ in range(max_iterations):
+        last_error = error
+        state, error, curvature = _with_pull(state, equations, hint)
+        first_error = first_error or error
         if error <= first_error * _TOLERANCE**2:
             return state
-        directions = size_checked(state.select(F.col("row").alias("column"), "direction"))
-        products = matrix.join(directions, "column").groupBy("row")
-        state = materialize(state.join(products.agg(F.expr("sum(n * direction) AS pull")), "row"))
-        step = error / total_of("direction * pull")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("pull"),
-            }
-        ).drop("pull")
-        last_error, error = error, total_of("residual * residual / n")
-        turned = F.expr("residual / n") + error / last_error * F.col("direction")
-        state = state.withColumn("direction", turned)
-    raise JobError(f"The fixed effects did not converge in {_MAX_ITERATIONS} iterations")
+        turn = error / last_error if last_error else 0.0
+        step = error / (curvature - (turn * error / step if step else 0.0))
+        direction = F.col("residual") / F.col("n") + turn * F.col("direction")
+        direction_pull = F.col("pull") + turn * F.col("direction_pull")
+        state = state.select(
+            "row",
+            "n",
+            (F.col("effect") + step * direction).alias("effect"),
+            (F.col("residual") - step * direction_pull).alias("residual"),
+            direction.alias("direction"),
+            direction_pull.alias("direction_pull"),
+        )
+    raise JobError(f"The fixed effects did not converge in {max_iterations} iterations")
+
+
+def _with_pull(state: DataFrame, equations: DataFrame, hint: str) -> tuple[DataFrame, float, float]:
+    """Store the state with `pull`, the matrix times the scaled residual, and give both products."""
+    scaled = state.selectExpr("row AS column", "residual / n AS scaled").hint(hint)
+    terms = equations.join(scaled, "column").selectExpr("row", "n * scaled AS pull")
+    both = state.unionByName(terms, allowMissingColumns=True)
+    pulled = both.groupBy("row").sum().toDF(*both.columns)
+    products = Observation()
+    error = F.expr("zeroifnull(sum(residual * residual / n)) AS error")
+    curvature = F.expr("sum(pull * residual / n) AS curvature")
+    stored = materialize(pulled.observe(products, error, curvature))
+    return stored, products.get["error"], products.get["curvature"]

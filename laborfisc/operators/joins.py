@@ -12,22 +12,28 @@ from laborfisc.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 10 * 2**20
 MAX_BROADCAST_ROWS = 500_000
+# A salted join gives a key one salt for each such fraction of all records that it has.
+SALT_SHARES = 1000
 
 
-def broadcast_if_small(
+def is_small(
     stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Mark a table for broadcast, but only if its files measure small and its rows are few.
+) -> bool:
+    """Whether a table may be broadcast: its files measure small and its rows are few.
 
     Both are checked, since a row may take a few bytes on disk and a hundred in a hash table. The
     table may be a selection from those files, but nothing that widens their rows.
     """
     paths = [unquote(uri) for uri in stored.inputFiles()]
     if not paths:
-        return stored
+        return False
     sizes = accumulate(map(Files(stored.sparkSession, paths[0]).size, paths))
-    small = all(size <= max_bytes for size in sizes) and stored.count() <= max_rows
-    return F.broadcast(stored) if small else stored
+    return all(size <= max_bytes for size in sizes) and stored.count() <= max_rows
+
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast, but only if it `is_small`."""
+    return F.broadcast(stored) if is_small(stored, max_bytes) else stored
 
 
 def size_checked(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -40,6 +46,27 @@ def size_checked(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Data
     return broadcast_if_small(materialize(table), max_bytes)
 
 
+def join_counted(records: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach a table with one row per key, whose `n` counts the key's records.
+
+    If it is too large to broadcast, hot keys are salted. Adaptive execution can overlook them, since
+    it goes by bytes and equal records compress to almost none. A record's salt comes from its input
+    partition, so a repeated task gives the same ones.
+    """
+    table = materialize(table)
+    if is_small(table):
+        return records.join(F.broadcast(table.drop("n")), list(keys))
+    total = table.agg(F.sum("n")).first()[0]
+    table = table.withColumn("_salts", F.ceil(F.col("n") * SALT_SHARES / total)).drop("n")
+    # Fewer than `SALT_SHARES` keys can have more than one salt.
+    hot = F.broadcast(table.where("_salts > 1").select(*keys, "_salts"))
+    salt = F.zeroifnull(F.col("_source") % F.col("_salts"))
+    salted = records.withColumn("_source", F.spark_partition_id()).join(hot, list(keys), "left")
+    copies = table.withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
+    joined = salted.withColumn("_salt", salt).join(copies, [*keys, "_salt"])
+    return joined.drop("_source", "_salts", "_salt")
+
+
 def join_null_safe(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

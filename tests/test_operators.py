@@ -7,19 +7,31 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from laborfisc.errors import JobError
+from laborfisc.labour.equity import wage_position_in_occupation
 from laborfisc.operators.clustering import with_clusters
 from laborfisc.operators.distribution import quantile_classes, with_ranks
 from laborfisc.operators.fixed_effects import factor_effects
-from laborfisc.operators.joins import join_null_safe, size_checked
+from laborfisc.operators.joins import is_small, join_null_safe, size_checked
 from laborfisc.operators.merge import add_totals, upsert
 from laborfisc.operators.ranking import top
 from laborfisc.operators.regression import fit_line, least_squares
 from laborfisc.operators.stacking import stack
+from laborfisc.sources.scratch import materialize
 from tests.compare import assert_rows, plan, rows, table
 
+# Adaptive execution's limits for a skewed partition, scaled down to the tables of these tests.
+WITHOUT_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+}
+
 
 @pytest.fixture(scope="module")
 def values() -> list[tuple[str, Decimal]]:
@@ -34,23 +46,32 @@ def peers_of(values, group):
     return [value for name, value in values if name == group]
 
 
-@pytest.mark.parametrize("max_sorted", [0, 10, 10**6])
-def test_ranks_and_medians_are_exact_however_ranges_are_handled(spark, values, max_sorted):
+@pytest.mark.parametrize("small", [True, False], ids=["broadcast", "salted"])
+def test_ranks_and_medians_are_exact(spark, values, monkeypatch, small):
+    monkeypatch.setattr("laborfisc.operators.joins.is_small", lambda *_: small)
     expected = []
     for group, value in values:
         peers = peers_of(values, group)
         below = sum(peer < value for peer in peers)
         expected.append((group, value, len(peers), below, float(statistics.median(peers))))
     records = table(spark, "g string, v decimal(18,2)", values)
-    assert_rows(with_ranks(records, ["g"], "v", max_sorted), expected)
+    assert_rows(with_ranks(records, ["g"], "v"), expected)
 
 
-def test_copies_of_a_hot_value_come_back_spread_over_tasks(spark):
-    records = spark.range(450_001).selectExpr("1 AS g", "if(id < 3, id, 1045) AS v")
-    ranked = with_ranks(records, ["g"], "v", max_sorted=1000).where("n_below = 3")
-    per_task = [row[1] for row in ranked.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 449_998
-    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
+def test_no_task_takes_all_workers_of_a_hot_occupation_and_wage(spark, configured, monkeypatch):
+    links = spark.range(0, 90000, 1, 30).selectExpr(
+        "2020 AS ano",
+        "'SP' AS sigla_uf",
+        "'Feminino' AS sexo",
+        "if(id % 3 = 0, 'hot', string(id % 50)) AS cbo_2002",
+        "decimal(if(id % 3 = 0, 1045, 1 + id % 77)) AS valor_remuneracao_media",
+    )
+    monkeypatch.setattr("laborfisc.operators.joins.is_small", lambda *_: False)
+    with configured(WITHOUT_BROADCAST | {"spark.sql.adaptive.enabled": False}):
+        hot = F.count_if(F.col("cbo_2002") == "hot")
+        per_task = rows(wage_position_in_occupation(links).groupBy(F.spark_partition_id()).agg(hot))
+    assert sum(count for _, count in per_task) == 30000
+    assert max(count for _, count in per_task) <= 10000
 
 
 @pytest.mark.parametrize("classes", [2, 10, 100])
@@ -92,8 +113,7 @@ def test_least_squares_reaches_an_optimum_when_terms_are_collinear(spark):
     assert fit["x"].coefficient + 2 * fit["twice"].coefficient == pytest.approx(2)
 
 
-@pytest.mark.parametrize("max_direct_levels", [4096, 1], ids=["direct", "iterative"])
-def test_fixed_effects_match_a_regression_on_dummies(spark, configured, max_direct_levels):
+def test_fixed_effects_match_a_regression_on_dummies(spark):
     draw = np.random.default_rng(2)
     job = draw.integers(0, 6, 200)
     records = pd.DataFrame({"job": job, "trade": (job + draw.integers(0, 2, 200)) % 4})
@@ -104,10 +124,27 @@ def test_fixed_effects_match_a_regression_on_dummies(spark, configured, max_dire
 
     grouped = y.groupby([records.job, records.trade, records.sex]).agg(n="size", total="sum")
     cells = spark.createDataFrame(grouped.reset_index())
-    # Tiny batches make the levels of the absorbed factor run over from one batch into the next.
-    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
-        effects = factor_effects(cells, "sex", "job", ["trade"], max_direct_levels)
+    effects = factor_effects(cells, "sex", ["job", "trade"])
     assert effects["m"] - effects["f"] == pytest.approx(brute.sex_m - brute.sex_f, abs=1e-8)
+    with pytest.raises(JobError, match="did not converge"):
+        factor_effects(cells, "sex", ["job", "trade"], max_iterations=2)
+
+
+def test_fixed_effects_recover_a_known_gap_among_eleven_thousand_levels(spark):
+    draw = np.random.default_rng(3)
+    job, trade = draw.integers(0, 6000, 200_000), draw.integers(0, 5000, 200_000)
+    is_male = draw.random(len(job)) < 0.2 + job / 10_000
+    wage = job / 3000 + np.sin(trade) + 0.2 * is_male
+    records = {"job": job, "trade": trade, "sex": np.where(is_male, "m", "f"), "n": 1, "total": wage}
+    cells = spark.createDataFrame(pa.table(pd.DataFrame(records)))
+    effects = factor_effects(cells, "sex", ["job", "trade"])
+    assert effects["m"] - effects["f"] == pytest.approx(0.2, abs=1e-8)
+
+
+def test_clusters_that_do_not_settle_are_refused(spark):
+    points = spark.range(300).selectExpr("sqrt(id) AS x")
+    with pytest.raises(JobError, match="did not settle"):
+        with_clusters(points, ["x"], 6, max_iterations=2)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6, 7])
@@ -144,15 +181,14 @@ def test_stack_fills_absent_columns_with_null(spark):
 def test_a_lookup_is_broadcast_if_small_and_else_its_hot_key_is_split(
     spark, configured, max_bytes, join
 ):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
-    }
     hot_third = "if(id % 3 = 0, 0, id % 500) AS k"
     records = spark.range(0, 90000, 1, 8).selectExpr("xxhash64(id)", hot_third)
-    with configured(settings):
+    with configured(WITHOUT_BROADCAST):
         joined = records.join(size_checked(records.groupBy("k").count(), max_bytes), "k", "left")
         assert joined.toArrow().num_rows == 90000
     assert join in plan(joined)
+
+
+def test_many_rows_in_small_files_are_not_broadcast(spark):
+    stored = materialize(spark.range(600_000).selectExpr("id % 2 AS k"))
+    assert not is_small(stored) and is_small(stored.where("k = 0"))
