@@ -32,6 +32,15 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like the given one but for some SQL settings, which no other job sees change."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if name in settings or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -19,9 +19,11 @@ class Format:
         """Write to a path that does not exist yet."""
         frame.write.save(path, self.name, partitionBy=list(partition_by), **self.write_options)
 
-    def read(self, spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
+    def read(
+        self, spark: SparkSession, paths: str | list[str], schema: StructType, **options: object
+    ) -> DataFrame:
         """Read with a declared schema, partition columns in their declared place."""
-        frame = spark.read.load(paths, self.name, schema, **self.read_options)
+        frame = spark.read.load(paths, self.name, schema, **self.read_options, **options)
         return frame if frame.columns == schema.names else frame.select(*schema.names)
 
 

@@ -7,18 +7,22 @@ and a table can be rebuilt from its own earlier content. Nothing is ever deleted
     gold/wage_gap_by_sector/v000001-5f3a9c1e/   superseded
     gold/wage_gap_by_sector/v000002-b07d22c4/   current: the newest with a _manifest.json
     gold/wage_gap_by_sector/v000003-9e41d6aa/   unfinished
+
+A write may also replace only some partitions. Its manifest then names the earlier folders in which
+the other partitions lie, so its cost depends neither on them nor on the number of earlier writes.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laborfisc.errors import MissingInputError
@@ -30,17 +34,29 @@ from laborfisc.sources.scratch import scratch_dir
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+_REJECTED = "rejected"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 class VersionedFolder:
-    """A folder of numbered versions, each of them complete or invisible."""
+    """A folder of numbered versions, each of them complete or invisible.
+
+    A `sole_writer`, such as a stream, remembers its last version instead of listing the folder.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: Format = PARQUET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: Format = PARQUET,
+        sole_writer: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
         self._files = Files(spark, path)
+        self._sole_writer = sole_writer
+        self._last_written: tuple[int, str] | None = None
 
     def versions(self) -> Iterator[str]:
         """The folders of the complete versions, newest first."""
@@ -76,18 +92,48 @@ class VersionedFolder:
     def new_version(self, **notes: Any) -> Iterator[str]:
         """Give a folder to write to, and make it current if the block ends without an error."""
         number = max((number for number, _ in self._numbered_names()), default=0) + 1
-        folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
+        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}"
         yield folder
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(notes))
+        self._last_written = (number, name)
         log.info("Stored %s", folder)
 
     def _in_use(self) -> set[str]:
-        return {self.current()}
+        kept = self.notes().get("kept", [])
+        return {self.current(), *(f"{self.path}/{part.partition('/')[0]}" for part in kept)}
 
     def _numbered_names(self) -> list[tuple[int, str]]:
+        if self._sole_writer and self._last_written:
+            return [self._last_written]
         matches = map(_VERSION_NAME.fullmatch, self._files.names_in(self.path))
         return [(int(match[1]), match[0]) for match in matches if match]
 
+    def _partitions_except(self, by: str, replaced: Iterable[int], inside: str = "") -> list[str]:
+        """The current version's other partitions by a column, as paths from this folder."""
+        if not self.exists():
+            return []
+        folder = self.current()
+        base = f"{folder}{inside}"
+        own = [f"{base}/{name}".removeprefix(f"{self.path}/") for name in self._files.names_in(base)]
+        gone = tuple(f"/{by}={value}" for value in replaced)
+        parts = [*self.notes(folder).get("kept", []), *own]
+        return [part for part in parts if f"/{by}=" in part and not part.endswith(gone)]
+
+    def _read(self, base: str, schema: dict, kept: Iterable[str] = ()) -> DataFrame:
+        """The rows under `base`, and those of the partitions kept from earlier versions."""
+        folders = defaultdict(list, {base: [base]})
+        for part in kept:
+            folders[f"{self.path}/{part.rpartition('/')[0]}"].append(f"{self.path}/{part}")
+        if missing := [root for root in folders if not self._files.exists(root)]:
+            raise MissingInputError(f"{missing[0]} is gone; run the job that writes it")
+        columns = StructType.fromJson(schema)
+        frames = [
+            self.file_format.read(self.spark, paths, columns, basePath=root)
+            for root, paths in folders.items()
+        ]
+        return reduce(DataFrame.union, frames)
+
 
 class Table(VersionedFolder):
     """One stored table."""
@@ -98,13 +144,41 @@ class Table(VersionedFolder):
         """Make `frame` the table's content and return it as read back from storage."""
         with self.new_version(schema=frame.schema.jsonValue(), **notes) as folder:
             self.file_format.write(frame, folder, partition_by)
-        return self.file_format.read(self.spark, folder, frame.schema)
+        return self.read(folder)
+
+    def replace_partitions(
+        self, frame: DataFrame, by: str, values: Iterable[int], **notes: Any
+    ) -> DataFrame:
+        """Make `frame`, which has only such rows, the content of some partitions. The rest stay."""
+        return self.replace(frame, [by], kept=self._partitions_except(by, values), **notes)
+
+    def replace_with_rejects(
+        self,
+        frame: DataFrame,
+        is_rejected: Column,
+        only_for_rejects: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Store the good rows as the table and the others beside it, in one pass and one commit."""
+        sorted_out = frame.withColumn(_REJECTED, is_rejected.cast("int"))
+        return self.replace(sorted_out, [_REJECTED, *partition_by], rejects=only_for_rejects)
 
-    def read(self) -> DataFrame:
-        """The current content, with the schema that it was written with."""
+    def read(self, folder: str | None = None) -> DataFrame:
+        """The content of a version, by default the current one, with the schema that it had."""
+        folder = folder or self.current()
+        notes = self.notes(folder)
+        rows = self._read(folder, notes["schema"], notes.get("kept", []))
+        if "rejects" in notes:
+            return rows.where(f"{_REJECTED} = 0").drop(_REJECTED, *notes["rejects"])
+        return rows
+
+    def rejects(self) -> DataFrame:
+        """The rows that `replace_with_rejects` kept out of the current content."""
         folder = self.current()
-        schema = StructType.fromJson(self.notes(folder)["schema"])
-        return self.file_format.read(self.spark, folder, schema)
+        notes = self.notes(folder)
+        if "rejects" not in notes:
+            raise MissingInputError(f"{folder} was written without a quarantine")
+        return self._read(folder, notes["schema"]).where(f"{_REJECTED} = 1").drop(_REJECTED)
 
 
 class Bundle(VersionedFolder):
@@ -117,6 +191,15 @@ class Bundle(VersionedFolder):
         **notes: Any,
     ) -> dict[str, DataFrame]:
         """Make the named frames the bundle's content and return them as read back."""
+        return self.read(self.write(frames, partition_by, **notes))
+
+    def write(
+        self,
+        frames: Mapping[str, DataFrame],
+        partition_by: Mapping[str, Sequence[str]] | None = None,
+        **notes: Any,
+    ) -> str:
+        """Make the named frames the bundle's content and return the new version's folder."""
         partitions = partition_by or {}
         schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
         with self.new_version(schemas=schemas, **notes) as folder:
@@ -125,14 +208,23 @@ class Bundle(VersionedFolder):
                 for name, frame in frames.items()
             ]
             concurrently(self.spark, writes)
-        return self.read(folder)
+        return folder
+
+    def replace_partitions(
+        self, frames: Mapping[str, DataFrame], of: str, by: str, values: Iterable[int], **notes: Any
+    ) -> dict[str, DataFrame]:
+        """Replace only some partitions of the table `of`, and the other tables whole."""
+        kept = self._partitions_except(by, values, f"/{of}")
+        return self.replace(frames, {of: [by]}, kept=kept, **notes)
 
     def read(self, folder: str | None = None) -> dict[str, DataFrame]:
         """The tables of a version by name, by default of the current one."""
         folder = folder or self.current()
+        notes = self.notes(folder)
+        kept = notes.get("kept", [])
         return {
-            name: self.file_format.read(self.spark, f"{folder}/{name}", StructType.fromJson(schema))
-            for name, schema in self.notes(folder)["schemas"].items()
+            name: self._read(f"{folder}/{name}", schema, [p for p in kept if f"/{name}/" in p])
+            for name, schema in notes["schemas"].items()
         }
 
 

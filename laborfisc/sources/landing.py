@@ -62,18 +62,14 @@ class Landing(VersionedFolder):
         return statuses
 
     def part_folders(self) -> dict[str, str]:
-        """The folder of every landed part, in the newest load that has it."""
-        oldest_first = reversed(list(self.versions()))
-        return {part: path for load in oldest_first for part, path in self._parts_in(load)}
+        """The folder of every landed part. One that a refresh found empty is landed no more."""
+        folders = {part: f"{load}/{_PART_COLUMN}={part}" for part, load in self._loads().items()}
+        return {part: folder for part, folder in folders.items() if self._files.exists(folder)}
 
     def read(self, parts: Iterable[Part], required: bool = True) -> DataFrame:
         """The rows of some parts. If `required`, each must have landed or have been found empty."""
         wanted, landed = set(map(str, parts)), self.part_folders()
-        unknown = wanted - landed.keys()
-        for load in self.versions():
-            if not unknown:
-                break
-            unknown -= set(map(str, self.notes(load)["asked_for"]))
+        unknown = wanted - self._loads().keys()
         if unknown:
             if required:
                 raise MissingInputError(f"{self.path} lacks {sorted(unknown)}; collect them first")
@@ -95,16 +91,38 @@ class Landing(VersionedFolder):
                 log.error("%s: %s failed: %s", self.path, parts[0], error)
                 return {parts[0]: Status.FAILED}
             return {part: self._load([part], extract)[part] for part in parts}
-        written = dict(self._parts_in(folder))
+        written = {name.removeprefix(f"{_PART_COLUMN}=") for name in self._files.names_in(folder)}
         return {part: Status.LOADED if str(part) in written else Status.EMPTY for part in parts}
 
     def _in_use(self) -> set[str]:
-        return {folder.rpartition("/")[0] for folder in self.part_folders().values()}
+        return set(self._loads().values())
+
+    def _loads(self) -> dict[str, str]:
+        """For every part, the newest complete load that asked for it."""
+        oldest_first = reversed(list(self.versions()))
+        return {str(part): load for load in oldest_first for part in self.notes(load)["asked_for"]}
 
-    def _parts_in(self, load: str) -> list[tuple[str, str]]:
-        prefix = f"{_PART_COLUMN}="
-        names = [name for name in self._files.names_in(load) if name.startswith(prefix)]
-        return [(name.removeprefix(prefix), f"{load}/{name}") for name in names]
+
+class Accumulation(VersionedFolder):
+    """A bronze dataset that grows by rows rather than by parts: the sum of all complete loads."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: Format, schema: StructType):
+        super().__init__(spark, path, file_format)
+        self.schema = schema
+
+    def add(self, rows: DataFrame, by: str) -> None:
+        """Land the rows, all or none of them, in one subfolder for each value of a column."""
+        parted = rows.select(*self.schema.names, F.col(by).alias(_PART_COLUMN))
+        with self.new_version() as folder:
+            self.file_format.write(parted.hint("rebalance", _PART_COLUMN), folder, [_PART_COLUMN])
+
+    def read(self) -> DataFrame:
+        """All rows that have landed."""
+        loads = list(self.versions())
+        return self.file_format.read(self.spark, loads, self.schema, recursiveFileLookup=True)
+
+    def _in_use(self) -> set[str]:
+        return set(self.versions())
 
 
 def require_complete(source: str, statuses: Mapping[Part, Status]) -> None:

@@ -3,16 +3,21 @@
 A job takes in the source files that are new since its last run over the same `lake_dir`, and
 returns the table as it then stands. `files_per_batch` bounds the work between two checkpoints.
 With `every`, such as '10 minutes', it keeps looking for new files until it is stopped.
+
+An aggregating stream keeps its state in `state_partitions`, by default as many as the session has
+shuffle partitions. Its first run fixes that number for as long as the checkpoint lives.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborfisc import codes
 from laborfisc.labour import gold, households, silver
 from laborfisc.labour.measures import wage_gap
 from laborfisc.revenue import staging
+from laborfisc.session import with_settings
 from laborfisc.sources.cubes import page_cells, survey_pages
 from laborfisc.sources.lake import Lake
 from laborfisc.sources.schemas import LINK_EXTRACT
@@ -39,9 +44,11 @@ def stream_job_flow_balance(
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep monthly hires, separations, net jobs and hiring wages current, late rows included."""
-    movements = stream_source(spark, source_dir, "movements", files_per_batch)
+    session = _session(spark, state_partitions)
+    movements = stream_source(session, source_dir, "movements", files_per_batch)
     flows = gold.job_flow_balance(silver.normalize_movements(movements))
     return upsert_stream(flows, Lake(spark, lake_dir), "job_flow_balance", gold.FLOW_KEYS, every)
 
@@ -52,10 +59,13 @@ def stream_survey_wage_gap(
     lake_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the gap in usual earnings current as downloads arrive; a revision replaces its value."""
-    files = stream_source(spark, source_dir, "cube_files", files_per_batch)
+    session = _session(spark, state_partitions)
+    files = stream_source(session, source_dir, "cube_files", files_per_batch)
     latest = households.latest_values(page_cells(survey_pages(files, codes.EARNINGS_CUBE)))
+    latest = latest.withColumn("ano", F.expr("int(periodo DIV 100)"))
     lake = Lake(spark, lake_dir)
     current = upsert_stream(latest, lake, "usual_earnings", households.SERIES_KEYS, every)
     return wage_gap(current, ["uf_cod", "periodo"], "valor")
@@ -68,10 +78,18 @@ def stream_revenue_totals(
     files_per_batch: int | None = None,
     every: str | None = None,
     years: Sequence[int] = staging.YEARS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep revenue by month, state and tax current, late and supplementary returns included."""
-    returns = stream_source(spark, source_dir, "revenue_wide", files_per_batch)
+    session = _session(spark, state_partitions)
+    returns = stream_source(session, source_dir, "revenue_wide", files_per_batch)
     keys = [*staging.STATE_MONTH, "bk_tributo"]
     totals = staging.tax_totals(staging.in_years(returns, years))
     totals = totals.selectExpr(*keys, "zeroifnull(valor) AS total", "n_amounts")
     return upsert_stream(totals, Lake(spark, lake_dir), "revenue_totals", keys, every)
+
+
+def _session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    if state_partitions is None:
+        return spark
+    return with_settings(spark, {"spark.sql.shuffle.partitions": state_partitions})

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from laborfisc.operators.merge import upsert
 from laborfisc.sources.formats import PARQUET
-from laborfisc.sources.lake import Lake
+from laborfisc.sources.lake import Lake, Table
 
 
 def append_stream(
@@ -30,12 +31,20 @@ def upsert_stream(
 
     A batch brings the full new values of the groups that it touched, so replaying it is harmless.
     There is no watermark: no row is too late, and state grows with the groups, not with the rows.
+    The table is partitioned by `ano`, and a batch rewrites only the years that it touched.
     """
-    table = lake.table(f"live/{name}")
+    table = Table(lake.spark, f"{lake.root}/live/{name}", sole_writer=True)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        merged = upsert(table.read(), changes, keys) if table.exists() else changes
-        table.replace(merged, batch_id=batch_id)
+        merged = changes.persist()
+        try:
+            years = changes.agg(F.collect_set("ano")).first()[0]
+            if table.exists():
+                merged = upsert(table.read().where(F.col("ano").isin(years)), changes, keys)
+            by_year = merged.hint("rebalance", "ano")
+            table.replace_partitions(by_year, "ano", years, batch_id=batch_id)
+        finally:
+            changes.unpersist()
 
     _run(groups.writeStream.outputMode("update").foreachBatch(apply), lake, name, every)
     return table.read() if table.exists() else PARQUET.read(lake.spark, [], groups.schema)
@@ -45,23 +54,8 @@ def _run(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     """Process what has arrived and return; or, with `every`, look for more until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{lake.root}/checkpoints/{name}"
-    query = _start(lake.spark, writer.option("checkpointLocation", checkpoint).trigger(**trigger))
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with at most one state partition per core.
-
-    Adaptive execution does not merge state partitions, and each writes files in every batch. The
-    query copies the setting as it starts, so the session gets its own value back at once.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(setting, configured)

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from laborfisc.sources.schemas import SOURCES
-
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -62,11 +60,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str):
 def database(source_dir: str):
     """An in-process DuckDB with a view of each source table in the folder."""
     connection = duckdb.connect()
-    for name in SOURCES:
-        path = Path(source_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(source_dir).glob("*.parquet"):
+        files = path / "**" / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

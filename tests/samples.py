@@ -24,6 +24,8 @@ HEADINGS = {
     "variable": "Variável",
     "sex": "Sexo",
     "education": "Nível de instrução",
+    "occupation": "Ocupação",
+    "race": "Cor ou raça",
 }
 LEVELS = {"country": "1", "region": "2", "uf": "3", "town": "6"}
 
@@ -83,6 +85,33 @@ def cube_body(dimensions: list[str], cells: list[tuple], style=str) -> str:
     return json.dumps(records, ensure_ascii=False)
 
 
+def cube_file(file_id: int, name: str, dimensions: str, *cells: tuple) -> dict:
+    """A download of any cube. `dimensions` names them in order, separated by blanks."""
+    body = cube_body(dimensions.split(), list(cells))
+    return {"file_id": file_id, "file_name": f"{name}.json", "body": body}
+
+
+def metadata(cube: str, frequency: str, levels: list[str], classifications: list[int]) -> dict:
+    about = {
+        "periodicidade": {"frequencia": frequency},
+        "nivelTerritorial": {"Administrativo": levels},
+        "classificacoes": [{"id": number} for number in classifications],
+    }
+    return {"tabela_id": cube, "body": json.dumps(about)}
+
+
+def request(request_id: int, **columns) -> dict:
+    """A request for men's and women's earnings in state 41 in the first quarter of 2020."""
+    return {
+        "request_id": request_id,
+        "tabela_id": "5436",
+        "nivel": "n3",
+        "territorios": "41",
+        "periodos": "202001",
+        "classificacoes": "/c2/4,5",
+    } | columns
+
+
 def earnings_file(file_id: int, *cells: tuple) -> dict:
     """A download of the earnings cube; cells are (state, quarter, variable, sex, value)."""
     body = cube_body(["uf", "quarter", "variable", "sex"], list(cells))

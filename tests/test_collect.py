@@ -13,7 +13,7 @@ from laborfisc.labour.collect import Register, Scope
 from laborfisc.plain_sql import sql_for
 from laborfisc.sources.landing import require_complete
 from tests.compare import assert_rows, database, files_under, rows
-from tests.samples import earnings_file, link, movement
+from tests.samples import earnings_file, link, movement, write_sources
 
 THREE_YEARS = Scope(years=[2020, 2021, 2022])
 
@@ -60,6 +60,14 @@ def test_a_refreshed_year_replaces_the_landed_one(spark, sources, lake):
     assert landing.superseded() == list(landing.versions())[-1:]
 
 
+def test_a_refreshed_year_that_is_now_empty_loses_its_rows(spark, sources, lake, tmp_path):
+    jobs.collect_registers(spark, sources(movements=[movement()], links=[]), lake.root)
+    emptied = write_sources(tmp_path / "emptied", movements=[], links=[])
+    report = jobs.collect_registers(spark, emptied, lake.root, Scope(refresh_years=[2020]))
+    assert ("movements", 2020, "empty", 0) in rows(report)
+    assert Register(lake, "movements").read().count() == 0
+
+
 def test_a_half_written_year_is_loaded_again(spark, sources, lake):
     source = sources(movements=[movement()] * 3)
     register = Register(lake, "movements", THREE_YEARS)

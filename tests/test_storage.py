@@ -71,6 +71,18 @@ def test_only_versions_before_the_current_one_are_superseded(spark, lake):
         assert stored.superseded() == [first]
 
 
+def test_replacing_partitions_keeps_the_others_and_their_folders(spark, lake):
+    stored = lake.table("t")
+    stored.replace(table(spark, "ano int, v int", [(1, 10), (2, 20), (11, 30)]), ["ano"])
+    first = stored.current()
+    stored.replace_partitions(table(spark, "ano int, v int", [(1, 11)]), "ano", [1, 2])
+    assert_rows(stored.read(), [(1, 11), (11, 30)])
+    assert stored.superseded() == []
+    stored.replace_partitions(table(spark, "ano int, v int", [(11, 31)]), "ano", [11])
+    assert_rows(stored.read(), [(1, 11), (11, 31)])
+    assert stored.superseded() == [first]
+
+
 def test_a_bundle_changes_only_as_a_whole(spark, lake):
     lake.bundle("b").replace({"x": spark.range(1), "y": spark.range(1)})
     with pytest.raises(PySparkException, match="stopped"):
@@ -113,3 +125,10 @@ def test_scratch_space_is_new_each_time_and_under_the_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         scratch_dir(cluster_session(None), "table")
+
+
+def test_a_single_process_gets_a_folder_without_a_change_to_its_session():
+    session = cluster_session(None)
+    session.sparkContext.master = "local[2]"
+    assert "/laborfisc/table-" in scratch_dir(session, "table")
+    assert session.conf == {"spark.checkpoint.dir": None}

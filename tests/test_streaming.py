@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from laborfisc.plain_sql import sql_for
+from laborfisc.sources.files import Files
 from laborfisc.sources.lake import Table
 from laborfisc.sources.schemas import SOURCES
 from laborfisc.streaming import jobs
@@ -111,7 +112,31 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, sources,
         stream.join()
 
 
-def test_the_session_keeps_its_own_partition_setting(spark, sources, configured):
-    with configured({"spark.sql.shuffle.partitions": 2000}):
-        jobs.stream_job_flow_balance(spark, sources(movements=[movement()]))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+@pytest.mark.parametrize("chosen, used", [(None, 19), (3, 3)])
+def test_state_partitions_are_the_session_s_unless_chosen(
+    spark, sources, lake, configured, chosen, used
+):
+    source = sources(movements=[movement()])
+    with configured({"spark.sql.shuffle.partitions": 19}):
+        flows = jobs.stream_job_flow_balance(spark, source, lake.root, state_partitions=chosen)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "19"
+    state = Path(lake.root, "checkpoints/job_flow_balance/state/0")
+    assert (len(list(state.glob("[0-9]*"))), flows.count()) == (used, 1)
+
+
+def test_a_batch_writes_only_its_years_and_lists_no_earlier_version(
+    spark, sources, lake, monkeypatch
+):
+    for year in (2020, 2021, 2022):
+        source = sources(movements=[movement(ano=year)])
+    live, listed, names_in = Path(lake.root, "live/job_flow_balance"), [], Files.names_in
+
+    def watch(files: Files, folder: str) -> list[str]:
+        names = names_in(files, folder)
+        listed.extend(names if Path(folder) == live else [])
+        return names
+
+    monkeypatch.setattr(Files, "names_in", watch)
+    assert jobs.stream_job_flow_balance(spark, source, lake.root, files_per_batch=1).count() == 3
+    assert listed == []
+    assert [len(list(version.glob("ano=*"))) for version in live.iterdir()] == [1, 1, 1]
