@@ -5,10 +5,12 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laborfisc.operators.stacking import row_counts
+from laborfisc.errors import JobError
+from laborfisc.operators.stacking import row_counts, stack_labelled
 from laborfisc.revenue import indicators, olap, seasonality, star
-from laborfisc.revenue.jobs import NAMESPACE, model_revenue
+from laborfisc.revenue.jobs import NAMESPACE, build_revenue_warehouse, model_revenue, stage_revenue
 from laborfisc.revenue.staging import YEARS, extraction_notes
 from laborfisc.session import concurrently
 from laborfisc.sources.lake import Lake
@@ -17,6 +19,28 @@ from laborfisc.sources.tables import read_source
 
 Report = Callable[[DataFrame], DataFrame]
 
+# The standard reports, each with the columns that tell its rows apart.
+REPORT_KEYS = {
+    "olap_slice": ("mes",),
+    "olap_dice": ("sigla_uf", "descricao"),
+    "olap_rollup": ("ano",),
+    "olap_drilldown": ("ano", "mes"),
+    "kpi_total_and_growth": (),
+    "kpi_state_share": ("sigla_uf",),
+    "kpi_tax_mix": ("descricao",),
+    "kpi_per_capita": ("sigla_uf", "ano"),
+    "monthly_by_state": ("ano", "mes", "sigla_uf"),
+    "state_growth": ("sigla_uf",),
+    "import_share_by_region": ("regiao",),
+    "excise_seasonality": ("ano", "mes", "descricao"),
+    "pareto_states": ("sigla_uf",),
+    "beverage_monthly_weight": ("ano", "mes"),
+    "beverage_season_contrast": (),
+    "dominant_tax": ("sigla_uf",),
+    "month_concentration": ("ano", "mes"),
+    "tax_volatility": ("descricao",),
+}
+
 
 def standard_reports(population: DataFrame, year: int) -> dict[str, Report]:
     """The reports of a run by name. Those about one year take `year`, and the one before it."""
@@ -70,7 +94,7 @@ def revenue_full_run(
     lake = Lake(spark, lake_dir)
     reports = standard_reports(read_source(spark, source_dir, "population"), report_year)
     notes = extraction_notes(spark, source_dir, years)
-    tables = star.store(model_revenue(spark, source_dir, years), lake, **notes)
+    tables = star.store(model_revenue(spark, source_dir, years, by_month=True), lake, **notes)
     _, stored_reports = concurrently(
         spark,
         [
@@ -85,3 +109,37 @@ def revenue_full_run(
         ("table", "fato"): tables.fato_arrecadacao,
     } | {("report", name): report for name, report in stored_reports.items()}
     return row_counts(["kind", "dataset"], datasets)
+
+
+def reports_from_stored_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    reports: Sequence[str] = tuple(REPORT_KEYS),
+    report_year: int = 2023,
+) -> DataFrame:
+    """Every figure of some or all standard reports, answered from the star stored in `lake_dir`.
+
+    Of the source, only the population is read. Without a `lake_dir`, the source is first staged in a
+    new lake and the star built from that extract. For one report with its own columns and
+    parameters, give the `lake_dir` to that report's job.
+    """
+    if not reports or not set(reports) <= REPORT_KEYS.keys():
+        raise JobError(f"Choose one or more of the reports {', '.join(REPORT_KEYS)}")
+    lake = Lake(spark, lake_dir)
+    if lake_dir is None:
+        stage_revenue(spark, source_dir, lake.root)
+        build_revenue_warehouse(spark, source_dir, lake.root, from_staging=True)
+    population = read_source(spark, source_dir, "population", "kpi_per_capita" in reports)
+    answers = standard_reports(population, report_year)
+    totals = materialize(star.monthly_totals(star.load(lake)))
+    figures = {name: _figures(answers[name](totals), REPORT_KEYS[name]) for name in reports}
+    return stack_labelled("report", figures)
+
+
+def _figures(report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per report row and each of its amounts and ratios, null ones included."""
+    names = [name for name, kind in report.dtypes if kind.startswith(("decimal", "double"))]
+    row_key = F.concat_ws("|", *keys) if keys else F.lit("all")
+    numbers = report.select(row_key.alias("row_key"), *[F.col(n).cast("double") for n in names])
+    return numbers.unpivot("row_key", names, "measure", "value")

@@ -12,9 +12,9 @@ from laborfisc.labour.collect import Scope
 from laborfisc.labour.inputs import active_links, movements, survey_cells
 from laborfisc.labour.measures import WAGE
 from laborfisc.operators.stacking import stack_labelled
-from laborfisc.quality import coverage, reconcile, records
+from laborfisc.quality import coverage, reconcile, records, returns
 from laborfisc.quality.coverage import Expectation
-from laborfisc.revenue.staging import YEARS
+from laborfisc.revenue.staging import YEARS, read_returns
 from laborfisc.sources.tables import read_source, read_source_as_stored
 
 
@@ -56,6 +56,13 @@ def microdata_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack_labelled("source", counts)
 
 
+def revenue_return_audit(
+    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+) -> DataFrame:
+    """Each office's missing months, its supplementary and repeated returns, and their money."""
+    return returns.return_audit(read_returns(spark, source_dir, years))
+
+
 def source_column_profile(
     spark: SparkSession,
     source_dir: str,

@@ -2,26 +2,26 @@
 
 Every job takes a session and the folder of the source tables, and returns its result. Jobs that
 store something take a `lake_dir` and return what they read back; without one, they work in a new
-folder under `spark.checkpoint.dir`.
+folder under `spark.checkpoint.dir`. Reports read the star stored in `lake_dir`, so that they agree
+with the warehouse whatever has become of the source; without one, they sum the source.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborfisc.codes import TAXES
 from laborfisc.labour.inputs import active_links
-from laborfisc.revenue import indicators, locations, olap, seasonality, staging, star
+from laborfisc.operators.merge import upsert
+from laborfisc.revenue import increments, indicators, locations, olap, seasonality, staging, star
 from laborfisc.revenue.staging import STATE_MONTH, YEARS, extraction_notes, read_returns
+from laborfisc.revenue.totals import Totals
 from laborfisc.sources.lake import Lake
 from laborfisc.sources.tables import read_source
 
 NAMESPACE = "revenue_warehouse"
-
-# Load time of a publication that names none: the start of the day after the default years end.
-DEFAULT_LOAD_TIME = datetime(YEARS.stop, 1, 1)
+STAGED = "staging/revenue"
 
 QUARTERLY_REVENUE_BY_REGION = """
     SELECT l.regiao, t.trimestre, x.descricao, sum(f.valor) AS total, count(f.valor) AS n_amounts
@@ -29,7 +29,7 @@ QUARTERLY_REVENUE_BY_REGION = """
     JOIN dim_tempo t USING (sk_tempo)
     JOIN dim_localidade l USING (sk_localidade)
     JOIN dim_tributo x USING (sk_tributo)
-    WHERE t.ano = :ano AND f.particao_ano = :ano
+    WHERE t.ano = :ano
     GROUP BY l.regiao, t.trimestre, x.descricao
 """
 
@@ -42,22 +42,59 @@ def stage_revenue(
 ) -> DataFrame:
     """Store the returns with state name and region, noting where and when they were extracted."""
     staged = staging.stage(read_returns(spark, source_dir, years), _directory(spark, source_dir))
-    table = Lake(spark, lake_dir).table("staging/revenue")
+    table = Lake(spark, lake_dir).table(STAGED)
     return table.replace(staged, **extraction_notes(spark, source_dir, years))
 
 
-def model_revenue(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> star.Star:
-    """The star schema over the source tables, without storing its fact."""
-    return star.build(read_returns(spark, source_dir, years), _directory(spark, source_dir), years)
+def model_revenue(
+    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, by_month: bool = False
+) -> star.Star:
+    """The star schema over the source tables. Ask for it `by_month` if its fact will be stored."""
+    returns = read_returns(spark, source_dir, years)
+    states = star.location_dimension(returns, _directory(spark, source_dir), years)
+    return star.build(returns, states, years, by_month)
 
 
 def build_revenue_warehouse(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    from_staging: bool = False,
 ) -> DataFrame:
-    """Store the fact and its time, location and tax dimensions, and return the facts."""
-    notes = extraction_notes(spark, source_dir, years)
-    stored = star.store(model_revenue(spark, source_dir, years), Lake(spark, lake_dir), **notes)
-    return star.facts_with_state(stored)
+    """Store the fact and its time, location and tax dimensions, and return the facts.
+
+    `from_staging` builds them from what `stage_revenue` stored in `lake_dir`, without the source.
+    """
+    lake = Lake(spark, lake_dir)
+    if from_staging:
+        extract = lake.table(STAGED)
+        returns = staging.in_years(extract.read(), years)
+        tables = star.build(returns, star.location_dimension(returns, None, years), years, True)
+        notes = {key: extract.notes()[key] for key in ("origin", "extracted_at")}
+        notes["years"] = list(years)
+    else:
+        tables = model_revenue(spark, source_dir, years, by_month=True)
+        notes = extraction_notes(spark, source_dir, years)
+    return star.facts_with_state(star.store(tables, lake, **notes))
+
+
+def load_revenue_increment(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    loads: Sequence[str] = ("201601-202312", "202310-202412"),
+) -> DataFrame:
+    """Load spans of months into the stored star, one after another, and return its control totals.
+
+    A load replaces the facts of its months and no others. By default the closed years are loaded
+    first, and then their last quarter again together with the open year.
+    """
+    lake = Lake(spark, lake_dir)
+    returns = read_source(spark, source_dir, "revenue_wide")
+    for first, last in list(map(increments.month_span, loads)):
+        increments.load_months(lake, returns, _directory(spark, source_dir), first, last)
+    return increments.control_totals(lake)
 
 
 def publish_revenue_warehouse(
@@ -66,15 +103,16 @@ def publish_revenue_warehouse(
     lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     namespace: str = NAMESPACE,
-    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    loaded_at: datetime | None = None,
     origin: str = "revenue_wide",
 ) -> DataFrame:
     """Publish the star, its fact sanitized, as catalog tables for BI tools; return the facts.
 
-    `loaded_at` and `origin` fill the audit columns. They are not read from the clock, so that a
-    retry publishes the same rows; a scheduler should pass the time of its run.
+    `loaded_at` and `origin` fill the audit columns. The load time defaults to the present in UTC; a
+    scheduler should pass the time of its run, so that a retry publishes the same rows.
     """
-    modelled = model_revenue(spark, source_dir, years)
+    modelled = model_revenue(spark, source_dir, years, by_month=True)
+    loaded_at = loaded_at or datetime.now(UTC)
     published = star.publish(modelled, Lake(spark, lake_dir), namespace, loaded_at, origin)
     return star.facts_with_state(published, "dt_carga", "origem_extracao")
 
@@ -120,69 +158,91 @@ def warehouse_integrity(
 def location_history_merge(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Merge the directory snapshots into the stored location history, starting it if absent."""
-    history = Lake(spark, lake_dir).table("location_history")
+    """Merge the directory snapshots into the stored location history, starting it if absent.
+
+    Every snapshot ever merged is kept beside the history, so one that arrives late takes its place
+    in it. What is already known of a state on a day is never rewritten.
+    """
+    lake = Lake(spark, lake_dir)
+    history, known = lake.table("location_history"), lake.table("location_sightings")
+    seen = _sightings(spark, source_dir)
     if not history.exists():
         history.replace(locations.first_versions(staging.states(_directory(spark, source_dir))))
-    snapshots = read_source(spark, source_dir, "state_snapshots")
-    return history.replace(locations.merge_snapshots(history.read(), snapshots))
+    if known.exists():
+        seen = upsert(seen, known.read(), ["sigla_uf", "data_inicio"])
+    return history.replace(locations.timeline(known.replace(seen), history.read()))
 
 
 def revenue_by_location_version(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Yearly revenue under the name and region that each state had at the time."""
-    first = locations.first_versions(staging.states(_directory(spark, source_dir)))
-    history = locations.merge_snapshots(first, read_source(spark, source_dir, "state_snapshots"))
-    return locations.revenue_by_version(_all_taxes(spark, source_dir, years, *STATE_MONTH), history)
+    if lake_dir:
+        history = Lake(spark, lake_dir).table("location_history").read()
+    else:
+        history = locations.timeline(_sightings(spark, source_dir))
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes(*STATE_MONTH)
+    return locations.revenue_by_version(revenue, history)
 
 
 # OLAP
 
 
 def olap_slice(
-    spark: SparkSession, source_dir: str, state: str = "SP", year: int = 2023
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    state: str = "SP",
+    year: int = 2023,
 ) -> DataFrame:
     """Monthly revenue of one state in one year."""
-    revenue = _all_taxes(spark, source_dir, [year], *STATE_MONTH)
+    revenue = Totals(spark, source_dir, lake_dir, [year]).all_taxes(*STATE_MONTH)
     return olap.slice_state_year(revenue, state, year)
 
 
 def olap_dice(
     spark: SparkSession,
     source_dir: str,
+    lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     states: Sequence[str] = ("SP", "RJ"),
     taxes: Sequence[str] = ("irpf", "ipi_fumo"),
 ) -> DataFrame:
     """Revenue of some states and some taxes."""
-    revenue = staging.tax_totals(read_returns(spark, source_dir, years), ["sigla_uf"], taxes)
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax("sigla_uf", taxes=taxes)
     return olap.dice(revenue, states, taxes)
 
 
-def olap_rollup(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def olap_rollup(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """National revenue by year."""
-    return olap.roll_up(_all_taxes(spark, source_dir, years, "ano"))
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("ano")
+    return olap.roll_up(revenue)
 
 
-def olap_drilldown(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
+def olap_drilldown(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, year: int = 2023
+) -> DataFrame:
     """National revenue by month of one year."""
-    return olap.drill_down(_all_taxes(spark, source_dir, [year], "ano", "mes"), year)
+    revenue = Totals(spark, source_dir, lake_dir, [year]).all_taxes("ano", "mes")
+    return olap.drill_down(revenue, year)
 
 
 def state_year_pivot(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """A cross table of revenue with one row per state and one column per year."""
-    return olap.state_year_pivot(_all_taxes(spark, source_dir, years, "sigla_uf", "ano"), years)
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf", "ano")
+    return olap.state_year_pivot(revenue, years)
 
 
 def region_subtotals(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Revenue by state with subtotals by region, by year and overall."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
-    return olap.region_subtotals(staging.with_states(revenue, _directory(spark, source_dir)))
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf", "regiao", "ano")
+    return olap.region_subtotals(revenue)
 
 
 # Indicators
@@ -191,53 +251,68 @@ def region_subtotals(
 def kpi_total_and_growth(
     spark: SparkSession,
     source_dir: str,
+    lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     base_year: int = 2022,
     target_year: int = 2023,
 ) -> DataFrame:
     """Total revenue, and its growth from one year to another."""
-    revenue = _all_taxes(spark, source_dir, years, "ano")
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("ano")
     return indicators.total_and_growth(revenue, base_year, target_year)
 
 
 def kpi_state_share(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    count: int = 5,
 ) -> DataFrame:
     """The states with the most revenue and their shares of the national total."""
-    return indicators.state_share(_all_taxes(spark, source_dir, years, "sigla_uf"), count)
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf")
+    return indicators.state_share(revenue, count)
 
 
-def kpi_tax_mix(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def kpi_tax_mix(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """The taxes ranked by revenue, with their shares of the total."""
-    return indicators.tax_mix(_each_tax(spark, source_dir, years, "ano"))
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax("ano")
+    return indicators.tax_mix(revenue)
 
 
 def kpi_per_capita(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    count: int = 5,
 ) -> DataFrame:
     """The state-years with the highest revenue per inhabitant."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf", "ano")
     return indicators.top_per_capita(revenue, read_source(spark, source_dir, "population"), count)
 
 
 def per_capita_latest(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """All states ranked by revenue per inhabitant in the latest year."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano")
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf", "ano")
     return indicators.per_capita_latest(revenue, read_source(spark, source_dir, "population"))
 
 
 def monthly_by_state(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The monthly course of revenue in each state."""
-    return indicators.monthly_by_state(_all_taxes(spark, source_dir, years, *STATE_MONTH))
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes(*STATE_MONTH)
+    return indicators.monthly_by_state(revenue)
 
 
 def state_growth(
     spark: SparkSession,
     source_dir: str,
+    lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     base_year: int = 2022,
     target_year: int = 2023,
@@ -245,41 +320,46 @@ def state_growth(
     count: int = 5,
 ) -> DataFrame:
     """The states whose revenue grew most from one year to another."""
-    revenue = _all_taxes(spark, source_dir, years, *STATE_MONTH)
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes(*STATE_MONTH)
     return indicators.state_growth(revenue, base_year, target_year, last_month, count)
 
 
 def import_share_by_region(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Import tax as a percentage of each region's revenue."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", apart=["imposto_importacao"])
-    regional = staging.with_states(revenue, _directory(spark, source_dir))
-    return indicators.import_share_by_region(regional)
+    totals = Totals(spark, source_dir, lake_dir, years)
+    revenue = totals.all_taxes("sigla_uf", "regiao", apart=["imposto_importacao"])
+    return indicators.import_share_by_region(revenue)
 
 
 def pareto_states(
     spark: SparkSession,
     source_dir: str,
+    lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     limit_pct: float = 55,
     include_crossing: bool = False,
 ) -> DataFrame:
     """The leading states that together bring in about half of all revenue."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf")
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("sigla_uf")
     return indicators.pareto_states(revenue, limit_pct, include_crossing)
 
 
-def dominant_tax(spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def dominant_tax(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
     """Each state's largest tax and how far the state depends on it."""
-    return indicators.dominant_tax(_each_tax(spark, source_dir, years, "sigla_uf"))
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax("sigla_uf")
+    return indicators.dominant_tax(revenue)
 
 
 def revenue_against_payroll(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Each state's yearly revenue beside its formal jobs and payroll."""
-    revenue = _all_taxes(spark, source_dir, years, "sigla_uf", "ano", apart=["irpf"])
+    totals = Totals(spark, source_dir, lake_dir, years)
+    revenue = totals.all_taxes("sigla_uf", "ano", apart=["irpf"])
     return indicators.revenue_against_payroll(revenue, active_links(spark, source_dir))
 
 
@@ -287,66 +367,90 @@ def revenue_against_payroll(
 
 
 def month_concentration(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The total of every month, and of every calendar month over all years."""
-    return seasonality.month_concentration(_all_taxes(spark, source_dir, years, "ano", "mes"))
+    revenue = Totals(spark, source_dir, lake_dir, years).all_taxes("ano", "mes")
+    return seasonality.month_concentration(revenue)
 
 
 def excise_seasonality(
     spark: SparkSession,
     source_dir: str,
+    lake_dir: str | None = None,
     years: Sequence[int] = YEARS,
     goods: Sequence[str] = seasonality.EXCISE_GOODS,
 ) -> DataFrame:
     """Monthly national revenue of the vehicle, beverage and tobacco taxes."""
-    returns = read_returns(spark, source_dir, years)
-    revenue = staging.tax_totals(returns, ["ano", "mes"], seasonality.taxes_on(goods))
+    taxes = seasonality.taxes_on(goods)
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax("ano", "mes", taxes=taxes)
     return seasonality.excise_seasonality(revenue, goods)
 
 
 def beverage_monthly_weight(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The beverage tax's weight in each month's revenue, with the season."""
-    revenue = _all_taxes(spark, source_dir, years, "ano", "mes", apart=["ipi_bebidas"])
+    totals = Totals(spark, source_dir, lake_dir, years)
+    revenue = totals.all_taxes("ano", "mes", apart=["ipi_bebidas"])
     return seasonality.beverage_monthly_weight(revenue)
 
 
 def beverage_season_contrast(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """The beverage tax's mean weight in summer against that in winter."""
-    revenue = _all_taxes(spark, source_dir, years, "ano", "mes", apart=["ipi_bebidas"])
+    totals = Totals(spark, source_dir, lake_dir, years)
+    revenue = totals.all_taxes("ano", "mes", apart=["ipi_bebidas"])
     return seasonality.beverage_season_contrast(revenue)
 
 
 def tax_volatility(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, count: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    count: int = 5,
 ) -> DataFrame:
     """The taxes whose monthly amounts per state vary most, relative to their mean."""
-    return seasonality.tax_volatility(_each_tax(spark, source_dir, years, *STATE_MONTH), count)
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax(*STATE_MONTH)
+    return seasonality.tax_volatility(revenue, count)
 
 
 def tax_seasonal_index(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """How each calendar month of each tax compares with the trend around it."""
-    return seasonality.tax_seasonal_index(_each_tax(spark, source_dir, years, "ano", "mes"))
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax("ano", "mes")
+    return seasonality.tax_seasonal_index(revenue)
+
+
+def revenue_year_to_date(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
+) -> DataFrame:
+    """Year-to-date and twelve-month revenue per state and tax, against the year before."""
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax(*STATE_MONTH)
+    return seasonality.year_to_date(revenue, min(years))
 
 
 def revenue_forecast(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """A forecast of the last year's months per state and tax, from the years before it."""
-    return seasonality.forecast(_each_tax(spark, source_dir, years, *STATE_MONTH), max(years))
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax(*STATE_MONTH)
+    return seasonality.forecast(revenue, max(years))
 
 
 def forecast_backtest(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS, year: int = 2023
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    years: Sequence[int] = YEARS,
+    year: int = 2023,
 ) -> DataFrame:
     """Each tax's forecast error in a known year, against that of repeating the year before."""
-    return seasonality.backtest(_each_tax(spark, source_dir, years, *STATE_MONTH), year)
+    revenue = Totals(spark, source_dir, lake_dir, years).each_tax(*STATE_MONTH)
+    return seasonality.backtest(revenue, year)
 
 
 def _star(spark: SparkSession, source_dir: str, lake_dir: str | None) -> star.Star:
@@ -357,13 +461,6 @@ def _directory(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "state_directory")
 
 
-def _each_tax(spark: SparkSession, source_dir: str, years: Sequence[int], *by: str) -> DataFrame:
-    return staging.tax_totals(read_returns(spark, source_dir, years), by)
-
-
-def _all_taxes(
-    spark: SparkSession, source_dir: str, years: Sequence[int], *by: str, apart: Sequence[str] = ()
-) -> DataFrame:
-    """Totals for a report that tells only the taxes in `apart` from the rest."""
-    rest = [tax for tax in TAXES if tax not in apart]
-    return staging.tax_totals(read_returns(spark, source_dir, years), by, apart, pooled=rest)
+def _sightings(spark: SparkSession, source_dir: str) -> DataFrame:
+    states = staging.states(_directory(spark, source_dir))
+    return locations.sightings(states, read_source(spark, source_dir, "state_snapshots"))

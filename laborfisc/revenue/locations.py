@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from laborfisc.functions.arithmetic import money_total
 from laborfisc.functions.periods import month_start
+from laborfisc.operators.joins import join_null_safe
+from laborfisc.operators.merge import upsert
 
 FIRST_DAY = date(2016, 1, 1)
 OPEN_END = date(9999, 12, 31)
@@ -26,39 +28,41 @@ def first_versions(states: DataFrame, valid_from: date = FIRST_DAY) -> DataFrame
     )
 
 
-def merge_snapshots(
-    dimension: DataFrame, snapshots: DataFrame, after: date = FIRST_DAY
-) -> DataFrame:
-    """Apply any number of dated directory snapshots at once, as if one by one in date order.
+def with_new_states(dimension: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add those `first_versions` whose state the dimension lacks, under keys that it never used."""
+    absent = join_null_safe(candidates.drop("sk_localidade"), dimension, ["sigla_uf"], "left_anti")
+    return _with_new_keys(dimension.unionByName(absent, allowMissingColumns=True))
 
-    A row opens a version if its state is new or its name or region changed. Existing versions keep
-    their keys. Rows dated up to `after`, or up to the start of their state's current version, are
-    already history and change nothing.
-    """
-    seen = snapshots.where(F.col("data_snapshot") > after).selectExpr(
+
+def sightings(states: DataFrame, snapshots: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
+    """What is known of each state on which day: the directory on the first, snapshots after it."""
+    later = snapshots.where(F.col("data_snapshot") > first_day).selectExpr(
         "sigla AS sigla_uf", "nome AS nome_uf", "regiao", "data_snapshot AS data_inicio"
     )
-    events = dimension.select("sk_localidade", *seen.columns).unionByName(
-        seen.distinct(), allowMissingColumns=True
-    )
-    state = Window.partitionBy("sigla_uf")
-    timeline = state.orderBy("data_inicio")
-    stored = F.isnotnull("sk_localidade")
-    start = F.col("data_inicio")
-    values = F.struct(*_TRACKED)
+    return states.withColumn("data_inicio", F.lit(first_day)).unionByName(later).distinct()
+
+
+def timeline(seen: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The versions that all sightings give, so the order in which they arrived does not matter.
 
-    current_start = F.max(F.when(stored, start)).over(state)
+    A sighting opens a version if its state is new or its name or region changed. A `stored` version
+    keeps its key, also where a late sighting shows that it began earlier or ended sooner.
+    """
+    day = ["sigla_uf", "data_inicio"]
+    events = seen.withColumn("sk_localidade", F.lit(None).cast("int"))
+    if stored is not None:
+        events = upsert(events, stored.select(*events.columns), day)
+    in_order = Window.partitionBy("sigla_uf").orderBy("data_inicio")
+    values = F.struct(*_TRACKED)
     versions = (
-        events.withColumn("keep", stored | F.coalesce(start > current_start, F.lit(True)))
-        .where("keep")
-        .withColumn("keep", stored | ~values.eqNullSafe(F.lag(values).over(timeline)))
-        .where("keep")
-        .withColumn("next_start", F.lead(start).over(timeline))
+        events.withColumn("opens", ~values.eqNullSafe(F.lag(values).over(in_order)))
+        .withColumn("version", F.count_if("opens").over(in_order))
+        .groupBy("sigla_uf", "version", *_TRACKED)
+        .agg(*[F.min(name).alias(name) for name in ("data_inicio", "sk_localidade")])
+        .withColumn("next_start", F.lead("data_inicio").over(in_order))
     )
-    last_key = F.zeroifnull(F.max("sk_localidade").over(Window.partitionBy()))
-    new_key = last_key + F.row_number().over(Window.orderBy(stored, start, "sigla_uf"))
-    return versions.select(
-        F.coalesce("sk_localidade", new_key).alias("sk_localidade"),
+    return _with_new_keys(versions).select(
+        "sk_localidade",
         "sigla_uf",
         *_TRACKED,
         "data_inicio",
@@ -77,3 +81,11 @@ def revenue_by_version(revenue: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("ano", "sigla_uf", *_TRACKED)
         .agg(money_total("valor").alias("total"))
     )
+
+
+def _with_new_keys(versions: DataFrame) -> DataFrame:
+    """Number the versions that have no key yet, from after the largest key in use."""
+    last_key = F.zeroifnull(F.max("sk_localidade").over(Window.partitionBy()))
+    new_first = Window.orderBy(F.isnotnull("sk_localidade"), "data_inicio", "sigla_uf")
+    key = F.coalesce("sk_localidade", last_key + F.row_number().over(new_first))
+    return versions.withColumn("sk_localidade", key)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from laborfisc.codes import TAXES
 from laborfisc.functions import filled
-from laborfisc.functions.arithmetic import MONEY_TOTAL, exact_mean, money_total, percent, ratio
+from laborfisc.functions.arithmetic import (
+    MONEY_TOTAL,
+    exact_mean,
+    growth_pct,
+    money_total,
+    percent,
+    ratio,
+)
 from laborfisc.functions.periods import month_label, month_start, season
 from laborfisc.operators.ranking import top
 from laborfisc.revenue.indicators import amount_of, totals_by
@@ -99,6 +106,40 @@ def tax_seasonal_index(revenue: DataFrame) -> DataFrame:
     )
 
 
+def year_to_date(revenue: DataFrame, first_year: int) -> DataFrame:
+    """Running totals per state and tax for every month from `first_year` to the latest known.
+
+    A month without returns counts as 0. A comparison or a twelve-month sum that would reach before
+    the first year is null.
+    """
+    series = ["sigla_uf", "bk_tributo"]
+    number = _month_number() - 1
+    known = totals_by(revenue.where(filled("sigla_uf")), *series, "ano", "mes").groupBy(*series)
+    known = known.agg(
+        F.map_from_entries(F.collect_list(F.struct(number, "total"))).alias("totals"),
+        F.max(number).alias("latest"),
+    )
+    months = (
+        known.withColumn("latest", F.max("latest").over(Window.partitionBy()))
+        .withColumn("number", F.explode(F.sequence(F.lit(first_year * 12), "latest")))
+        .selectExpr(
+            *series,
+            "int(number DIV 12) AS ano",
+            "number % 12 + 1 AS mes",
+            "zeroifnull(totals[number]) AS total",
+        )
+    )
+    timeline = Window.partitionBy(*series).orderBy("ano", "mes")
+    so_far = F.sum("total").over(Window.partitionBy(*series, "ano").orderBy("mes"))
+    last_twelve = F.sum("total").over(timeline.rowsBetween(-11, 0)).cast(MONEY_TOTAL)
+    return (
+        months.withColumn("total_ytd", so_far.cast(MONEY_TOTAL))
+        .withColumn("previous_ytd", F.lag("total_ytd", 12).over(timeline))
+        .withColumn("growth_ytd_pct", growth_pct("previous_ytd", "total_ytd"))
+        .withColumn("total_12m", F.when(F.row_number().over(timeline) >= 12, last_twelve))
+    )
+
+
 def forecast(revenue: DataFrame, year: int = 2024, min_points: int = 24) -> DataFrame:
     """Forecast the months of `year` for each state and tax, beside the `actual` amounts so far.
 

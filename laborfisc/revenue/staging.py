@@ -56,6 +56,13 @@ def stage(returns: DataFrame, directory: DataFrame) -> DataFrame:
     return named.select(*STATE_MONTH, "nome_uf", "regiao", *TAXES)
 
 
+def known_taxes(taxes: list[str]) -> list[str]:
+    """The names as they are, if there is at least one and each is that of a tax."""
+    if not taxes or not set(taxes) <= set(TAXES):
+        raise JobError(f"Choose one or more of the taxes {', '.join(TAXES)}")
+    return taxes
+
+
 def tax_totals(
     returns: DataFrame,
     by: Sequence[str] = STATE_MONTH,
@@ -67,9 +74,7 @@ def tax_totals(
     Returns are summed while they are still wide, and only the totals are unpivoted. Taxes that a
     report does not tell apart can be `pooled` into one row, which takes one sum instead of many.
     """
-    chosen = {*taxes, *pooled}
-    if not chosen or not chosen <= set(returns.columns):
-        raise JobError(f"Choose one or more of the taxes {', '.join(TAXES)}")
+    known_taxes([*taxes, *pooled])
     amounts = {tax: tax for tax in taxes}
     if pooled:
         added = " + ".join(f"zeroifnull({tax})" for tax in pooled)

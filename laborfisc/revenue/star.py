@@ -25,10 +25,10 @@ DIMENSION_KEYS = {
     "dim_tributo": "sk_tributo",
 }
 
-# The fact is stored in one folder per year. Filtering on this column skips the other years.
-YEAR_PARTITION = "particao_ano"
+FACT = "fato_arrecadacao"
 
-_PARTITIONS = {"fato_arrecadacao": [YEAR_PARTITION]}
+# The fact lies in one folder per month, so a filter on the joined calendar skips all other months.
+_PARTITIONS = {FACT: ["sk_tempo"]}
 
 
 class Star(NamedTuple):
@@ -77,37 +77,43 @@ def tax_dimension(spark: SparkSession) -> DataFrame:
 
 
 def location_dimension(
-    returns: DataFrame, directory: DataFrame, years: Sequence[int] = YEARS
+    returns: DataFrame, directory: DataFrame | None, years: Sequence[int] = YEARS
 ) -> DataFrame:
-    """One open version per state that has a return, null and unlisted states included."""
-    present = with_states(returns.select("sigla_uf").distinct(), directory)
+    """One open version per state that has a return, null and unlisted states included.
+
+    Staged returns carry their state's name and region, and need no directory.
+    """
+    if directory is None:
+        present = returns.select("sigla_uf", "nome_uf", "regiao").distinct()
+    else:
+        present = with_states(returns.select("sigla_uf").distinct(), directory)
     return first_versions(present, valid_from=date(min(years), 1, 1))
 
 
-def fact_table(returns: DataFrame, locations: DataFrame) -> DataFrame:
+def fact_table(returns: DataFrame, locations: DataFrame, by_month: bool = False) -> DataFrame:
     """Nine facts per return, dated on the first of its month. Null amounts stay null.
 
-    The location is looked up before the taxes are unpivoted, once per return.
+    The location is looked up before the taxes are unpivoted, once per return. `by_month` gathers
+    the returns of a month at that point too, so that storing the fact makes few and large files.
     """
     keys = broadcast_if_small(locations).select("sigla_uf", "sk_localidade")
-    keyed = join_null_safe(returns, keys, ["sigla_uf"]).withColumns(
-        {"sk_tempo": date_key("ano", "mes", F.lit(1)), YEAR_PARTITION: F.col("ano")}
-    )
+    keyed = join_null_safe(returns, keys, ["sigla_uf"])
+    keyed = keyed.withColumn("sk_tempo", date_key("ano", "mes", F.lit(1)))
+    if by_month:
+        keyed = keyed.hint("rebalance", "sk_tempo")
     amounts = ", ".join(f"{key}, {tax}" for key, tax in enumerate(TAXES, 1))
-    return keyed.selectExpr(
-        "sk_tempo",
-        "sk_localidade",
-        f"stack({len(TAXES)}, {amounts}) AS (sk_tributo, valor)",
-        YEAR_PARTITION,
-    )
+    facts = f"stack({len(TAXES)}, {amounts}) AS (sk_tributo, valor)"
+    return keyed.selectExpr("sk_tempo", "sk_localidade", facts)
 
 
-def build(returns: DataFrame, directory: DataFrame, years: Sequence[int] = YEARS) -> Star:
-    """Model the returns of `years`. The calendar runs one year past them."""
+def build(
+    returns: DataFrame, locations: DataFrame, years: Sequence[int] = YEARS, by_month: bool = False
+) -> Star:
+    """Model the returns of `years` around a location dimension. The calendar runs a year longer."""
     spark = returns.sparkSession
     calendar = time_dimension(spark, date(min(years), 1, 1), date(max(years) + 1, 12, 31))
-    locations = materialize(location_dimension(returns, directory, years))
-    return Star(calendar, locations, tax_dimension(spark), fact_table(returns, locations))
+    locations = materialize(locations)
+    return Star(calendar, locations, tax_dimension(spark), fact_table(returns, locations, by_month))
 
 
 def store(star: Star, lake: Lake, **notes: Any) -> Star:
@@ -148,9 +154,12 @@ def denormalize(star: Star) -> DataFrame:
     return flat.select(*when, "sigla_uf", "nome_uf", "regiao", "bk_tributo", "descricao", "valor")
 
 
-def monthly_totals(star: Star) -> DataFrame:
+def monthly_totals(star: Star, years: Sequence[int] | None = None) -> DataFrame:
     """As `denormalize`, with the facts summed per month, state and tax before they are joined."""
-    by_keys = star.fato_arrecadacao.groupBy(*DIMENSION_KEYS.values())
+    facts = star.fato_arrecadacao
+    if years is not None:
+        facts = facts.where(F.expr("sk_tempo DIV 10000").isin(*years))
+    by_keys = facts.groupBy(*DIMENSION_KEYS.values())
     return denormalize(star._replace(fato_arrecadacao=by_keys.agg(F.sum("valor").alias("valor"))))
 
 

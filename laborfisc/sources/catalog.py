@@ -17,35 +17,47 @@ def publish_bundle(
 ) -> dict[str, DataFrame]:
     """Store the frames and point the tables `<namespace>.<name>` at them.
 
-    The namespace is created if it is absent. The catalog changes only after all files are written.
-    The tables are external, so replacing one removes no data; a managed table is never replaced.
+    The namespace is created if it is absent. The tables are external, so replacing one removes no
+    data; a managed table is never replaced.
+
+    A catalog swaps one table at a time. All are therefore made ready under other names first, and
+    the last of `frames`, which holds the keys of the others, is withdrawn before they change and
+    returns after them. A reader may find it absent, but never beside another publication's tables.
     """
     spark = bundle.spark
     catalog = spark.catalog
     tables = {name: f"{namespace}.{name}" for name in frames}
-    existing = [table for table in tables.values() if catalog.tableExists(table)]
-    for table in existing:
+    drafts = {name: f"{table}_next" for name, table in tables.items()}
+    for table in filter(catalog.tableExists, [*tables.values(), *drafts.values()]):
         if catalog.getTable(table).tableType != "EXTERNAL":
             raise JobError(f"{table} is not an external table; publish to another namespace")
 
-    bundle.replace(frames, partition_by)
+    def drop(table: str) -> None:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+
+    written = bundle.write(frames, partition_by)
     # The catalog would take a relative path from its own warehouse folder.
-    root, folder = map(Files(spark, bundle.path).absolute, (bundle.path, bundle.current()))
+    root, folder = map(Files(spark, bundle.path).absolute, (bundle.path, written))
     spark.sql(
         "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :path",
         {"namespace": namespace, "path": root},
     )
-    for name, table in tables.items():
-        if table in existing:
-            spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    for name, draft in drafts.items():
+        drop(draft)
         columns = ", ".join(f"`{column}` {kind}" for column, kind in frames[name].dtypes)
         partitions = ", ".join(partition_by.get(name, ()))
         spark.sql(
             f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING {bundle.file_format.name}"
             + (f" PARTITIONED BY ({partitions})" if partitions else "")
             + " LOCATION :path",
-            {"table": table, "path": f"{folder}/{name}"},
+            {"table": draft, "path": f"{folder}/{name}"},
         )
         if partitions:
-            catalog.recoverPartitions(table)
+            catalog.recoverPartitions(draft)
+
+    for table in reversed(tables.values()):
+        drop(table)
+    for name, table in tables.items():
+        rename = "ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)"
+        spark.sql(rename, {"draft": drafts[name], "table": table})
     return {name: spark.table(table) for name, table in tables.items()}

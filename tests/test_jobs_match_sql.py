@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives the same columns, types and rows as that SQL."""
 
+from datetime import datetime
+
 import pytest
 
 from laborfisc.errors import MissingInputError
@@ -16,6 +18,9 @@ NEED_FILES = {
     "rejected_csv_lines",
 }
 
+# What a job must be told to give the result that its SQL states.
+OPTIONS = {"publish_revenue_warehouse": {"loaded_at": datetime(2025, 1, 1)}}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> str:
@@ -26,7 +31,8 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", list(filter(has_sql, JOBS)))
 def test_job_matches_its_sql(spark, request, name, folder):
     source_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, source_dir), sql_for(name), source_dir)
+    result = JOBS[name](spark, source_dir, **OPTIONS.get(name, {}))
+    assert_matches_sql(result, sql_for(name), source_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_FILES])

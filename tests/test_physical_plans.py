@@ -8,7 +8,7 @@ from laborfisc.labour import gold, inputs
 from laborfisc.plain_sql import sql_for
 from laborfisc.registry import JOBS
 from laborfisc.sources.tables import read_source
-from tests.compare import assert_matches_sql, plan
+from tests.compare import assert_matches_sql, files_under, plan
 
 REPORTS = [
     "annual_job_balance",
@@ -87,10 +87,19 @@ def test_a_source_that_is_partitioned_by_year_is_pruned(spark, small_dir, tmp_pa
         assert_matches_sql(JOBS[name](spark, str(tmp_path)), sql_for(name), small_dir)
 
 
-def test_a_year_of_the_stored_fact_reads_one_partition(spark, small_dir, lake):
-    JOBS["build_revenue_warehouse"](spark, small_dir, lake.root)
-    text = plan(JOBS["warehouse_sql"](spark, small_dir, lake.root))
-    assert re.search(r"PartitionFilters: \[[^\]]*particao_ano#\d+ = 2023", text)
+def test_a_filter_on_the_calendar_prunes_the_stored_fact(spark, small_dir, lake):
+    JOBS["load_revenue_increment"](spark, small_dir, lake.root)
+    for path in files_under(lake.root):
+        if "sk_tempo=2022" in path.parent.name:
+            path.write_text("made up, and unreadable if 2022 were scanned")
+    answer = JOBS["warehouse_sql"](spark, small_dir, lake.root)
+    assert re.search(r"PartitionFilters: \[[^\]]*dynamicpruningexpression\(sk_tempo", plan(answer))
+    assert_matches_sql(answer, sql_for("warehouse_sql"), small_dir)
+
+
+def test_wage_positions_are_attached_in_one_scan_and_one_join(spark, small_dir):
+    text = plan(JOBS["wage_position_in_occupation"](spark, small_dir))
+    assert (text.count("links.parquet"), text.count("Join ")) == (1, 1)
 
 
 def test_only_the_wanted_cube_is_parsed_and_only_once(spark, small_dir):
