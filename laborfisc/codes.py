@@ -87,6 +87,10 @@ EDUCATION_CUBE = "7322"
 CENSUS_CUBES = ("10264", "10266", "10268")
 CENSUS_YEAR = 2022
 
+# The census cube of earnings, and its variable of mean earnings.
+CENSUS_EARNINGS_CUBE = "10268"
+MEAN_EARNINGS = "8402"
+
 # Variables of the household-survey cubes.
 PEOPLE = "140"
 USUAL_EARNINGS = "8101"

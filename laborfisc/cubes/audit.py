@@ -37,14 +37,16 @@ def cube_revisions(files: DataFrame) -> DataFrame:
     """Per cube: how many of its numbers were downloaded again, and how many of those changed.
 
     Tables that average all downloads differ from those that take the latest by these revisions.
-    `mean_revision_pct` is their mean size, from a cell's first download to its last.
+    `mean_revision_pct` is their mean size, from a cell's first download to its last. A download is
+    a file; where one file holds a number twice, its last counts.
     """
+    cell = ["tabela_id", "coordinates"]
     cells = page_cells(parse_pages(cube_files_only(files))).withColumn("valor", parse_number("v"))
-    download = F.struct("file_id", "pos")
-    change = percent_above(F.max_by("valor", download), F.min_by("valor", download))
+    downloads = cells.where("valor IS NOT NULL").groupBy(*cell, "file_id")
+    change = percent_above(F.max_by("valor", "file_id"), F.min_by("valor", "file_id"))
     histories = (
-        cells.where("valor IS NOT NULL")
-        .groupBy("tabela_id", "nivel", "territorio", "periodo", "variavel", "sexo_cod", "categoria")
+        downloads.agg(F.max_by("valor", "pos").alias("valor"))
+        .groupBy(*cell)
         .agg(
             F.count("*").alias("downloads"),
             (F.min("valor") < F.max("valor")).alias("revised"),

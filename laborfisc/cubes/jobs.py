@@ -1,10 +1,18 @@
-"""Entry points for planning and checking cube downloads."""
+"""Entry points for planning, checking, collecting and merging cube downloads."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborfisc.cubes import audit, catalog, requests
+from laborfisc.cubes import audit, catalog, current, requests
+from laborfisc.sources.cubes import PAGES, page_cells
+from laborfisc.sources.formats import JSON_LINES
+from laborfisc.sources.lake import Lake
+from laborfisc.sources.landing import Accumulation
 from laborfisc.sources.tables import read_source
 
+log = logging.getLogger(__name__)
+
 
 def cube_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """The territorial level and classification members to collect each cube with."""
@@ -29,10 +37,41 @@ def request_period_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_cube_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each request names a cube, level, kind of period and classifications that exist."""
     wanted = read_source(spark, source_dir, "cube_requests")
-    return requests.validate_requests(wanted, read_source(spark, source_dir, "cube_metadata"))
+    checked = requests.validate_requests(wanted, read_source(spark, source_dir, "cube_metadata"))
+    return checked.select("request_id", "status")
 
 
 def request_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many downloaded cells and periods each request has."""
     wanted = read_source(spark, source_dir, "cube_requests")
     return requests.request_coverage(wanted, read_source(spark, source_dir, "cube_files"))
+
+
+def collect_requested_cells(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Land every downloaded cell that a valid request asks for, once, and return all that landed.
+
+    A later run adds only new cells. Invalid requests are stored as `reports/invalid_cube_requests`.
+    """
+    lake = Lake(spark, lake_dir)
+    wanted = read_source(spark, source_dir, "cube_requests")
+    checked = requests.validate_requests(wanted, read_source(spark, source_dir, "cube_metadata"))
+    report = lake.table("reports/invalid_cube_requests")
+    if n_invalid := report.replace(checked.where("status != 'ok'")).count():
+        log.warning("%d invalid requests are left out; see %s", n_invalid, report.current())
+
+    files = read_source(spark, source_dir, "cube_files")
+    bronze = Accumulation(spark, f"{lake.root}/bronze/requested", JSON_LINES, PAGES)
+    requests.land_new_cells(bronze, requests.requested_cells(checked.where("status = 'ok'"), files))
+    return page_cells(bronze.read()).select(
+        "file_id", "pos", "tabela_id", "nivel", "territorio", "periodo", "variavel", "sexo_cod", "v"
+    )
+
+
+def current_cube_values(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Merge the source's downloads into the stored table of each observation's current value."""
+    table = Lake(spark, lake_dir).silver("cube_values")
+    return current.merge_downloads(table, read_source(spark, source_dir, "cube_files")).drop("pos")

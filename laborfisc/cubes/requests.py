@@ -9,6 +9,7 @@ from laborfisc.functions.arithmetic import sum_or_zero
 from laborfisc.functions.periods import expand_periods, quarter_year
 from laborfisc.operators.joins import broadcast_if_small, size_checked
 from laborfisc.sources.cubes import cube_files_only, page_cells, parse_pages
+from laborfisc.sources.landing import Accumulation
 
 _SLICE_KEYS = ["tabela_id", "nivel", "periodo", "everywhere", "territorio"]
 
@@ -22,7 +23,7 @@ def request_period_spine(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each request's first fault against its cube's metadata, or 'ok'."""
+    """Add each request's `status`: its first fault against its cube's metadata, or 'ok'."""
     offers = describe_cubes(metadata).where("readable")
     offers = offers.selectExpr(
         "tabela_id", "frequencia <=> 'trimestral' AS quarterly", "levels", "classification_ids"
@@ -42,7 +43,7 @@ def validate_requests(requests: DataFrame, metadata: DataFrame) -> DataFrame:
     return (
         requests.join(broadcast_if_small(offers), "tabela_id", "left")
         .withColumn("periods", expand_periods("periodos"))
-        .select("request_id", status.alias("status"))
+        .select(*requests.columns, status.alias("status"))
     )
 
 
@@ -64,6 +65,38 @@ def request_coverage(requests: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def requested_cells(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Each downloaded cell that at least one request asks for, once.
+
+    Requests first shrink to distinct slices. A cell then looks up two of them at most, that of its
+    own territory and that of all territories, however many requests its cube has.
+    """
+    any_sex = F.bool_or(~F.col("by_sex").eqNullSafe(True)).alias("any_sex")
+    slices = size_checked(_wanted_slices(requests).groupBy(*_SLICE_KEYS).agg(any_sex))
+    keys = ["tabela_id", "nivel", "periodo"]
+    of_all = slices.where("everywhere").selectExpr(*keys, "any_sex AS any_sex_of_all")
+    of_own = slices.where("NOT everywhere").drop("everywhere")
+    # Null if neither slice is wanted, and else whether one of them also wants totals of both sexes.
+    widest = F.greatest("any_sex_of_all", "any_sex")
+    cells = page_cells(parse_pages(cube_files_only(files)))
+    return (
+        cells.join(of_all, keys, "left")
+        .join(of_own, [*keys, "territorio"], "left")
+        .where(widest | (widest.isNotNull() & F.col("sexo_cod").isin(*codes.CUBE_SEXES)))
+        .select(*cells.columns)
+    )
+
+
+def land_new_cells(bronze: Accumulation, cells: DataFrame) -> None:
+    """Add the cells that have not landed yet, whole and under their page's header, by cube."""
+    landed = bronze.read().select("file_id", F.explode("cells.pos").alias("pos"))
+    pages = cells.join(landed, ["file_id", "pos"], "left_anti").groupBy("file_id", "tabela_id")
+    in_order = F.array_sort(
+        F.collect_list(F.struct("pos", "fields")), lambda one, other: one["pos"] - other["pos"]
+    )
+    bronze.add(pages.agg(F.first("header").alias("header"), in_order.alias("cells")), "tabela_id")
+
+
 def _wanted_slices(requests: DataFrame) -> DataFrame:
     """At least one row per request; one per period and listed territory if it has any."""
     everywhere = F.expr(f"territorios <=> 'all' OR nivel <=> 'n{codes.COUNTRY_LEVEL}'")

@@ -1,8 +1,10 @@
-WITH histories AS (
-    SELECT tabela_id, list(valor ORDER BY file_id, pos) AS history, count(DISTINCT valor) > 1 AS revised
-    FROM ${addressed_cells}
-    WHERE valor IS NOT NULL
-    GROUP BY tabela_id, nivel, territorio, periodo, variavel, sexo_cod, categoria
+WITH downloads AS (
+    FROM ${addressed_cells} WHERE valor IS NOT NULL
+    QUALIFY pos = max(pos) OVER (PARTITION BY file_id, coordinates)
+), histories AS (
+    SELECT tabela_id, list(valor ORDER BY file_id) AS history, count(DISTINCT valor) > 1 AS revised
+    FROM downloads
+    GROUP BY tabela_id, coordinates
 )
 SELECT tabela_id, count(*) AS n_cells, count(*) FILTER (len(history) > 1) AS n_repeated,
        count(*) FILTER (revised) AS n_revised,

@@ -6,42 +6,67 @@ more than a few times.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from laborfisc.functions import filled
 from laborfisc.functions.arithmetic import exact_mean, percent, percent_above, ratio, sum_or_zero
 from laborfisc.functions.labels import occupation_group, sector
+from laborfisc.functions.text import parse_integer
 from laborfisc.labour.measures import WAGE, hires_and_separations, hiring_wage, of_men, of_women
 
+GROUP_KEYS = ["sigla_uf", "ano", "sexo", "faixa_etaria", "cbo_grupamento"]
+
 
 def labour_consolidated(links: DataFrame, movements: DataFrame) -> DataFrame:
     """Stock, wages, gap and flow per state, year, sex, age band and major occupation group."""
-    keys = ["sigla_uf", "ano", "sexo", "faixa_etaria", "cbo_grupamento"]
-    banded = links.withColumnRenamed("faixa_etaria_calculada", "faixa_etaria")
-    stock, flow = (
-        rows.withColumn("cbo_grupamento", occupation_group("cbo_2002"))
-        .where(filled("sigla_uf", "sexo", "faixa_etaria"))
-        .groupBy(*keys)
-        for rows in (banded, movements)
+    both = _group_stock(links).join(_group_flow(movements), GROUP_KEYS, "full")
+    return both.fillna(0, ["pessoas_ocupadas", "saldo_empregos"])
+
+
+def quarterly_panel(
+    links: DataFrame, movements: DataFrame, informality: DataFrame, directory: DataFrame
+) -> DataFrame:
+    """The consolidated table by quarter, beside the survey's informality rate of state and sex.
+
+    A group with links has all four quarters and repeats its yearly stock, wage and gap in each. Any
+    other has only the quarters of its movements. Survey and directory neither add nor drop rows.
+    """
+    stock = _group_stock(links).withColumn("trimestre", F.explode(F.lit([1, 2, 3, 4])))
+    dated = movements.withColumn("trimestre", F.expr("int((mes + 2) DIV 3)"))
+    states = directory.select(
+        F.col("sigla").alias("sigla_uf"),
+        parse_integer("id_uf").alias("uf_cod"),
+        F.col("nome").alias("uf_nome"),
     )
-    both = stock.agg(F.count("*").alias("jobs"), exact_mean(WAGE).alias("rendimento_medio")).join(
-        flow.agg(
-            F.sum("saldo_movimentacao").alias("saldo"),
-            exact_mean(hiring_wage()).alias("salario_medio_admissao"),
-        ),
-        keys,
-        "full",
+    return (
+        stock.join(_group_flow(dated, "trimestre"), [*GROUP_KEYS, "trimestre"], "full")
+        .fillna(0, ["pessoas_ocupadas", "saldo_empregos"])
+        .join(states.distinct(), "sigla_uf", "left")
+        .withColumn("periodo", F.expr("ano * 100 + trimestre"))
+        .join(informality, ["uf_cod", "periodo", "sexo"], "left")
+        .select(
+            *("sigla_uf", "uf_cod", "uf_nome", "ano", "trimestre"),
+            *("sexo", "faixa_etaria", "cbo_grupamento", "rendimento_medio", "pessoas_ocupadas"),
+            *("taxa_informalidade", "gap_salarial_pct", "saldo_empregos", "salario_medio_admissao"),
+        )
     )
-    both_sexes = Window.partitionBy(*[key for key in keys if key != "sexo"])
-    men, women = (F.max(of("rendimento_medio")).over(both_sexes) for of in (of_men, of_women))
-    return both.select(
-        *keys,
-        F.zeroifnull("jobs").alias("pessoas_ocupadas"),
-        "rendimento_medio",
-        percent_above(men, women).alias("gap_salarial_pct"),
-        F.zeroifnull("saldo").alias("saldo_empregos"),
-        "salario_medio_admissao",
+
+
+def town_profile(links: DataFrame, movements: DataFrame, earnings: DataFrame) -> DataFrame:
+    """One year's formal jobs, wages and net hires per town and sex, beside its census earnings."""
+    keys = ["id_municipio", "sexo"]
+    stock, flow = (rows.where(filled(*keys)).groupBy(*keys) for rows in (links, movements))
+    gaps = {
+        "gap_formal_pct": _gap_on_both_rows("salario_medio", keys),
+        "gap_censo_pct": _gap_on_both_rows("rendimento_censo", keys),
+    }
+    return (
+        stock.agg(F.count("*").alias("n_vinculos"), exact_mean(WAGE).alias("salario_medio"))
+        .join(flow.agg(F.sum("saldo_movimentacao").alias("saldo")), keys, "full")
+        .join(earnings, keys, "full")
+        .fillna(0, ["n_vinculos", "saldo"])
+        .withColumns(gaps)
     )
 
 
@@ -128,6 +153,32 @@ def hiring_wage_against_stock(links: DataFrame, movements: DataFrame) -> DataFra
     )
 
 
+def _grouped(rows: DataFrame, *also: str) -> GroupedData:
+    complete = rows.where(filled("sigla_uf", "sexo", "faixa_etaria"))
+    classed = complete.withColumn("cbo_grupamento", occupation_group("cbo_2002"))
+    return classed.groupBy(*GROUP_KEYS, *also)
+
+
+def _group_stock(links: DataFrame) -> DataFrame:
+    stock = _grouped(links.withColumnRenamed("faixa_etaria_calculada", "faixa_etaria")).agg(
+        F.count("*").alias("pessoas_ocupadas"), exact_mean(WAGE).alias("rendimento_medio")
+    )
+    return stock.withColumn("gap_salarial_pct", _gap_on_both_rows("rendimento_medio", GROUP_KEYS))
+
+
+def _group_flow(movements: DataFrame, *also: str) -> DataFrame:
+    return _grouped(movements, *also).agg(
+        F.sum("saldo_movimentacao").alias("saldo_empregos"),
+        exact_mean(hiring_wage()).alias("salario_medio_admissao"),
+    )
+
+
+def _gap_on_both_rows(wage: str, keys: Sequence[str]) -> Column:
+    """The gap between the rows that differ only in sex, unrounded."""
+    both_sexes = Window.partitionBy(*[key for key in keys if key != "sexo"])
+    return percent_above(*(F.max(of(wage)).over(both_sexes) for of in (of_men, of_women)))
+
+
 def _as_of_next_year(links: DataFrame) -> DataFrame:
     """The stock of 31 December is the opening stock of the year after."""
     return links.withColumn("ano", F.col("ano") + 1)

@@ -152,6 +152,17 @@ def store(lake: Lake, name: str, table: DataFrame) -> DataFrame:
     return lake.gold(name).replace(table.sortWithinPartitions(*_ROW_ORDER[name]))
 
 
+def control_totals(table: DataFrame) -> DataFrame:
+    """Per state and year, the rows of one of the five gold tables and the sum of its wage column."""
+    wage = next(name for name in table.columns if name.startswith("salario"))
+    if "uf_cod" in table.columns:
+        state, year = F.col("uf_cod").cast("string"), F.expr("int(left(periodo, 4))")
+    else:
+        state, year = F.col("sigla_uf"), F.col("ano")
+    groups = table.groupBy(state.alias("uf"), year.alias("ano"))
+    return groups.agg(F.count("*").alias("n_rows"), sum_or_zero(wage).alias("wage_sum"))
+
+
 def absent_sexes(gaps: DataFrame) -> list[str]:
     """The sexes that have no wage anywhere in a gap table."""
     counts = gaps.agg(F.count("salario_masculino"), F.count("salario_feminino")).first()

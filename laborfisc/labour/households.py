@@ -60,6 +60,18 @@ def census_by_sex(cells: DataFrame, year: int = codes.CENSUS_YEAR) -> DataFrame:
     )
 
 
+def town_earnings(cells: DataFrame, year: int = codes.CENSUS_YEAR) -> DataFrame:
+    """The most recently downloaded mean earnings per town and sex, from the census cube."""
+    of_towns = (F.col("nivel") == f"n{codes.TOWN_LEVEL}") & filled("municipio_cod")
+    chosen = cells.where(of_towns & (F.col("variavel") == codes.MEAN_EARNINGS))
+    return (
+        normalize_survey(chosen, "municipio_cod", "file_id", "pos")
+        .where((F.col("periodo") == year) & filled("sexo", "valor"))
+        .groupBy(F.col("municipio_cod").alias("id_municipio"), "sexo")
+        .agg(F.max_by("valor", F.struct("file_id", "pos")).alias("rendimento_censo"))
+    )
+
+
 def _values_of(cells: DataFrame, *variables: str) -> DataFrame:
     chosen = cells.where(F.col("variavel").isin(*variables))
     typed = normalize_survey(chosen, "variavel", "file_id", "pos")

@@ -2,11 +2,12 @@
 
 Every job takes a session and the folder of the source tables, and returns its result. Jobs that
 store something take a `lake_dir` and return what they read back; without one, they work in a new
-folder under `spark.checkpoint.dir`. Summaries read the gold tables stored in `lake_dir`, or else
+folder under `spark.checkpoint.dir`. A gold table is built from its silver table if `lake_dir` holds
+that, and else from the whole source. Summaries read the gold tables stored in `lake_dir`, or else
 compute them over the whole source.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborfisc import codes
-from laborfisc.errors import IntegrityError
+from laborfisc.errors import IntegrityError, MissingInputError
 from laborfisc.labour import (
     equity,
     flows,
@@ -22,6 +23,7 @@ from laborfisc.labour import (
     households,
     imputation,
     late,
+    layers,
     models,
     reports,
     silver,
@@ -156,11 +158,18 @@ def silver_links_from_csv(
 def rejected_csv_lines(
     spark: SparkSession, source_dir: str, csv_dir: str | None = None
 ) -> DataFrame:
-    """The lines of both registers' landed CSV files that silver would leave out, and why."""
-    rejects = {
-        register: rejected(extract_lines(spark, source_dir, register, csv_dir))
-        for register in EXTRACTS
-    }
+    """The lines of the registers' landed CSV files that silver would leave out, and why.
+
+    A register without any file is skipped. The job fails only if neither has one.
+    """
+    rejects, absent = {}, []
+    for register in EXTRACTS:
+        try:
+            rejects[register] = rejected(extract_lines(spark, source_dir, register, csv_dir))
+        except MissingInputError as error:
+            absent.append(str(error))
+    if not rejects:
+        raise MissingInputError("; ".join(dict.fromkeys(absent)))
     return stack_labelled("source", rejects)
 
 
@@ -177,12 +186,17 @@ def wage_gap_by_state(
     """Store men's and women's mean survey earnings and their gap, by state and quarter.
 
     All variables of the cube are averaged unless one is chosen, such as '8101' for usual earnings.
-    A sex that is absent from the whole input is logged; if `strict`, it fails the job instead.
+    Silver does not keep the variable, so a choice always reads the source. A sex that is absent from
+    the whole input is logged; if `strict`, it fails the job instead.
     """
-    gaps = _state_gaps(spark, source_dir, variable)
+    lake = Lake(spark, lake_dir)
+    if not variable and layers.has_silver_for(lake, "wage_gap_by_state"):
+        gaps = layers.gold_from_silver(lake, "wage_gap_by_state")
+    else:
+        gaps = _state_gaps(spark, source_dir, variable)
     if strict and (absent := gold.absent_sexes(gaps)):
         raise IntegrityError(f"There are no earnings for {' or '.join(absent)}")
-    stored = gold.store(Lake(spark, lake_dir), "wage_gap_by_state", gaps)
+    stored = gold.store(lake, "wage_gap_by_state", gaps)
     gold.warn_if_one_sided(stored)
     return stored
 
@@ -193,36 +207,51 @@ def female_share_by_education(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def wage_gap_by_education(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, scope: Scope = Scope()
 ) -> DataFrame:
-    """Store the wage gap by state, year and education level. The survey cube is optional."""
-    cells = survey_cells(spark, source_dir, codes.EDUCATION_CUBE, required=False)
-    table = gold.wage_gap_by_education(active_links(spark, source_dir), cells)
-    return gold.store(Lake(spark, lake_dir), "wage_gap_by_education", table)
+    """Store the wage gap by state, year and education level. The survey cube is optional.
+
+    Beside stored silver, that cube is the one which was collected for `scope`.
+    """
+
+    def from_source() -> DataFrame:
+        cells = survey_cells(spark, source_dir, codes.EDUCATION_CUBE, required=False)
+        return gold.wage_gap_by_education(active_links(spark, source_dir), cells)
+
+    return _store_gold(Lake(spark, lake_dir), "wage_gap_by_education", from_source, scope)
 
 
 def wage_gap_by_sector(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store jobs, wages, each sex's share and the wage gap by state, year and sector."""
-    table = gold.wage_gap_by_sector(active_links(spark, source_dir))
-    return gold.store(Lake(spark, lake_dir), "wage_gap_by_sector", table)
+    return _store_gold(
+        Lake(spark, lake_dir),
+        "wage_gap_by_sector",
+        lambda: gold.wage_gap_by_sector(active_links(spark, source_dir)),
+    )
 
 
 def occupation_distribution(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store jobs, wages and each sex's share by year, state and occupation."""
-    table = gold.occupation_distribution(active_links(spark, source_dir))
-    return gold.store(Lake(spark, lake_dir), "occupation_distribution", table)
+    return _store_gold(
+        Lake(spark, lake_dir),
+        "occupation_distribution",
+        lambda: gold.occupation_distribution(active_links(spark, source_dir)),
+    )
 
 
 def job_flow_balance(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store monthly hires, separations, net jobs and hiring wages by state, sex and age band."""
-    table = gold.job_flow_balance(movements(spark, source_dir))
-    return gold.store(Lake(spark, lake_dir), "job_flow_balance", table)
+    return _store_gold(
+        Lake(spark, lake_dir),
+        "job_flow_balance",
+        lambda: gold.job_flow_balance(movements(spark, source_dir)),
+    )
 
 
 def labour_consolidated(
@@ -233,15 +262,40 @@ def labour_consolidated(
     return Lake(spark, lake_dir).gold("labour_consolidated").replace(table)
 
 
+def labour_quarterly_panel(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store formal job stock, wages, wage gap and job flow by quarter, beside informality."""
+    table = flows.quarterly_panel(
+        active_links(spark, source_dir),
+        movements(spark, source_dir),
+        informality_rate(spark, source_dir),
+        read_source(spark, source_dir, "state_directory"),
+    )
+    return Lake(spark, lake_dir).gold("labour_quarterly_panel").replace(table)
+
+
 def merge_late_declarations(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, batch: str = "late"
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    batch: str = "late",
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Store the job flow of on-time declarations, then merge the late ones into their months."""
+    """Merge the source's late declarations into the stored job flow, once per `batch` name.
+
+    On-time declarations are read only to start a table that is absent. `rebuild` replaces the table
+    by the source's on-time and late rows in a single commit, and forgets all other batches.
+    """
     rows = movements(spark, source_dir)
     is_late = F.col("indicador_fora_prazo").eqNullSafe(1)
+    on_time, declared_late = rows.where(~is_late), rows.where(is_late)
     table = Lake(spark, lake_dir).table("live/job_flow_totals")
-    late.store_on_time(table, rows.where(~is_late))
-    return late.restatement(late.merge_late(table, rows.where(is_late), batch))
+    if rebuild:
+        return late.restatement(late.rebuild(table, on_time, declared_late, batch))
+    if not table.exists():
+        late.store_on_time(table, on_time)
+    return late.restatement(late.merge_late(table, declared_late, batch))
 
 
 # Summaries of gold tables
@@ -320,6 +374,19 @@ def census_by_sex(spark: SparkSession, source_dir: str, year: int = codes.CENSUS
     return households.census_by_sex(cubes.page_cells(pages), year)
 
 
+def town_labour_profile(
+    spark: SparkSession, source_dir: str, year: int = codes.CENSUS_YEAR
+) -> DataFrame:
+    """The census year by town and sex: census earnings beside formal jobs, wages and net hires."""
+    files = read_source(spark, source_dir, "cube_files")
+    pages = cubes.parse_pages(cubes.named_files(files, cubes.CENSUS, [codes.CENSUS_EARNINGS_CUBE]))
+    return flows.town_profile(
+        active_links(spark, source_dir).where(F.col("ano") == year),
+        movements(spark, source_dir).where(F.col("ano") == year),
+        households.town_earnings(cubes.page_cells(pages), year),
+    )
+
+
 # Stock and flow
 
 
@@ -409,6 +476,15 @@ def occupation_clusters(
     return models.occupation_clusters(active_links(spark, source_dir), count, min_links)
 
 
+def _store_gold(
+    lake: Lake, name: str, from_source: Callable[[], DataFrame], scope: Scope = Scope()
+) -> DataFrame:
+    own_layers = scope.layers_in(lake)
+    if layers.has_silver_for(own_layers, name):
+        return gold.store(own_layers, name, layers.gold_from_silver(lake, name, scope))
+    return gold.store(own_layers, name, from_source())
+
+
 def _collected(collection: Collection, source_dir: str) -> DataFrame:
     require_complete(collection.landing.path, collection.collect(source_dir))
     return collection.read()

@@ -14,8 +14,13 @@ from laborfisc.sources.lake import Table
 
 def store_on_time(table: Table, movements: DataFrame) -> DataFrame:
     """Start the flow table from the normalized movements that were declared on time."""
-    totals = flow_totals(movements).withColumn("n_late", F.lit(0).cast("bigint"))
-    return table.replace(totals, batches=[])
+    return table.replace(_on_time_totals(movements), batches=[])
+
+
+def rebuild(table: Table, on_time: DataFrame, late: DataFrame, batch: str) -> DataFrame:
+    """Start again from on-time movements and one late batch. Readers never see only the former."""
+    totals = add_totals(_on_time_totals(on_time), _late_totals(late), FLOW_KEYS)
+    return table.replace(totals, batches=[batch])
 
 
 def merge_late(table: Table, movements: DataFrame, batch: str) -> DataFrame:
@@ -26,8 +31,8 @@ def merge_late(table: Table, movements: DataFrame, batch: str) -> DataFrame:
     merged = table.notes()["batches"]
     if batch in merged:
         return table.read()
-    late = flow_totals(movements).withColumn("n_late", F.col("n_movements"))
-    return table.replace(add_totals(table.read(), late, FLOW_KEYS), batches=[*merged, batch])
+    totals = add_totals(table.read(), _late_totals(movements), FLOW_KEYS)
+    return table.replace(totals, batches=[*merged, batch])
 
 
 def restatement(totals: DataFrame) -> DataFrame:
@@ -38,3 +43,11 @@ def restatement(totals: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return flow_balance(totals.withColumn("action", action), "n_late", "action")
+
+
+def _on_time_totals(movements: DataFrame) -> DataFrame:
+    return flow_totals(movements).withColumn("n_late", F.lit(0).cast("bigint"))
+
+
+def _late_totals(movements: DataFrame) -> DataFrame:
+    return flow_totals(movements).withColumn("n_late", F.col("n_movements"))

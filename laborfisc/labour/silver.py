@@ -1,7 +1,6 @@
 """The silver layer: the same records with one set of labels and types, whatever their source."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,6 @@ from pyspark.sql import functions as F
 from laborfisc import codes
 from laborfisc.functions.labels import age_band, decode
 from laborfisc.functions.text import empty_to_null, parse_integer, parse_number
-from laborfisc.session import concurrently
-from laborfisc.sources import extracts
 from laborfisc.sources.lake import Lake
 
 
@@ -64,13 +61,15 @@ def normalize_survey(cells: DataFrame, *also: str) -> DataFrame:
 def store_extracts(
     lake: Lake, name: str, parsed: DataFrame, normalize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Write the good lines of parsed CSV extracts to silver and the bad ones to a quarantine."""
-    good = normalize(extracts.accepted(parsed))
-    writes = [
-        partial(lake.silver(name).replace, good, ["ano"]),
-        partial(lake.table(f"quarantine/{name}").replace, extracts.rejected(parsed)),
-    ]
-    return concurrently(lake.spark, writes)[0]
+    """Write the good lines of parsed CSV extracts to silver and the bad ones to its `rejects`.
+
+    Each line is parsed once, and both sides are committed together.
+    """
+    is_bad = F.col("flaw").isNotNull()
+    rows = normalize(parsed).withColumns(
+        {"line": F.when(is_bad, F.col("line")), "ano": F.when(~is_bad, F.col("ano"))}
+    )
+    return lake.silver(name).replace_with_rejects(rows, is_bad, ["line", "flaw"], ["ano"])
 
 
 def _codes_without_blanks() -> dict[str, Column]:

@@ -5,11 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborfisc import codes
 from laborfisc.errors import JobError
-from laborfisc.labour import gold, jobs, silver
+from laborfisc.labour import gold, jobs, layers, silver
 from laborfisc.labour.collect import CensusCubes, Register, Scope, SurveyCubes
-from laborfisc.operators.stacking import row_counts
+from laborfisc.operators.stacking import row_counts, stack_labelled
 from laborfisc.session import concurrently
 from laborfisc.sources.cubes import page_cells
 from laborfisc.sources.lake import Lake
@@ -32,10 +31,11 @@ class LabourRun:
         self.links = Register(lake, "links", scope)
         self.survey = SurveyCubes(lake, scope)
         self.census = CensusCubes(lake, scope)
+        self._gold_from_silver = partial(layers.gold_from_silver, lake, scope=scope)
 
-    def collect(self) -> None:
+    def collect(self, with_census: bool = True) -> None:
         """Land what bronze lacks of the four sources. A failed part does not stop the others."""
-        sources = [self.movements, self.links, self.survey, self.census]
+        sources = [self.movements, self.links, self.survey] + [self.census] * with_census
         loads = [partial(source.collect, self.source_dir) for source in sources]
         for source, statuses in zip(sources, concurrently(self.lake.spark, loads)):
             require_complete(source.landing.path, statuses)
@@ -50,22 +50,14 @@ class LabourRun:
         writes = [partial(self.lake.silver(name).replace, *table) for name, table in tables.items()]
         concurrently(self.lake.spark, writes)
 
-    def analyse(self) -> None:
-        """Rebuild gold from silver. Women's share by education comes from bronze, if there."""
-        links, movements, survey = (
-            self.lake.silver(name).read() for name in ("links", "movements", "survey")
-        )
-        education = self.survey.landing.read([codes.EDUCATION_CUBE], required=False)
-        tables = {
-            "wage_gap_by_state": gold.wage_gap_by_state(survey),
-            "wage_gap_by_education": gold.wage_gap_by_education(links, page_cells(education)),
-            "wage_gap_by_sector": gold.wage_gap_by_sector(links),
-            "occupation_distribution": gold.occupation_distribution(links),
-            "job_flow_balance": gold.job_flow_balance(movements),
-        }
+    def analyse(self, names: Sequence[str] = tuple(gold.THEMES)) -> dict[str, DataFrame]:
+        """Rebuild some or all gold tables, each from its own silver table, and return them."""
+        tables = {name: self._gold_from_silver(name) for name in names}
         writes = [partial(gold.store, self.lake, name, table) for name, table in tables.items()]
         stored = dict(zip(tables, concurrently(self.lake.spark, writes)))
-        gold.warn_if_one_sided(stored["wage_gap_by_state"])
+        if "wage_gap_by_state" in stored:
+            gold.warn_if_one_sided(stored["wage_gap_by_state"])
+        return stored
 
     def export(self) -> None:
         """Bundle the gold tables."""
@@ -113,10 +105,32 @@ def labour_full_run(
     return run.inventory()
 
 
+def gold_from_stored_silver(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    scope: Scope = Scope(),
+    tables: Sequence[str] = tuple(gold.THEMES),
+) -> DataFrame:
+    """Rebuild gold tables from the silver in `lake_dir`, and give control totals of what is stored.
+
+    A table needs only its own silver table and no source. Without a `lake_dir`, the sources in
+    scope are first collected and normalized into a new lake.
+    """
+    if not tables or not set(tables) <= gold.THEMES.keys():
+        raise JobError(f"Choose one or more of the gold tables {', '.join(gold.THEMES)}")
+    run = LabourRun(Lake(spark, lake_dir), source_dir, scope)
+    if lake_dir is None:
+        run.collect(with_census=False)
+        run.normalize()
+    stored = run.analyse(tables)
+    return stack_labelled("dataset", {name: gold.control_totals(stored[name]) for name in stored})
+
+
 def export_gold_bundle(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Store the five gold tables over all states and years, export them and list the bundle."""
+    """Store the five gold tables as their own jobs do, export them and list the bundle."""
     lake = Lake(spark, lake_dir)
     builders = [
         jobs.wage_gap_by_state,

@@ -89,39 +89,52 @@ def survey_pages(files: DataFrame, *cubes: str) -> DataFrame:
 
 
 def with_role_keys(pages: DataFrame) -> DataFrame:
-    """Add `<role>_key` for every role: the smallest header key that has it, or null."""
+    """Add `<role>_key` for every role: the smallest header key that has it, or null.
+
+    `headings` holds the folded header text of every dimension key.
+    """
     dimensions = F.expr("map_filter(header, (key, text) -> startswith(key, 'D'))")
     folded = F.transform_values(dimensions, lambda _, text: fold_accents(text))
     cases = " ".join(
         f"WHEN text RLIKE '{pattern}' AND endswith(key, 'C') = {is_code} THEN '{role}'"
         for role, (pattern, is_code) in ROLES.items()
     )
-    roles = F.expr(f"transform_values(roles, (key, text) -> CASE {cases} END)")
+    roles = F.expr(f"transform_values(headings, (key, text) -> CASE {cases} END)")
     keys = [
         f"array_min(map_keys(map_filter(roles, (key, role) -> role = '{role}'))) AS {role}_key"
         for role in ROLES
     ]
-    return pages.withColumn("roles", folded).withColumn("roles", roles).selectExpr("*", *keys)
+    return pages.withColumn("headings", folded).withColumn("roles", roles).selectExpr("*", *keys)
 
 
 def page_cells(pages: DataFrame) -> DataFrame:
     """One row per cell: its place, its raw `fields`, and as text its level, value and roles.
 
-    `categoria` joins the sorted codes of all other dimensions, such as an occupation.
+    `coordinates` tells a cube's observations apart, whatever the layout of a page: the sorted pairs
+    of folded heading and code, as in 'ano (codigo)=2022;sexo (codigo)=4'. `categoria` is the same
+    for the dimensions without a role, such as an occupation.
     """
+
+    def pairs(keys: str) -> str:
+        pair = "concat(ifnull(headings[key], ''), '=', ifnull(fields[key], ''))"
+        code_keys = f"filter({keys}, key -> key RLIKE '^D[0-9]+C$')"
+        return f"array_join(sort_array(transform({code_keys}, key -> {pair})), ';')"
+
     cells = with_role_keys(pages).select("*", F.inline_outer("cells")).where("pos IS NOT NULL")
     role_keys = ", ".join(f"{role}_key" for role in ROLES)
-    other_keys = f"filter(array_except(map_keys(roles), array({role_keys})), key -> key LIKE '%C')"
+    other_keys = f"array_except(map_keys(headings), array({role_keys}))"
     return cells.withColumn("territorio", _territory(F.col("fields"))).selectExpr(
         "file_id",
         "pos",
         "tabela_id",
+        "header",
         "fields",
         "concat('n', fields['NC']) AS nivel",
         "territorio",
         "fields['V'] AS v",
         *[f"fields[{role}_key] AS {role}" for role in ROLES],
-        f"array_join(sort_array(transform({other_keys}, key -> fields[key])), ',') AS categoria",
+        f"{pairs(other_keys)} AS categoria",
+        f"{pairs('map_keys(headings)')} AS coordinates",
     )
 
 

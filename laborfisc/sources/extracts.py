@@ -49,11 +49,6 @@ def read_extracts(spark: SparkSession, paths: Sequence[str], schema: StructType)
     return _parse_lines(named.join(size_checked(headers), "file_path"), schema)
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the good lines."""
-    return parsed.where("flaw IS NULL").drop("line", "flaw")
-
-
 def rejected(parsed: DataFrame) -> DataFrame:
     """The bad lines, each with its file and its first flaw."""
     return parsed.where("flaw IS NOT NULL").select("file_name", "line", "flaw")

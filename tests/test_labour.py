@@ -2,19 +2,26 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from laborfisc.errors import IntegrityError, MissingInputError
-from laborfisc.labour import gold, inputs, jobs, late, silver
+from laborfisc.labour import gold, inputs, jobs, late, layers, silver
 from laborfisc.labour.collect import Scope
 from laborfisc.plain_sql import sql_for
-from laborfisc.plans.labour_run import STAGES, export_gold_bundle, labour_full_run
+from laborfisc.plans.labour_run import (
+    STAGES,
+    export_gold_bundle,
+    gold_from_stored_silver,
+    labour_full_run,
+)
+from laborfisc.sources.files import Files
 from laborfisc.sources.formats import REPORT_CSV
 from tests.compare import assert_matches_sql, assert_rows, files_under, rows, table
-from tests.samples import earnings_file, link, movement
+from tests.samples import earnings_file, link, movement, write_sources
 
 LINKS = [
     link(3000, idade=17),
@@ -142,6 +149,43 @@ class TestLateDeclarations:
         late.merge_late(flows, movements.where("mes = 2"), "b")
         assert self.summary(flows) == [(1, 1500, 0, "unchanged"), (2, 500, 1, "inserted")]
 
+    def test_a_rerun_or_a_stopped_run_of_the_job_loses_no_batch(
+        self, spark, sources, lake, tmp_path, monkeypatch
+    ):
+        declared_late = movement(indicador_fora_prazo=1)
+        first = sources(movements=[movement(), declared_late])
+        second = write_sources(tmp_path / "second", movements=[declared_late])
+
+        def merged(source: str, batch: str, **options) -> list[tuple]:
+            flows = jobs.merge_late_declarations(spark, source, lake.root, batch, **options)
+            return rows(flows.select("admissoes", "n_late", "action"))
+
+        assert merged(first, "a") == [(2, 1, "updated")]
+        assert merged(second, "b") == merged(first, "a") == [(3, 2, "updated")]
+        for rebuild in (False, True):
+            with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+                patch.setattr(Files, "create_text", Mock(side_effect=OSError("stopped")))
+                merged(first, "c", rebuild=rebuild)
+        assert merged(second, "b") == [(3, 2, "updated")]
+        assert merged(first, "a", rebuild=True) == [(2, 1, "updated")]
+
+
+class TestGoldFromSilver:
+    @pytest.mark.parametrize("name, silver_name", layers.SILVER_OF.items())
+    def test_a_gold_job_needs_only_its_own_silver_table(self, spark, sources, lake, name, silver_name):
+        source = sources(links=LINKS, movements=[movement()], cube_files=[EARNINGS])
+        getattr(jobs, f"silver_{silver_name}")(spark, source, lake.root)
+        assert_matches_sql(getattr(jobs, name)(spark, "absent", lake.root), sql_for(name), source)
+        totals = gold_from_stored_silver(spark, "absent", lake.root, tables=[name])
+        assert totals.agg(F.sum("n_rows")).first()[0] == lake.gold(name).read().count()
+        assert [other for other in gold.THEMES if lake.gold(other).exists()] == [name]
+
+    def test_without_silver_the_old_gold_table_stays(self, spark, sources, lake):
+        before = rows(jobs.wage_gap_by_sector(spark, sources(links=LINKS), lake.root))
+        with pytest.raises(MissingInputError, match="silver/links"):
+            gold_from_stored_silver(spark, "absent", lake.root, tables=["wage_gap_by_sector"])
+        assert rows(lake.gold("wage_gap_by_sector").read()) == before
+
 
 class TestExport:
     def test_the_bundle_equals_the_gold_tables(self, spark, awkward_dir, lake):

@@ -16,7 +16,7 @@ from laborfisc.sources.extracts import accepted, parse_extracts, read_extracts,
 from laborfisc.sources.schemas import INT, MONEY, TEXT, struct
 from laborfisc.sources.tables import read_source
 from laborfisc.streaming.jobs import stream_survey_wage_gap
-from tests.compare import assert_rows, rows, table
+from tests.compare import assert_rows, files_under, rows, table
 from tests.samples import earnings_file
 
 SCHEMA = struct(ano=INT, code=TEXT, wage=MONEY)
@@ -51,7 +51,7 @@ def test_lines_are_matched_to_their_own_header_and_bad_ones_keep_their_reason(sp
 def test_bad_lines_are_stored_in_a_quarantine(spark, awkward_dir, lake):
     jobs.silver_links_from_csv(spark, awkward_dir, lake.root)
     assert_rows(
-        lake.table("quarantine/links").read(),
+        lake.silver("links").rejects().select("file_name", "line", "flaw"),
         [
             ("rais_2020_4.csv", '1,"",2020,n/d', "bad valor_remuneracao_media"),
             ("rais_2020_4.csv", "1.5,7,2020,1", "bad sexo"),
@@ -70,6 +70,17 @@ def test_csv_files_on_storage_read_as_their_bodies_do(spark, request, tmp_path,
     assert_rows(job(spark, source, csv_dir=str(tmp_path)), rows(job(spark, source)))
 
 
+def test_good_and_bad_lines_are_one_write_under_one_manifest(spark, awkward_dir, lake):
+    jobs.silver_movements_from_csv(spark, awkward_dir, lake.root)
+    names = [path.name for path in files_under(lake.root)]
+    assert names.count("_SUCCESS") == names.count("_manifest.json") == 1
+
+
+def test_bad_lines_are_listed_when_only_one_register_has_files(spark, sources):
+    source = sources(bronze_files=[{"file_name": "rais_1.csv", "body": "ano\n2020\nsoon\n"}])
+    assert_rows(jobs.rejected_csv_lines(spark, source), [("links", "rais_1.csv", "soon", "bad ano")])
+
+
 def test_a_folder_without_extracts_fails_clearly(spark, small_dir, tmp_path):
     with pytest.raises(MissingInputError, match="rais_"):
         jobs.silver_links_from_csv(spark, small_dir, csv_dir=str(tmp_path))
@@ -117,7 +128,7 @@ def test_roles_follow_precedence_and_then_the_smallest_key(spark):
     cells = page_cells(parse_pages(cube_files(spark, body)))
     assert_rows(
         cells.select("uf_cod", "periodo", "sexo_cod", "regiao_cod", "categoria"),
-        [("D3C", "D4C", "D5C", None, "D1C,D6C,D7C")],
+        [("D3C", "D4C", "D5C", None, "=D7C;anos de estudo (codigo)=D1C;sexo (codigo)=D6C")],
     )
 
 
