@@ -23,12 +23,12 @@ log = logging.getLogger("laborfisc")
 OUTPUT_FORMATS = {"parquet": PARQUET, "csv": REPORT_CSV, "json": JSON_LINES}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job, then write its result or show its first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     try:
         result = job(start_session(options["master"]), **_arguments(job, options))
         if options["output"]:
@@ -41,11 +41,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands, derived from the jobs' signatures."""
     parser = argparse.ArgumentParser("laborfisc", description="Labour-market and revenue jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source_dir", help="folder of the source tables")

@@ -153,7 +153,7 @@ def store(lake: Lake, name: str, table: DataFrame) -> DataFrame:
 
 
 def control_totals(table: DataFrame) -> DataFrame:
-    """Per state and year, the rows of one of the five gold tables and the sum of its wage column."""
+    """Per state and year, the rows of a gold table and the sum of its first wage column."""
     wage = next(name for name in table.columns if name.startswith("salario"))
     if "uf_cod" in table.columns:
         state, year = F.col("uf_cod").cast("string"), F.expr("int(left(periodo, 4))")

@@ -186,8 +186,8 @@ def wage_gap_by_state(
     """Store men's and women's mean survey earnings and their gap, by state and quarter.
 
     All variables of the cube are averaged unless one is chosen, such as '8101' for usual earnings.
-    Silver does not keep the variable, so a choice always reads the source. A sex that is absent from
-    the whole input is logged; if `strict`, it fails the job instead.
+    Silver does not keep the variable, so a choice always reads the source. A sex that is absent
+    from the whole input is logged; if `strict`, it fails the job instead.
     """
     lake = Lake(spark, lake_dir)
     if not variable and layers.has_silver_for(lake, "wage_gap_by_state"):

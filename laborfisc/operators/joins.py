@@ -49,9 +49,9 @@ def size_checked(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Data
 def join_counted(records: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach a table with one row per key, whose `n` counts the key's records.
 
-    If it is too large to broadcast, hot keys are salted. Adaptive execution can overlook them, since
-    it goes by bytes and equal records compress to almost none. A record's salt comes from its input
-    partition, so a repeated task gives the same ones.
+    If it is too large to broadcast, hot keys are salted. Adaptive execution can overlook them,
+    since it goes by bytes and equal records compress to almost none. A record's salt comes from its
+    input partition, so a repeated task gives the same ones.
     """
     table = materialize(table)
     if is_small(table):

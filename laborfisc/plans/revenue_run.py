@@ -120,8 +120,8 @@ def reports_from_stored_warehouse(
 ) -> DataFrame:
     """Every figure of some or all standard reports, answered from the star stored in `lake_dir`.
 
-    Of the source, only the population is read. Without a `lake_dir`, the source is first staged in a
-    new lake and the star built from that extract. For one report with its own columns and
+    Of the source, only the population is read. Without a `lake_dir`, the source is first staged in
+    a new lake and the star built from that extract. For one report with its own columns and
     parameters, give the `lake_dir` to that report's job.
     """
     if not reports or not set(reports) <= REPORT_KEYS.keys():

@@ -16,7 +16,7 @@ from laborfisc.streaming import jobs as streaming_jobs
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     """The public functions of a module that take a session and a source folder and give a table."""
 
     def is_job(function: Callable) -> bool:
@@ -41,4 +41,4 @@ _MODULES = (
     streaming_jobs,
 )
 
-JOBS = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS = {name: job for module in _MODULES for name, job in jobs_in(module).items()}

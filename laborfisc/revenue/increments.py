@@ -29,7 +29,7 @@ def month_span(text: str) -> tuple[int, int]:
 
 def load_months(
     lake: Lake, returns: DataFrame, directory: DataFrame, first: int, last: int
-) -> star.Star:
+) -> None:
     """Replace the facts from month `first` to `last` (YYYYMM), also where a month is now empty.
 
     The star is started if it is absent. Its states keep their keys, and its calendar only grows.
@@ -45,12 +45,12 @@ def load_months(
 
     locations = star.location_dimension(returns, directory, years)
     if warehouse.exists():
-        locations = with_new_states(star.load(lake).dim_localidade, locations)
+        locations = with_new_states(warehouse.table("dim_localidade"), locations)
     tables = star.build(returns, locations, years, by_month=True)._asdict()
     days = [month * 100 + 1 for month in months_of(own_years) if first <= month <= last]
     spans = _spans(earlier)
     notes = {"years": years, "loads": spans if spans[-1:] == [span] else [*spans, span]}
-    return star.Star(**warehouse.replace_partitions(tables, star.FACT, "sk_tempo", days, **notes))
+    warehouse.replace_partitions(tables, star.FACT, "sk_tempo", days, **notes)
 
 
 def control_totals(lake: Lake) -> DataFrame:

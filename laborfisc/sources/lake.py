@@ -114,8 +114,8 @@ class VersionedFolder:
         if not self.exists():
             return []
         folder = self.current()
-        base = f"{folder}{inside}"
-        own = [f"{base}/{name}".removeprefix(f"{self.path}/") for name in self._files.names_in(base)]
+        base = f"{folder.rpartition('/')[2]}{inside}"
+        own = [f"{base}/{name}" for name in self._files.names_in(f"{self.path}/{base}")]
         gone = tuple(f"/{by}={value}" for value in replaced)
         parts = [*self.notes(folder).get("kept", []), *own]
         return [part for part in parts if f"/{by}=" in part and not part.endswith(gone)]
@@ -212,20 +212,22 @@ class Bundle(VersionedFolder):
 
     def replace_partitions(
         self, frames: Mapping[str, DataFrame], of: str, by: str, values: Iterable[int], **notes: Any
-    ) -> dict[str, DataFrame]:
+    ) -> None:
         """Replace only some partitions of the table `of`, and the other tables whole."""
         kept = self._partitions_except(by, values, f"/{of}")
-        return self.replace(frames, {of: [by]}, kept=kept, **notes)
+        self.write(frames, {of: [by]}, kept=kept, **notes)
 
     def read(self, folder: str | None = None) -> dict[str, DataFrame]:
         """The tables of a version by name, by default of the current one."""
         folder = folder or self.current()
+        return {name: self.table(name, folder) for name in self.notes(folder)["schemas"]}
+
+    def table(self, name: str, folder: str | None = None) -> DataFrame:
+        """One table of a version, without listing the files of the others."""
+        folder = folder or self.current()
         notes = self.notes(folder)
-        kept = notes.get("kept", [])
-        return {
-            name: self._read(f"{folder}/{name}", schema, [p for p in kept if f"/{name}/" in p])
-            for name, schema in notes["schemas"].items()
-        }
+        kept = [part for part in notes.get("kept", []) if f"/{name}/" in part]
+        return self._read(f"{folder}/{name}", notes["schemas"][name], kept)
 
 
 class Lake:

@@ -50,7 +50,8 @@ def test_only_another_file_repeats_or_revises_a_number(spark, sources):
     assert_rows(jobs.cube_revisions(spark, source), once)
 
     cells = [("2", "1", "4", "41", "2022", "9", "90"), ("2", "1", "5", "41", "2022", "9", "50")]
-    sources(cube_files=[cube_file(3, "censo_10264", "race occupation sex uf year variable", *cells)])
+    reordered = cube_file(3, "censo_10264", "race occupation sex uf year variable", *cells)
+    sources(cube_files=[reordered])
     assert_rows(jobs.cube_revisions(spark, source), [("10264", 3, 2, 1, 10), once[1]])
 
 
@@ -65,7 +66,10 @@ def test_a_census_cube_is_collected_as_its_metadata_offers(spark, sources):
     offers = [metadata("10264", "decenal", ["N1", "N3"], [2]), metadata("10266", "decenal", [], [])]
     assert_rows(
         labour.collect_census_cubes(spark, sources(cube_files=files, cube_metadata=offers)),
-        [(1, 1, "10264", "n3", "41", None, "4", "-"), (3, 1, "10266", "n1", None, None, "0", "2,5")],
+        [
+            (1, 1, "10264", "n3", "41", None, "4", "-"),
+            (3, 1, "10266", "n1", None, None, "0", "2,5"),
+        ],
     )
 
 
@@ -105,7 +109,8 @@ def test_a_request_gets_its_first_fault(spark, sources):
         ("bad_classification", {"classificacoes": "/c2/4,5/c9/all"}),
     ]
     requests = [request(number, **columns) for number, (_, columns) in enumerate(faults)]
-    found = jobs.validate_cube_requests(spark, sources(cube_requests=requests, cube_metadata=OFFERS))
+    source = sources(cube_requests=requests, cube_metadata=OFFERS)
+    found = jobs.validate_cube_requests(spark, source)
     assert_rows(found, enumerate(status for status, _ in faults))
 
 

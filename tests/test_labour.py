@@ -172,7 +172,7 @@ class TestLateDeclarations:
 
 class TestGoldFromSilver:
     @pytest.mark.parametrize("name, silver_name", layers.SILVER_OF.items())
-    def test_a_gold_job_needs_only_its_own_silver_table(self, spark, sources, lake, name, silver_name):
+    def test_a_gold_job_needs_only_its_silver_table(self, spark, sources, lake, name, silver_name):
         source = sources(links=LINKS, movements=[movement()], cube_files=[EARNINGS])
         getattr(jobs, f"silver_{silver_name}")(spark, source, lake.root)
         assert_matches_sql(getattr(jobs, name)(spark, "absent", lake.root), sql_for(name), source)

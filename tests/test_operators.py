@@ -135,8 +135,8 @@ def test_fixed_effects_recover_a_known_gap_among_eleven_thousand_levels(spark):
     job, trade = draw.integers(0, 6000, 200_000), draw.integers(0, 5000, 200_000)
     is_male = draw.random(len(job)) < 0.2 + job / 10_000
     wage = job / 3000 + np.sin(trade) + 0.2 * is_male
-    records = {"job": job, "trade": trade, "sex": np.where(is_male, "m", "f"), "n": 1, "total": wage}
-    cells = spark.createDataFrame(pa.table(pd.DataFrame(records)))
+    records = {"job": job, "trade": trade, "sex": np.where(is_male, "m", "f"), "total": wage}
+    cells = spark.createDataFrame(pa.table(records)).withColumn("n", F.lit(1))
     effects = factor_effects(cells, "sex", ["job", "trade"])
     assert effects["m"] - effects["f"] == pytest.approx(0.2, abs=1e-8)
 

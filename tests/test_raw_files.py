@@ -78,7 +78,8 @@ def test_good_and_bad_lines_are_one_write_under_one_manifest(spark, awkward_dir,
 
 def test_bad_lines_are_listed_when_only_one_register_has_files(spark, sources):
     source = sources(bronze_files=[{"file_name": "rais_1.csv", "body": "ano\n2020\nsoon\n"}])
-    assert_rows(jobs.rejected_csv_lines(spark, source), [("links", "rais_1.csv", "soon", "bad ano")])
+    found = jobs.rejected_csv_lines(spark, source)
+    assert_rows(found, [("links", "rais_1.csv", "soon", "bad ano")])
 
 
 def test_a_folder_without_extracts_fails_clearly(spark, small_dir, tmp_path):

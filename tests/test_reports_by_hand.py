@@ -32,9 +32,12 @@ def test_the_consolidated_table_has_the_groups_of_either_register(spark, sources
 
 
 def test_the_panel_repeats_the_stock_and_splits_the_flow(spark, sources):
-    cells = [(state, "202002", "4", *cell) for state in ("41", "42") for cell in (("8202", "8"), ("8204", "2"))]
+    counts = [("8202", "8"), ("8204", "2")]
+    cells = [(state, "202002", "4", *count) for state in ("41", "42") for count in counts]
     survey = cube_file(1, "pnad_4093", "uf quarter sex variable", *cells)
-    source = sources(links=LINKS, movements=MOVEMENTS, cube_files=[survey], state_directory=DIRECTORY)
+    source = sources(
+        links=LINKS, movements=MOVEMENTS, cube_files=[survey], state_directory=DIRECTORY
+    )
     panel = labour.labour_quarterly_panel(spark, source)
     assert_rows(
         panel.drop("uf_nome", "ano", "faixa_etaria", "cbo_grupamento"),
@@ -49,10 +52,12 @@ def test_the_panel_repeats_the_stock_and_splits_the_flow(spark, sources):
 
 
 def test_a_town_may_be_in_any_of_three_sources(spark, sources):
-    earnings = [("1", "4", "10"), ("1", "4", "30"), ("1", "4", "X"), ("1", "5", "20"), ("2", "5", "-")]
+    earnings = [("1", "4", value) for value in ("10", "30", "X")]
+    earnings += [("1", "5", "20"), ("2", "5", "-")]
+    in_town = {"ano": 2022, "id_municipio": "1"}
     cells = [("2022", "8402", *cell) for cell in earnings]
     source = sources(
-        links=[link(900, ano=2022, id_municipio="1"), link(0, ano=2022, id_municipio="1", sexo=2), link()],
+        links=[link(900, **in_town), link(0, sexo=2, **in_town), link()],
         movements=[movement(ano=2022, balance=-1, id_municipio=town) for town in ("3", "3", None)],
         cube_files=[cube_file(1, "censo_10268", "year variable town sex", *cells)],
     )
@@ -124,8 +129,8 @@ def test_coverage_lists_every_expected_period_and_ignores_the_others(spark, sour
 
 
 def test_revenue_per_inhabitant_puts_ties_in_order_and_unknowns_last(spark, sources):
-    amounts = [(2023, "SP", 30), (2023, "SP", 10), (2023, "RJ", 20), (2022, "RJ", 20), (2023, "AC", 9)]
-    amounts += [(2023, "PR", None), (2024, None, 99)]
+    amounts = [(2023, "SP", 30), (2023, "SP", 10), (2023, "RJ", 20), (2022, "RJ", 20)]
+    amounts += [(2023, "AC", 9), (2023, "PR", None), (2024, None, 99)]
     people = [(2023, "SP", 4), (2023, "RJ", 2), (2022, "RJ", 2), (2023, "AC", 0)]
     source = sources(
         revenue_wide=[tax_return(year, 1, state, irpf=amount) for year, state, amount in amounts],
@@ -161,7 +166,8 @@ def test_a_month_belongs_to_the_version_of_its_first_day(spark, sources):
     snapshot = {"data_snapshot": date(2020, 2, 2), "sigla": "PR", "nome": "Novo", "regiao": None}
     returns = [tax_return(2020, month, "PR", irpf=10**month) for month in (1, 2, 3)]
     returns.append(tax_return(2020, 1, "EX", irpf=1))
-    source = sources(revenue_wide=returns, state_directory=DIRECTORY, state_snapshots=[snapshot] * 2)
+    snapshots = [snapshot, snapshot]
+    source = sources(revenue_wide=returns, state_directory=DIRECTORY, state_snapshots=snapshots)
     assert_rows(
         revenue.revenue_by_location_version(spark, source).drop("ano"),
         [("PR", "Paraná", "Sul", 110), ("PR", "Novo", None, 1000), ("EX", None, None, 1)],
@@ -186,7 +192,11 @@ def test_a_month_without_amounts_is_no_observation_of_volatility(spark, sources)
     ]
     assert_rows(
         revenue.tax_volatility(spark, sources(revenue_wide=returns), count=3),
-        [(1, "IRPF", 2, math.sqrt(200) / 20), (2, "CIDE COMBUSTIVEIS", 1, None), (3, "COFINS", 2, None)],
+        [
+            (1, "IRPF", 2, math.sqrt(200) / 20),
+            (2, "CIDE COMBUSTIVEIS", 1, None),
+            (3, "COFINS", 2, None),
+        ],
     )
 
 
@@ -199,7 +209,7 @@ def test_a_seasonal_index_needs_thirteen_months_in_a_row(spark, sources):
 
 
 def test_a_backtest_scores_only_the_months_that_are_known(spark, sources):
-    doubling = [(year, month, 100 * (year - 2020)) for year in (2021, 2022) for month in range(1, 13)]
+    doubling = [(2020 + n, month, 100 * n) for n in (1, 2) for month in range(1, 13)]
     known = [*doubling, (2023, 1, 500), (2023, 2, 300)]
     returns = [tax_return(year, month, "SP", irpf=amount) for year, month, amount in known]
     found = revenue.forecast_backtest(spark, sources(revenue_wide=returns))
