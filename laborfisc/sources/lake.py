@@ -25,7 +25,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from laborfisc.errors import MissingInputError
+from laborfisc.errors import JobError, MissingInputError
 from laborfisc.session import concurrently
 from laborfisc.sources.files import Files
 from laborfisc.sources.formats import PARQUET, REPORT_CSV, Format
@@ -115,10 +115,12 @@ class VersionedFolder:
             return []
         folder = self.current()
         base = f"{folder.rpartition('/')[2]}{inside}"
-        own = [f"{base}/{name}" for name in self._files.names_in(f"{self.path}/{base}")]
+        own = [name for name in self._files.names_in(f"{self.path}/{base}") if name[0] not in "._"]
+        if not all(name.startswith(f"{by}=") for name in own):
+            raise JobError(f"{folder}{inside} is not partitioned by {by}; rebuild it as a whole")
         gone = tuple(f"/{by}={value}" for value in replaced)
-        parts = [*self.notes(folder).get("kept", []), *own]
-        return [part for part in parts if f"/{by}=" in part and not part.endswith(gone)]
+        parts = [*self.notes(folder).get("kept", []), *(f"{base}/{name}" for name in own)]
+        return [part for part in parts if not part.endswith(gone)]
 
     def _read(self, base: str, schema: dict, kept: Iterable[str] = ()) -> DataFrame:
         """The rows under `base`, and those of the partitions kept from earlier versions."""

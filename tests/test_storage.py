@@ -83,6 +83,12 @@ def test_replacing_partitions_keeps_the_others_and_their_folders(spark, lake):
     assert stored.superseded() == [first]
 
 
+def test_partitions_of_a_table_that_was_written_without_them_are_not_replaced(spark, lake):
+    lake.table("t").replace(table(spark, "ano int, v int", [(1, 10), (2, 20)]))
+    with pytest.raises(JobError, match="not partitioned by ano"):
+        lake.table("t").replace_partitions(table(spark, "ano int, v int", [(1, 11)]), "ano", [1])
+
+
 def test_a_bundle_changes_only_as_a_whole(spark, lake):
     lake.bundle("b").replace({"x": spark.range(1), "y": spark.range(1)})
     with pytest.raises(PySparkException, match="stopped"):
