@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
@@ -8,14 +9,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from laborfisc.llm.words import text_slices
+from laborfisc.session import with_settings
 from laborfisc.sources.scratch import materialize
 
 TextMeasure = Callable[[list[bytes]], Mapping[str, Sequence]]
 
+BATCH_BYTES = 4 * 2**20
+
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
+def in_small_batches(rows: DataFrame, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The same rows, in a session of their own that hands Python little data at a time.
+
+    Spark's default of 10,000 rows to a batch suits short rows. Of texts it makes tens of megabytes,
+    which both the JVM and the worker hold several times over, outside the heap.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    session = with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": max_bytes})
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

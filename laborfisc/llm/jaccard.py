@@ -31,12 +31,12 @@ from laborfisc.llm.frames import hash_part, parts_for
 from laborfisc.operators.joins import broadcast_if_small, size_checked
 from laborfisc.sources.scratch import materialize
 
-CHUNK_BYTES = 6 * 2**20
+CHUNK_BYTES = 4 * 2**20
 BLOCK_TOKENS = 2**18
 
 # What a text weighs at least, so that chunks and blocks of short texts are bounded too.
 _ROW_BYTES = 200
-_ROW_TOKENS = 256
+_ROW_TOKENS = 1024
 _REMEMBERED_TEXTS = 500_000
 
 _COUNTS = pa.schema(

@@ -25,6 +25,7 @@ from laborfisc.llm import (
 )
 from laborfisc.llm.frames import ranked
 from laborfisc.llm.pii_labelers import BASE_KINDS
+from laborfisc.llm.token_ids import Vocabulary
 from laborfisc.operators.joins import size_checked
 from laborfisc.sources.scratch import materialize, scratch_dir
 from laborfisc.sources.tables import read_source_as_stored
@@ -171,12 +172,12 @@ def weights_in_turn(docs: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS)
     return sources.select("source", F.lit(list(weights))[turn].alias("weight"))
 
 
-def word_vocabulary(tokenizer_dir: str | None = None) -> packing.Vocabulary:
+def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The corpus's word-level BPE, from a folder that defaults to that of `TOKENIZER_DIR`."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise MissingInputError(f"Name the folder of {TOKENIZER_FILE}, or set TOKENIZER_DIR")
-    return packing.Vocabulary(os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT, by_word=True)
+    return Vocabulary(os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT, by_word=True)
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:

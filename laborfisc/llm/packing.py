@@ -5,55 +5,29 @@ size and packs each pool by bin completion. Pools mix sources and copies evenly,
 on how the input is partitioned; each costs at most about one partly filled sequence.
 """
 
-import struct
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from laborfisc.errors import JobError
 from laborfisc.llm.bin_completion import complete_bins
 from laborfisc.llm.frames import hash_part, parts_for, spare_name
+from laborfisc.llm.token_ids import ID_BYTES, Vocabulary, as_bytes, encode, encode_by_word
 from laborfisc.llm.words import text_slices
 
 SEQUENCE_TOKENS = 4096
 POOL_BYTES = 16 * 2**20
 STEPS_PER_PIECE = 50
 
-_ID_BYTES = 4
 _ROW_BYTES = 200
+_SLICE_BYTES = 2**20
 _LEAST_STEPS = 100_000
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A `tokenizers` file, and the id that ends every document. No other special token is added.
-
-    `by_word` suits a tokenizer that splits at white space and drops it. The ids of a word are then
-    remembered, which gives the same ids several times faster.
-    """
-
-    file: str
-    end_id: int
-    by_word: bool = False
-
-    def load(self) -> Tokenizer:
-        """The tokenizer, set to give all ids of a text and no more."""
-        tokenizer = Tokenizer.from_file(self.file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        probe = b" It's  two\twords,\n\nand 12 more. "
-        if self.by_word and _encode_words(tokenizer, probe, {}) != _encode(tokenizer, probe):
-            raise JobError(f"The ids of {self.file} depend on the white space between words")
-        return tokenizer
 
 
 def pack_documents(
@@ -87,22 +61,26 @@ def tokenize_pieces(
     """
     # A Python worker keeps a broadcast value between tasks, and with it the words that it has met.
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.load(), {}))
-    end, step = struct.pack("<I", vocabulary.end_id), capacity * _ID_BYTES
+    end, step = as_bytes([vocabulary.end_id]), capacity * ID_BYTES
     by_word = vocabulary.by_word
 
-    def pieces_of(text: bytes) -> list[bytes]:
-        tokenizer, known = shared.value
-        ids = (_encode_words(tokenizer, text, known) if by_word else _encode(tokenizer, text)) + end
-        return [ids[start : start + step] for start in range(0, len(ids), step)]
+    def pieces_of(texts: list[bytes]) -> Iterator[list[bytes]]:
+        tokenizer, memory = shared.value
+        if by_word:
+            encoded = encode_by_word(tokenizer, texts, memory)
+        else:
+            encoded = [encode(tokenizer, text) for text in texts]
+        for ids in (ids + end for ids in encoded):
+            yield [ids[start : start + step] for start in range(0, len(ids), step)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], _SLICE_BYTES):
                 found = [
                     (row, *numbered)
-                    for row, text in enumerate(texts, done)
-                    for numbered in enumerate(pieces_of(text))
+                    for row, pieces in enumerate(pieces_of(texts), done)
+                    for numbered in enumerate(pieces)
                 ]
                 done += len(texts)
                 rows, numbers, pieces = map(list, zip(*found))
@@ -115,7 +93,7 @@ def tokenize_pieces(
         F.col("id").alias(id_col),
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
-        (F.octet_length("token_ids") / _ID_BYTES).cast("long").alias("length"),
+        (F.octet_length("token_ids") / ID_BYTES).cast("long").alias("length"),
         "token_ids",
     )
 
@@ -142,10 +120,11 @@ def pack_pieces(
     pool_col = spare_name(pieces, "pool")
 
     def pack(key: tuple, pool: pa.Table) -> pa.Table:
-        pool = pool.drop_columns(pool_col).sort_by([(id_col, "ascending"), ("piece", "ascending")])
+        pool = pool.drop_columns(pool_col)
+        last_first = pc.sort_indices(pool, [(id_col, "descending"), ("piece", "descending")])
         lengths = pool["length"].to_pylist()
         waiting = defaultdict(list)
-        for row in reversed(range(len(lengths))):
+        for row in last_first.to_pylist():
             waiting[lengths[row]].append(row)
         bins = complete_bins(lengths, capacity, _LEAST_STEPS + steps_per_piece * len(lengths))
         sequences, offsets = np.empty((2, len(lengths)), np.int64)
@@ -170,23 +149,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select(
         "sequence_id", joined.alias("token_ids"), F.col("pieces.length").alias("lengths")
     )
-
-
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encode_words(tokenizer: Tokenizer, text: bytes, known: dict[bytes, bytes]) -> bytes:
-    def learn(word: bytes) -> bytes:
-        if len(known) >= _REMEMBERED_WORDS:
-            # The words that were met last are the rarer ones.
-            for _ in range(_REMEMBERED_WORDS // 4):
-                known.popitem()
-        ids = _encode(tokenizer, word)
-        if len(word) <= _LONGEST_REMEMBERED:
-            known[word] = ids
-        return ids
-
-    recall = known.get
-    return b"".join([recall(word) or learn(word) for word in text.split()])

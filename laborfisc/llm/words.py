@@ -16,13 +16,15 @@ SLICE_BYTES = 2**18
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
+def text_slices(
+    texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
+) -> Iterator[list[bytes]]:
     """Whole texts as UTF-8, a few at a time so that working memory stays small. Null is empty."""
     pending, size = [], 0
     for text in texts.cast(pa.large_binary()):
         pending.append(text.as_py() or b"")
         size += len(pending[-1]) + 1
-        if size >= SLICE_BYTES:
+        if size >= slice_bytes:
             yield pending
             pending, size = [], 0
     if pending:

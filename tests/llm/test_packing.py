@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from laborfisc.errors import JobError
-from laborfisc.llm import jobs, packing
+from laborfisc.llm import jobs, packing, token_ids
 from laborfisc.llm.bin_completion import best_fit, complete_bins, fewest_possible
+from laborfisc.llm.token_ids import Vocabulary
 from tests.compare import rows, table
 from tests.llm import brute_force
 from tests.llm.corpus import COLUMNS, ODD_TEXTS, cluttered, documents, prose
@@ -69,6 +70,15 @@ def test_a_search_that_runs_out_of_steps_still_packs_everything(max_steps):
     assert len(bins) <= len(best_fit(sizes, 1000))
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 5000)
+    tokenizer, memory = jobs.word_vocabulary().load(), {}
+    texts = [*ODD_TEXTS[1:], "the divider \x01 or a\x01", *(prose(n, 200, 900) for n in range(9))]
+    for text in map(str.encode, texts):
+        expected = token_ids.encode(tokenizer, text)
+        assert token_ids.encode_by_word(tokenizer, [text, b"", text], memory) == [expected, b"", expected]
+
+
 def test_sequences_give_back_the_ids_of_odd_documents(spark, pieces_of):
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "e ́ it 's ΟΔΟΣ <|endoftext|>x", prose(1, 20_000)]
     docs = documents(spark, texts)
@@ -114,7 +124,7 @@ def test_no_documents_give_no_pieces(spark):
 def test_a_tokenizer_that_encodes_white_space_cannot_go_by_word(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with pytest.raises(JobError, match="white space"):
-        packing.Vocabulary(file, 50256, by_word=True).load()
-    pieces = packing.tokenize_pieces(documents(spark, ["a  b\n"]), packing.Vocabulary(file, 50256))
+        Vocabulary(file, 50256, by_word=True).load()
+    pieces = packing.tokenize_pieces(documents(spark, ["a  b\n"]), Vocabulary(file, 50256))
     ids = memoryview(pieces.first().token_ids).cast("I").tolist()
     assert (Tokenizer.from_file(file).decode(ids[:-1]), ids[-1]) == ("a  b\n", 50256)
