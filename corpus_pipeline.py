@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder.
-All but the last return the columns of `documents`. Each result is stored in the shared folder before
-the next stage reads it, so a lost executor never repeats an earlier stage.
+All but the last return the columns of `documents`. Each result is stored in the shared folder
+before the next stage reads it, so a lost executor never repeats an earlier stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborfisc.llm import jaccard, jobs, language, mixing, packing, pii
+from laborfisc.llm.frames import in_small_batches
 from laborfisc.sources.scratch import materialize
 from laborfisc.sources.tables import read_source_as_stored
 
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The profiles come from all documents that state a language; without any, nothing is kept. The
     others are judged by their text alone, and kept rows are unchanged.
     """
+    docs = in_small_batches(docs)
     identified = language.identify_language(docs, language.learn_profiles(docs))
     return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
@@ -32,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts are copies of nothing.
     """
-    return jaccard.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    return jaccard.drop_near_duplicates(in_small_batches(docs).select(*DOCUMENT_COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, with its token ids and its place in a training sequence."""
-    packed = packing.pack_documents(docs, jobs.word_vocabulary())
+    packed = packing.pack_documents(in_small_batches(docs), jobs.word_vocabulary())
     return packed.withColumn("ids_crc32", F.crc32("token_ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
     )
