@@ -2,7 +2,7 @@
 
 1. Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each.
 2. Spark counts the candidates of the whole corpus by their combination of votes and features. There
-   are at most 23,040 combinations (10 kinds, 288 of votes, 8 of shapes), whatever the corpus.
+   are at most 25,344 combinations (11 kinds, 288 of votes, 8 of shapes), whatever the corpus.
 3. From those counts, expectation-maximisation estimates how reliable each labeler is, and its soft
    labels train a logistic span classifier.
 4. The classifier becomes a column expression and judges every candidate.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laborfisc.llm import label_model, pii_labelers
 from laborfisc.llm.frames import spare_name
-from laborfisc.llm.pii_labelers import KINDS
+from laborfisc.llm.pii_labelers import BASE_KINDS, KINDS
 from laborfisc.operators.joins import size_checked
 from laborfisc.sources.scratch import materialize
 
@@ -115,7 +115,7 @@ def propose_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "kind",
         "votes",
         _struct(features).alias("features"),
-        F.coalesce("valid", F.lit(False)).alias("is_base"),
+        (kind.isin(*BASE_KINDS) & F.col("valid")).alias("is_base"),
     )
 
 

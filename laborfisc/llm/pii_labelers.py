@@ -82,12 +82,21 @@ KINDS = (
     ),
     Kind(
         "tel",
-        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,5}[ .-][0-9]{4}(?![.-]?[0-9])",
         marker=None,
         usual_form=r"^(?:\(\d{2,3}\) ?\d{3,5}-|\d{3}([.-])\d{3}\1)\d{4}$",
         known=_NOTHING,
         cues="phone|tel|telephone|call|mobile|fax|telefon",
     ),
+    # A card number next to another number forms one overlong run with it. This finds it alone.
+    Kind(
+        "account",
+        r"(?<![0-9])[0-9]{14,19}+(?![0-9])",
+        marker=None,
+        usual_form=r"^\d{15,16}$",
+        known=_NOTHING,
+        cues="card|account|visa|mastercard|amex|konto|compte|cuenta",
+    ),
     Kind(
         "taxid",
         r"(?<![0-9])[0-9]{3}(?:-[0-9]{2}-[0-9]{4}|\.[0-9]{3}\.[0-9]{3}-[0-9]{2})(?![0-9])",
@@ -134,16 +143,17 @@ BASE_KINDS = tuple(kind.name for kind in KINDS[:4])
 
 
 def is_valid(kind: Column, value: Column) -> Column:
-    """Whether a candidate of a base kind passes its kind's check; null for the other kinds."""
+    """Whether a candidate passes the check of its kind; null for a kind that has none."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     n_digits = F.length(digits)
     octets_fit = F.forall(
         F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))
     )
+    is_card = F.when(n_digits.between(14, 19), _luhn(digits)).otherwise(False)
     return (
         F.when(kind == "email", True)
         .when(kind == "ip", octets_fit)
-        .when(kind == "card", F.when(n_digits.between(14, 19), _luhn(digits)).otherwise(False))
+        .when(kind.isin("card", "account"), is_card)
         .when(kind == "phone", n_digits.between(10, 15))
     )
 

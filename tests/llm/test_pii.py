@@ -19,6 +19,8 @@ REDACTED = {
     "ring +1 (017) 555-7713 now": "ring [PHONE] now",
     "4111111111111111@example.org!": "[EMAIL][CARD]!",
     "call (202) 555-0143 today": "call [TEL] today",
+    "4111111111111111 5555555555554444": "[ACCOUNT] [ACCOUNT]",
+    "+1 (202) 555-0143 10.20.30.40": "+1 [TEL] [IP]",
     "SSN: 123-45-6789": "SSN: [TAXID]",
     "IBAN DE89 3704 0044 0532 0130 00.": "IBAN [IBAN].",
     'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
@@ -80,7 +82,8 @@ def test_hidden_accuracies_are_recovered_and_beat_a_majority_vote():
 
     estimated = label_model.estimate_accuracies(patterns, counts)
     assert estimated == pytest.approx(accuracies, abs=0.02)
-    weights = label_model.fit_classifier(patterns, label_model.posteriors(patterns, estimated), counts)
+    soft_labels = label_model.posteriors(patterns, estimated)
+    weights = label_model.fit_classifier(patterns, soft_labels, counts)
     held_out, is_true = votes[50_000:], truth[50_000:, 0] > 0
     majority = np.mean((held_out.sum(axis=1) > 0) == is_true)
     assert np.mean((held_out @ weights > 0) == is_true) > majority + 0.05
