@@ -1,6 +1,6 @@
 """License scanning as an exact containment join of text blocks with notice templates.
 
-Tokens are pairs of neighbouring words. Blocks are windows of twice the longest template that overlap
+Tokens are pairs of neighbouring words. Blocks are twice as long as the longest template and overlap
 by half, so a notice lies whole in one of them however its lines are wrapped. A block matches a
 template if it holds enough of the template's tokens. The join orders tokens by their frequency in
 the corpus and applies the prefix, length and positional filters of Xiao et al., "Efficient
@@ -45,7 +45,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Find literal phrases, and blocks that hold at least `threshold` of a template, ties included.
 
-    Gives per row the id, `n_words`, `places` (word from 0 and label of each phrase found), `matches`
+    Gives per row the id, `n_words`, `places` (word from 0 and label of each phrase), `matches`
     (first word of the block, label, template number and containment), the sorted distinct `labels`
     of both, and `score`: 1 with a phrase, else the best containment, else 0. A-Z counts as a-z.
 
@@ -78,7 +78,8 @@ def scan_licenses(
     found = _join(scanned.select("row", F.inline("blocks")), tokens, len(vocabulary), ratio)
     match = F.struct("word", "label", "template", "containment")
     found = found.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    rows = scanned.join(found, "row", "left").withColumn("matches", F.coalesce("matches", F.array()))
+    rows = scanned.join(found, "row", "left")
+    rows = rows.withColumn("matches", F.coalesce("matches", F.array()))
     best = F.coalesce(F.array_max("matches.containment"), F.lit(0.0))
     return rows.select(
         F.col("id").alias(id_col),
@@ -98,7 +99,7 @@ def sorted_labels(labels: str | Column) -> Column:
 def _join(
     blocks: DataFrame, templates: list[tuple[str, np.ndarray]], n_tokens: int, ratio: Fraction
 ) -> DataFrame:
-    """Every block and template that overlap enough, once. Only tokens of templates are in blocks."""
+    """Every block and template that overlap enough, once. Blocks hold only template tokens."""
     frequencies = np.zeros(n_tokens, np.int64)
     for token, count in blocks.select(F.explode("tokens")).groupBy("col").count().collect():
         frequencies[token] = count
@@ -109,17 +110,21 @@ def _join(
         ordered, needed = sorted(ranks[tokens].tolist()), math.ceil(len(tokens) * ratio)
         wholes.append((number, label, ordered))
         prefixes += [(token, number, needed) for token in ordered[: len(ordered) - needed + 1]]
+    fewest = min(needed for *_, needed in prefixes)
     spark = blocks.sparkSession
     wholes = spark.createDataFrame(wholes, "template int, label string, wanted array<int>")
     prefixes = spark.createDataFrame(prefixes, "token int, template int, needed int")
 
     rank_of = F.from_json(F.lit(str(ranks.tolist())), "array<int>")
     rarest_first = F.sort_array(F.transform("tokens", lambda token: rank_of[token]))
-    probes = blocks.withColumn("tokens", rarest_first)
-    probes = probes.select("*", F.posexplode("tokens").alias("position", "token"))
-    long_enough = F.size("tokens") >= F.col("needed")
-    early_enough = F.size("tokens") - F.col("position") >= F.col("needed")
-    candidates = probes.join(F.broadcast(prefixes), "token").where(long_enough & early_enough)
+    # Length filter: a block must hold as many tokens as the least demanding template needs.
+    probes = blocks.where(F.size("tokens") >= fewest).withColumn("tokens", rarest_first)
+    # Prefix filter: the rarest token that a matching pair shares is in the prefixes of both.
+    prefix = F.slice("tokens", 1, F.size("tokens") - fewest + 1)
+    probes = probes.select("*", F.posexplode(prefix).alias("position", "token"))
+    candidates = probes.join(F.broadcast(prefixes), "token")
+    # Positional filter: from that token on, the block must still hold what this template needs.
+    candidates = candidates.where("size(tokens) - position >= needed")
 
     verified = candidates.join(F.broadcast(wholes), "template")
     verified = verified.withColumn("common", F.array_intersect("tokens", "wanted"))
@@ -136,7 +141,8 @@ def _places(words: Words, phrases: list[tuple[str, np.ndarray]]) -> list[list[tu
     """Per text, the first word and the label of every occurrence of a phrase, in order."""
     places = [[] for _ in words.counts]
     for label, phrase in phrases:
-        starts, owners = _within_texts(words, np.flatnonzero(words.hashes == phrase[0]), len(phrase))
+        openings = np.flatnonzero(words.hashes == phrase[0])
+        starts, owners = _within_texts(words, openings, len(phrase))
         whole = (words.hashes[starts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)
         for owner, word in zip(owners[whole], (starts - words.bounds[owners])[whole].tolist()):
             places[owner].append((word, label))
