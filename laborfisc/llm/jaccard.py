@@ -1,7 +1,7 @@
 """An exact self-join on the Jaccard similarity of word shingles, by token-combination prefixes.
 
 1. Equal texts collapse to one. The distinct texts are dealt into chunks of bounded size.
-2. Every chunk sends its shingle counts to be summed over the corpus and gets their frequencies back.
+2. Every chunk sends its shingle counts to be summed and gets the corpus frequencies back.
    However common a shingle is, it travels once per chunk.
 3. Each text orders its shingles rarest first and signs a prefix: rare shingles alone, frequent ones
    in pairs or triples. A text whose prefix holds only shingles of its own has no partner.
@@ -19,13 +19,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laborfisc.errors import JobError
 from laborfisc.llm import shingles
-from laborfisc.llm.arrays import run_starts, runs, scramble
+from laborfisc.llm.arrays import runs, scramble
 from laborfisc.llm.components import connected_components
 from laborfisc.llm.frames import hash_part, parts_for
 from laborfisc.operators.joins import broadcast_if_small, size_checked
@@ -115,7 +116,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
 
 
 def _signed_sets(texts: DataFrame, n_chunks: int, length: int, ratio: Fraction) -> DataFrame:
-    """Per distinct text its size and, if it may have a partner, its shared tokens and signatures."""
+    """Per distinct text its size and, if it may have a partner, shared tokens and signatures."""
     chunks = texts.mapInArrow(_skip_repeats, texts.schema)
     chunks = chunks.withColumn("chunk", hash_part(n_chunks, "digest")).groupBy("chunk")
     counts = chunks.applyInArrow(
@@ -156,25 +157,36 @@ def _count_tokens(chunk: pa.Table, n_buckets: int, length: int) -> pa.Table:
     """One row per bucket, with the chunk's distinct keys and the number of texts that hold each."""
     sets = shingles.shingle_sets(_unseen(chunk, set())["text"], length)
     keys, counts = runs(np.sort(_counting_keys(sets, n_buckets)))
-    starts = run_starts(keys >> 32)
+    buckets, sizes = runs(keys >> 32)
     columns = {
-        "chunk": [chunk["chunk"][0].as_py()] * len(starts),
-        "bucket": (keys[starts] >> 32).astype(np.int64),
-        "keys": [part.tobytes() for part in np.split(keys.astype("<u4"), starts)[1:]],
-        "counts": [part.tobytes() for part in np.split(counts.astype("<u4"), starts)[1:]],
+        "chunk": pa.repeat(chunk["chunk"][0], len(buckets)),
+        "bucket": buckets.astype(np.int64),
+        "keys": _packed(keys.astype("<u4"), sizes),
+        "counts": _packed(counts.astype("<u4"), sizes),
     }
     return pa.table(columns, _COUNTS)
 
 
 def _sum_counts(bucket: pa.Table) -> pa.Table:
     """Answer each chunk with the corpus-wide level of its keys, in the order in which it asked."""
-    asked = bucket["keys"].to_pylist()
-    slots = np.unique(np.frombuffer(b"".join(asked), "<u4"), return_inverse=True)[1]
-    totals = np.bincount(slots, np.frombuffer(b"".join(bucket["counts"].to_pylist()), "<u4"))
-    levels = np.log2(totals).astype(np.uint8)[slots]
-    parts = np.split(levels, np.cumsum([len(keys) // 4 for keys in asked]))[:-1]
-    answers = pa.array([part.tobytes() for part in parts], pa.binary())
-    return pa.table([bucket["chunk"], bucket["bucket"], answers], schema=_LEVELS)
+    slots = np.unique(_unpacked(bucket["keys"], "<u4"), return_inverse=True)[1]
+    totals = np.bincount(slots, _unpacked(bucket["counts"], "<u4"))
+    sizes = pc.binary_length(bucket["keys"]).to_numpy() // 4
+    levels = _packed(np.log2(totals).astype(np.uint8)[slots], sizes)
+    return pa.table([bucket["chunk"], bucket["bucket"], levels], schema=_LEVELS)
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The values cut into binary cells of so many each, without a Python object per cell."""
+    offsets = np.append(0, np.cumsum(sizes) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _unpacked(cells: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The values of all binary cells, one after another."""
+    as_one_list = pa.ListArray.from_arrays([0, len(cells)], cells.combine_chunks())
+    return np.frombuffer(pc.binary_join(as_one_list, pa.scalar(b"", cells.type))[0].as_py(), dtype)
 
 
 def _sign_chunk(
@@ -183,7 +195,7 @@ def _sign_chunk(
     texts = _unseen(chunk, set())
     sets = shingles.shingle_sets(texts["text"], length)
     slots = np.unique(_counting_keys(sets, n_buckets), return_inverse=True)[1]
-    answered = np.frombuffer(b"".join(answers.sort_by("bucket")["levels"].to_pylist()), np.uint8)
+    answered = _unpacked(answers.sort_by("bucket")["levels"], "u1")
     all_levels = np.split(answered[slots], np.cumsum([len(tokens) for tokens in sets]))
 
     rows = []
@@ -234,7 +246,7 @@ def _tiles(seats: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _verify(tile: pa.Table, ratio: Fraction) -> pa.Table:
-    """For each linked text of a tile: its links here, and the smallest node that it reaches here."""
+    """For each linked text: its links and the smallest node that it reaches, within the tile."""
     tile = tile.sort_by("node")
     nodes, copies, sizes, blocks = (
         tile[name].to_numpy() for name in ("node", "copies", "n_shingles", "block")
@@ -253,7 +265,7 @@ def _verify(tile: pa.Table, ratio: Fraction) -> pa.Table:
     alike = common * ratio.denominator >= (sizes[one] + sizes[other] - common) * ratio.numerator
     one, other = one[alike], other[alike]
 
-    n_links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
+    n_links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile))
     roots = nodes[shingles.smallest_reachable(len(tile), one, other)]
     linked = n_links > 0
     return pa.table([nodes[linked], roots[linked], n_links[linked].astype(np.int64)], schema=_LINKS)
