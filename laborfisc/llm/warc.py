@@ -27,7 +27,7 @@ from laborfisc.operators.joins import size_checked
 from laborfisc.sources.files import Files
 from laborfisc.sources.scratch import materialize
 
-CHUNK_BYTES = 2**20
+CHUNK_BYTES = 2**15
 ARCHIVE_BYTES = 2**28
 MIN_REVISIT_BYTES = 100
 PAGE_URN = "urn:page:"
@@ -52,6 +52,7 @@ CHUNKS = pa.schema(
 _READ_CHUNKS = CHUNKS.append(pa.field("running_digest", pa.string()))
 _MANIFEST = "_archives"
 _BATCH_BYTES = 4 * 2**20
+_BUFFER_BYTES = 2**18
 _ROW_BYTES = 1000
 
 
@@ -125,7 +126,7 @@ def write_archives(
             name, n_records = f"{uuid.uuid4().hex}.warc.gz", 0
             system, path = _locate(folder)
             system.create_dir(path)
-            with system.open_output_stream(f"{path}/{name}.open", None, CHUNK_BYTES) as archive:
+            with system.open_output_stream(f"{path}/{name}.open", None, _BUFFER_BYTES) as archive:
                 while first:
                     _write_record(archive, first, rows)
                     n_records, n_bytes = n_records + 1, archive.tell()
@@ -150,8 +151,8 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of all records in a folder of plain or gzipped archives, a task to a file.
 
-    The payload of a response is what follows its HTTP header. A record without payload has one empty
-    chunk. A damaged archive fails the read and is named; a folder without archives gives no rows.
+    The payload of a response is what follows its HTTP header. A record without payload has one
+    empty chunk. A damaged archive fails the read and is named. No archives give no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +161,14 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
             try:
                 with system.open_input_stream(path, None) as raw:
                     plain = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw
-                    stream = io.BufferedReader(plain, 2**16)
+                    stream = io.BufferedReader(plain, _BUFFER_BYTES)
                     yield from _batches(warc_format.read_chunks(stream, chunk_bytes))
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"The archive {path} is damaged: {error}") from error
 
     paths = list_archives(spark, folder)
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, from_arrow_schema(_READ_CHUNKS))
+    one_per_task = paths.repartition(max(paths.count(), 1))
+    return one_per_task.mapInArrow(read, from_arrow_schema(_READ_CHUNKS))
 
 
 def record_index(chunks: DataFrame) -> DataFrame:
