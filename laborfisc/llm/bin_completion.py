@@ -29,7 +29,7 @@ def best_fit(sizes: Sequence[int], capacity: int) -> Bins:
 
 
 def fewest_possible(sizes: Sequence[int], capacity: int) -> int:
-    """A lower bound on the bins: the items, and the room beside large ones that nothing can fill."""
+    """A lower bound: the items, and the room beside large ones that nothing can fill."""
     ordered = sorted(sizes)
     n_small = bisect_right(ordered, capacity // 2)
     sums = [0, *accumulate(ordered)]
@@ -122,7 +122,7 @@ class _Stock:
                 return
 
     def _is_dominated(self, others: list[int], waste: int) -> bool:
-        """Whether an item left out fits in addition, or in place of some that are no larger in sum."""
+        """Whether an item left out fits as well, or in place of some with no larger a sum."""
         used = Counter(others)
 
         def is_left_out(low: int, high: int) -> bool:

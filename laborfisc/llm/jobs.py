@@ -101,7 +101,7 @@ def nearest_neighbours(
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's personal data as `kind:start:end`, and counts and a digest of the base spans."""
+    """Each document's personal data as `kind:start:end`; counts and a digest of its base spans."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

@@ -60,7 +60,7 @@ def identify_language(
 ) -> DataFrame:
     """Add `lang_pred` and `score`: 1 less the out-of-place distance as a share of its maximum.
 
-    N-grams are counted over the whole text, however long, and its `size` most frequent are compared.
+    N-grams are counted over the whole text, however long; its `size` most frequent are compared.
     A null text or one without a letter is 'und' with score 0, as is every text if there is no
     profile. Of equally near languages the first by name wins. Each row is judged alone, so repeated
     rows agree and no rows give no rows. Other columns stay, unless they have one of the two names.
@@ -128,7 +128,8 @@ def _grams_within_words(trigrams: Counts) -> Counts:
     pairs, n_pairs = _sum_runs(triples >> _BITS, n_triples)
     singles, n_singles = _sum_runs(pairs >> _BITS, n_pairs)
     middles = triples >> _BITS & (2**_BITS - 1)
-    wanted = np.concatenate([singles != _BLANK, pairs != _BLANK << _BITS | _BLANK, middles != _BLANK])
+    two_blanks = _BLANK << _BITS | _BLANK
+    wanted = np.concatenate([singles != _BLANK, pairs != two_blanks, middles != _BLANK])
     grams = np.concatenate([singles, pairs, triples])
     return grams[wanted], np.concatenate([n_singles, n_pairs, n_triples])[wanted]
 

@@ -87,7 +87,8 @@ def water_fill(sources: DataFrame, budget_share: float, max_epochs: int) -> Data
     while True:
         clamped = F.col("weight") * level > cap
         left = F.sum("source_size") * budget_share - F.sum(F.when(clamped, cap).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~clamped, F.col("weight"))))).first()[0]
+        free_weight = F.sum(F.when(~clamped, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, free_weight)).first()[0]
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(cap, F.col("weight") * level))
         level = raised

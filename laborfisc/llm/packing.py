@@ -1,7 +1,7 @@
 """Packing documents into training sequences, cutting only those that cannot fit into one.
 
 `tokenize_pieces` needs no shuffle. `pack_pieces` deals the pieces by hash into pools of bounded
-size and packs each pool by bin completion. Pools mix sources and copies evenly, and do not depend
+size and packs each pool by bin completion. Pools mix all sources evenly and do not depend
 on how the input is partitioned; each costs at most about one partly filled sequence.
 """
 
@@ -142,7 +142,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `token_ids`, and the `lengths` of its pieces for attention masks."""
+    """One row per sequence: its `token_ids`, and its pieces' `lengths` for attention masks."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))

@@ -40,7 +40,9 @@ class Rules:
     max_capitals_pct: int = 40
 
 
-def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, rules: Rules = Rules(), text_col: str = "text"
+) -> DataFrame:
     """Measure every whole text and judge it. Words stand between ASCII white space; case matters.
 
     Adds the counts `n_words`, `word_chars` (code points in words), `n_symbols`, `n_capitals`,

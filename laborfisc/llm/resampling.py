@@ -79,8 +79,8 @@ def importance_resample(
     on the seed and the id, so reruns agree.
 
     Null and wordless texts have weight and score 0, rank last and are never kept. Ties go to the
-    smaller id, a null id first; repeated rows take neighbouring ranks. With an empty target the draw
-    is uniform. Other columns are ignored, and no rows give no rows.
+    smaller id, a null id first; repeated rows take neighbouring ranks. With an empty target the
+    draw is uniform. Other columns are ignored, and no rows give no rows.
     """
     ratios = log_ratios(count_features(target, bits, text_col), count_features(raw, bits, text_col))
     texts = raw.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -99,7 +99,7 @@ def importance_resample(
 
 
 def _features(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of every word and pair. Case and punctuation tell quality, and stay."""
+    """The bucket and the text of every word and pair. Case and punctuation count too."""
     words = Words(texts)
     owners, paired = words.owners(), words.words_left() >= 2
     hashes = np.concatenate([words.hashes, words.grams(2)[paired]])

@@ -59,8 +59,8 @@ def encode_by_word(tokenizer: Tokenizer, texts: list[bytes], memory: dict) -> li
     It holds the ascending `hashes` of the words met so far, and each one's place in `ids`.
     """
     if not memory or memory["ids"].nbytes > REMEMBERED_BYTES:
-        nothing = np.empty(0, np.uint32)
-        memory.update(hashes=nothing.astype(np.uint64), places=nothing, ids=pa.array([], pa.binary()))
+        no_ids = pa.array([], pa.binary())
+        memory.update(hashes=np.empty(0, np.uint64), places=np.empty(0, np.uint32), ids=no_ids)
     words = Words(texts)
     hashes, slots = np.unique(words.hashes, return_inverse=True)
     examples = np.empty(len(hashes), np.int64)

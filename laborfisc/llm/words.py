@@ -38,7 +38,9 @@ class Words:
     Its words are those from `bounds[i]` up to `bounds[i + 1]` in `starts`, `ends` and `hashes`.
     """
 
-    def __init__(self, texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = False):
+    def __init__(
+        self, texts: Sequence[bytes], separators: bytes = WHITE_SPACE, lower: bool = False
+    ):
         joined = b"\n".join([b"", *texts, b"\n" * 8])
         if lower:
             joined = joined.lower()

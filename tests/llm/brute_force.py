@@ -95,8 +95,8 @@ def template_matches(text: str | None, templates, threshold: str) -> list[tuple]
     for start in range(0, len(words), stride):
         block = set(grams(words[start : start + 2 * stride + 1], 2))
         for number, wanted in enumerate(sets):
-            if len(block & wanted) >= Fraction(threshold) * len(wanted):
-                found.append((start, templates[number][0], number, len(block & wanted) / len(wanted)))
+            if (common := len(block & wanted)) >= Fraction(threshold) * len(wanted):
+                found.append((start, templates[number][0], number, common / len(wanted)))
     return sorted(found)
 
 
@@ -135,7 +135,8 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     """The optimum, by trying every order of filling: (bins, load of the last) per subset."""
     best = [(0, capacity)]
     for subset in range(1, 2 ** len(sizes)):
-        before = [(best[subset ^ 1 << at], size) for at, size in enumerate(sizes) if subset >> at & 1]
+        members = [at for at in range(len(sizes)) if subset >> at & 1]
+        before = [(best[subset ^ 1 << at], sizes[at]) for at in members]
         best.append(
             min(
                 (bins, load + size) if load + size <= capacity else (bins + 1, size)
@@ -174,4 +175,4 @@ def gram_profile(texts: list[str], size: int) -> list[str]:
 
 def out_of_place(profile: list[str], reference: list[str], penalty: int) -> int:
     ranks = {gram: rank for rank, gram in enumerate(reference)}
-    return sum(abs(ranks[gram] - at) if gram in ranks else penalty for at, gram in enumerate(profile))
+    return sum(abs(ranks.get(gram, at + penalty) - at) for at, gram in enumerate(profile))

@@ -49,7 +49,8 @@ def test_sets_right_on_the_threshold_share_a_signature(n_shared, threshold, leve
 def test_rare_tokens_are_indexed_alone_and_frequent_ones_in_linearly_many_combinations():
     tokens = np.sort(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64))
     rare, frequent = (
-        shingles.signatures(tokens, np.full(len(tokens), level), Fraction(3, 4)) for level in (1, 12)
+        shingles.signatures(tokens, np.full(len(tokens), level), Fraction(3, 4))
+        for level in (1, 12)
     )
     assert rare.tolist() == tokens[:5001].tolist()
     assert not set(frequent) & set(tokens)
@@ -118,6 +119,7 @@ def test_components_of_a_shuffled_chain_and_a_hub(spark):
     for one, other in edges:
         links[one].add(other)
         links[other].add(one)
-    expected = [pair for pair in brute_force.smallest_reachable(links).items() if pair[0] != pair[1]]
+    roots = brute_force.smallest_reachable(links)
+    expected = [(node, root) for node, root in roots.items() if node != root]
     found = connected_components(table(spark, "a long, b long", [*edges, (77, 77), (78, None)]))
     assert_rows(found, expected)

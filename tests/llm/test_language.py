@@ -17,18 +17,17 @@ LETTERS = {"aa": "aeinrst", "bb": "äösßenr", "cc": "дянет", "dd": "дя
 
 
 def test_distances_match_brute_force_and_ties_go_to_the_first_name(spark):
-    samples = {name: [prose(n, 300, letters=own) for n in range(3)] for name, own in LETTERS.items()}
+    samples = {name: [prose(n, 300, letters=LETTERS[name]) for n in range(3)] for name in LETTERS}
     labelled = documents(spark, ["unlabelled"], None)
     for name, texts in samples.items():
         labelled = labelled.union(documents(spark, [*texts, None, "42"], name))
     profiles = learn_profiles(cluttered(labelled), size=120)
 
     long_ending_otherwise = "ea " * 360_000 + "дя нет " * 400_000
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(9, 30, letters=own).title() for own in LETTERS.values())]
+    texts = ODD_TEXTS * 2 + [prose(9, 30, letters=own).title() for own in LETTERS.values()]
     docs = cluttered(documents(spark, [*texts, long_ending_otherwise]))
-    found = dict((row[0], row[1:]) for row in rows(
-        identify_language(docs, profiles, size=40).select("doc_id", "lang_pred", "score")
-    ))
+    identified = identify_language(docs, profiles, size=40).select("doc_id", "lang_pred", "score")
+    found = {row[0]: row[1:] for row in rows(identified)}
     assert found[len(texts)][0] == "cc"
 
     references = {name: brute_force.gram_profile(texts, 120) for name, texts in samples.items()}

@@ -19,10 +19,17 @@ def weights(spark, **by_source):
 
 @pytest.mark.parametrize(
     "share, targets",
-    [(0, [0, 0, 0]), (0.3, [15, 5, 10]), (0.8, [20, 20, 40]), (1.5, [20, 70, 60]), (3, [20, 120, 60])],
+    [
+        (0, [0, 0, 0]),
+        (0.3, [15, 5, 10]),
+        (0.8, [20, 20, 40]),
+        (1.5, [20, 70, 60]),
+        (3, [20, 120, 60]),
+    ],
 )
 def test_the_excess_of_a_capped_source_is_shared_by_weight(spark, share, targets):
-    sources = table(spark, "k int, source_size long, weight double", [(0, 10, 3), (1, 60, 1), (2, 30, 2)])
+    records = [(0, 10, 3), (1, 60, 1), (2, 30, 2)]
+    sources = table(spark, "k int, source_size long, weight double", records)
     assert_rows(mixing.water_fill(sources, share, 2).select("k", "target"), enumerate(targets))
 
 

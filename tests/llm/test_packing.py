@@ -75,8 +75,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     tokenizer, memory = jobs.word_vocabulary().load(), {}
     texts = [*ODD_TEXTS[1:], "the divider \x01 or a\x01", *(prose(n, 200, 900) for n in range(9))]
     for text in map(str.encode, texts):
-        expected = token_ids.encode(tokenizer, text)
-        assert token_ids.encode_by_word(tokenizer, [text, b"", text], memory) == [expected, b"", expected]
+        ids = token_ids.encode(tokenizer, text)
+        assert token_ids.encode_by_word(tokenizer, [text, b"", text], memory) == [ids, b"", ids]
 
 
 def test_sequences_give_back_the_ids_of_odd_documents(spark, pieces_of):

@@ -17,7 +17,7 @@ def test_counts_match_brute_force(spark):
     lines = "a b\n\na b\n \n \na b \na b\r\nä ö\nä ö\na b"
     texts = [
         *ODD_TEXTS,
-        *(prose(number, number * 7, vocabulary=2 + number % 3, letters="aé漢") for number in range(30)),
+        *(prose(n, n * 7, vocabulary=2 + n % 3, letters="aé漢") for n in range(30)),
         *(lines, lines, "# <b> 5% & $ * |", "abcdefgh1 abcdefgh2 " * 9, prose(1, 70_000, 4)),
     ]
     docs = documents(spark, texts)
@@ -55,8 +55,8 @@ def test_the_job_drops_junk_and_keeps_good_documents_without_a_shuffle(spark, me
     judged = jobs.quality_rules(spark, medium_dir)
     assert "Exchange" not in plan(judged) and plan(judged).count("ArrowEvalPython") == 1
     labelled = judged.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
-    shares = labelled.where("n_words >= 20").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(shares.collect())
+    by_quality = labelled.where("n_words >= 20").groupBy("quality")
+    kept = dict(by_quality.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[0] <= 0.05 and kept[1] >= 0.95
 
 

@@ -65,7 +65,8 @@ def test_a_record_as_other_tools_see_it(spark, tmp_path):
     page = table(spark, COLUMNS, [(7, "http://example.org/", "<p>")])
     warc.write_archives(warc.page_chunks(page, datetime(2020, 1, 2, tzinfo=UTC)), str(tmp_path))
     (archive,) = tmp_path.glob("*.warc.gz")
-    block = "HTTP/1.1 200 \r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 3\r\n\r\n<p>"
+    block = "HTTP/1.1 200 \r\nContent-Type: text/html; charset=utf-8\r\n"
+    block += "Content-Length: 3\r\n\r\n<p>"
     assert gzip.decompress(archive.read_bytes()).decode() == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:7>\r\n"
         "WARC-Date: 2020-01-02T00:00:00Z\r\nWARC-Target-URI: http://example.org/\r\n"
@@ -88,8 +89,9 @@ def test_a_task_that_dies_after_writing_doubles_no_record(spark, pages, tmp_path
 
 
 def test_a_missing_chunk_fails_the_write(spark, pages, tmp_path):
+    chunks = warc.page_chunks(pages, chunk_bytes=64).where("chunk_no != 1")
     with pytest.raises(PySparkException, match="out of order"):
-        warc.write_archives(warc.page_chunks(pages, chunk_bytes=64).where("chunk_no != 1"), str(tmp_path))
+        warc.write_archives(chunks, str(tmp_path))
 
 
 def test_foreign_archives_are_read_and_a_cut_one_is_named(spark, tmp_path):
