@@ -16,7 +16,7 @@ from laborfisc.llm.frames import measure_texts, ranked
 from laborfisc.llm.words import Words, text_slices
 from laborfisc.sources.scratch import materialize
 
-BUCKET_BITS = 16
+BUCKET_BITS = 18
 
 
 def count_features(docs: DataFrame, bits: int = BUCKET_BITS, text_col: str = "text") -> np.ndarray:
@@ -26,7 +26,7 @@ def count_features(docs: DataFrame, bits: int = BUCKET_BITS, text_col: str = "te
         totals = np.zeros(2**bits, np.int64)
         for batch in batches:
             for texts in text_slices(batch.column(0)):
-                totals += np.bincount(_features(texts, bits)[0], minlength=2**bits)
+                np.add.at(totals, _features(texts, bits)[0], 1)
         hit = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": hit, "n": totals[hit]})
 
@@ -40,12 +40,13 @@ def count_features(docs: DataFrame, bits: int = BUCKET_BITS, text_col: str = "te
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability in target text over that in raw text.
 
-    The target model backs off to the raw one with the weight of one observation per bucket, so a
-    small target makes small ratios and an empty one makes none.
+    That is the target's count over the count that raw text of its size would have. A difference
+    within one standard deviation is taken for chance. Otherwise the gaps of a small target would
+    count against every text outside it, and the more the longer it is. No target makes no ratios.
     """
-    in_raw = (raw + 1) / (raw.sum() + len(raw))
-    in_target = (target + len(raw) * in_raw) / (target.sum() + len(raw))
-    return np.log(in_target / in_raw)
+    expected = target.sum() * (raw + 1) / (raw.sum() + len(raw))
+    chance = np.clip(target - expected, -np.sqrt(expected), np.sqrt(expected))
+    return np.log((target - chance + 1) / (expected + 1))
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:

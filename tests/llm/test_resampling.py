@@ -28,8 +28,10 @@ def test_weights_are_the_log_ratio_of_the_two_models(spark):
     in_raw, in_target, n_buckets = features(*texts, texts[0]), features(*good), 2**20
 
     def log_ratio(gram: tuple) -> float:
-        raw = (in_raw[gram] + 1) / (in_raw.total() + n_buckets)
-        return math.log((in_target[gram] + n_buckets * raw) / (in_target.total() + n_buckets) / raw)
+        expected = in_target.total() * (in_raw[gram] + 1) / (in_raw.total() + n_buckets)
+        excess = in_target[gram] - expected
+        beyond_chance = math.copysign(max(abs(excess) - math.sqrt(expected), 0), excess)
+        return math.log1p(beyond_chance / (expected + 1))
 
     found = drawn.collect()
     assert sorted(row["rank"] for row in found) == list(range(1, len(texts) + 3))
@@ -50,9 +52,10 @@ def test_texts_are_drawn_in_proportion_to_their_weights_and_repeatably(spark):
     assert sum(row[0] % 2 == 0 for row in first) / 2000 == pytest.approx(0.75, abs=0.035)
 
 
-def test_held_out_junk_is_left_out(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_junk_is_left_out(spark, data_dir, scale):
     docs, labels = (
-        spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+        spark.read.parquet(f"{data_dir}/{scale}/{name}.parquet") for name in ("documents", "labels")
     )
     known, held_out = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
     k = round(docs.count() * known.agg(F.avg("quality")).first()[0])
