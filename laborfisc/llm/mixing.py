@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from laborfisc.errors import JobError
 from laborfisc.llm.frames import spare_name
 from laborfisc.llm.words import WORD_PATTERN
-from laborfisc.operators.joins import join_null_safe, size_checked
+from laborfisc.operators.joins import broadcast_if_small, join_null_safe, size_checked
 from laborfisc.sources.scratch import materialize
 
-# Draws have 63 bits. A source is summed in 16,384 ranges of them, and only one range is sorted.
-_RANGE_SHIFT = 49
+# Draws have 63 bits. A source's last one is narrowed down eight bits at a time, from sums over
+# ranges of draws, until the documents of one range in 65,536 are left to be sorted.
+_DRAW_BITS = 63
+_RANGE_SHIFTS = (55, 47)
 
 
 def word_count(text: str | Column) -> Column:
@@ -48,7 +50,7 @@ def mix_sources(
     size = F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 1)
     drawn = docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw"))
-    drawn = materialize(drawn).withColumn("range", F.shiftright("draw", _RANGE_SHIFT))
+    drawn = materialize(drawn)
 
     weights = weights.where("weight > 0").groupBy("source")
     weights = weights.agg(F.sum("weight").cast("double").alias("weight"))
@@ -102,18 +104,22 @@ def _with_last_draw(targets: DataFrame, drawn: DataFrame) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.col("target") - epochs * F.col("source_size")
 
-    def room_before(order: str) -> Column:
-        so_far = F.sum("size").over(Window.partitionBy("source").orderBy(order))
-        return F.col("room") - (so_far - F.col("size"))
-
-    ranges = drawn.groupBy("source", "range").agg(F.sum("size").alias("size"))
-    ranges = join_null_safe(ranges, targets.select("source", rest.alias("room")), ["source"])
-    ranges = ranges.withColumn("room", room_before("range"))
-    edges = size_checked(ranges.where("room > 0 AND room <= size").drop("size"))
-
-    on_edge = join_null_safe(drawn, edges, ["source", "range"]).groupBy("source", "room", "draw")
-    on_edge = on_edge.agg(F.sum("size").alias("size")).withColumn("room", room_before("draw"))
-    last_taken = F.max(F.when(2 * F.col("room") >= F.col("size"), F.col("draw")))
-    last_draw = F.coalesce(last_taken, F.min("draw") - 1).alias("last_draw")
-    cuts = on_edge.groupBy("source").agg(last_draw)
+    def parts_of(edges: DataFrame, shift: int, finer_shift: int) -> DataFrame:
+        """The finer ranges inside each source's range, with the room that is left before each."""
+        ranged = drawn.withColumn("range", F.shiftright("draw", shift))
+        inside = join_null_safe(ranged, edges, ["source", "range"])
+        parts = inside.groupBy("source", "room", F.shiftright("draw", finer_shift).alias("range"))
+        so_far = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
+        room = F.col("room") - (so_far - F.col("size"))
+        return parts.agg(F.sum("size").alias("size")).withColumn("room", room)
+
+    whole = targets.select("source", rest.alias("room"), F.lit(0).cast("long").alias("range"))
+    edges, shift = broadcast_if_small(whole), _DRAW_BITS
+    for finer_shift in _RANGE_SHIFTS:
+        crossed = parts_of(edges, shift, finer_shift).where("room > 0 AND room <= size")
+        edges, shift = size_checked(crossed.drop("size")), finer_shift
+
+    last_taken = F.max(F.when(2 * F.col("room") >= F.col("size"), F.col("range")))
+    last_draw = F.coalesce(last_taken, F.min("range") - 1).alias("last_draw")
+    cuts = parts_of(edges, shift, 0).groupBy("source").agg(last_draw)
     return join_null_safe(targets.withColumn("epochs", epochs), cuts, ["source"], "left")
