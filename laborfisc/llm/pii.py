@@ -62,7 +62,7 @@ def find_personal_data(
     model = model or learn_span_model(candidates)
     judged = candidates.withColumn("probability", model.probability(F.col("features")))
     is_likely = F.col("probability") >= min_probability
-    accepted = _clear_of_base(judged.where(F.col("is_base") | is_likely))
+    accepted = _without_redundant(judged.where(F.col("is_base") | is_likely))
 
     span = F.struct(*_PLACE, "kind", "probability", "is_base")
     spans = F.transform(F.sort_array(F.collect_list(span)), lambda each: each.dropFields("order"))
@@ -174,13 +174,15 @@ def _locate(texts: DataFrame) -> DataFrame:
     return once.withColumns({"end": end, "byte_end": byte_end}).withColumns(starts)
 
 
-def _clear_of_base(spans: DataFrame) -> DataFrame:
-    """Keep the base spans, and the others that overlap none of them."""
+def _without_redundant(spans: DataFrame) -> DataFrame:
+    """Keep the base spans, and the others that overlap none of them and lie in no earlier one."""
     in_text = Window.partitionBy(*_TEXT_KEY)
     reach = F.max(F.when(F.col("is_base"), F.col("end"))).over(in_text.orderBy("start"))
     ahead = F.min(F.when(F.col("is_base"), F.col("start"))).over(in_text.orderBy(F.desc("start")))
-    overlaps = F.coalesce((reach > F.col("start")) | (ahead < F.col("end")), F.lit(False))
-    return spans.withColumn("is_clear", ~overlaps).where("is_base OR is_clear")
+    earlier = in_text.orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
+    is_covered = F.max("end").over(earlier) >= F.col("end")
+    redundant = (reach > F.col("start")) | (ahead < F.col("end")) | is_covered
+    return spans.withColumn("redundant", redundant).where("is_base OR redundant IS NOT TRUE")
 
 
 def _struct(fields: Mapping[str, Column]) -> Column:

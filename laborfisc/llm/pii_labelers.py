@@ -172,8 +172,10 @@ def votes(kind: Column, value: Column, valid: Column, before: Column, after: Col
         return rf"(?i)(?<!\p{{L}})(?:{cues})(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+$"
 
     placeholder = r"(?i)^\W*+(\w)(?:\W|\1)*+$|x{6}|^(?:19|20)\d\d-[01]\d-[0-3]\d"
+    # Any sixteen digits look like a card, so the form says nothing once the check has failed.
+    well_formed = fits(value, [each.usual_form for each in KINDS]) & ~valid.eqNullSafe(False)
     return {
-        "regex_form": vote(fits(value, [each.usual_form for each in KINDS])),
+        "regex_form": vote(well_formed),
         "regex_check": vote(valid, against=~valid),
         "regex_placeholder": vote(against=value.rlike(placeholder)),
         "gazetteer": vote(

@@ -21,6 +21,9 @@ REDACTED = {
     "call (202) 555-0143 today": "call [TEL] today",
     "4111111111111111 5555555555554444": "[ACCOUNT] [ACCOUNT]",
     "+1 (202) 555-0143 10.20.30.40": "+1 [TEL] [IP]",
+    "just 9111111111111111 things": "just 9111111111111111 things",
+    "mistyped visa card 4111111111111112": "mistyped visa card [CARD]",
+    "IBAN key DE89370400440532013000": "IBAN key [IBAN]",
     "SSN: 123-45-6789": "SSN: [TAXID]",
     "IBAN DE89 3704 0044 0532 0130 00.": "IBAN [IBAN].",
     'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
