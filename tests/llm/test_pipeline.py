@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from laborfisc.sources.scratch import materialize
 from tests.compare import table
@@ -35,6 +37,31 @@ def test_the_stages_one_after_another(spark):
     assert all(row.offset + row.length <= 4096 for row in results["packing"])
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", {3: 2, 4: 1, None: 1}),
+        ("near_duplicates", {1: 1, 2: 1, 3: 1, None: 1}),
+        ("pii", {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+        # Of 12 words, source 'a' gets none for want of any, 'b' gets 4, and null twice its 4.
+        ("mixing", {3: 2, 4: 2, None: 2}),
+        ("packing", {1: 1, 2: 1, 3: 2, 4: 1, None: 1}),
+    ],
+)
+def test_a_stage_alone_on_nulls_ties_and_repeated_rows(spark, name, expected):
+    records = [
+        (1, None, "en", "a", None),
+        (2, "", None, "a", 0),
+        *[(3, "same words", "en", "b", 10)] * 2,
+        (4, "same words", None, None, None),
+        (None, "some swords", None, None, 11),
+    ]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, cluttered(table(spark, COLUMNS, records)), "unused").collect()
+    assert Counter(row.doc_id for row in result) == expected
+    assert name == "packing" or set(result) <= set(records)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
