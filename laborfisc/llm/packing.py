@@ -7,7 +7,6 @@ on how the input is partitioned; each costs at most about one partly filled sequ
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
