@@ -5,15 +5,18 @@
    However common a shingle is, it travels once per chunk.
 3. Each text orders its shingles rarest first and signs a prefix: rare shingles alone, frequent ones
    in pairs or triples. A text whose prefix holds only shingles of its own has no partner.
-4. The others are seated in bounded blocks, alike texts together. A text visits the tile of its own
+4. Texts of one size that differ only in shingles of their own fill the same template, like a page
+   with changing session ids. They have the same partners, so one of them stands for all.
+5. Those are seated in bounded blocks, alike texts together. A text visits the tile of its own
    block and another only if it shares a signature with that block, so every candidate pair meets
    in exactly one tile, and a large family of near copies spreads over many.
-5. A tile verifies its candidates and reports link counts and a spanning forest, never the pairs.
-6. The forests are joined into components.
+6. A tile verifies its candidates and reports link counts and a spanning forest, never the pairs.
+7. The forests are joined into components, which pass from templates to texts to documents.
 
-Shingles are compared by 64-bit hashes, and whole texts by SHA-256.
+Shingles are compared by 64-bit hashes, and whole texts and templates by SHA-256.
 """
 
+import hashlib
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -29,7 +32,7 @@ from laborfisc.llm import shingles
 from laborfisc.llm.arrays import runs, scramble
 from laborfisc.llm.components import connected_components
 from laborfisc.llm.frames import hash_part, parts_for
-from laborfisc.operators.joins import broadcast_if_small, size_checked
+from laborfisc.operators.joins import broadcast_if_small, join_counted, size_checked
 from laborfisc.sources.scratch import materialize
 
 CHUNK_BYTES = 4 * 2**20
@@ -48,6 +51,8 @@ _SETS = pa.schema(
     {
         "digest": pa.binary(),
         "n_shingles": pa.int64(),
+        "n_shared": pa.int64(),
+        "template": pa.binary(),
         "anchor": pa.int64(),
         "tokens": pa.binary(),
         "signatures": pa.list_(pa.int64()),
@@ -89,12 +94,17 @@ def jaccard_join(
     n_chunks = parts_for(n_bytes, chunk_bytes)
     sets = materialize(_signed_sets(keyed.drop("id"), n_chunks, shingle_words, ratio))
 
-    texts = members.groupBy("digest")
-    texts = texts.agg(F.min("id").alias("node"), F.count_distinct("id").alias("copies"))
-    texts = materialize(texts.join(sets.select("digest", "n_shingles", "anchor"), "digest"))
-    tiles = _tiles(materialize(_seats(texts, block_tokens)), sets).groupBy("first", "second")
+    texts = members.groupBy("digest").agg(
+        F.min("id").alias("node"),
+        F.count_distinct("id").alias("copies"),
+        F.count("*").alias("n_rows"),
+    )
+    texts = materialize(texts.join(sets.drop("tokens", "signatures"), "digest"))
+    seats = materialize(_seats(_templates(texts), block_tokens))
+    tiles = _tiles(seats, sets).groupBy("first", "second")
     links = tiles.applyInArrow(lambda tile: _verify(tile, ratio), from_arrow_schema(_LINKS))
-    return _per_document(members, texts, materialize(links)).withColumnRenamed("id", id_col)
+    texts = _per_text(texts, seats, materialize(links), ratio)
+    return _per_document(members, materialize(texts)).withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -200,9 +210,10 @@ def _sign_chunk(
 
     rows = []
     for digest, tokens, levels in zip(texts["digest"].to_pylist(), sets, all_levels):
-        row = {"digest": digest, "n_shingles": len(tokens)}
-        if np.count_nonzero(levels) >= shingles.least_overlap(len(tokens), ratio) > 0:
+        row = {"digest": digest, "n_shingles": len(tokens), "n_shared": np.count_nonzero(levels)}
+        if row["n_shared"] >= shingles.least_overlap(len(tokens), ratio) > 0:
             row["tokens"] = tokens[levels > 0].tobytes()
+            row["template"] = hashlib.sha256(len(tokens).to_bytes(8) + row["tokens"]).digest()
             rarest_first = np.argsort(levels, kind="stable")
             tokens, levels = tokens[rarest_first], levels[rarest_first]
             row["signatures"] = shingles.signatures(tokens, levels, ratio).view(np.int64)
@@ -213,12 +224,19 @@ def _sign_chunk(
     return pa.Table.from_pylist(rows, _SETS)
 
 
-def _seats(texts: DataFrame, block_tokens: int) -> DataFrame:
+def _templates(texts: DataFrame) -> DataFrame:
+    """The first text of each template, with the `copies` of all its `n` texts."""
+    first = F.min(F.struct("node", "digest", "n_shingles", "anchor")).alias("first")
+    templates = texts.where("template IS NOT NULL").groupBy("template")
+    templates = templates.agg(first, F.sum("copies").alias("copies"), F.count("*").alias("n"))
+    return templates.select("template", "first.*", "copies", "n")
+
+
+def _seats(signed: DataFrame, block_tokens: int) -> DataFrame:
     """Give each signed text a block and a seat in it. A heavy anchor is split over many blocks.
 
     A seat is one bit of a bench of 64, so that sets of seats combine as integers.
     """
-    signed = texts.where("anchor IS NOT NULL")
     weight = F.sum(F.greatest("n_shingles", F.lit(_ROW_TOKENS)))
     splits = signed.groupBy("anchor").agg(F.ceil(weight / block_tokens).alias("n_blocks"))
     signed = signed.join(size_checked(splits.where("n_blocks > 1")), "anchor", "left")
@@ -271,15 +289,41 @@ def _verify(tile: pa.Table, ratio: Fraction) -> pa.Table:
     return pa.table([nodes[linked], roots[linked], n_links[linked].astype(np.int64)], schema=_LINKS)
 
 
-def _per_document(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+def _per_text(
+    texts: DataFrame, templates: DataFrame, links: DataFrame, ratio: Fraction
+) -> DataFrame:
+    """Each text's component, and its links within and outside its template.
+
+    A template's texts may be too unlike to link with each other. Any outside link still joins them.
+    """
     roots = connected_components(links.select("node", "root"))
-    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    texts = texts.join(totals, "node", "left").join(roots, "node", "left")
+    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
+    templates = templates.join(totals, "node", "left").join(roots, "node", "left")
+    templates = templates.selectExpr(
+        "template", "n", "n_outside", "copies AS n_within", "coalesce(root, node) AS root"
+    )
+    signed = join_counted(texts.where("template IS NOT NULL"), templates, ["template"])
+
+    shared, union = F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared")
+    alike = F.col("template").isNotNull() & (shared * ratio.denominator >= union * ratio.numerator)
+    n_within = F.when(alike, F.col("n_within")).otherwise(F.col("copies"))
+    root = F.when(alike | F.col("n_outside").isNotNull(), F.col("root")).otherwise(F.col("node"))
+    return signed.unionByName(texts.where("template IS NULL"), allowMissingColumns=True).select(
+        *("digest", "node", "n_rows", "n_shingles"),
+        root.alias("root"),
+        (n_within - 1 + F.zeroifnull("n_outside")).alias("n_links"),
+    )
+
+
+def _per_document(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Only texts of several rows are joined with those rows, and a hot one is salted."""
+    copied = texts.where("n_rows > 1").drop("node").withColumnRenamed("n_rows", "n")
+    copies = join_counted(members.select("id", "digest"), copied, ["digest"])
+    singles = texts.where("n_rows = 1").drop("n_rows").withColumnRenamed("node", "id")
     has_words = F.col("n_shingles") > 0
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    return members.join(texts, "digest").select(
+    return singles.unionByName(copies).select(
         "id",
         "n_shingles",
-        F.when(has_words, F.coalesce("root", "node")).otherwise(F.col("id")).alias("component_id"),
-        F.when(has_words, n_links).otherwise(0).alias("n_links"),
+        F.when(has_words, F.col("root")).otherwise(F.col("id")).alias("component_id"),
+        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
     )

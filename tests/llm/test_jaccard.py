@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from laborfisc.errors import JobError
-from laborfisc.llm import jobs, shingles
+from laborfisc.llm import jaccard, jobs, shingles
 from laborfisc.llm.components import connected_components
 from laborfisc.llm.jaccard import drop_near_duplicates, jaccard_join
+from laborfisc.operators import joins
 from laborfisc.plain_sql import sql_for
 from tests.compare import assert_rows, table
 from tests.llm import brute_force
@@ -89,6 +91,36 @@ def test_other_thresholds_and_shingles_over_very_frequent_words(spark):
     assert_rows(found, [(key, *values) for key, values in expected.items()])
 
 
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_filled_templates_match_brute_force(spark, monkeypatch, may_broadcast):
+    def filled(name: str, n_own: int) -> list[str]:
+        own = (" ".join(f"{name}-{n_own}-{n}-{word}" for word in range(n_own)) for n in range(6))
+        return [f"{prose(name, 64)} {words}" for words in own]
+
+    # Beside 60 shared shingles, 10 of their own put two texts on the threshold and 11 below it.
+    texts = [*filled("apart", 11), *filled("tied", 10), *filled("sizes", 1), *filled("sizes", 15)]
+    texts += [*filled("joined", 11), prose("joined", 64), prose("joined", 64).upper()]
+    texts += texts[1::4]
+    monkeypatch.setattr(joins, "is_small", lambda *_: may_broadcast)
+    expected = brute_force.jaccard_join(dict(enumerate(texts)))
+    found = jaccard_join(documents(spark, texts))
+    assert_rows(found, [(key, *values) for key, values in expected.items()])
+
+
+def test_a_template_takes_one_seat_however_often_it_is_filled(spark, monkeypatch):
+    seated, tiles = [], jaccard._tiles
+
+    def counting_tiles(seats, sets):
+        seated.append(seats.count())
+        return tiles(seats, sets)
+
+    monkeypatch.setattr(jaccard, "_tiles", counting_tiles)
+    text = F.concat(F.lit(f"{prose('page', 40)} session "), "id").alias("text")
+    found = jaccard_join(spark.range(30_000).select("id", text), id_col="id")
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, 29_999, 30_000)])
+    assert seated == [1]
+
+
 def test_the_job_matches_its_sql(spark, small_dir):
     expected = sql_rows(sql_for("jaccard_join"), small_dir, "documents")
     assert_rows(jobs.jaccard_join(spark, small_dir), expected)
