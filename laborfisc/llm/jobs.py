@@ -124,16 +124,17 @@ def quality_resampling(
 ) -> DataFrame:
     """Each document's likeness to those labelled good and not toxic, and whether it is drawn.
 
-    Unless a share is given, the draw is as large as the share of good documents among the labelled
-    ones. Without any label it takes every document that has a word.
+    Documents like those labelled good but toxic are turned away. Of the others the draw takes
+    `keep_share`, by default the share of good documents among the labelled ones. Without any label
+    it takes every document that has a word.
     """
-    docs = _documents(spark, source_dir)
+    docs = _documents(spark, source_dir).select("doc_id", "text")
     labels = read_source_as_stored(spark, source_dir, "labels")
-    good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    good = labels.where("quality = 1").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     if keep_share is None:
         keep_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
-    target = docs.join(size_checked(good), "doc_id", "left_semi")
-    return resampling.importance_resample(docs, target, round(keep_share * docs.count()), seed)
+    target, k = docs.join(size_checked(good), "doc_id"), round(keep_share * docs.count())
+    return resampling.importance_resample(docs, target, k, seed, unwanted=F.col("toxic") == 1)
 
 
 def warc_round_trip(

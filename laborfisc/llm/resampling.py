@@ -3,13 +3,16 @@
 Target and raw text are each modelled as a bag of hashed words and word pairs. A text's importance
 weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log weights and
 taking the top k draws k texts without replacement, in proportion to their weights.
+
+A few insults hardly lower the weight of an otherwise fluent text. Examples of such unwanted text
+therefore get a model of their own, and what it explains much better than the target's is not drawn.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.llm.frames import measure_texts, ranked
@@ -17,24 +20,39 @@ from laborfisc.llm.words import Words, text_slices
 from laborfisc.sources.scratch import materialize
 
 BUCKET_BITS = 18
+# A bucket tells unwanted text from the target if it is so many times as common there, with a G-test
+# statistic that chance gives to about one bucket in ten thousand.
+TELLING_RATIO, TELLING_DEVIANCE = 10, 15
+# A text is unwanted if it is so many times as likely under that model as under the target's.
+UNWANTED_ODDS = 10
+
 
+def count_features(
+    docs: DataFrame, bits: int = BUCKET_BITS, text_col: str = "text", apart: Column | bool = False
+) -> np.ndarray:
+    """How often each of `2 ** bits` buckets is hit by the words and word pairs of all texts.
 
-def count_features(docs: DataFrame, bits: int = BUCKET_BITS, text_col: str = "text") -> np.ndarray:
-    """How often each of `2 ** bits` buckets is hit by the words and word pairs of all texts."""
+    Gives two rows of counts. The second has the texts for which `apart` holds, the first the rest.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2**bits, np.int64)
+        totals = np.zeros(2 << bits, np.int64)
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                np.add.at(totals, _features(texts, bits)[0], 1)
+            sides = batch["side"].to_numpy()
+            for texts in text_slices(batch["text"]):
+                buckets, owners = _features(texts, bits)
+                np.add.at(totals, sides[owners] << bits | buckets, 1)
+                sides = sides[len(texts) :]
         hit = np.flatnonzero(totals)
         yield pa.record_batch({"bucket": hit, "n": totals[hit]})
 
-    partial = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "bucket long, n long")
+    side = F.zeroifnull(F.lit(apart).cast("long")).alias("side")
+    sided = docs.select(F.col(text_col).cast("string").alias("text"), side)
+    partial = sided.mapInArrow(count, "bucket long, n long")
     summed = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2**bits, np.int64)
+    counts = np.zeros(2 << bits, np.int64)
     counts[summed["bucket"].to_numpy()] = summed["n"].to_numpy()
-    return counts
+    return counts.reshape(2, -1)
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -49,18 +67,41 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target - chance + 1) / (expected + 1))
 
 
-def weigh(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:
-    """Add `n_features` and `log_weight`, the sum of the ratios over all of a text's features."""
-    bits = len(ratios).bit_length() - 1
+def unwanted_log_ratios(unwanted: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Per bucket, the log of its probability in unwanted text over that in the target.
+
+    The two models differ only in the buckets that tell them apart. All others share one ratio just
+    below 1, so a stray word does not condemn a long text. Without both there are no ratios.
+    """
+    if not unwanted.any() or not target.any():
+        return np.zeros(len(target))
+    counts = np.stack([unwanted, target])
+    shares = counts.sum(axis=1, keepdims=True) / counts.sum()
+
+    def log_ratio(hits: np.ndarray) -> np.ndarray:
+        return np.subtract(*np.log1p(hits / shares))
+
+    expected = shares * np.maximum(counts.sum(axis=0), 1)
+    deviance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    ratios = log_ratio(counts)
+    telling = (deviance > TELLING_DEVIANCE) & (ratios > np.log(TELLING_RATIO))
+    return np.where(telling, ratios, log_ratio(counts[:, ~telling].sum(axis=1, keepdims=True)))
+
+
+def weigh(
+    docs: DataFrame,
+    ratios: Mapping[str, np.ndarray],
+    bits: int = BUCKET_BITS,
+    text_col: str = "text",
+) -> DataFrame:
+    """Add `n_features` and, under each name of `ratios`, their sum over a text's features."""
 
     def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
         buckets, owners = _features(texts, bits)
-        return {
-            "n_features": np.bincount(owners, minlength=len(texts)),
-            "log_weight": np.bincount(owners, ratios[buckets], len(texts)),
-        }
+        sums = {name: np.bincount(owners, ratios[name][buckets], len(texts)) for name in ratios}
+        return {"n_features": np.bincount(owners, minlength=len(texts)), **sums}
 
-    fields = {"n_features": pa.int64(), "log_weight": pa.float64()}
+    fields = {"n_features": pa.int64(), **dict.fromkeys(ratios, pa.float64())}
     return measure_texts(docs, text_col, fields, measure)
 
 
@@ -72,30 +113,43 @@ def importance_resample(
     bits: int = BUCKET_BITS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    unwanted: Column | bool = False,
 ) -> DataFrame:
     """Draw `k` rows of `raw` that resemble the texts of `target`. Both are counted whole.
 
     Gives for every raw row the id, `n_features`, `log_weight`, `score` (that weight per feature,
-    which compares texts of unequal length), `rank` in the draw and `kept`. The noise depends only
-    on the seed and the id, so reruns agree.
+    which compares texts of unequal length), `rank` in the draw, `kept` and `log_unwanted`. The
+    noise depends only on the seed and the id, so reruns agree.
+
+    Rows of `target` for which `unwanted` holds are examples of what to avoid. `log_unwanted` is the
+    log of how much likelier a text is among those. Beyond `UNWANTED_ODDS` it is turned away, and
+    `k` shrinks by the share of such rows, so that worse texts do not take their places.
 
-    Null and wordless texts have weight and score 0, rank last and are never kept. Ties go to the
-    smaller id, a null id first; repeated rows take neighbouring ranks. With an empty target the
-    draw is uniform. Other columns are ignored, and no rows give no rows.
+    Null and wordless texts have weight and score 0. They and those turned away rank last and are
+    never kept. Ties go to the smaller id, a null id first; repeated rows take neighbouring ranks.
+    With an empty target the draw is uniform. Other columns are ignored, and no rows give no rows.
     """
-    ratios = log_ratios(count_features(target, bits, text_col), count_features(raw, bits, text_col))
+    in_target, in_unwanted = count_features(target, bits, text_col, unwanted)
+    ratios = {
+        "log_weight": log_ratios(in_target, count_features(raw, bits, text_col)[0]),
+        "log_unwanted": unwanted_log_ratios(in_unwanted, in_target),
+    }
     texts = raw.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    weighed = materialize(weigh(texts, ratios).drop("text"))
+    weighed = materialize(weigh(texts, ratios, bits).drop("text"))
+    admitted = F.col("log_unwanted") <= F.log(F.lit(UNWANTED_ODDS))
+    n_admitted, n_rows = weighed.agg(F.count_if(admitted), F.count("*")).first()
+
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 12) + 0.5) / 2**52
     perturbed = F.col("log_weight") - F.log(-F.log(uniform))
-    has_words = F.col("n_features") > 0
-    return ranked(weighed, [has_words.desc(), perturbed.desc(), F.asc("id")]).select(
+    eligible = admitted & (F.col("n_features") > 0)
+    return ranked(weighed, [eligible.desc(), perturbed.desc(), F.asc("id")]).select(
         F.col("id").alias(id_col),
         "n_features",
         "log_weight",
         (F.col("log_weight") / F.greatest("n_features", F.lit(1))).alias("score"),
         "rank",
-        (has_words & (F.col("rank") <= k)).alias("kept"),
+        (eligible & (F.col("rank") <= round(k * n_admitted / max(n_rows, 1)))).alias("kept"),
+        "log_unwanted",
     )
 
 

@@ -68,7 +68,32 @@ def test_held_out_junk_is_left_out(spark, data_dir, scale):
 def test_the_job_draws_the_labelled_share(spark, small_dir):
     share = spark.read.parquet(f"{small_dir}/labels.parquet").agg(F.avg("quality")).first()[0]
     drawn = jobs.quality_resampling(spark, small_dir).collect()
-    assert sum(row.kept for row in drawn) == round(share * len(drawn))
+    admitted = [row for row in drawn if row.log_unwanted <= math.log(resampling.UNWANTED_ODDS)]
+    n_kept = round(round(share * len(drawn)) * len(admitted) / len(drawn))
+    assert sum(row.kept for row in drawn) == sum(row.kept for row in admitted) == n_kept
+
+
+def test_the_job_turns_away_held_out_toxic_documents(spark, data_dir, tmp_path):
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
+    labels.where("doc_id % 3 != 1").write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(data_dir / "sf0.1" / "documents.parquet")
+    drawn = jobs.quality_resampling(spark, str(tmp_path))
+    held_out = drawn.join(labels.where("doc_id % 3 = 1"), "doc_id").groupBy("quality", "toxic")
+    kept = {row[:2]: row[2] for row in held_out.agg(F.avg(F.col("kept").cast("int"))).collect()}
+    assert kept[1, 0] >= 0.97 and kept[1, 1] <= 0.2 and kept[0, 0] <= 0.2
+
+
+def test_a_stray_word_does_not_make_a_long_text_unwanted(spark):
+    # "blorp" is an insult made up for this test.
+    def insulting(seed: object, n_words: int, n_insults: int) -> str:
+        return prose(seed, n_words, vocabulary=7) + " blorp" * n_insults
+
+    examples = documents(spark, [insulting(n, 100, 3 * (n < 10)) for n in range(60)])
+    texts = [insulting("a", 100, 2), insulting("b", 5000, 1), insulting("c", 100, 0), None]
+    true_or_null = F.when(F.col("doc_id") < 10, True)
+    raw = documents(spark, texts)
+    drawn = resampling.importance_resample(raw, examples, 4, unwanted=true_or_null)
+    assert_rows(drawn.select("doc_id", "kept"), [(0, False), (1, True), (2, True), (3, False)])
 
 
 def test_empty_tables(spark):
