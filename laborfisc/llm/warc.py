@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laborfisc.llm import warc_format
-from laborfisc.operators.joins import size_checked
+from laborfisc.operators.joins import join_counted, size_checked
 from laborfisc.sources.files import Files
 from laborfisc.sources.scratch import materialize
 
@@ -77,7 +77,7 @@ def page_chunks(
     digests = materialize(pages.select("page_id", "sha", "n_bytes"))
     digests = digests.where(F.col("n_bytes") >= min_revisit_bytes).drop("n_bytes")
     firsts = digests.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    revisits = digests.join(size_checked(firsts.where("n > 1").drop("n")), "sha")
+    revisits = join_counted(digests, firsts.where("n > 1"), ["sha"])
     revisits = size_checked(revisits.where("page_id > first").distinct())
 
     is_revisit = F.col("first").isNotNull()
