@@ -15,6 +15,7 @@ from laborfisc.operators.stacking import stack_labelled
 from laborfisc.quality import coverage, reconcile, records, returns
 from laborfisc.quality.coverage import Expectation
 from laborfisc.revenue.staging import YEARS, read_returns
+from laborfisc.session import sized_for
 from laborfisc.sources.tables import read_source, read_source_as_stored
 
 
@@ -49,8 +50,10 @@ def microdata_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "links": (codes.LINK_SEXES, WAGE),
         "movements": (codes.MOVEMENT_SEXES, "salario_mensal"),
     }
+    largest = max(read_source(spark, source_dir, name).count() for name in registers)
+    session = sized_for(spark, largest)
     counts = {
-        name: records.flaw_counts(read_source(spark, source_dir, name), sex_codes, wage)
+        name: records.flaw_counts(read_source(session, source_dir, name), sex_codes, wage)
         for name, (sex_codes, wage) in registers.items()
     }
     return stack_labelled("source", counts)
@@ -60,7 +63,8 @@ def revenue_return_audit(
     spark: SparkSession, source_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
     """Each office's missing months, its supplementary and repeated returns, and their money."""
-    return returns.return_audit(read_returns(spark, source_dir, years))
+    session = sized_for(spark, read_returns(spark, source_dir, years).count())
+    return returns.return_audit(read_returns(session, source_dir, years))
 
 
 def source_column_profile(

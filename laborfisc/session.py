@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between independent actions."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+# A whole source row takes about 300 bytes in a hash table.
+ROWS_PER_TASK = 500_000
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +44,22 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     return session
 
 
+def sized_for(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A session that gives each task about `ROWS_PER_TASK` of a table's rows, or fewer.
+
+    Grouping by whole rows shrinks almost nothing, so a task holds all that it reads, both before
+    and after the shuffle. Spark sizes tasks by compressed bytes, which lets in millions of rows.
+    The table must be read through this session. A Parquet row group is never split.
+    """
+    tasks = max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    return with_settings(spark, settings)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -1,8 +1,14 @@
 """The cross-checks between sources, on and just past their tolerances."""
 
-from laborfisc.quality import jobs
-from tests.compare import assert_rows
-from tests.samples import DIRECTORY, earnings_file, link, movement
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from laborfisc.quality import jobs, records, returns
+from tests.compare import assert_rows, rows
+from tests.samples import DIRECTORY, earnings_file, link, movement, tax_return
 
 
 def test_a_wage_difference_on_the_tolerance_is_ok(spark, sources):
@@ -35,3 +41,49 @@ def test_records_are_copies_only_if_every_column_agrees(spark, sources):
     links = [link(), link(), link(tipo_vinculo=1), link(faixa_etaria=""), link(sigla_uf="PR ")]
     report = jobs.microdata_quality_report(spark, sources(links=links, movements=[]))
     assert_rows(report.select("source", "n_rows", "n_repeats"), [("links", 5, 1)])
+
+
+@pytest.fixture
+def many_files(spark, sources, monkeypatch) -> tuple[str, int]:
+    """Four files to a core, each a task's share: 90 rows of its own and 10 copies of one row."""
+    monkeypatch.setattr("laborfisc.session.ROWS_PER_TASK", 100)
+    n_files = 4 * spark.sparkContext.defaultParallelism
+    for first in range(2, 2 + 90 * n_files, 90):
+        amounts = [*range(first, first + 90), *[1] * 10]
+        source = sources(
+            links=[link(amount) for amount in amounts],
+            movements=[movement(amount) for amount in amounts],
+            revenue_wide=[tax_return(2020, 1, "PR", irpf=amount) for amount in amounts],
+        )
+    return source, n_files
+
+
+def most_rows_in_a_task(source: DataFrame) -> int:
+    """The larger of what one task reads and what one gathers when whole rows are grouped."""
+    stages = [held.groupBy(F.spark_partition_id()).count() for held in (source, source.distinct())]
+    return max(count for per_task in stages for _, count in rows(per_task))
+
+
+def test_more_records_make_more_tasks_and_not_larger_ones(spark, many_files):
+    source, n_files = many_files
+    settings = spark.conf.getAll
+    with patch.object(records, "flaw_counts", wraps=records.flaw_counts) as step:
+        report = jobs.microdata_quality_report(spark, source)
+    assert max(most_rows_in_a_task(call.args[0]) for call in step.call_args_list) < 200
+    assert_rows(
+        report.select("source", "n_rows", "n_repeats"),
+        [(name, 100 * n_files, 10 * n_files - 1) for name in ("links", "movements")],
+    )
+    assert spark.conf.getAll == settings
+
+
+def test_more_returns_make_more_tasks_and_not_larger_ones(spark, many_files):
+    source, n_files = many_files
+    with patch.object(returns, "return_audit", wraps=returns.return_audit) as step:
+        audit = jobs.revenue_return_audit(spark, source)
+    assert most_rows_in_a_task(step.call_args.args[0]) < 200
+    repeats = 10 * n_files - 1
+    assert_rows(
+        audit.select("n_returns", "n_repeats", "repeated_amount"),
+        [(100 * n_files, repeats, repeats)],
+    )
