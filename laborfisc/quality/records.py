@@ -16,6 +16,8 @@ from laborfisc.functions.labels import (
 )
 from laborfisc.functions.text import is_digits
 from laborfisc.labour.measures import WAGE
+from laborfisc.operators.copies import one_per_distinct_row
+from laborfisc.operators.stacking import stack
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -25,7 +27,7 @@ _MERGE_GROUPS = 512
 def flaw_counts(records: DataFrame, sex_codes: Iterable[int], wage: str) -> DataFrame:
     """Per year, how many raw records repeat another and how many have each flaw.
 
-    Copies are collapsed by partial aggregation before the shuffle, so a much-repeated row is cheap.
+    Flaws are summed where their columns are read. Only the search for repeats shuffles records.
     """
     flaws = {
         "n_no_state": F.isnull("sigla_uf"),
@@ -36,12 +38,14 @@ def flaw_counts(records: DataFrame, sex_codes: Iterable[int], wage: str) -> Data
         "n_bad_occupation": ~is_digits("cbo_2002", OCCUPATION_DIGITS),
         "n_bad_industry": ~is_digits("cnae_2_subclasse", INDUSTRY_DIGITS),
     }
-    copies = F.col("copies")
-    distinct = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    return distinct.groupBy("ano").agg(
-        F.sum(copies).alias("n_rows"),
-        F.sum(copies - 1).alias("n_repeats"),
-        *[sum_or_zero(F.when(flaw, copies)).alias(name) for name, flaw in flaws.items()],
+    marks = [flaw.cast("int").alias(name) for name, flaw in flaws.items()]
+    marked = records.select("ano", F.lit(1).alias("n_rows"), *marks)
+    distinct = one_per_distinct_row(records, "ano").withColumn("n_distinct", F.lit(1))
+    counts = stack([marked, distinct])
+    return counts.groupBy("ano").agg(
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeats"),
+        *[sum_or_zero(name).alias(name) for name in flaws],
     )
 
 

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import defaultdict
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from laborfisc.errors import JobError
 from laborfisc.labour.equity import wage_position_in_occupation
 from laborfisc.operators.clustering import with_clusters
+from laborfisc.operators.copies import one_per_distinct_row
 from laborfisc.operators.distribution import quantile_classes, with_ranks
 from laborfisc.operators.fixed_effects import factor_effects
 from laborfisc.operators.joins import is_small, join_null_safe, size_checked
@@ -192,3 +194,18 @@ def test_a_lookup_is_broadcast_if_small_and_else_its_hot_key_is_split(
 def test_many_rows_in_small_files_are_not_broadcast(spark):
     stored = materialize(spark.range(600_000).selectExpr("id % 2 AS k"))
     assert not is_small(stored) and is_small(stored.where("k = 0"))
+
+
+def test_rows_that_only_look_alike_are_not_copies(spark):
+    # Made up for the test: separators, escapes, and bytes that are not valid UTF-8.
+    texts = [None, b"", b" ", b",", b",,", b"%", b"%25", b"%2C", b"1", b"1,", b"\xe3", b"\xe7"]
+    unlike = list(product([1, None], texts, texts, [None, 1, 11, -1], [None, 1, 11]))
+    records = table(spark, "k int, a binary, b binary, c int, d int", unlike * 2)
+    records = records.withColumns({name: F.col(name).cast("string") for name in "ab"})
+    assert_rows(one_per_distinct_row(records, "k"), [row[:1] for row in unlike])
+
+
+def test_equal_doubles_are_copies_however_they_print(spark):
+    hours = [(1, 0.0), (1, -0.0), (2, np.nan), (2, -np.nan), (2, None)]
+    records = table(spark, "k int, hours double", hours)
+    assert_rows(one_per_distinct_row(records, "k"), [(1,), (2,), (2,)])

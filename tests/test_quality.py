@@ -1,5 +1,6 @@
 """The cross-checks between sources, on and just past their tolerances."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborfisc.quality import jobs, records, returns
-from tests.compare import assert_rows, rows
+from tests.compare import assert_rows, plan, rows
 from tests.samples import DIRECTORY, earnings_file, link, movement, tax_return
 
 
@@ -43,6 +44,28 @@ def test_records_are_copies_only_if_every_column_agrees(spark, sources):
     assert_rows(report.select("source", "n_rows", "n_repeats"), [("links", 5, 1)])
 
 
+def test_flaws_count_in_every_copy_and_in_rows_without_a_year(spark, sources):
+    links = [link(0, sexo=3), link(0, sexo=3), link(ano=None), {}, {}, {}]
+    movements = [movement(cbo_2002="010105 ", idade=121), movement(None, cnae_2_subclasse="")]
+    assert_rows(
+        jobs.microdata_quality_report(spark, sources(links=links, movements=movements)),
+        [
+            ("links", 2020, 2, 1, 0, 2, 0, 0, 2, 0, 0),
+            ("links", None, 4, 2, 3, 3, 3, 3, 0, 3, 3),
+            ("movements", 2020, 2, 0, 0, 0, 1, 1, 0, 1, 1),
+        ],
+    )
+
+
+def test_the_quality_report_shuffles_narrow_keys_and_broadcasts_nothing(spark, sources):
+    source = sources(links=[link()], movements=[movement()])
+    text = plan(jobs.microdata_quality_report(spark, source))
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*)\)", text)
+    # The year, the line of codes, and two amounts.
+    assert max(keys.count("#") for keys in shuffled) == 4
+    assert "Broadcast" not in text and "Sort" not in text
+
+
 @pytest.fixture
 def many_files(spark, sources, monkeypatch) -> tuple[str, int]:
     """Four files to a core, each a task's share: 90 rows of its own and 10 copies of one row."""
