Search the forest of nearest_neighbours in batches of queries

Symptom: nearest_neighbours (op6) took 761-1041 CPU seconds a GB in two runs on 0.02 GB, 628-801 of them in Python.
Evidence: The search stage took 13-17 task seconds. Each query climbed the trees alone, looked up every range again at every step, and copied out every vector it met to score it.
Fix: Up to 64 queries climb the same forest together and look up only the ranges that grow. A vector that several of them meet is screened by one matrix product, so only possible neighbours are scored one by one. Neighbours and scores stay the same.
Effect: at 0.6 GB of input CPU 145 -> 106 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3322 -> 882 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 216 -> 52 s, peak JVM execution memory of a task 108 -> 108 MB; with hot keys, at 0.6 GB of input CPU 130 -> 92 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -9,6 +9,7 @@ Vectors are dealt by id into shards of bounded size, each with a forest of its o
 equal vectors is spread evenly. Every block of queries visits every shard.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laborfisc.errors import JobError
-from laborfisc.llm.arrays import distinct, ramps
+from laborfisc.llm.arrays import distinct, ramps, run_starts
 from laborfisc.llm.frames import hash_part, parts_for
 
 HASH_BITS = 48
@@ -26,6 +27,10 @@ HASH_BITS = 48
 SHARD_VALUES = 3 * 2**20
 
 _HASHED_AT_ONCE = 1024
+# Queries ascend in batches, to share the work of each step. A very long shard gets smaller ones.
+_BATCH_QUERIES = 64
+_BATCH_PAIRS = 2**21
+_GATHERED_AT_ONCE = 2**16
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
 
@@ -105,43 +110,133 @@ class Forest:
         return octets.view("<i8")[:, :, 0] | np.arange(self._search.n_trees) << HASH_BITS
 
     def nearest(
-        self, query: np.ndarray, strings: np.ndarray, seen: np.ndarray
+        self, queries: np.ndarray, strings: np.ndarray, seen: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows not yet `seen`, and their scores. Marks the rows that it looks at."""
-        k, norm = self._search.k, _norms(query[None])[0]
-        low = high = self._strings.searchsorted(strings)
-        beside = self._strings.take([low - 1, low], mode="clip")
-        deepest = max(0, HASH_BITS - int((beside ^ strings).min()).bit_length())
-
-        rows, scores = np.empty(0, np.int32), np.empty(0)
-        for depth in range(deepest, -1, -1):
-            prefixes, free = strings >> (HASH_BITS - depth), HASH_BITS - depth
-            lower, higher = self._strings.searchsorted([prefixes << free, (prefixes + 1) << free])
-            sizes = np.concatenate([low - lower, higher - high])
-            met = self._rows[np.repeat(np.concatenate([lower, high]), sizes) + ramps(sizes)]
-            low, high, met = lower, higher, distinct(met[~seen[met]])
-            seen[met] = True
-            cosines = np.einsum("ij,j->i", self._vectors[met], query) / (self._norms[met] * norm)
-            rows, scores = _best(np.concatenate([rows, met]), np.concatenate([scores, cosines]), k)
-            if len(rows) == k and self._chance_to_miss(scores[-1], depth) < 1 - self._search.recall:
-                break
-        return rows, scores
-
-    def _chance_to_miss(self, cosine: float, depth: int) -> float:
+        """Each query's best pairs not yet `seen`, and their scores. Marks those that it settles.
+
+        `seen` is a table of rows by queries, and a pair is a flat index into it. For a single
+        query, that is just the row.
+        """
+        queries, strings = np.atleast_2d(queries, strings)
+        batch = _Batch(queries, self._vectors, self._norms, seen, self._search.k)
+        ranges = np.stack([self._strings.searchsorted(strings)] * 2)
+        least_difference = (self._beside(ranges) ^ strings).min(axis=(0, 2))
+
+        sure = np.zeros(len(queries), bool)
+        for depth in range(HASH_BITS, -1, -1):
+            free = HASH_BITS - depth
+            # A query sets out at its longest matching prefix.
+            rising = np.flatnonzero(~sure & (least_difference >> free == 0))
+            if not len(rising):
+                continue
+            low, high = narrower = ranges[:, rising]
+            lower, higher = ranges[:, rising] = self._widened(narrower, strings[rising], free)
+            starts, ends = np.hstack([lower, high]), np.hstack([low, higher])
+            for rows, askers in self._rows_between(rising, starts, ends):
+                batch.meet(rows * len(queries) + askers)
+            miss = self._chance_to_miss(batch.scores[rising, -1], depth)
+            sure[rising] = miss < 1 - self._search.recall
+        filled = np.isfinite(batch.scores)
+        return batch.pairs[filled], batch.scores[filled]
+
+    def _beside(self, ranges: np.ndarray) -> np.ndarray:
+        """The strings just before and just after each range."""
+        return self._strings.take([ranges[0] - 1, ranges[1]], mode="clip")
+
+    def _widened(self, ranges: np.ndarray, strings: np.ndarray, free: int) -> np.ndarray:
+        """The ranges that agree with the strings in all but the last `free` bits."""
+        prefixes = strings >> free
+        # Most ends stay where they are. The others are looked up in order, which suits the cache.
+        moved = np.flatnonzero(self._beside(ranges) >> free == prefixes)
+        limits = np.take([prefixes, prefixes + 1], moved) << free
+        wider, order = ranges.copy(), np.argsort(limits)
+        wider.put(moved[order], self._strings.searchsorted(limits[order]))
+        return wider
+
+    def _rows_between(
+        self, askers: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows in each query's ranges, each with the query's number, a few ranges at a time."""
+        filled = np.nonzero(ends > starts)
+        askers, starts, sizes = askers[filled[0]], starts[filled], (ends - starts)[filled]
+        cuts = [*run_starts(np.cumsum(sizes) // _GATHERED_AT_ONCE), len(sizes)]
+        for some in map(slice, cuts, cuts[1:]):
+            places = np.repeat(starts[some], sizes[some]) + ramps(sizes[some])
+            yield self._rows.take(places), np.repeat(askers[some], sizes[some])
+
+    def _chance_to_miss(self, cosine: np.ndarray, depth: int) -> np.ndarray:
         """How likely a vector at that cosine shares a prefix of that depth in none of the trees."""
         same_sign = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
         return (1 - same_sign**depth) ** self._search.n_trees
 
 
+class _Batch:
+    """Some queries, each with the best `k` pairs that it has met. Empty places score -inf."""
+
+    def __init__(
+        self, queries: np.ndarray, vectors: np.ndarray, norms: np.ndarray, seen: np.ndarray, k: int
+    ):
+        self._queries, self._query_norms = queries, _norms(queries)
+        self._vectors, self._norms = vectors, norms
+        self._seen = seen.reshape(len(vectors), len(queries))
+        self._visits = np.zeros(len(vectors), np.int32)
+        shape = (len(queries), min(k, len(vectors)))
+        self.pairs, self.scores = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+
+    def meet(self, pairs: np.ndarray) -> None:
+        """Score the pairs not yet seen that stand a chance, and keep the best."""
+        pairs = distinct(pairs.compress(~self._seen.take(pairs)))
+        met = distinct(pairs // len(self._queries))
+        self._visits[met] += 1
+        # A row that a second query comes to is likely to be met by more of them.
+        self._screen(met[self._visits[met] == 2])
+        pairs = pairs.compress(~self._seen.take(pairs))
+        if not len(pairs):
+            return
+        self._seen.put(pairs, True)
+        rows, askers = np.divmod(pairs, len(self._queries))
+        scores = self._cosines(rows, askers)
+        good = scores >= self.scores[askers, -1]
+        changed, k = distinct(askers[good]), self.scores.shape[1]
+        self.pairs[changed], self.scores[changed] = _best(
+            np.append(np.repeat(changed, k), askers[good]),
+            np.append(self.pairs[changed], pairs[good]),
+            np.append(self.scores[changed], scores[good]),
+            k,
+        )
+
+    def _cosines(self, rows: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        products = [
+            np.einsum("ij,ij->i", self._vectors[rows[some]], self._queries[askers[some]])
+            for some in _slices(len(rows), _GATHERED_AT_ONCE // self._queries.shape[1])
+        ]
+        return np.concatenate(products) / (self._norms[rows] * self._query_norms[askers])
+
+    def _screen(self, rows: np.ndarray) -> None:
+        """Mark the rows as seen for each query that has `k` nearer ones already.
+
+        One matrix product is far cheaper than fetching each row again for each query. It gives no
+        scores, as its rounding varies with a row's place and would break ties.
+        """
+        # More than rounding can part two sums of the same products, in whatever order.
+        margin = 8 * self._queries.shape[1] * np.finfo(float).eps
+        least = (self.scores[:, -1] - margin) * self._query_norms
+        for some in _slices(len(rows), _GATHERED_AT_ONCE // max(self._queries.shape)):
+            products = self._vectors[rows[some]] @ self._queries.T
+            self._seen[rows[some]] |= products < np.outer(self._norms[rows[some]], least)
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, search: Search) -> pa.Table:
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     (ids, vectors), (query_ids, queries) = _matrix(shard), _matrix(block)
     forest = Forest(vectors, search)
-    found = []
-    for query_id, query, strings in zip(query_ids, queries, forest.hash_strings(queries)):
-        rows, scores = forest.nearest(query, strings, seen=ids == query_id)
-        found.append((np.full(len(rows), query_id), ids[rows], scores))
+    strings, found = forest.hash_strings(queries), []
+    for some in _slices(len(queries), min(_BATCH_QUERIES, _BATCH_PAIRS // len(ids))):
+        own = ids[:, None] == query_ids[some]
+        pairs, scores = forest.nearest(queries[some], strings[some], seen=own)
+        rows, askers = np.unravel_index(pairs, own.shape)
+        found.append((query_ids[some][askers], ids[rows], scores))
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
 
 
@@ -156,9 +251,15 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        good = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[good], scores[good]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
+def _slices(length: int, step: int) -> list[slice]:
+    step = max(1, step)
+    return [slice(start, start + step) for start in range(0, length, step)]
+
+
+def _best(
+    askers: np.ndarray, pairs: np.ndarray, scores: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A line for each query, of its best `k` pairs and their scores. Each must have that many."""
+    order = np.lexsort((pairs, -scores, askers))
+    kept = order[run_starts(askers[order])[:, None] + np.arange(k)]
+    return pairs[kept], scores[kept]

@@ -1,13 +1,16 @@
 """The forest's recall against brute force, and its exact scores and order."""
 
 import math
+import tracemalloc
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from laborfisc.llm import jobs
-from laborfisc.llm.neighbours import Forest, Search, nearest_neighbours
+from laborfisc.llm.neighbours import Forest, Search, _search_shard, nearest_neighbours
 from tests.compare import assert_rows, rows, table
 from tests.llm import brute_force
 from tests.llm.corpus import cluttered
@@ -55,6 +58,47 @@ def test_a_search_among_clusters_looks_at_few_vectors():
     assert set(found) <= set(range(1, 10)) and seen.sum() < 30
 
 
+def searched(forest: Forest, points: np.ndarray, queries: list[int]) -> list[tuple]:
+    """Query, neighbour and score, for some of the points searched as one batch."""
+    own = np.arange(len(points))[:, None] == queries
+    pairs, scores = forest.nearest(points[queries], forest.hash_strings(points[queries]), own)
+    found, askers = np.unravel_index(pairs, own.shape)
+    return list(zip(np.take(queries, askers), found, scores))
+
+
+@pytest.mark.parametrize("search", [Search(), Search(3, 0.5, 4), Search(400), Search(recall=1)])
+def test_a_query_finds_the_same_alone_as_in_a_batch(search):
+    draw = np.random.default_rng(9)
+    points = draw.normal(size=(300, 13))
+    points[::3] = points[0]
+    points[1::6] = points[1] + draw.normal(0, 1e-8, (50, 13))
+    forest, queries = Forest(points, search), list(range(40))
+    alone = [row for query in queries for row in searched(forest, points, [query])]
+    assert searched(forest, points, queries) == alone
+
+
+def test_a_search_without_clusters_scores_few_pairs_one_by_one():
+    points = np.random.default_rng(10).normal(size=(5000, 64))
+    shard = pa.table({"id": np.arange(5000), "vector": list(points)})
+    with patch.object(np, "einsum", wraps=np.einsum) as products:
+        assert len(_search_shard(shard, shard[:128], Search())) == 128 * 5
+    assert sum(len(call.args[1]) for call in products.call_args_list) < 128 * 5000 / 10
+
+
+def test_a_batch_in_a_heap_of_equal_vectors_takes_less_memory_than_building_the_forest():
+    points = np.ones((3000, 8))
+    tracemalloc.start()
+    try:
+        forest = Forest(points, Search())
+        _, building = tracemalloc.get_traced_memory()
+        tracemalloc.reset_peak()
+        found = searched(forest, points, list(range(64)))
+        assert tracemalloc.get_traced_memory()[1] < building
+    finally:
+        tracemalloc.stop()
+    assert [row[1] for row in found if row[0] == 2] == [0, 1, 3, 4, 5]
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_all_come(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     records = [(1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0]), (3, [-2.0, 0.0])]
@@ -66,6 +110,15 @@ def test_odd_vectors_take_no_part_and_few_candidates_all_come(spark):
     )
 
 
+def test_repeated_and_null_rows_change_nothing_over_several_batches(spark):
+    records = list(enumerate(np.random.default_rng(11).normal(size=(150, 8)).tolist()))
+    clean = table(spark, COLUMNS, records)
+    odd = table(spark, COLUMNS, [*records, *records[::2], (None, records[0][1]), (150, None)])
+    assert rows(nearest_neighbours(odd, odd)) == rows(nearest_neighbours(clean, clean))
+    lone = nearest_neighbours(odd.where("vec_id = 0"), odd).select("query_id", "rank", "vec_id")
+    assert_rows(lone, [(query, 1, 0) for query in range(1, 150)])
+
+
 def test_no_vectors_or_no_queries_give_no_rows(spark):
     some, none = table(spark, COLUMNS, [(1, [1.0]), (2, [2.0])]), table(spark, COLUMNS, [])
     assert nearest_neighbours(some, none).count() == nearest_neighbours(none, some).count() == 0
